@@ -1,9 +1,11 @@
 """Access to the file system behind a path, be it local, HDFS or an object store."""
 
+import posixpath
+import uuid
 from urllib.parse import unquote, urlparse
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -19,6 +21,27 @@ def ensure_folder(spark: SparkSession, location: str) -> None:
         raise OSError(f"cannot create {location}")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def claim_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder for output that Spark will overwrite, or make sure that this library did.
+
+    A marker beside the folder tells. So a mistyped path is an error, and costs nobody their files.
+    """
+    marker = f"{location}.candlemill"
+    if not exists(spark, marker):
+        if exists(spark, location):
+            raise FileExistsError(f"{location} exists and was not created by this library")
+        system, path = locate(spark, marker)
+        system.createNewFile(path)
+    ensure_folder(spark, location)
+    return location
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name on the same file system. The target must not exist."""
     system, old = locate(spark, source)
@@ -27,6 +50,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def write_whole(rows: DataFrame, location: str) -> None:
+    """Write Parquet to a new folder that appears all at once, or not at all."""
+    unfinished = posixpath.join(posixpath.dirname(location.rstrip("/")), f"_{uuid.uuid4().hex}")
+    rows.write.parquet(unfinished)
+    rename(rows.sparkSession, unfinished, location)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as a full URI, with the scheme and host that the session would assume."""
     system, path = locate(spark, location)

@@ -65,22 +65,22 @@ def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> None:
     store.upsert_prices(fetches.latest_deliveries(fetches.accepted_bars(raw, listings)))
 
 
-def collect(
-    store: Store,
-    listings: DataFrame,
-    raw: DataFrame,
-    load_time: datetime,
-    runs: Column | None = None,
-) -> None:
+def report_fetches(store: Store, listings: DataFrame, raw: DataFrame, runs: Column | None = None) -> None:
+    """Record each fetch in `FETCH_REPORTS` as stored, empty or failed.
+
+    ``runs`` is an array of the runs to report on, by default those that occur in ``raw``.
+    """
+    store.table(FETCH_REPORTS).merge(fetches.ingest_report(raw, listings, runs))
+
+
+def collect(store: Store, listings: DataFrame, raw: DataFrame, load_time: datetime) -> None:
     """Create missing tables, register the listings and load the raw bars of any number of runs.
 
-    Each fetch is recorded in `FETCH_REPORTS` as stored, empty or failed; a failed fetch does not
-    fail the job. ``runs`` is an array of the runs to report on, by default those in ``raw``.
+    A failed fetch is reported and does not fail the job.
     """
     register_instruments(store, listings, load_time)
     load_bars(store, listings, raw)
-    with staged(fetches.ingest_report(raw, listings, runs)) as report:
-        store.table(FETCH_REPORTS).merge(report)
+    report_fetches(store, listings, raw)
 
 
 def load_files(store: Store, files: DataFrame) -> None:

@@ -89,6 +89,19 @@ def export_histories(
     documents.write_histories(documents.history_documents(stocks, bars), folder)
 
 
+def publish_all(store: Store, folder: str, today: date, days: int = history.DEFAULT_DAYS) -> None:
+    """Bring the snapshot, the moving averages and the documents under ``folder`` in line with the store."""
+    stocks, prices = store.stocks(), store.prices()
+    recent = store.prices(since=history.history_start(today, days))
+    averages = store.table(MOVING_AVERAGES)
+    averaged_codes = averages.read().select("stock_code").distinct()
+    averages.delete(freeze(averaged_codes.join(stocks.selectExpr("code AS stock_code"), "stock_code", "left_anti")))
+    refresh_moving_averages(store, prices)
+    quotes = snapshot.order_instruments(publish_snapshot(store))
+    documents.write_snapshot(documents.snapshot_documents(quotes), folder)
+    export_histories(stocks, recent, folder, today, days)
+
+
 def sync_changes(
     database: Database, prices: DataFrame, listings: DataFrame, raw: DataFrame
 ) -> DataFrame:

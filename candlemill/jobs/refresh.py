@@ -1,8 +1,11 @@
-"""The scheduled refresh: one collector run per call, retried if it fails and recorded once done."""
+"""The scheduled refresh: collector runs applied one by one, retried, and recorded once done."""
 
 import logging
 import time
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +13,14 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from candlemill.errors import ConstraintError
 from candlemill.functions.time import wall_clock
-from candlemill.jobs.collector import collect
+from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments, report_fetches
 from candlemill.operators.merge import CHANGED, INSERTED, UNCHANGED
 from candlemill.schemas import struct_of
 from candlemill.sources.store import Store
-from candlemill.sources.table import TableSpec, by_month
+from candlemill.sources.table import TableSpec, by_moment
 
 log = logging.getLogger(__name__)
 
-RETRIES = 2
-RETRY_DELAY_SECONDS = 300
-
 EFFECTS = (INSERTED, CHANGED, UNCHANGED)
 
 RUN_LEDGER = TableSpec(
@@ -29,66 +29,80 @@ RUN_LEDGER = TableSpec(
         run_at=TimestampNTZType(), **dict.fromkeys(EFFECTS, LongType()), table_rows=LongType()
     ),
     ("run_at",),
-    by_month("run_at"),
+    by_moment("run_at"),
 )
 
 
+@dataclass(frozen=True)
+class Retry:
+    """How often a step that fails is tried again, and after how long."""
+
+    times: int = 2
+    delay_seconds: float = 300
+
+    def run(self, step: Callable[[], object]) -> None:
+        """Run ``step`` until it succeeds. Rows that break a rule fail at once: no retry mends them."""
+        for left in range(self.times, -1, -1):
+            try:
+                step()
+                return
+            except Exception as error:
+                if not left or isinstance(error, ConstraintError):
+                    raise
+                log.warning("failed with %d retries left: %s", left, error)
+                time.sleep(self.delay_seconds)
+
+
 def refresh_run(
-    store: Store,
-    listings: DataFrame,
-    raw: DataFrame,
-    run_at: datetime,
-    retries: int = RETRIES,
-    retry_delay: float = RETRY_DELAY_SECONDS,
-) -> None:
-    """Apply the raw bars of the run that started at ``run_at``. A scheduler calls this once per run.
-
-    A run that is already in `RUN_LEDGER` is skipped. One that fails is tried again after
-    ``retry_delay`` seconds, unless its listings are at fault, which no retry can mend.
+    store: Store, listings: DataFrame, raw: DataFrame, run_at: datetime, retry: Retry = Retry()
+) -> DataFrame:
+    """Apply the run that started at ``run_at``, unless it is done, and return `RUN_LEDGER`.
+
+    This is what a scheduler calls once per run. The run is recorded even if it has no raw bars.
     """
-    for retries_left in range(retries, -1, -1):
-        try:
-            return _apply_run(store, listings, raw, run_at)
-        except Exception as error:
-            if not retries_left or isinstance(error, ConstraintError):
-                raise
-            log.warning("run %s failed, %d retries left: %s", run_at, retries_left, error)
-            time.sleep(retry_delay)
+    return _refresh(store, listings, raw, {run_at}, retry)
 
 
 def refresh_pending_runs(
-    store: Store,
-    listings: DataFrame,
-    raw: DataFrame,
-    retries: int = RETRIES,
-    retry_delay: float = RETRY_DELAY_SECONDS,
+    store: Store, listings: DataFrame, raw: DataFrame, retry: Retry = Retry()
 ) -> DataFrame:
-    """Apply every run in ``raw`` that is not done yet, oldest first, and return the ledger."""
+    """Apply every run in ``raw`` that is not done yet, oldest first, and return `RUN_LEDGER`."""
+    return _refresh(store, listings, raw, _runs_in(raw), retry)
+
+
+def _runs_in(rows: DataFrame) -> set[datetime]:
+    return {row.run_at for row in rows.select("run_at").distinct().collect()}
+
+
+def _refresh(store: Store, listings: DataFrame, raw: DataFrame, runs: set[datetime], retry: Retry) -> DataFrame:
     ledger = store.table(RUN_LEDGER)
-    pending = raw.select("run_at").distinct().join(ledger.read(), "run_at", "left_anti")
-    for run_at in sorted(row.run_at for row in pending.collect()):
-        refresh_run(store, listings, raw, run_at, retries, retry_delay)
+    pending = sorted(runs - _runs_in(ledger.read()))
+    if pending:
+        retry.run(partial(register_instruments, store, listings, pending[0]))
+    for run_at in pending:
+        retry.run(partial(_apply_run, store, listings, raw, run_at))
+        log.info("run %s is done", run_at)
+    unreported = [wall_clock(run_at) for run_at in runs - _runs_in(store.table(FETCH_REPORTS).read())]
+    if unreported:
+        answers = raw.where(F.col("run_at").isin(unreported))
+        retry.run(partial(report_fetches, store, listings, answers, F.array(unreported)))
     return ledger.read()
 
 
 def _apply_run(store: Store, listings: DataFrame, raw: DataFrame, run_at: datetime) -> None:
-    """Collect one run, then enter it in the ledger.
+    """Load one run, then enter it in the ledger.
 
     The counts come from the marks that the upsert leaves on the bars. So they are the same if the
     run stopped anywhere in between and was started again.
     """
     run = wall_clock(run_at)
-    ledger = store.table(RUN_LEDGER)
-    if not ledger.read(F.col("run_at") == run).isEmpty():
-        log.info("run %s is already done", run_at)
-        return
-    collect(store, listings, raw.where(F.col("run_at") == run), run_at, runs=F.array(run))
-    ledger.append(
+    load_bars(store, listings, raw.where(F.col("run_at") == run))
+    counts = (
         store.price_table.read()
         .withColumn("effect", F.when(F.col("source_at") == run, F.col("effect")))
         .selectExpr(
             *[f"count_if(effect = '{effect}') AS {effect}" for effect in EFFECTS],
             "count(*) AS table_rows",
         )
-        .withColumn("run_at", run)
     )
+    store.table(RUN_LEDGER).replace_partitions(counts.withColumn("run_at", run))

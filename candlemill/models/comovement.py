@@ -60,13 +60,14 @@ class Search:
 
 
 def correlated_pairs(series: ReturnSeries, search: Search = Search()) -> DataFrame:
-    """Nearly all pairs that reach the threshold, as ``code_a``, a greater ``code_b`` and their
-    ``correlation``."""
+    """Nearly all pairs that reach the threshold: ``code_a``, a greater ``code_b`` and their ``correlation``."""
     members, search = _hash_into_buckets(series, search)
-    tiles = _tiles(members.withColumn("led", F.lit(False)), search)
     compare = partial(_pairs_in_tile, series.days, search.threshold)
-    return tiles.applyInArrow(
-        lambda tile: compare(tile), "code_a string, code_b string, correlation double"
+    return (
+        _tiles(members.withColumn("led", F.lit(False)), search)
+        .applyInArrow(lambda tile: compare(tile), "code_a string, code_b string, correlation double")
+        .groupBy("code_a", "code_b")
+        .agg(F.expr("max(correlation) AS correlation"))
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.calendar import list_market_days
+from candlemill.operators.history import closes_since
 from candlemill.operators.snapshot import with_returns
-from candlemill.schemas import BAR_KEY
 from candlemill.scratch import freeze
 
 
@@ -30,15 +30,11 @@ class ReturnSeries:
 def return_series(prices: DataFrame, since: date, min_returns: int = 60) -> ReturnSeries:
     """The series from ``since`` on of the instruments that have enough returns and do move.
 
-    A market day without a return counts as a return of 0. Of the older bars only each instrument's
-    last is shuffled, which is all that the first return needs.
+    A market day without a return counts as a return of 0.
     """
-    is_recent = F.expr(f"date >= DATE '{since}'")
-    recent = prices.where(is_recent).select(*BAR_KEY, "close")
-    lead_in = prices.where(~is_recent).groupBy("stock_code").agg(F.max("date"), F.max_by("close", "date"))
-    calendar = np.array(list_market_days(recent), "datetime64[D]")
+    calendar = np.array(list_market_days(prices.where(f"date >= DATE '{since}'")), "datetime64[D]")
     rows = (
-        with_returns(recent.union(lead_in))
+        with_returns(closes_since(prices, since))
         .where("simple_return IS NOT NULL")
         .groupBy("stock_code")
         .agg(F.expr("collect_list(struct(date, simple_return)) AS returns"))

@@ -4,15 +4,15 @@ A *fetch* is what the provider answered for one listed instrument in one run, le
 outside that run's lookback. It is accepted or rejected as a whole: one row that cannot be stored
 rejects it, even if a later row replaces that one. Other instruments and runs are not affected.
 
-One instrument may send a large part of all rows, as running bars within the day. Every function
-here therefore starts with an aggregation that Spark begins in the scan tasks. After it an
-instrument has at most one row per run and day, and only then are rows grouped by instrument.
+One instrument may send a large part of all rows, as running bars within the day. Its rows are always
+aggregated in the scan tasks before any are grouped by instrument.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cleaning import (
+    LOOKBACK_DAYS,
     RAW_BAR_RULES,
     all_broken,
     breaks_any,
@@ -22,10 +22,14 @@ from candlemill.functions.cleaning import (
     truncate_volume,
 )
 from candlemill.functions.time import so_far
+from candlemill.operators.joins import MAX_HOT_KEYS
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
 
+# A fetch with more rows than this repeats its days so often that it pays to thin it first.
+BUSY_FETCH_ROWS = 2 * LOOKBACK_DAYS
+
 
 def ingest_lookback(raw: DataFrame) -> DataFrame:
     """The rows within their run's lookback. Undated rows stay, so that they fail their fetch."""
@@ -48,20 +52,47 @@ def check_constraints(raw: DataFrame) -> DataFrame:
 def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive.
 
-    The result is partitioned by ``stock_code``, which later steps reuse.
+    One shuffle by instrument and one sort serve both the verdict on each fetch and the choice among
+    repeated days. Later steps reuse that partitioning.
     """
+    rows = ingest_lookback(raw).withColumn("broken", breaks_any(RAW_BAR_RULES))
+    rows = rows.selectExpr("code", "run_at", "CAST(date AS DATE) AS date", "seq", *MEASURES, "broken")
+    fetch = Window.partitionBy("code", "run_at").orderBy("date", "seq")
+    whole_fetch = fetch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return normalize_bars(
+        _thin_out(rows, _busy_codes(raw))
+        .repartition("code")
+        # Spark would move a semi join below the shuffle, where it needs one of its own.
+        .join(listings.select("code").distinct(), "code")
+        .withColumns(
+            {"broken": F.bool_or("broken").over(whole_fetch), "next_date": F.lead("date").over(fetch)}
+        )
+        .where("NOT broken AND date IS DISTINCT FROM next_date")
+        .drop("broken", "next_date")
+    )
+
+
+def _busy_codes(raw: DataFrame) -> list[str]:
+    """The codes of the largest fetches with over `BUSY_FETCH_ROWS` rows, up to `MAX_HOT_KEYS`."""
+    sizes = raw.groupBy("code", "run_at").count().where(f"count > {BUSY_FETCH_ROWS}")
+    return sorted({row.code for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)})
+
+
+def _thin_out(rows: DataFrame, codes: list[str]) -> DataFrame:
+    """Reduce these codes to one row per run and day, which is broken if any of that day was."""
+    if not codes:
+        return rows
+    busy = F.col("code").isin(codes)
     daily = (
-        ingest_lookback(raw)
-        .groupBy("code", "run_at", F.expr("CAST(date AS DATE) AS date"))
+        rows.where(busy)
+        .groupBy("code", "run_at", "date")
         .agg(
             F.expr("max(seq) AS seq"),
             *[F.expr(f"max_by({measure}, seq) AS {measure}") for measure in MEASURES],
-            F.bool_or(breaks_any(RAW_BAR_RULES)).alias("broken"),
+            F.expr("bool_or(broken) AS broken"),
         )
     )
-    listed = daily.repartition("code").join(listings.select("code").distinct(), "code", "left_semi")
-    rejected = F.bool_or("broken").over(Window.partitionBy("code", "run_at"))
-    return normalize_bars(listed.withColumn("broken", rejected).where("NOT broken").drop("broken"))
+    return rows.where(~busy).unionByName(daily)
 
 
 def latest_deliveries(accepted: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def trailing_history(prices: DataFrame, today: date, days: int = DEFAULT_DAYS) -
     return prices.where(f"date >= DATE '{history_start(today, days)}'")
 
 
+def closes_since(prices: DataFrame, since: date) -> DataFrame:
+    """The closes from a day on, and each instrument's last one before it.
+
+    That is all it takes to look back from those days, and the older bars are never shuffled.
+    """
+    is_recent = F.expr(f"date >= DATE '{since}'")
+    lead_in = prices.where(~is_recent).groupBy("stock_code").agg(F.max("date"), F.max_by("close", "date"))
+    return prices.where(is_recent).select(*BAR_KEY, "close").union(lead_in)
+
+
 def in_ranges(prices: DataFrame, today: date, ranges: Sequence[int]) -> DataFrame:
     """Each bar once for every trailing range that holds it, with that range as ``days``.
 

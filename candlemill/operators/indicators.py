@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.money import cents, change_percent, from_cents
@@ -31,22 +31,22 @@ def exponential_smoothing(rows: DataFrame, averages: dict[str, tuple[str, float]
     ``decay**t`` times the sum of ``rate * value / decay**i`` over the steps i up to t. So a window
     computes it, with no Python. The powers would overflow on a long history, so they start again
     in blocks, and each block carries on from the last average of the one before. A block is so
-    long that what came before that one weighs less than ``10**-280``.
+    long, thousands of bars, that whatever came before that one is far below rounding error.
     """
+    length = int(_DECADES_PER_BLOCK / -math.log10(1 - max(rate for _, rate in averages.values())))
+    in_block = so_far(Window.partitionBy("stock_code", "block").orderBy("date"))
+    earlier = Window.partitionBy("stock_code").orderBy("block", "date").rowsBetween(Window.unboundedPreceding, -1)
+    within_block, carried_on = {}, {}
     for name, (value, rate) in averages.items():
         decay = f"{1 - rate!r}D"
-        length = int(_DECADES_PER_BLOCK / -math.log10(1 - rate))
         scale = f"pow({decay}, step % {length})"
-        block = Window.partitionBy("stock_code", F.expr(f"step DIV {length}")).orderBy("date")
         term = F.expr(f"IF(step = 0, 1D, {rate!r}D) * ({value}) / {scale}")
-        block_end = F.expr(f"IF(step % {length} = {length - 1}, {name}, NULL)")
-        earlier = oldest_first().rowsBetween(Window.unboundedPreceding, -1)
-        rows = (
-            rows.withColumn(name, F.sum(term).over(so_far(block)) * F.expr(scale))
-            .withColumn("carried", F.last(block_end, ignorenulls=True).over(earlier))
-            .withColumn(name, F.expr(f"{name} + coalesce(carried * {decay} * {scale}, 0D)"))
-        )
-    return rows.drop("carried")
+        within_block[name] = F.sum(term).over(in_block) * F.expr(scale)
+        block_end = F.expr(f"IF(step % {length} = {length - 1}, {name} * {decay}, NULL)")
+        carried = F.last(block_end, ignorenulls=True).over(earlier) * F.expr(scale)
+        carried_on[name] = F.coalesce(F.col(name) + carried, F.col(name))
+    blocks = rows.withColumn("block", F.expr(f"step DIV {length}"))
+    return blocks.withColumns(within_block).withColumns(carried_on).drop("block")
 
 
 def exponential_averages(
@@ -68,7 +68,7 @@ def relative_strength_index(prices: DataFrame, bars: int = 14) -> DataFrame:
     history = oldest_first()
     moves = _priced(prices).withColumn("move", cents("close") - F.lag(cents("close")).over(history))
 
-    def seeded(size: str):
+    def seeded(size: str) -> Column:
         mean_so_far = F.sum(F.expr(size)).over(so_far(history)) / bars
         return F.when(F.expr(f"step = {bars}"), mean_so_far).otherwise(F.expr(size))
 
@@ -131,9 +131,10 @@ def yearly_highs_lows(prices: DataFrame, days: int = 365) -> DataFrame:
     history = Window.partitionBy("stock_code").orderBy("day")
     year = history.rangeBetween(-days, -1)
     first_day = "DATE '0001-01-01'"
+    closes = prices.where("close > 0").withColumn("day", F.expr(f"datediff(date, {first_day})"))
     return (
-        prices.where("close > 0")
-        .withColumns({"day": F.expr(f"datediff(date, {first_day})"), "cents": cents("close")})
+        _block_records(closes.repartition("stock_code"), days)
+        .withColumn("cents", cents("close"))
         .withColumns(
             {
                 "listed_on": F.min("day").over(so_far(history)),
@@ -155,6 +156,21 @@ def yearly_highs_lows(prices: DataFrame, days: int = 365) -> DataFrame:
     )
 
 
+def _block_records(closes: DataFrame, days: int) -> DataFrame:
+    """The few bars that can matter to the highest or lowest close of any span of ``days``.
+
+    Cut the calendar into blocks of that length, and any span is the end of one block and the start
+    of the next. So its extremes are unbeaten in their block, either up to their day or from it on.
+    """
+    block = Window.partitionBy("stock_code", "block")
+    marked = closes.withColumn("block", F.expr(f"day DIV {days}"))
+    for name, order in (("so_far", F.asc("day")), ("from_here", F.desc("day"))):
+        frame = so_far(block.orderBy(order))
+        extremes = F.max("close").over(frame), F.min("close").over(frame)
+        marked = marked.withColumn(name, F.col("close").isin(*extremes))
+    return marked.where("so_far OR from_here")
+
+
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each instrument's deepest fall from an earlier peak, and when it got back there.
 

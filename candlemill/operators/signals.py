@@ -16,6 +16,7 @@ from candlemill.operators.history import (
 )
 from candlemill.operators.ranking import number_rows
 from candlemill.schemas import BAR_KEY
+from candlemill.scratch import freeze
 
 
 def _with_crosses(prices: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
@@ -70,7 +71,7 @@ def crossover_outcomes(
         .select(*group, price_ratio("later_close", "close").alias("ratio"), *BAR_KEY)
         .where("ratio IS NOT NULL")
     )
-    numbered = number_rows(outcomes, ["ratio", *BAR_KEY], group)
+    numbered = number_rows(freeze(outcomes), ["ratio", *BAR_KEY], group)
     sizes = numbered.groupBy(*group).agg(F.expr("count(*) AS event_count"))
     return (
         numbered.join(F.broadcast(sizes), group)

@@ -36,7 +36,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, retry_delay: float = 1
     """What each collector run wrote, when the runs are applied one after another."""
     listings, raw = read_tables(spark, data_dir, "listings", "raw_bars")
     store = store_with_prices(spark, data_dir)
-    return refresh.refresh_pending_runs(store, listings, raw, retry_delay=retry_delay)
+    return refresh.refresh_pending_runs(store, listings, raw, refresh.Retry(delay_seconds=retry_delay))
 
 
 def register_instruments(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:

@@ -49,7 +49,8 @@ FROM stocks s FULL JOIN listed l USING (code)
 # The wording of a failure's message is free, so that column is left out.
 PROVIDER_ANSWERS = """
 WITH newest AS (
-    SELECT DISTINCT * FROM raw_bars QUALIFY run_at = max(run_at) OVER (PARTITION BY code)
+    SELECT DISTINCT * FROM raw_bars WHERE code IN (SELECT code FROM listings)
+    QUALIFY run_at = max(run_at) OVER (PARTITION BY code)
 ), failing AS (SELECT DISTINCT code FROM newest WHERE error IS NOT NULL)
 SELECT code, row_number() OVER (PARTITION BY code ORDER BY seq) AS position, date,
        nullif(open, 'NaN') AS open, nullif(high, 'NaN') AS high, nullif(low, 'NaN') AS low,

@@ -18,8 +18,7 @@ def stream_price_refresh(spark: SparkSession, data_dir: str, drops: int = 3, loa
     """The price table after the raw bars have streamed into it."""
     raw, listings = read_tables(spark, data_dir, "raw_bars", "listings")
     store = store_with_prices(spark, data_dir)
-    for landing in replay(raw, FETCH, drops):
-        prices.stream_price_refresh(store, landing, listings, load_time).awaitTermination()
+    replay(raw, FETCH, drops, lambda landing: prices.stream_price_refresh(store, landing, listings, load_time))
     return store.prices().select(*BAR_KEY, *MEASURES)
 
 
@@ -27,8 +26,7 @@ def stream_market_snapshot(spark: SparkSession, data_dir: str, drops: int = 2) -
     """Every instrument's live quote after the raw bars have streamed in."""
     raw, listings, stored = read_tables(spark, data_dir, "raw_bars", "listings", "stock_prices")
     store = new_store(spark)
-    for landing in replay(raw, FETCH, drops):
-        prices.stream_quotes(store, landing, listings, stored).awaitTermination()
+    replay(raw, FETCH, drops, lambda landing: prices.stream_quotes(store, landing, listings, stored))
     return prices.live_quotes(store)
 
 
@@ -36,32 +34,31 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, drops: int = 2) -> D
     """The alerts that the raw bars raise against the stored closes."""
     raw, stored = read_tables(spark, data_dir, "raw_bars", "stock_prices")
     store = new_store(spark)
-    for landing in replay(raw, ["seq"], drops):
-        alerts.stream_price_alerts(store, landing, stored).awaitTermination()
+    replay(raw, ["seq"], drops, lambda landing: alerts.stream_price_alerts(store, landing, stored))
     return store.table(alerts.PRICE_ALERTS).read()
 
 
 def stream_moving_averages(spark: SparkSession, data_dir: str, drops: int = 2) -> DataFrame:
     """Every instrument's newest averages after the stored bars have streamed in."""
+    bars = read_table(spark, data_dir, "stock_prices")
     store = new_store(spark)
-    for landing in replay(read_table(spark, data_dir, "stock_prices"), ["id"], drops):
-        averages.stream_moving_averages(store, landing).awaitTermination()
+    replay(bars, ["id"], drops, lambda landing: averages.stream_moving_averages(store, landing))
     return store.table(averages.LIVE_AVERAGES).read()
 
 
 def stream_instrument_updates(spark: SparkSession, data_dir: str, drops: int = 2) -> DataFrame:
     """The instrument table after the edits have streamed into it."""
+    updates = read_table(spark, data_dir, "listing_updates")
     store = store_with_instruments(spark, data_dir)
-    for landing in replay(read_table(spark, data_dir, "listing_updates"), ["update_id"], drops):
-        instruments.stream_instrument_updates(store, landing).awaitTermination()
+    replay(updates, ["update_id"], drops, lambda landing: instruments.stream_instrument_updates(store, landing))
     return store.stocks()
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str, drops: int = 2) -> DataFrame:
     """Each run's rows, errors and missing values after the raw bars have streamed past."""
+    raw = read_table(spark, data_dir, "raw_bars")
     store = new_store(spark)
-    for landing in replay(read_table(spark, data_dir, "raw_bars"), ["seq"], drops):
-        monitors.stream_ingest_monitor(store, landing).awaitTermination()
+    replay(raw, ["seq"], drops, lambda landing: monitors.stream_ingest_monitor(store, landing))
     return store.table(monitors.INGEST_COUNTS).read()
 
 
@@ -69,6 +66,5 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, drops: int = 2) -
     """The requests per hour and status after the request log has streamed past."""
     requests, stocks = read_tables(spark, data_dir, "history_requests", "stocks")
     store = new_store(spark)
-    for landing in replay(requests, ["request_id"], drops):
-        monitors.stream_request_traffic(store, landing, stocks).awaitTermination()
+    replay(requests, ["request_id"], drops, lambda landing: monitors.stream_request_traffic(store, landing, stocks))
     return store.table(monitors.REQUEST_TRAFFIC).read()

@@ -14,16 +14,15 @@ from candlemill.filesystem import locate
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """This application's part of the shared folder. Only a local session may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="candlemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="candlemill-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/candlemill-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.operators.fetches import FAILED, STORED
@@ -103,16 +104,14 @@ def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame)
     # Dates and prices travel as text, which every database reads exactly.
     values = ", ".join(f"string({name})" for name in (*BAR_KEY, *MEASURES))
     histories = bars.groupBy(F.expr("stock_code AS code")).agg(
-        F.expr(f"sort_array(collect_list(array({values}))) AS bars")
+        F.expr(f"flatten(sort_array(collect_list(array({values})))) AS cells")
     )
     outcomes = (
         stocks.select("code", "name", "type")
         .join(histories, "code", "left")
-        .repartition(database.max_connections, "code")
-        .mapInArrow(
-            partial(_write_partition, database),
-            "code string, status string, bar_count bigint, reason string",
-        )
+        .withColumn("cells", F.expr("coalesce(cells, array())"))
+        .repartition(database.max_connections, F.xxhash64("code"))
+        .mapInArrow(partial(_write_partition, database), from_arrow_schema(_OUTCOMES))
     )
     return freeze(outcomes)
 
@@ -124,20 +123,20 @@ def _write_partition(
     upsert_bar = _upsert_statement("stock_prices", BAR_KEY, MEASURES, database.placeholder)
     with closing(database.connect()) as connection, closing(connection.cursor()) as cursor:
 
-        def write(code: str, name: str, kind: str, bars: list[list[str]] | None) -> dict:
+        def write(instrument: dict[str, str], cells: pa.ListScalar) -> dict:
+            bars = cells.values.to_numpy(zero_copy_only=False).reshape(-1, len(BAR_KEY + MEASURES))
             try:
-                cursor.execute(upsert_stock, (code, name, kind))
-                cursor.executemany(upsert_bar, bars or [])
+                cursor.execute(upsert_stock, list(instrument.values()))
+                cursor.executemany(upsert_bar, bars.tolist())
                 connection.commit()
             except (connection.DataError, connection.IntegrityError) as error:
                 connection.rollback()
-                return {"code": code, "status": FAILED, "bar_count": 0, "reason": str(error)}
-            return {"code": code, "status": STORED, "bar_count": len(bars or [])}
+                return instrument | {"status": FAILED, "bar_count": 0, "reason": str(error)}
+            return instrument | {"status": STORED, "bar_count": len(bars)}
 
         for batch in batches:
-            rows = zip(*batch.columns)
-            outcomes = [write(*(value.as_py() for value in row)) for row in rows]
-            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+            outcomes = map(write, batch.drop_columns("cells").to_pylist(), batch["cells"])
+            yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOMES)
 
 
 def read_database(

@@ -6,6 +6,7 @@ Each export owns one subfolder of the folder that it is given, and replaces what
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.filesystem import claim_folder
 from candlemill.operators.dashboard import list_by_position, wire_projection
 from candlemill.operators.history import SMA_COLUMNS
 from candlemill.schemas import PRICES
@@ -78,12 +79,14 @@ def _replacing_writer(documents: DataFrame) -> DataFrameWriter:
 
 def write_snapshot(documents: DataFrame, folder: str) -> None:
     """Write `snapshot_documents` to ``<folder>/snapshot_json/offset=<n>/``."""
-    _replacing_writer(documents).partitionBy("offset").json(f"{folder}/snapshot_json")
+    target = claim_folder(documents.sparkSession, f"{folder}/snapshot_json")
+    _replacing_writer(documents).partitionBy("offset").json(target)
 
 
 def write_histories(documents: DataFrame, folder: str) -> None:
     """Write `history_documents` to ``<folder>/history_json/``."""
-    _replacing_writer(documents).json(f"{folder}/history_json")
+    target = claim_folder(documents.sparkSession, f"{folder}/history_json")
+    _replacing_writer(documents).json(target)
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:

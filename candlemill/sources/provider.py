@@ -12,11 +12,12 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType
 
+from candlemill.filesystem import exists, write_whole
 from candlemill.functions.cleaning import LOOKBACK_DAYS
 from candlemill.functions.time import wall_clock
 from candlemill.schemas import MEASURES, RAW_BARS, extended
@@ -43,11 +44,12 @@ def fetch_bars(
     folder: str,
     parallel_calls: int | None = None,
 ) -> DataFrame:
-    """Ask once for each listed code's lookback, land the answers in a new folder, and return them.
+    """Ask once for each listed code's lookback, land the answers in ``folder``, and return them.
 
     The rows are raw bars, plus their ``position`` in their answer. A call that raises lands as an
     error row and disturbs no other. ``parallel_calls`` limits the load on the provider; by default
-    every core makes calls. If a task is lost, only its own codes are asked for again.
+    every core makes calls. If a task is lost, only its own codes are asked for again; if the folder
+    has already landed, none are.
     """
     spark = listings.sparkSession
     end = run_at.date()
@@ -58,18 +60,17 @@ def fetch_bars(
             for code in batch["code"].to_pylist():
                 yield from _call(provider, code, start, end)
 
-    codes = listings.select("code").distinct()
+    # Partitioning by the code itself would be merged with the shuffle for `distinct`, which Spark
+    # then shrinks to suit the few bytes of the codes rather than the time of their calls.
     answers = (
-        codes.repartition(parallel_calls or spark.sparkContext.defaultParallelism, "code")
+        listings.select("code")
+        .distinct()
+        .repartition(parallel_calls or spark.sparkContext.defaultParallelism, F.xxhash64("code"))
         .mapInArrow(ask, from_arrow_schema(_ANSWERS, prefer_timestamp_ntz=True))
         .withColumns({"seq": F.monotonically_increasing_id(), "run_at": wall_clock(run_at)})
     )
-    answers.select(*LANDED_BARS.names).write.parquet(folder)
-    return read_landed(spark, folder)
-
-
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers that `fetch_bars` has landed in a folder."""
+    if not exists(spark, folder):
+        write_whole(answers.select(*LANDED_BARS.names), folder)
     return spark.read.schema(LANDED_BARS).parquet(folder)
 
 

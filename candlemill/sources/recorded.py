@@ -4,10 +4,13 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
+import numpy as np
 import pandas as pd
-import pyarrow.dataset as ds
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,31 +48,39 @@ class RecordedProvider:
             .distinct()
             .withColumn("bucket", F.expr(f"crc32(CAST(code AS BINARY)) % {buckets}"))
             .orderBy("bucket", "code", F.isnull("error"), "seq")
+            .drop("run_at", "seq")
             .write.option("parquet.block.size", ROW_GROUP_BYTES)
             .parquet(folder, partitionBy="bucket")
         )
         return cls(qualified(raw.sparkSession, folder).replace("s3a://", "s3://", 1), buckets)
 
     def __call__(self, code: str, start: date, end: date) -> Iterator[pd.DataFrame]:
-        stamp = ds.field("date")
-        in_range = (stamp >= datetime.combine(start, time.min)) & (
-            stamp <= datetime.combine(end, time.max)
-        )
-        wanted = in_range | stamp.is_null() | ds.field("error").is_valid()
-        for part in self._parts(code):
-            for batch in part.to_batches(filter=(ds.field("code") == code) & wanted, use_threads=False):
-                # Errors are sorted first, so a failed call gives no bars.
-                errors = batch["error"].drop_null()
-                if len(errors):
-                    raise RecordedFailure(errors[0].as_py())
-                if len(batch):
-                    yield batch.select(["date", *MEASURES]).to_pandas().rename(columns=str.capitalize)
+        for rows in self._recorded(code):
+            # Errors are sorted first, so a failed call gives no bars.
+            errors = rows["error"].drop_null()
+            if len(errors):
+                raise RecordedFailure(errors[0].as_py())
+            columns = {name.capitalize(): rows[name].to_numpy() for name in ("date", *MEASURES)}
+            days = columns["Date"].astype("datetime64[D]")
+            wanted = np.isnat(days) | (days >= np.datetime64(start)) & (days <= np.datetime64(end))
+            yield pd.DataFrame({name: values[wanted] for name, values in columns.items()})
 
-    def _parts(self, code: str) -> Iterator[ds.Dataset]:
-        """The files of a code's bucket, in the order of the tasks that wrote them."""
+    def _recorded(self, code: str) -> Iterator[pa.Table]:
+        """A code's rows in their recorded order, one row group at a time."""
         system, root = fs.FileSystem.from_uri(self.uri)
         bucket = f"{root}/bucket={zlib.crc32(code.encode()) % self.buckets}"
         files = system.get_file_info(fs.FileSelector(bucket, allow_not_found=True))
         parts = [file for file in files if file.base_name.startswith("part-")]
-        for part in sorted(parts, key=lambda file: int(file.base_name.split("-")[1])):
-            yield ds.dataset(part.path, format="parquet", filesystem=system)
+        for part in sorted(parts, key=lambda file: (int(file.base_name.split("-")[1]), file.path)):
+            with pq.ParquetFile(part.path, filesystem=system) as file:
+                for group in _row_groups_with(code, file):
+                    rows = file.read_row_group(group, use_threads=False)
+                    yield rows.filter(pc.equal(rows["code"], code))
+
+
+def _row_groups_with(code: str, file: pq.ParquetFile) -> Iterator[int]:
+    column = file.schema.names.index("code")
+    for group in range(file.num_row_groups):
+        codes = file.metadata.row_group(group).column(column).statistics
+        if codes is None or not codes.has_min_max or codes.min <= code <= codes.max:
+            yield group

@@ -4,6 +4,9 @@ Every change is an ordinary Spark write. Partitions are replaced by dynamic part
 which touches the table only once all tasks have succeeded, so a lost executor or a failed job
 leaves it as it was. The final swap takes one rename per partition and is not atomic across
 partitions. A table may have one writer at a time.
+
+Rows are written in even slices of the key range. So no task is hot, however large a partition is,
+and a filter on the key skips most files by their statistics.
 """
 
 from collections.abc import Collection
@@ -11,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
-from candlemill.filesystem import ensure_folder
+from candlemill.filesystem import claim_folder
 from candlemill.operators.merge import overwrite_rule, resolve_rows, stack_rows
 from candlemill.schemas import extended
 from candlemill.scratch import staged
@@ -38,6 +41,11 @@ def by_day(column: str) -> Partitioning:
     return Partitioning("day", DateType(), f"CAST({column} AS DATE)")
 
 
+def by_moment(column: str) -> Partitioning:
+    """One partition per value of a timestamp that follows a schedule, such as the start of a run."""
+    return Partitioning("moment", StringType(), f"translate(string({column}), ' :', 'T')")
+
+
 def by_hash(column: str, shards: int = 4) -> Partitioning:
     """A fixed number of partitions, for a table without a time axis. Each holds many files."""
     return Partitioning("shard", IntegerType(), f"pmod(hash({column}), {shards})")
@@ -64,8 +72,8 @@ class Table:
         self._layout = (self._partition, *spec.key)
 
     def create(self) -> "Table":
-        """Create the table, empty, unless it exists."""
-        ensure_folder(self.spark, self.path)
+        """Create the table, empty, unless it exists. A folder made by anyone else is refused."""
+        claim_folder(self.spark, self.path)
         return self
 
     def read(self, where: str | Column = "true") -> DataFrame:
@@ -82,11 +90,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet."""
-        self._writer(self._cluster(self._with_partition(rows))).mode("append").save(self.path)
+        self._writer(self._with_partition(rows).orderBy(*self._layout)).mode("append").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row for. The others stay."""
-        self._overwrite(self._cluster(self._with_partition(rows)))
+        self._overwrite(self._with_partition(rows).orderBy(*self._layout))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
@@ -109,7 +117,8 @@ class Table:
         if touched:
             stacked = stack_rows(self._scan_partitions(touched), incoming, self._layout)
             rule = overwrite_rule() if rule is None else rule
-            self._overwrite(resolve_rows(self._cluster(stacked), self._layout, rule))
+            merged = resolve_rows(stacked.repartitionByRange(*self._layout), self._layout, rule)
+            self._overwrite(merged.sortWithinPartitions(*self._layout))
         return touched
 
     def delete(self, matching: DataFrame) -> None:
@@ -128,7 +137,7 @@ class Table:
         emptied = [row[self._partition] for row in affected if row.doomed == row.total]
         if thinned:
             kept = self._scan_partitions(thinned).join(marked, on, "left_anti")
-            self._overwrite(self._cluster(kept))
+            self._overwrite(kept.orderBy(*self._layout))
         self._clear(emptied)
 
     def _clear(self, values: Collection) -> None:
@@ -152,21 +161,18 @@ class Table:
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Even slices of the key range: no task is hot, and min/max statistics can skip files."""
-        return rows.repartitionByRange(*self._layout)
-
-    def _writer(self, clustered: DataFrame) -> DataFrameWriter:
-        """A writer of the declared columns in key order. Columns that the rows lack are null."""
-        present = set(clustered.columns)
+    def _writer(self, ordered: DataFrame) -> DataFrameWriter:
+        """A writer of the declared columns. Those that the rows lack are null."""
+        self.create()
+        present = set(ordered.columns)
         columns = [
             f"CAST({field.name if field.name in present else 'NULL'}"
             f" AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.spec.schema
         ]
-        ordered = clustered.selectExpr(*columns, self._partition).sortWithinPartitions(*self._layout)
-        return ordered.write.format("parquet").partitionBy(self._partition)
+        declared = ordered.selectExpr(*columns, self._partition)
+        return declared.write.format("parquet").partitionBy(self._partition)
 
-    def _overwrite(self, clustered: DataFrame) -> None:
-        writer = self._writer(clustered).option("partitionOverwriteMode", "dynamic")
+    def _overwrite(self, ordered: DataFrame) -> None:
+        writer = self._writer(ordered).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)

@@ -1,5 +1,7 @@
 """Alerts on incoming closes that are far from the last stored one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,9 +9,10 @@ from pyspark.sql.types import DateType, LongType, StringType
 
 from candlemill.functions.cleaning import quantize_price
 from candlemill.functions.money import moved_more_than
+from candlemill.operators.history import closes_since
 from candlemill.operators.joins import skew_join
 from candlemill.schemas import PRICE, RAW_BARS, struct_of
-from candlemill.scratch import staged
+from candlemill.scratch import freeze, staged
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_day
 from candlemill.streaming.landing import Landing
@@ -22,25 +25,28 @@ PRICE_ALERTS = TableSpec(
 )
 
 
-def price_alerts(raw: DataFrame, prices: DataFrame, percent: int = 5) -> DataFrame:
-    """Per instrument and run day, the first close of that day over ``percent`` from its base.
-
-    The base is the newest positive close in ``prices`` from before that day. It is looked up once
-    per instrument and day, however many running bars the day has.
-    """
-    key = ["code", "date"]
-    closes = (
+def incoming_closes(raw: DataFrame) -> DataFrame:
+    """Each distinct positive close that a run delivered for its own day, with its first ``seq``."""
+    return (
         raw.where("error IS NULL AND CAST(date AS DATE) = CAST(run_at AS DATE)")
         .withColumns({"date": F.expr("CAST(date AS DATE)"), "close": quantize_price("close")})
         .where("close > 0")
-        .groupBy(*key, "close")
+        .groupBy(*PRICE_ALERTS.key, "close")
         .agg(F.expr("min(seq) AS seq"))
     )
-    stored = prices.where("close > 0").selectExpr("stock_code AS code", "date AS day", "close")
+
+
+def price_alerts(closes: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
+    """Per instrument and day, the first of `incoming_closes` that is over ``percent`` from its base.
+
+    The base is the newest of the ``stored`` closes from before that day. It is looked up once per
+    instrument and day, however many running bars the day has.
+    """
+    key = PRICE_ALERTS.key
     bases = (
         closes.select(*key)
         .distinct()
-        .join(stored, "code")
+        .join(stored.selectExpr("stock_code AS code", "date AS day", "close"), "code")
         .where("day < date")
         .groupBy(*key)
         .agg(F.expr("max_by(close, day) AS base_close"))
@@ -57,6 +63,24 @@ def price_alerts(raw: DataFrame, prices: DataFrame, percent: int = 5) -> DataFra
     )
 
 
+class _RecentCloses:
+    """The positive stored closes that can serve as a base from some day on.
+
+    The whole price table is read again only if a batch reaches further back than all before it.
+    """
+
+    def __init__(self, prices: DataFrame):
+        self._priced = prices.where("close > 0")
+        self._since: date | None = None
+        self._closes = self._priced
+
+    def since(self, day: date) -> DataFrame:
+        if self._since is None or day < self._since:
+            self._closes = freeze(closes_since(self._priced, day))
+            self._since = day
+        return self._closes
+
+
 def stream_price_alerts(
     store: Store, landing: Landing, prices: DataFrame, percent: int = 5
 ) -> StreamingQuery:
@@ -64,11 +88,13 @@ def stream_price_alerts(
 
     If an earlier trigger arrives late, it takes the place of the one that raised the alert.
     """
-    table = store.table(PRICE_ALERTS)
+    table, recent = store.table(PRICE_ALERTS), _RecentCloses(prices)
     earliest = F.expr("IF(old IS NULL OR new.seq < old.seq, new, old)")
 
     def apply(raw: DataFrame) -> None:
-        with staged(price_alerts(raw, prices, percent)) as alerts:
-            table.merge(alerts, earliest)
+        with staged(incoming_closes(raw)) as closes:
+            first_day = closes.agg(F.min("date")).first()[0]
+            if first_day:
+                table.merge(price_alerts(closes, recent.since(first_day), percent), earliest)
 
     return landing.start(landing.read(store.spark, RAW_BARS), store, PRICE_ALERTS.name, apply)

@@ -5,7 +5,7 @@ name that starts with an underscore, and then renames it into place. A micro-bat
 that have landed, so it never sees part of a drop.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlemill.filesystem import ensure_folder, rename
+from candlemill.filesystem import ensure_folder, exists, rename, write_whole
 from candlemill.scratch import new_folder
 from candlemill.sources.store import Store
 
@@ -29,6 +29,10 @@ class Landing:
     folder: str
     interval: str | None = None
 
+    def deliver(self, rows: DataFrame, name: str) -> None:
+        """Land ``rows`` as one drop with a new name."""
+        write_whole(rows, f"{self.folder}/{name}")
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all drops, as a stream."""
         ensure_folder(spark, self.folder)
@@ -51,19 +55,24 @@ class Landing:
         )
 
 
-def replay(rows: DataFrame, together: Sequence[str], drops: int) -> Iterator[Landing]:
-    """Deliver an archived table to a new landing folder, as when back-filling a store.
+def replay(
+    rows: DataFrame, together: Sequence[str], drops: int, start_stream: Callable[[Landing], StreamingQuery]
+) -> None:
+    """Feed an archived table through a streaming job, as when back-filling a store.
 
-    The rows land unchanged in ``drops`` drops; those that agree in the columns ``together`` share a
-    drop. The folder is yielded after each drop, for a stream to catch up with it.
+    The rows land unchanged in ``drops`` drops, one micro-batch each. Those that agree in the
+    columns ``together`` share a drop.
     """
     spark = rows.sparkSession
     root = new_folder(spark, "replay")
-    waiting, landing = f"{root}/waiting", Landing(f"{root}/landing")
+    waiting, landing = f"{root}/waiting", Landing(f"{root}/landing", interval="0 seconds")
     cut = rows.withColumn("drop", F.pmod(F.xxhash64(*together), F.lit(drops)))
     cut.write.parquet(waiting, partitionBy="drop")
-    ensure_folder(spark, landing.folder)
-    for drop in range(drops):
-        ensure_folder(spark, f"{waiting}/drop={drop}")
-        rename(spark, f"{waiting}/drop={drop}", f"{landing.folder}/drop-{drop}")
-        yield landing
+    stream = start_stream(landing)
+    try:
+        for drop in range(drops):
+            if exists(spark, f"{waiting}/drop={drop}"):
+                rename(spark, f"{waiting}/drop={drop}", f"{landing.folder}/drop-{drop}")
+                stream.processAllAvailable()
+    finally:
+        stream.stop()

@@ -16,7 +16,6 @@ from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instrum
 from candlemill.operators.fetches import accepted_bars, fetch_outcomes
 from candlemill.operators.snapshot import newest_bars, with_change
 from candlemill.schemas import BAR_KEY, PRICE, RAW_BARS, struct_of
-from candlemill.scratch import staged
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_hash
 from candlemill.streaming.landing import Landing
