@@ -86,7 +86,6 @@ STATEMENTS = {
     indicators.sma_crossovers: indicators_sql.CROSSOVERS,
     indicators.crossover_outcomes: indicators_sql.CROSSOVER_OUTCOMES,
     indicators.trend_screener: indicators_sql.TRENDS,
-    indicators.exponential_averages: indicators_sql.EXPONENTIAL_AVERAGES,
     indicators.relative_strength_index: indicators_sql.RELATIVE_STRENGTH,
     indicators.volatility_bands: indicators_sql.VOLATILITY_BANDS,
     indicators.volume_spikes: indicators_sql.VOLUME_SPIKES,
@@ -109,6 +108,14 @@ def test_query_matches_its_sql(spark, data, query):
     assert_same_rows(query(spark, data.folder), data.sql(STATEMENTS[query]))
 
 
+def test_exponential_averages_match_their_recursion(spark, data):
+    # The MACD lines are differences of nearly equal averages, so their rounding error scales with those.
+    columns = ["stock_code", "date", "ema_12", "ema_26", "macd / ema_26 AS macd", "macd_signal / ema_26 AS signal"]
+    expected = data.sql(f"SELECT {', '.join(columns)} FROM ({indicators_sql.EXPONENTIAL_AVERAGES})")
+
+    assert_same_rows(indicators.exponential_averages(spark, data.folder).selectExpr(*columns), expected)
+
+
 def test_collector_keeps_stored_ids_and_gives_new_bars_unused_ones(spark, data):
     prices = loading.collect_market_data(spark, data.folder)
     last_id = data.sql("SELECT coalesce(max(id), 0) AS id FROM stock_prices")["id"][0].as_py()
