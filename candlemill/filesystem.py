@@ -27,6 +27,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations under a folder that match a glob pattern, newest first."""
+    system, path = locate(spark, f"{folder}/{pattern}")
+    found = sorted(system.globStatus(path) or [], key=lambda status: -status.getModificationTime())
+    return [status.getPath().toString() for status in found]
+
+
 def claim_folder(spark: SparkSession, location: str) -> str:
     """Create a folder for output that Spark will overwrite, or make sure that this library did.
 

@@ -9,7 +9,7 @@ from candlemill.schemas import MAX_LENGTHS, PRICES
 
 LOOKBACK_DAYS = 730
 
-# The least double that rounds to 10^10, which is one cent more than a stored price can hold.
+# The least double that is rounded to 10^10, which is one cent more than a stored price can hold.
 _PRICE_LIMIT = "9999999999.995D"
 _VOLUME_LIMIT = f"{2**63}D"
 

@@ -1,7 +1,7 @@
 """Exact arithmetic on stored prices.
 
 Prices have two decimals, so sums and ratios are taken on whole cents in 64-bit integers. That is
-exact, rounds only once, and is much cheaper than decimal division.
+exact up to one final rounding, and much cheaper than decimal division.
 """
 
 from pyspark.sql import Column

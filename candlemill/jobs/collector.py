@@ -86,6 +86,6 @@ def collect(store: Store, listings: DataFrame, raw: DataFrame, load_time: dateti
 def load_files(store: Store, files: DataFrame) -> None:
     """Upsert the bars of the sound CSV exports, and record each file's status in `FILE_REPORTS`."""
     store.ensure_tables()
-    with staged(bar_files.judged_lines(files, store.stocks())) as lines:
+    with staged(bar_files.checked_lines(files, store.stocks())) as lines:
         store.upsert_prices(bar_files.file_deliveries(lines))
-        store.table(FILE_REPORTS).merge(bar_files.file_verdicts(lines))
+        store.table(FILE_REPORTS).merge(bar_files.file_statuses(lines))

@@ -14,9 +14,9 @@ from candlemill.scratch import freeze
 
 FEATURES = ("typical_move", "log_volume", "up_share")
 
-# The grid has 41 cells along each feature, narrow near the mean and wider in the tails.
-_CELLS_PER_SIDE = 20
-_CELL_WIDTH = 0.2
+# The grid has 21 cells along each feature, narrow near the mean and wider in the tails.
+_CELLS_PER_SIDE = 10
+_CELL_WIDTH = 0.4
 
 _STARTS = 32
 _MAX_PASSES = 100

@@ -87,7 +87,7 @@ def comovement_groups(series: ReturnSeries, search: Search = Search(miss_rate=1e
         .join(series.rows.toDF("leader", "leader_series"), "leader")
     )
     led = F.coalesce(dot("series", "leader_series") >= search.threshold, F.lit(False))
-    members = skew_join(members, leaders, ["bucket"], "stock_code").withColumn("led", led)
+    members = skew_join(members, leaders, ["bucket"]).withColumn("led", led)
     to_leaders = members.where("led AND stock_code != leader").selectExpr(
         "least(stock_code, leader) AS code_a", "greatest(stock_code, leader) AS code_b"
     )
@@ -101,7 +101,7 @@ def _label_groups(series: ReturnSeries, roots: DataFrame) -> DataFrame:
         "stock_code", "coalesce(root, stock_code) AS group_code"
     )
     sizes = grouped.groupBy("group_code").agg(F.expr("count(*) AS group_size"))
-    sized = skew_join(grouped, sizes, ["group_code"], "stock_code")
+    sized = skew_join(grouped, sizes, ["group_code"])
     return sized.select("stock_code", "group_code", "group_size")
 
 
@@ -141,7 +141,7 @@ def _tiles(members: DataFrame, search: Search) -> GroupedData:
     )
     draw = "xxhash64(bucket, stock_code)"
     return (
-        skew_join(members, crowded, ["bucket"], "stock_code")
+        skew_join(members, crowded, ["bucket"])
         .fillna({"free_blocks": 1, "led_blocks": 0})
         .where("free_blocks > 0")
         .selectExpr(

@@ -49,14 +49,14 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each code past its root, to the least code that this root points to."""
     least = edges.groupBy(F.expr("code AS root")).agg(F.expr("min(root) AS least"))
-    jumped = skew_join(edges, least, ["root"], "code")
+    jumped = skew_join(edges, least, ["root"])
     return jumped.selectExpr("code", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each code, and all the roots that it has, to the least of those roots."""
     least = edges.groupBy("code").agg(F.expr("min(root) AS least"))
-    gathered = skew_join(edges, least, ["code"], "root")
+    gathered = skew_join(edges, least, ["code"])
     return gathered.selectExpr("IF(root = least, code, root) AS code", "least AS root").distinct()
 
 

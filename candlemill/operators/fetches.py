@@ -22,7 +22,7 @@ from candlemill.functions.cleaning import (
     truncate_volume,
 )
 from candlemill.functions.time import so_far
-from candlemill.operators.joins import MAX_HOT_KEYS
+from candlemill.operators.joins import largest_groups
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
@@ -52,7 +52,7 @@ def check_constraints(raw: DataFrame) -> DataFrame:
 def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive.
 
-    One shuffle by instrument and one sort serve both the verdict on each fetch and the choice among
+    One shuffle by instrument and one sort serve both the check of each fetch and the choice among
     repeated days. Later steps reuse that partitioning.
     """
     rows = ingest_lookback(raw).withColumn("broken", breaks_any(RAW_BAR_RULES))
@@ -60,7 +60,7 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     fetch = Window.partitionBy("code", "run_at").orderBy("date", "seq")
     whole_fetch = fetch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return normalize_bars(
-        _thin_out(rows, _busy_codes(raw))
+        _thin_out(rows, largest_groups(raw, ["code", "run_at"], BUSY_FETCH_ROWS, label="code"))
         .repartition("code")
         # Spark would move a semi join below the shuffle, where it needs one of its own.
         .join(listings.select("code").distinct(), "code")
@@ -72,12 +72,6 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _busy_codes(raw: DataFrame) -> list[str]:
-    """The codes of the largest fetches with over `BUSY_FETCH_ROWS` rows, up to `MAX_HOT_KEYS`."""
-    sizes = raw.groupBy("code", "run_at").count().where(f"count > {BUSY_FETCH_ROWS}")
-    return sorted({row.code for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)})
-
-
 def _thin_out(rows: DataFrame, codes: list[str]) -> DataFrame:
     """Reduce these codes to one row per run and day, which is broken if any of that day was."""
     if not codes:

@@ -81,12 +81,9 @@ def split_orphans(
     rows during the scan instead of shuffling the raw table.
     """
     known = stocks.select("code").union(listings.select("code")).distinct()
-    unknown = freeze(raw.select("code").distinct().join(known, "code", "left_anti"))
-
-    def side(how: str) -> DataFrame:
-        return skew_join(raw, unknown, ["code"], "seq", how).select(*raw.columns)
-
-    return side("left_anti"), side("left_semi")
+    unknown = raw.select("code").distinct().join(known, "code", "left_anti")
+    flagged = skew_join(raw, freeze(unknown.withColumn("orphan", F.lit(True))), ["code"])
+    return flagged.where("orphan IS NULL").select(*raw.columns), flagged.where("orphan").select(*raw.columns)
 
 
 def of_type(prices: DataFrame, stocks: DataFrame, kind: str = STOCK) -> DataFrame:

@@ -5,42 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 16_384
+from candlemill.scratch import freeze
+
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
 
+def largest_groups(rows: DataFrame, key: Sequence[str], more_than: int, label: str) -> list:
+    """The ``label`` of each group with ``more_than`` that many rows, for the `MAX_HOT_KEYS` largest at most."""
+    sizes = rows.groupBy(*key).count().where(f"count > {more_than}")
+    return sorted({row[0] for row in sizes.orderBy(F.desc("count")).selectExpr(label).take(MAX_HOT_KEYS)})
+
+
 def skew_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    rows_per_salt: int = ROWS_PER_SALT,
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """``facts.join(lookup, on, how)``, with each hot key of ``facts`` split over many tasks.
+    """``facts.join(lookup, on, how)`` for a lookup with one row per key, without gathering a hot key in one task.
 
-    A key gets one salt per ``rows_per_salt`` facts. Its facts pick a salt from the hash of
-    ``spread_by``, which is the same on every task attempt, and its lookup rows are copied to each
-    salt. Other keys are not copied at all. Only the list of hot keys is broadcast, and it has at
-    most `MAX_HOT_KEYS` rows; a key beyond them is joined unsalted, with the same result.
+    The facts are counted first. Those of a hot key then stay where they are and get their lookup row by a broadcast,
+    which has one row for each of at most `MAX_HOT_KEYS` keys. All other facts take an ordinary join. Unlike a salt,
+    this also spreads exact copies of one row.
 
-    ``how`` may be any join that keeps no unmatched lookup rows: inner, left, semi or anti.
+    ``how`` may be inner, left, semi or anti. ``like`` is counted in place of ``facts``, if it has the same hot keys
+    and is cheaper to read.
     """
-    key_hash = F.xxhash64(*on)
-    hot_keys = F.broadcast(
-        facts.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_hot_key", f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts")
-    )
-    is_hot = key_hash == F.col("_hot_key")
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot_keys, is_hot, "left").selectExpr("*", salt).drop("_hot_key", "_salts")
-
-    spread = salted(facts, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    on, key_hash = list(on), f"xxhash64({', '.join(on)})"
+    hot_hashes = largest_groups(facts if like is None else like, on, HOT_KEY_ROWS, key_hash)
+    if not hot_hashes:
+        return facts.join(lookup, on, how)
+    hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
+    lookup = freeze(lookup)
+    in_place = facts.where(hot).join(F.broadcast(lookup.where(hot)), on, how)
+    return facts.where(~hot).join(lookup, on, how).unionByName(in_place)

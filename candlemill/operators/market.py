@@ -106,6 +106,7 @@ def turnover_ranking(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     )
     traded = of_type(turnovers, stocks).withColumnRenamed("stock_code", "code")
     ranked = rank_descending(traded, "turnover", ["month"], "code", "turnover_rank")
+    # One row per calendar month, so it is safe to broadcast.
     per_month = ranked.groupBy("month").agg(F.expr("sum(turnover) AS market"))
     return ranked.join(F.broadcast(per_month), "month").selectExpr(
         "month",

@@ -35,6 +35,7 @@ def number_rows(
     )
     last_position = F.sum("_size").over(so_far(Window.partitionBy(*within).orderBy("_slice")))
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
+    # A single list has one shift per shuffle partition. Many lists may have more, so Spark decides by their size.
     numbered = ordered.join(shifts if within else F.broadcast(shifts), [*within, "_slice"])
     return numbered.select(*rows.columns, F.expr("_row + _shift").alias(name))
 
@@ -49,4 +50,4 @@ def rank_descending(
     numbered = number_rows(rows, [F.desc(value), row_key], within, "_position")
     tie = [*within, value]
     ranks = numbered.groupBy(*tie).agg(F.min("_position").alias(name))
-    return skew_join(numbered, ranks, tie, row_key).select(*rows.columns, name)
+    return skew_join(numbered, ranks, tie).select(*rows.columns, name)

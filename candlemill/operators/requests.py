@@ -2,7 +2,7 @@
 
 A request names a ``code`` and, as text, the ``days`` that it wants. One popular instrument can
 draw a large part of all requests, so work is done once per distinct question and handed back to
-the requests with a salted join.
+the requests by a join that leaves hot keys spread out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,21 +42,19 @@ def _status() -> Column:
 def lookup_instrument(requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """Add ``found`` and the ``name`` and ``type`` of the instrument with exactly that code."""
     instruments = stocks.selectExpr("code", "true AS found", "name", "type")
-    return skew_join(requests, instruments, ["code"], "request_id").fillna({"found": False})
+    return skew_join(requests, instruments, ["code"]).fillna({"found": False})
 
 
 def with_status(requests: DataFrame, stocks: DataFrame) -> DataFrame:
     """Add the HTTP ``status`` of each request. A bad range is noticed before an unknown code."""
-    judged = lookup_instrument(requests, stocks).withColumn("days_used", requested_days())
-    return judged.select(*requests.columns, _status().alias("status"))
+    checked = lookup_instrument(requests, stocks).withColumn("days_used", requested_days())
+    return checked.select(*requests.columns, _status().alias("status"))
 
 
 def answer_requests(requests: DataFrame, stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """The status of each distinct request and a summary of the history that it gets."""
-    asked = (
-        requests.distinct()
-        .withColumn("days_used", requested_days())
-        .withColumn("start", F.expr("date_sub(CAST(requested_at AS DATE), days_used)"))
+    asked = requests.withColumn("days_used", requested_days()).selectExpr(
+        "request_id", "code", "days_used", "date_sub(CAST(requested_at AS DATE), days_used) AS start"
     )
     questions = (
         asked.where("start IS NOT NULL")
@@ -65,7 +63,7 @@ def answer_requests(requests: DataFrame, stocks: DataFrame, prices: DataFrame) -
         .join(stocks.selectExpr("code", "name", "true AS found"), "code")
     )
     answers = _summarize_histories(questions, prices)
-    return skew_join(asked, answers, ["code", "start"], "request_id").select(
+    return skew_join(asked.distinct(), answers, ["code", "start"], like=asked).select(
         "request_id",
         _status().alias("status"),
         F.expr("IF(found, days_used, NULL) AS days_used"),
@@ -114,7 +112,7 @@ def quote_at_request(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """For each distinct request, the newest bar that had been stored by then, and its age."""
     shown = "try_element_at(filter(quotes, quote -> quote.created_at <= requested_at), -1)"
     return (
-        skew_join(requests.distinct(), _quote_timelines(prices), ["code"], "request_id")
+        skew_join(requests.distinct(), _quote_timelines(prices), ["code"], like=requests)
         .withColumn("quote", F.expr(shown))
         .selectExpr(
             "request_id",

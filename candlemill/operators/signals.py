@@ -72,6 +72,7 @@ def crossover_outcomes(
         .where("ratio IS NOT NULL")
     )
     numbered = number_rows(freeze(outcomes), ["ratio", *BAR_KEY], group)
+    # Two rows per horizon, so it is safe to broadcast.
     sizes = numbered.groupBy(*group).agg(F.expr("count(*) AS event_count"))
     return (
         numbered.join(F.broadcast(sizes), group)

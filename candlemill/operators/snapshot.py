@@ -9,7 +9,6 @@ from candlemill.functions.time import newest_first, oldest_first, so_far
 from candlemill.operators.ranking import number_rows
 
 QUOTE_COLUMNS = ("latest_date", "latest_close", "latest_volume", "prev_close")
-CHANGE_COLUMNS = ("change_amount", "change_percent")
 
 
 def newest_bars(prices: DataFrame, count: int) -> DataFrame:

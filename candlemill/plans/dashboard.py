@@ -37,7 +37,9 @@ def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.all_sort_orders(snapshot.market_snapshot(*_stored(spark, data_dir)))
 
 
-def dashboard_chart_series(spark: SparkSession, data_dir: str, today: date = TODAY, days: int = DEFAULT_DAYS) -> DataFrame:
+def dashboard_chart_series(
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = DEFAULT_DAYS
+) -> DataFrame:
     """Each instrument's history as chart arrays, and which of its averages can be drawn."""
     bars = history.price_history(*_stored(spark, data_dir), today, days)
     return dashboard.indicator_presence(dashboard.series_arrays(bars))

@@ -48,8 +48,8 @@ def check_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each proposed edit fits the instrument table, and if not, why."""
-    judged = instruments.with_problems(read_table(spark, data_dir, "listing_updates"))
-    return judged.select("update_id", "accepted", "problems").distinct()
+    checked = instruments.with_problems(read_table(spark, data_dir, "listing_updates"))
+    return checked.select("update_id", "accepted", "problems").distinct()
 
 
 def union_universes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from candlemill.streaming.landing import replay
 FETCH = ("run_at", "code")
 
 
-def stream_price_refresh(spark: SparkSession, data_dir: str, drops: int = 3, load_time: datetime = LOAD_TIME) -> DataFrame:
+def stream_price_refresh(
+    spark: SparkSession, data_dir: str, drops: int = 3, load_time: datetime = LOAD_TIME
+) -> DataFrame:
     """The price table after the raw bars have streamed into it."""
     raw, listings = read_tables(spark, data_dir, "raw_bars", "listings")
     store = store_with_prices(spark, data_dir)

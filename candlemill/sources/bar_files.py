@@ -4,7 +4,7 @@ Every file is read by its own header. Spark's CSV reader applies one column orde
 cannot reject a file for one of its lines, so the text is split with column expressions instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cleaning import RANGE_RULES, breaks_any, first_broken
@@ -45,37 +45,38 @@ def _parse_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per data line, with its values and faults, and one row for a file without lines.
 
     Files are spread over the cluster by ``file_id`` while they are still compact text. Their lines
-    then stay together, so judging a file needs no shuffle of lines.
+    then stay together, so checking a file needs no shuffle of lines.
     """
-    known = skew_join(
-        files.select("file_id", "code"), stocks.selectExpr("code", "1 AS known"), ["code"], "file_id"
-    ).selectExpr("file_id", "known IS NOT NULL AS known")
-    places = [f"int(array_position(header, '{text}')) AS {name}_at" for name, text in HEADERS.items()]
-    about_file = [
-        "file_id",
-        "received_at",
-        "code",
-        "known",
-        "line_count",
-        "width",
-        *[f"{name}_at" for name in HEADERS],
-    ]
-    texts = (
-        files.repartition("file_id")
-        .join(known, "file_id")
-        .withColumn("lines", F.expr(r"array_remove(split(coalesce(body, ''), '\r?\n'), '')"))
+    stored = stocks.selectExpr("code", "true AS known")
+    owners = skew_join(files.select("file_id", "code"), stored, ["code"]).fillna({"known": False})
+    return _read_values(_split_lines(files.repartition("file_id").join(owners.drop("code"), "file_id")))
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Each data ``line``, with its header's ``width`` and the place of each column, or 0, as ``<column>_at``."""
+    layout = {
+        "line_count": F.expr("greatest(size(lines) - 1L, 0)"),
+        "width": F.size("header"),
+        **{f"{name}_at": F.expr(f"int(array_position(header, '{text}'))") for name, text in HEADERS.items()},
+    }
+    return (
+        files.withColumn("lines", F.expr(r"array_remove(split(coalesce(body, ''), '\r?\n'), '')"))
         .withColumn("header", F.expr("split(get(lines, 0), ',')"))
-        .selectExpr("*", "greatest(size(lines) - 1, 0) AS line_count", "size(header) AS width", *places)
-        .selectExpr(*about_file, "posexplode_outer(slice(lines, 2, line_count)) AS (line_no, line)")
-        .withColumn("fields", F.split("line", ","))
-        .selectExpr("*", *[f"get(fields, {name}_at - 1) AS {name}_text" for name in HEADERS])
+        .withColumns(layout)
+        .selectExpr("*", "posexplode_outer(slice(lines, 2, int(line_count))) AS (line_no, line)")
+        .drop("body", "lines", "header")
     )
-    values = texts.selectExpr(
+
+
+def _read_values(lines: DataFrame) -> DataFrame:
+    """Add each line's date and measures, ``missing_column`` and a flag for each of `LINE_FAULTS`."""
+    text = {name: f"get(fields, {name}_at - 1)" for name in HEADERS}
+    readable = " AND ".join(f"{text[name]} RLIKE r'{NUMBER_PATTERN}'" for name in MEASURES)
+    values = lines.withColumn("fields", F.split("line", ",")).selectExpr(
         "*",
-        f"IF(date_text RLIKE r'{DATE_PATTERN}', try_cast(date_text AS DATE), NULL) AS date",
-        *[f"try_cast(nullif({name}_text, '') AS DOUBLE) AS {name}" for name in MEASURES],
+        f"IF({text['date']} RLIKE r'{DATE_PATTERN}', try_cast({text['date']} AS DATE), NULL) AS date",
+        *[f"try_cast(nullif({text[name]}, '') AS DOUBLE) AS {name}" for name in MEASURES],
     )
-    readable = " AND ".join(f"{name}_text RLIKE r'{NUMBER_PATTERN}'" for name in MEASURES)
     return values.withColumn("overflow", breaks_any(RANGE_RULES)).selectExpr(
         "*",
         f"least({', '.join(f'{name}_at' for name in HEADERS)}) = 0 AS missing_column",
@@ -85,43 +86,43 @@ def _parse_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
+def _status() -> Column:
+    return F.coalesce(first_broken(FILE_RULES), F.lit(OK))
+
+
 def check_files(files: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each file's number of data lines and its ``status``: ok, or the first of `FILE_RULES`."""
     return (
         _parse_lines(files, stocks)
         .groupBy("file_id", "code", "line_count", "known", "missing_column")
         .agg(*[F.bool_or(fault).alias(fault) for fault in LINE_FAULTS])
-        .withColumn("status", F.coalesce(first_broken(FILE_RULES), F.lit(OK)))
-        .selectExpr("file_id", "code", "bigint(line_count) AS line_count", "status")
+        .select("file_id", "code", "line_count", _status().alias("status"))
     )
 
 
-def judged_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
+def checked_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     """The parsed lines of sound files and one row for each other file, with the file's ``status``.
 
-    Keep this result to get both `file_verdicts` and `file_deliveries` from one pass over the text.
+    Keep this result to get both `file_statuses` and `file_deliveries` from one pass over the text.
     """
     file = Window.partitionBy("file_id")
     return (
         _parse_lines(files, stocks)
         .withColumns({fault: F.bool_or(fault).over(file) for fault in LINE_FAULTS})
-        .withColumn("status", F.coalesce(first_broken(FILE_RULES), F.lit(OK)))
+        .withColumn("status", _status())
         .fillna({"line_no": 0})
         .where(f"status = '{OK}' OR line_no = 0")
         .select("file_id", "received_at", "code", "line_count", "status", "line_no", *HEADERS)
     )
 
 
-def file_verdicts(lines: DataFrame) -> DataFrame:
-    """What `check_files` gives, from `judged_lines`."""
-    first_lines = lines.where("line_no = 0")
-    return first_lines.selectExpr(
-        "file_id", "received_at", "code", "bigint(line_count) AS line_count", "status"
-    )
+def file_statuses(lines: DataFrame) -> DataFrame:
+    """What `check_files` gives, from `checked_lines`."""
+    return lines.where("line_no = 0").select("file_id", "received_at", "code", "line_count", "status")
 
 
 def file_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per bar in `judged_lines`, ready to upsert: the last line of the latest sound file."""
+    """One row per bar in `checked_lines`, ready to upsert: the last line of the latest sound file."""
     last = f"max(struct(received_at, file_id, line_no, {', '.join(MEASURES)})) AS last"
     return normalize_bars(
         lines.where(f"status = '{OK}'")

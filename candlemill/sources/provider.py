@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType
 from candlemill.filesystem import exists, write_whole
 from candlemill.functions.cleaning import LOOKBACK_DAYS
 from candlemill.functions.time import wall_clock
+from candlemill.operators.joins import skew_join
 from candlemill.schemas import MEASURES, RAW_BARS, extended
 
 Provider = Callable[[str, date, date], pd.DataFrame | Iterable[pd.DataFrame]]
@@ -78,7 +79,7 @@ def call_results(landed: DataFrame) -> DataFrame:
     """The bars of the calls that succeeded, NaN as null, and one row for each call that failed."""
     failures = landed.where("error IS NOT NULL").selectExpr("code", "true AS failed")
     return (
-        landed.join(failures, "code", "left")
+        skew_join(landed, failures, ["code"])
         .where("failed IS NULL OR error IS NOT NULL")
         .selectExpr(
             "code",

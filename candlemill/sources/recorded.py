@@ -44,7 +44,7 @@ class RecordedProvider:
         buckets = max(1, math.ceil(raw.count() / ROWS_PER_BUCKET))
         newest = raw.groupBy("code").agg(F.expr("max(run_at) AS run_at"))
         (
-            skew_join(raw, newest, ["code", "run_at"], "seq", "left_semi")
+            skew_join(raw, newest, ["code", "run_at"], "left_semi")
             .distinct()
             .withColumn("bucket", F.expr(f"crc32(CAST(code AS BINARY)) % {buckets}"))
             .orderBy("bucket", "code", F.isnull("error"), "seq")

@@ -1,14 +1,15 @@
 """Partitioned Parquet tables that can be upserted into.
 
-Every change is an ordinary Spark write. Partitions are replaced by dynamic partition overwrite,
-which touches the table only once all tasks have succeeded, so a lost executor or a failed job
-leaves it as it was. The final swap takes one rename per partition and is not atomic across
-partitions. A table may have one writer at a time.
+Every change is an ordinary Spark write. Partitions are replaced by dynamic partition overwrite, which touches the
+table only once all tasks have succeeded, so a lost executor or a failed job leaves it as it was. The final swap goes
+partition by partition: a writer that is killed just then leaves some old and some new, and running it again completes
+the change. A table may have one writer at a time.
 
 Rows are written in even slices of the key range. So no task is hot, however large a partition is,
 and a filter on the key skips most files by their statistics.
 """
 
+import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
-from candlemill.filesystem import claim_folder
+from candlemill.filesystem import claim_folder, exists, find, rename
 from candlemill.operators.merge import overwrite_rule, resolve_rows, stack_rows
 from candlemill.schemas import extended
 from candlemill.scratch import staged
@@ -74,6 +75,7 @@ class Table:
     def create(self) -> "Table":
         """Create the table, empty, unless it exists. A folder made by anyone else is refused."""
         claim_folder(self.spark, self.path)
+        self._finish_interrupted_swap()
         return self
 
     def read(self, where: str | Column = "true") -> DataFrame:
@@ -90,17 +92,21 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet."""
+        self.create()
         self._writer(self._with_partition(rows).orderBy(*self._layout)).mode("append").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row for. The others stay."""
+        self.create()
         self._overwrite(self._with_partition(rows).orderBy(*self._layout))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows. ``rows`` may be computed from the table itself."""
+        self.create()
         before = set(self._partitions_of(self._scan()))
         if not before:
-            return self.replace_partitions(rows)
+            self.replace_partitions(rows)
+            return
         with staged(rows) as fixed:
             self.replace_partitions(fixed)
             self._clear(before - set(self._partitions_of(self._with_partition(fixed))))
@@ -112,6 +118,7 @@ class Table:
         returned. One range shuffle both brings equal keys together and lays the files out by key.
         ``incoming`` is evaluated more than once, so stage it first if it is costly.
         """
+        self.create()
         incoming = self._with_partition(incoming)
         touched = self._partitions_of(incoming)
         if touched:
@@ -123,6 +130,7 @@ class Table:
 
     def delete(self, matching: DataFrame) -> None:
         """Delete the rows that equal a row of ``matching`` in all of its columns."""
+        self.create()
         on = matching.columns
         marked = matching.distinct().withColumn("_doomed", F.lit(True))
         affected = (
@@ -140,6 +148,13 @@ class Table:
             self._overwrite(kept.orderBy(*self._layout))
         self._clear(emptied)
 
+    def _finish_interrupted_swap(self) -> None:
+        """Put back a partition that a killed writer had taken away but not yet replaced."""
+        for waiting in find(self.spark, self.path, f".spark-staging-*/{self._partition}=*"):
+            target = f"{self.path}/{posixpath.basename(waiting)}"
+            if not exists(self.spark, target):
+                rename(self.spark, waiting, target)
+
     def _clear(self, values: Collection) -> None:
         """Overwrite partitions with nothing; dynamic overwrite skips those that get no rows."""
         for value in values:
@@ -163,7 +178,6 @@ class Table:
 
     def _writer(self, ordered: DataFrame) -> DataFrameWriter:
         """A writer of the declared columns. Those that the rows lack are null."""
-        self.create()
         present = set(ordered.columns)
         columns = [
             f"CAST({field.name if field.name in present else 'NULL'}"

@@ -52,7 +52,7 @@ def price_alerts(closes: DataFrame, stored: DataFrame, percent: int) -> DataFram
         .agg(F.expr("max_by(close, day) AS base_close"))
     )
     return (
-        skew_join(closes, bases, key, "seq", "inner")
+        skew_join(closes, bases, key, "inner")
         .where(moved_more_than(percent, "close", "base_close"))
         .groupBy(*key)
         .agg(

@@ -22,9 +22,9 @@ REJECTED_UPDATES = TableSpec(
 
 def apply_updates(store: Store, updates: DataFrame) -> None:
     """Upsert the edits that fit the instrument table, and keep the others in `REJECTED_UPDATES`."""
-    judged = with_problems(updates)
+    checked = with_problems(updates)
     latest_edits = (
-        with_default_type(judged.where("accepted"))
+        with_default_type(checked.where("accepted"))
         .groupBy("code")
         .agg(
             F.expr("max(struct(updated_at AS source_at, update_id AS source_seq, name, type)) AS edit"),
@@ -33,7 +33,7 @@ def apply_updates(store: Store, updates: DataFrame) -> None:
         .select("code", "created_at", "edit.*")
     )
     store.instrument_table.merge(latest_edits, edit_rule())
-    store.table(REJECTED_UPDATES).merge(judged.where("NOT accepted").drop("accepted").distinct())
+    store.table(REJECTED_UPDATES).merge(checked.where("NOT accepted").drop("accepted").distinct())
 
 
 def stream_instrument_updates(store: Store, landing: Landing) -> StreamingQuery:

@@ -144,8 +144,8 @@ def _bar_files(draw: random.Random, codes: list[str]) -> list[tuple]:
     header = "Date,Open,High,Low,Close,Volume"
     numbers = ["", "NaN", "nan", "inf", "Infinity", "1e999", "1e10", "9999999999.995", "9.3e18", "+.5", "5.", "."]
     numbers += ["-1E-2", "1d", "0x10", " 1", "1 ", "1\r", "１", "2.675", "1e", "-NaN", "9223372036854775807"]
-    dates = ["2025-02-29", "2024-02-29", "2025-6-30", "2025-06-30 24:00:00", "2025-06-30 23:59:59", "2025-06-30T01:00:00"]
-    dates += ["", "0000-01-01", "2025-03-09 02:30:00", "2025-06-30 ", "2025-13-01"]
+    dates = ["2025-02-29", "2024-02-29", "2025-6-30", "2025-06-30 24:00:00", "2025-06-30 23:59:59"]
+    dates += ["2025-06-30T01:00:00", "", "0000-01-01", "2025-03-09 02:30:00", "2025-06-30 ", "2025-13-01"]
     bodies = [None, "", "\r\n\n", header, "<html>\nService unavailable\n</html>", f"{header}\n2025-06-30,1,2"]
     bodies += [f"{header}\n2025-06-30,1,2,3,4,5,6", f"{header.lower()}\n2025-06-30,1,2,3,4,5", f"{header}\n \n"]
     bodies += ["\n\nVolume,Note,Close,Low,High,Open,Date\r\n9,x,4,3,2,1,2025-06-27\r\n\r\n8,,5,3,2,1,2025-06-27\r\n"]

@@ -85,8 +85,8 @@ def test_a_store_is_migrated_refreshed_thinned_and_published(spark, store, saved
 
 
 def test_the_package_runs_as_a_program():
-    root = Path(cli.__file__).parents[1]
+    command = [sys.executable, "-m", "candlemill", "query", "--help"]
 
-    usage = subprocess.run([sys.executable, "-m", "candlemill", "query", "-h"], cwd=root, capture_output=True, text=True)
+    usage = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True)
 
     assert usage.returncode == 0 and "market_snapshot" in usage.stdout

@@ -1,4 +1,4 @@
-"""Writing to a serving database, with a SQLite file in its place."""
+"""Reading and writing a serving database, with embedded ones in its place."""
 
 from contextlib import closing
 
@@ -6,10 +6,11 @@ import pytest
 
 from candlemill.jobs import publish
 from candlemill.plans import loading, streams_sql
-from candlemill.sources.database import Database, sqlite_database, upsert_into_database
+from candlemill.sources.database import Database, read_database, sqlite_database, upsert_into_database
 from candlemill.sources.inputs import read_tables
 from tests import builders
 from tests.builders import FEB, JAN, RUN_1, as_float
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -33,6 +34,19 @@ def test_the_database_ends_up_with_the_loaded_prices(spark, data, database):
     )
 
 
+def test_tables_are_read_over_jdbc_in_ranges_of_ids(spark):
+    url = "jdbc:derby:memory:market;create=true"
+    tables = builders.stocks(spark, ["007", "한"]), builders.prices(spark, {"007": [1.25, None], "한": range(30)})
+    for name, rows in zip(("stocks", "stock_prices"), tables):
+        rows.toDF(*map(str.upper, rows.columns)).coalesce(1).write.jdbc(url, name)
+
+    stocks, prices = read_database(spark, url, connections=4)
+
+    assert_same_rows(stocks, tables[0])
+    assert_same_rows(prices, tables[1])
+    assert prices.selectExpr("spark_partition_id()").distinct().count() == 4
+
+
 def test_a_refused_bar_rolls_back_its_own_instrument_only(spark, database):
     stored = builders.prices(spark, {"A": {JAN: 1}, "B": {JAN: 1}})
     upsert_into_database(database, builders.stocks(spark, "AB"), stored)
@@ -43,7 +57,11 @@ def test_a_refused_bar_rolls_back_its_own_instrument_only(spark, database):
 
     outcomes = publish.sync_changes(database, stored, builders.listings(spark, "ABC"), raw)
 
-    assert sorted(outcomes.collect()) == [("A", "stored", 2, None), ("B", "failed", 0, "unlucky"), ("C", "stored", 0, None)]
+    assert sorted(outcomes.collect()) == [
+        ("A", "stored", 2, None),
+        ("B", "failed", 0, "unlucky"),
+        ("C", "stored", 0, None),
+    ]
     assert query(database, "SELECT stock_code, close FROM stock_prices") == [("A", 2), ("A", 3), ("B", 1)]
     assert query(database, "SELECT id, created_at FROM stock_prices")[:2] == stamps
     assert query(database, "SELECT code FROM stocks") == [("A",), ("B",), ("C",)]

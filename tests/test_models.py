@@ -153,12 +153,13 @@ def test_volatility_model_recovers_its_parameters_and_beats_a_constant_on_the_un
 
 
 def test_volatility_of_flat_short_and_split_histories(spark):
-    prices = builders.prices(spark, {"FLAT": [5] * 80, "SHORT": [100, None, 0, 101], "SPLIT": [100, 100, 20, 20], "ONE": [1]})
+    closes = {"FLAT": [5] * 80, "SHORT": [100, None, 0, 101], "SPLIT": [100, 100, 20, 20], "ONE": [1]}
 
-    fits = volatility.forecast_volatility(prices).collect()
+    fits = volatility.forecast_volatility(builders.prices(spark, closes)).collect()
 
     assert {row.stock_code: row.return_count for row in fits} == {"FLAT": 79, "SHORT": 1, "SPLIT": 2}
-    assert {row.stock_code: row.next_volatility for row in fits} == pytest.approx({"FLAT": 0, "SHORT": np.log(1.01), "SPLIT": 0})
+    volatilities = {row.stock_code: row.next_volatility for row in fits}
+    assert volatilities == pytest.approx({"FLAT": 0, "SHORT": np.log(1.01), "SPLIT": 0})
 
 
 def test_planted_errors_get_the_highest_anomaly_scores(spark):

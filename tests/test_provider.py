@@ -50,7 +50,8 @@ def test_each_code_is_asked_once_and_a_failure_disturbs_no_other(spark, tmp_path
     assert sorted(row.code for row in results.where("failed AND position = 0").collect()) == sorted(codes[3:])
     statuses = dict(ingest_report(landed, listings).select("code", "status").collect())
     assert [statuses[code] for code in codes] == ["stored", "stored", "empty", *["failed"] * 5]
-    assert sorted(call.read_text() for call in calls.iterdir()) == [f"{code} 2022-03-02 2024-03-01" for code in sorted(codes)]
+    asked = sorted(call.read_text() for call in calls.iterdir())
+    assert asked == [f"{code} 2022-03-02 2024-03-01" for code in sorted(codes)]
 
 
 def test_calls_are_spread_over_as_many_tasks_as_allowed(spark, tmp_path):

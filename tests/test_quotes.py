@@ -45,9 +45,10 @@ def read_documents(folder: Path) -> list[dict]:
 
 def test_snapshot_takes_the_two_newest_bars_whatever_their_closes(tables):
     columns = ("latest_close", "prev_close", "change_amount", "change_percent")
-    quotes = {row.code: tuple(as_float(row[name]) for name in columns) for row in snapshot.attach_quotes(*tables).collect()}
 
-    assert quotes == {
+    quotes = snapshot.attach_quotes(*tables).collect()
+
+    assert {row.code: tuple(as_float(row[name]) for name in columns) for row in quotes} == {
         "UP": (71400, 70000, 1400, 2),
         "TIE": (799, 800, -1, -0.13),
         "FLAT": (50, 50, 0, 0),

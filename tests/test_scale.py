@@ -7,11 +7,24 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators import joins
 from candlemill.operators.joins import skew_join
 from candlemill.operators.ranking import number_rows, rank_descending
-from candlemill.plans import dashboard, indicators, ingest, market, quality, quotes, requests, revisions
+from candlemill.plans import (
+    dashboard,
+    indicators,
+    ingest,
+    learning,
+    market,
+    quality,
+    quotes,
+    requests,
+    revisions,
+    streams,
+)
 from tests import awkward
-from tests.compare import assert_same_rows
+from tests.compare import DataSet, assert_same_rows
+from tests.test_queries_match_sql import STATEMENTS
 
 # The most shuffles that each query may make when no table is small enough to broadcast.
 SHUFFLES = {
@@ -42,6 +55,16 @@ SHUFFLES = {
     revisions.restated_histories: 4,
 }
 
+SKEW_JOINED = (
+    ingest.orphan_bars,
+    ingest.check_bar_files,
+    requests.answer_history_requests,
+    requests.quote_at_request,
+    market.range_performance,
+    learning.comovement_groups,
+    streams.stream_price_alerts,
+)
+
 
 @pytest.fixture(autouse=True)
 def large_tables(configure):
@@ -88,30 +111,40 @@ def test_leaders_are_cut_down_before_their_shuffle(spark, folder, plan):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_gives_what_a_plain_one_gives(spark, how):
-    facts = spark.range(3000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN id END AS key")
-    lookup = spark.range(2000).selectExpr("id DIV 2 AS key", "id AS value")
+def test_a_skew_join_gives_what_a_plain_one_gives(spark, how):
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN -1 WHEN 2 THEN id END AS key"
+    facts = spark.range(60_000).selectExpr("id", key)
+    lookup = spark.range(2000).selectExpr("id AS key", "-id AS value")
 
-    assert_same_rows(skew_join(facts, lookup, ["key"], "id", how, rows_per_salt=50), facts.join(lookup, "key", how))
+    assert_same_rows(skew_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
-    facts = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+def test_copies_of_one_row_that_are_a_third_of_all_do_not_gather_in_one_task(spark):
+    facts = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
 
-    joined = skew_join(facts, spark.range(30_000).selectExpr("id AS key", "1 AS value"), ["key"], "id", rows_per_salt=50)
+    joined = skew_join(facts, spark.range(60_000).selectExpr("id AS key", "1 AS value"), ["key"])
 
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).sum("value").collect()]
-    assert len(loads) == 8 and max(loads) < 1.3 * min(loads)
+    assert sum(loads) == 60_000 and max(loads) < 60_000 / 8
 
 
 def test_positions_and_ranks_run_on_across_slices(spark):
-    rows = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, id % 40) AS list", "IF(id % 2 = 0, 7, id % 97) AS value")
+    rows = spark.range(5000).selectExpr("id", "sign(id % 3) * (id % 40) AS list", "id % 2 * (id % 97) AS value")
     in_list = Window.partitionBy("list")
 
-    overall = number_rows(rows, ["value", "id"])
-    per_list = number_rows(rows, ["value", "id"], ["list"])
-    ranked = rank_descending(rows, "value", ["list"], "id", "rank")
+    def in_one_task(function, window) -> DataFrame:
+        return rows.withColumn("position", function.over(window).cast("long"))
+
+    order = ["value", "id"]
+    assert_same_rows(number_rows(rows, order), in_one_task(F.row_number(), Window.orderBy(order)))
+    assert_same_rows(number_rows(rows, order, ["list"]), in_one_task(F.row_number(), in_list.orderBy(order)))
+    ranked = rank_descending(rows, "value", ["list"], "id", "position")
+    assert_same_rows(ranked, in_one_task(F.rank(), in_list.orderBy(F.desc("value"))))
+
+
+@pytest.mark.parametrize("query", SKEW_JOINED, ids=lambda query: query.__name__)
+def test_results_are_the_same_when_many_keys_are_hot(spark, folder, monkeypatch, query):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
 
-    assert_same_rows(overall, rows.withColumn("position", F.row_number().over(Window.orderBy("value", "id")).cast("long")))
-    assert_same_rows(per_list, rows.withColumn("position", F.row_number().over(in_list.orderBy("value", "id")).cast("long")))
-    assert_same_rows(ranked, rows.withColumn("rank", F.rank().over(in_list.orderBy(F.desc("value"))).cast("long")))
+    assert_same_rows(query(spark, folder), DataSet(folder).sql(STATEMENTS[query]))

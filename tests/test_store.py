@@ -1,6 +1,7 @@
 """Tables, and the jobs that look after them."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -42,6 +43,17 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(store):
     assert [bar.volume for bar in store.prices().collect()] == [100] * 3
 
 
+def test_a_month_is_not_lost_when_its_writer_is_killed_during_the_swap(spark, store):
+    builders.fill(store, {"A": {JAN: 1}, "B": {JAN: 2, FEB: 3}})
+    table = Path(store.price_table.path)
+    (table / ".spark-staging-killed").mkdir()
+    (table / "month=2024-02-01").rename(table / ".spark-staging-killed" / "month=2024-02-01")
+
+    collector.load_bars(store, builders.listings(spark, "A"), builders.raw_bars(spark, RUN_1, {"A": [(FEB, 4)]}))
+
+    assert closes(store) == {"A": {JAN: 1, FEB: 4}, "B": {JAN: 2, FEB: 3}}
+
+
 def test_recent_prices_do_not_open_earlier_months(store):
     builders.fill(store, {"A": {JAN: 1, FEB - timedelta(1): 2, FEB: 3, MAR: 4}})
     # Made up for the test: January's file is corrupted, so opening it would fail.

@@ -97,20 +97,22 @@ def test_live_averages_equal_the_batch_ones_when_old_bars_land_last(spark, store
 def test_a_late_edit_backdates_a_new_instrument_without_renaming_it(spark, store, feed):
     builders.fill(store, {"OLD": []})
     long_ago = datetime(2020, 1, 1)
-    first = [(1, RUN_2, "NEW", "latest", None), (2, RUN_3, "NEW", None, "etf"), (3, long_ago, "OLD", "renamed", "index")]
-    second = [(4, RUN_1, "NEW", "stale", "index"), first[1]]
+    nameless = (2, RUN_3, "NEW", None, "etf")
+    first = [(1, RUN_2, "NEW", "latest", None), nameless, (3, long_ago, "OLD", "edited", "etf")]
+    second = [(4, RUN_1, "NEW", "stale", "index"), nameless]
 
     drops = [builders.frame(spark, schemas.LISTING_UPDATES, rows) for rows in (first, second)]
     feed(lambda landing: instruments.stream_instrument_updates(store, landing), *drops)
 
-    assert sorted(store.stocks().collect()) == [("NEW", "latest", "stock", RUN_1), ("OLD", "renamed", "index", STORED_AT)]
-    assert store.table(instruments.REJECTED_UPDATES).read().select("update_id", "problems").collect() == [(2, "null_name")]
+    assert sorted(store.stocks().collect()) == [("NEW", "latest", "stock", RUN_1), ("OLD", "edited", "etf", STORED_AT)]
+    assert store.table(instruments.REJECTED_UPDATES).read().collect() == [(*nameless, "null_name")]
 
 
 def test_the_ingest_monitor_counts_a_row_once_however_often_it_lands(spark, store, feed):
     raw = raw_bars(spark, RUN_1, {"A": [(JAN, 1)] * 200 + [(RUN_2.date(), "nan")], "B": "timed out"})
 
-    feed(lambda landing: monitors.stream_ingest_monitor(store, landing), raw.where("seq % 3 > 0"), raw.where("seq % 3 < 2"))
+    drops = raw.where("seq % 3 > 0"), raw.where("seq % 3 < 2")
+    feed(lambda landing: monitors.stream_ingest_monitor(store, landing), *drops)
 
     assert store.table(monitors.INGEST_COUNTS).read().collect() == [(RUN_1, 202, 1, 0, 1, 1, RUN_2.date())]
 
