@@ -11,15 +11,16 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.errors import ConstraintError, InvalidRangeError, UnknownInstrumentError
 from candlemill.jobs import collector, maintenance, publish, refresh
-from candlemill.operators import history, snapshot
+from candlemill.operators import history, quality, snapshot
 from candlemill.operators.instruments import check_lists, instrument_universe
 from candlemill.plans.catalog import all_queries
 from candlemill.schemas import BAR_KEY
 from candlemill.session import build_session
 from candlemill.sources.bar_files import read_export_folder
 from candlemill.sources.database import Database, read_database, sqlite_database, upsert_into_database
-from candlemill.sources.inputs import read_input, read_tables
+from candlemill.sources.inputs import read_input, read_stored
 from candlemill.sources.provider import fetch_bars
 from candlemill.sources.store import Store
 from candlemill.sources.watchlist import DEFAULT_WATCHLIST
@@ -38,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ConstraintError, InvalidRangeError, UnknownInstrumentError) as error:
+        log.error("%s", error)
+        return 1
     except Exception:
         log.exception("%s failed", args.command)
         return 1
@@ -76,8 +80,8 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
     if args.jdbc_url:
         maintenance.migrate(store, *read_database(spark, args.jdbc_url))
     else:
-        maintenance.migrate(store, *read_tables(spark, args.data, "stocks", "stock_prices"))
-    maintenance.totals_by_month(store.prices()).orderBy("month", ascending=False).show()
+        maintenance.migrate(store, *read_stored(spark, args.data))
+    quality.totals_by_month(store.prices()).orderBy("month", ascending=False).show()
 
 
 def _delist(spark: SparkSession, args: Namespace) -> None:

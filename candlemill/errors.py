@@ -5,5 +5,9 @@ class ConstraintError(ValueError):
     """Rows break a rule of the table that they were meant for. Nothing has been written."""
 
 
+class InvalidRangeError(ValueError):
+    """A history was asked to reach back too few or too many days."""
+
+
 class UnknownInstrumentError(LookupError):
     """A requested code is not in the instrument table."""

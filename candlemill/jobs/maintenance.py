@@ -1,7 +1,6 @@
 """Looking after a store: moving into it, removing instruments, and setting bad rows aside."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from candlemill.errors import ConstraintError
@@ -19,11 +18,6 @@ QUARANTINE = TableSpec(
     by_day("run_at"),
 )
 
-_EXACT_SUMS = (
-    "sum(CAST(close AS DECIMAL(28, 2))) AS close_sum",
-    "sum(CAST(volume AS DECIMAL(28, 0))) AS volume_sum",
-)
-
 
 def migrate(store: Store, stocks: DataFrame, prices: DataFrame) -> None:
     """Copy instrument and price tables into a store, with their ids and creation times.
@@ -61,25 +55,3 @@ def quarantine(store: Store, raw: DataFrame) -> DataFrame:
     with staged(check_constraints(raw)) as offending:
         table.merge(offending)
     return table.read()
-
-
-def totals_by_month(prices: DataFrame) -> DataFrame:
-    """Control totals per calendar month, to compare a copy with its source."""
-    return prices.groupBy(F.expr("trunc(date, 'month') AS month")).agg(
-        F.expr("count(*) AS bar_count"),
-        F.expr("count(DISTINCT stock_code) AS instrument_count"),
-        F.expr("count_if(close IS NULL) AS null_closes"),
-        *map(F.expr, _EXACT_SUMS),
-        F.expr("max(id) AS max_id"),
-    )
-
-
-def totals_by_instrument(stocks: DataFrame, prices: DataFrame) -> DataFrame:
-    """Control totals for every instrument, with or without bars."""
-    totals = prices.groupBy(F.expr("stock_code AS code")).agg(
-        F.expr("count(*) AS bar_count"),
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-        *map(F.expr, _EXACT_SUMS),
-    )
-    return stocks.select("code").join(totals, "code", "left").fillna({"bar_count": 0})

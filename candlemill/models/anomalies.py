@@ -40,27 +40,26 @@ _RIDGE = 0.05
 
 def score_bars(prices: DataFrame) -> DataFrame:
     """Every bar's ``anomaly_score``, about 2 for a normal one, and the trait that is its ``cause``."""
-    deviations = freeze(_deviations(prices))
-    measured = _standardize(deviations)
+    measured = _standardize(freeze(_deviations(prices)))
     axes = [f"z_{trait}" for trait in TRAITS]
-    limited = [f"greatest(least({axis}, {_LEARNING_LIMIT}), -{_LEARNING_LIMIT})" for axis in axes]
-    covariance = mean_products(measured, limited)
-    covariance = _RIDGE * np.eye(len(axes)) + (0 if covariance is None else covariance)
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    squares = [f"pow({linear_form(np.append(0, row), axes)}, 2)" for row in whitening]
+    squares = [f"pow({linear_form(np.append(0, row), axes)}, 2)" for row in _whitening(measured, axes)]
     squares += [f"absent_{trait}" for trait in TRAITS]
-    causes = [
-        f"struct(pow(z_{trait}, 2) + absent_{trait} AS weight,"
-        f" IF({trait} IS NULL, 'no_{trait}', '{trait}') AS name)"
-        for trait in TRAITS
-    ]
-    return measured.selectExpr(
-        *BAR_KEY,
-        f"sqrt({' + '.join(squares)}) AS anomaly_score",
-        f"greatest({', '.join(causes)}).name AS cause",
+    shares = {trait: f"z_{trait} * z_{trait} + absent_{trait}" for trait in TRAITS}
+    names = " ".join(f"WHEN {shares[trait]} THEN IF({trait} IS NULL, 'no_{trait}', '{trait}')" for trait in TRAITS)
+    return measured.withColumn("largest", F.greatest(*map(F.expr, shares.values()))).selectExpr(
+        *BAR_KEY, f"sqrt({' + '.join(squares)}) AS anomaly_score", f"CASE largest {names} END AS cause"
     )
 
 
+def _whitening(measured: DataFrame, axes: list[str]) -> np.ndarray:
+    """The matrix that makes the axes of normal bars uncorrelated, each with a variance of 1."""
+    limited = [f"greatest(least({axis}, {_LEARNING_LIMIT}), -{_LEARNING_LIMIT})" for axis in axes]
+    covariance = mean_products(measured, limited)
+    if covariance is None:
+        return np.eye(len(axes))
+    return np.linalg.inv(np.linalg.cholesky(covariance + _RIDGE * np.eye(len(axes))))
+
+
 def _deviations(prices: DataFrame) -> DataFrame:
     """Each bar's traits less their instrument's medians, with the spread that is normal there.
 
@@ -90,10 +89,7 @@ def _deviations(prices: DataFrame) -> DataFrame:
 def _standardize(deviations: DataFrame) -> DataFrame:
     """Add ``z_T``, trait T in units of its spread, and ``absent_T``, the surprise if it is missing."""
     market = deviations.selectExpr(
-        *[
-            f"array(exp(avg(ln(spread_{trait}))), avg(double({trait} IS NULL)))"
-            for trait in TRAITS
-        ]
+        *[f"array(exp(avg(ln(spread_{trait}))), avg(double({trait} IS NULL)))" for trait in TRAITS]
     ).first()
     columns = {}
     for trait, (typical, absent_share) in zip(TRAITS, market):

@@ -6,7 +6,7 @@ refined on the instruments themselves.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.snapshot import with_returns
@@ -66,7 +66,7 @@ def _standardize(features: DataFrame) -> DataFrame:
     return features.withColumns(dict(zip(_AXES, map(F.expr, axes))))
 
 
-def _mean_and_size() -> list:
+def _mean_and_size() -> list[Column]:
     return [F.expr(f"array({', '.join(f'avg({axis})' for axis in _AXES)}) AS mean"), F.expr("count(*) AS size")]
 
 

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.errors import UnknownInstrumentError
+from candlemill.errors import InvalidRangeError, UnknownInstrumentError
 from candlemill.functions.money import cents, mean_price
 from candlemill.functions.time import newest_first, oldest_first, so_far
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
@@ -22,7 +22,7 @@ CHART_RANGES = (30, 90, 180, 365)
 def history_start(today: date, days: int) -> date:
     """The first day of a history that reaches ``days`` calendar days back."""
     if not MIN_DAYS <= days <= MAX_DAYS:
-        raise ValueError(f"days must be from {MIN_DAYS} to {MAX_DAYS}, not {days}")
+        raise InvalidRangeError(f"days must be from {MIN_DAYS} to {MAX_DAYS}, not {days}")
     return today - timedelta(days=days)
 
 
@@ -140,7 +140,7 @@ def price_history(
     """The trailing bars of the given instruments, or of all, with their moving averages.
 
     Bars before the range do not feed the averages, so one date's average depends on ``days``.
-    Raises `ValueError` for a range that is not allowed and `UnknownInstrumentError` for a code
+    Raises `InvalidRangeError` for a range that is not allowed and `UnknownInstrumentError` for a code
     that is not stored.
     """
     bars = trailing_history(prices, today, days).select(*BAR_KEY, *MEASURES)

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.scratch import freeze
-
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
 
@@ -34,6 +32,5 @@ def skew_join(
     if not hot_hashes:
         return facts.join(lookup, on, how)
     hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    lookup = freeze(lookup)
     in_place = facts.where(hot).join(F.broadcast(lookup.where(hot)), on, how)
     return facts.where(~hot).join(lookup, on, how).unionByName(in_place)

@@ -19,6 +19,7 @@ from candlemill.operators.history import (
     newest_totals,
 )
 from candlemill.operators.joins import skew_join
+from candlemill.scratch import freeze
 
 OK, UNKNOWN_CODE, BAD_RANGE = 200, 404, 422
 
@@ -62,7 +63,7 @@ def answer_requests(requests: DataFrame, stocks: DataFrame, prices: DataFrame) -
         .distinct()
         .join(stocks.selectExpr("code", "name", "true AS found"), "code")
     )
-    answers = _summarize_histories(questions, prices)
+    answers = freeze(_summarize_histories(questions, prices))
     return skew_join(asked.distinct(), answers, ["code", "start"], like=asked).select(
         "request_id",
         _status().alias("status"),

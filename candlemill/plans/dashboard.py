@@ -10,16 +10,12 @@ from candlemill.operators.history import DEFAULT_DAYS
 from candlemill.plans.defaults import PREFERRED_CODE, TODAY
 from candlemill.scratch import new_folder
 from candlemill.sources import documents
-from candlemill.sources.inputs import read_table, read_tables
-
-
-def _stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "stocks", "stock_prices")
+from candlemill.sources.inputs import read_stored, read_table
 
 
 def dashboard_header(spark: SparkSession, data_dir: str, preferred_code: str | None = PREFERRED_CODE) -> DataFrame:
     """How fresh the data is, how many instruments there are, and which to chart first."""
-    return dashboard.header(*_stored(spark, data_dir), preferred_code)
+    return dashboard.header(*read_stored(spark, data_dir), preferred_code)
 
 
 def dashboard_picker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,19 +25,19 @@ def dashboard_picker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_quote_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formatted quote table, highest price first."""
-    return dashboard.quote_table(snapshot.attach_quotes(*_stored(spark, data_dir)))
+    return dashboard.quote_table(snapshot.attach_quotes(*read_stored(spark, data_dir)))
 
 
 def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's position by each column of the quote table, in both directions."""
-    return dashboard.all_sort_orders(snapshot.market_snapshot(*_stored(spark, data_dir)))
+    return dashboard.all_sort_orders(snapshot.market_snapshot(*read_stored(spark, data_dir)))
 
 
 def dashboard_chart_series(
     spark: SparkSession, data_dir: str, today: date = TODAY, days: int = DEFAULT_DAYS
 ) -> DataFrame:
     """Each instrument's history as chart arrays, and which of its averages can be drawn."""
-    bars = history.price_history(*_stored(spark, data_dir), today, days)
+    bars = history.price_history(*read_stored(spark, data_dir), today, days)
     return dashboard.indicator_presence(dashboard.series_arrays(bars))
 
 
@@ -53,12 +49,12 @@ def candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_snapshot_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market snapshot, exported as JSON and read back."""
     folder = new_folder(spark, "export")
-    publish.export_snapshot(*_stored(spark, data_dir), folder)
+    publish.export_snapshot(*read_stored(spark, data_dir), folder)
     return documents.read_snapshot(spark, folder)
 
 
 def export_history_json(spark: SparkSession, data_dir: str, today: date = TODAY, days: int = DEFAULT_DAYS) -> DataFrame:
     """Every instrument's history, exported as JSON and read back."""
     folder = new_folder(spark, "export")
-    publish.export_histories(*_stored(spark, data_dir), folder, today, days)
+    publish.export_histories(*read_stored(spark, data_dir), folder, today, days)
     return documents.read_histories(spark, folder)

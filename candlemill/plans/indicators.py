@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators import indicators, signals
 from candlemill.operators.history import trailing_history
 from candlemill.plans.defaults import TODAY
-from candlemill.sources.inputs import read_table, read_tables
+from candlemill.sources.inputs import read_stored, read_table
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def crossover_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_screener(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every instrument's trend, by how its latest close and averages are stacked."""
-    stocks, prices = read_tables(spark, data_dir, "stocks", "stock_prices")
+    stocks, prices = read_stored(spark, data_dir)
     return signals.trend_screener(stocks, trailing_history(prices, today))
 
 

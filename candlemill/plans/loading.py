@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from candlemill.filesystem import mounted_path
 from candlemill.jobs import collector, maintenance, publish, refresh
-from candlemill.operators import fetches, reconcile
+from candlemill.operators import fetches, quality, reconcile
 from candlemill.plans.defaults import FETCH_TIME, LOAD_TIME
 from candlemill.plans.sandbox import new_store, store_with_instruments, store_with_prices
 from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.scratch import new_folder
 from candlemill.sources.database import Database, sqlite_database, upsert_into_database
-from candlemill.sources.inputs import read_table, read_tables
+from candlemill.sources.inputs import read_stored, read_table, read_tables
 from candlemill.sources.provider import Provider, call_results, fetch_bars
 from candlemill.sources.recorded import RecordedProvider
 
@@ -29,7 +29,7 @@ def bootstrap_store(spark: SparkSession, data_dir: str, load_time: datetime = LO
     """Control totals per instrument of a store that the collector has built from nothing."""
     store = new_store(spark)
     collector.collect(store, *read_tables(spark, data_dir, "listings", "raw_bars"), load_time)
-    return maintenance.totals_by_instrument(store.stocks(), store.prices())
+    return quality.totals_by_instrument(store.stocks(), store.prices())
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, retry_delay: float = 1) -> DataFrame:
@@ -84,8 +84,8 @@ def refresh_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per month of a checked copy of the stored tables."""
     store = new_store(spark)
-    maintenance.migrate(store, *read_tables(spark, data_dir, "stocks", "stock_prices"))
-    return maintenance.totals_by_month(store.prices())
+    maintenance.migrate(store, *read_stored(spark, data_dir))
+    return quality.totals_by_month(store.prices())
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def sync_serving_database(spark: SparkSession, data_dir: str, database: Database
     A given database must hold the stored tables. Without one, they are first copied into a new
     SQLite file, for which the scratch folder must be a mounted file system.
     """
-    stocks, prices = read_tables(spark, data_dir, "stocks", "stock_prices")
+    stocks, prices = read_stored(spark, data_dir)
     if database is None:
         database = sqlite_database(mounted_path(spark, new_folder(spark, "serving")) + "/market.db")
         upsert_into_database(database, stocks, prices)

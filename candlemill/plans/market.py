@@ -6,46 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import calendar, market
 from candlemill.plans.defaults import MAIN_INDEX, TODAY
-from candlemill.sources.inputs import read_table, read_tables
-
-
-def _stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "stocks", "stock_prices")
+from candlemill.sources.inputs import read_stored, read_table
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten biggest gainers and losers among stocks."""
-    return market.top_movers(*_stored(spark, data_dir))
+    return market.top_movers(*read_stored(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rising and falling instruments by type, with the advance-decline line."""
-    return market.market_breadth(*_stored(spark, data_dir))
+    return market.market_breadth(*read_stored(spark, data_dir))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of daily percent changes per month and type."""
-    return market.change_quantiles(*_stored(spark, data_dir))
+    return market.change_quantiles(*read_stored(spark, data_dir))
 
 
 def range_performance(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Instruments ranked by their change over each range that the chart offers."""
-    return market.range_performance(*_stored(spark, data_dir), today)
+    return market.range_performance(*read_stored(spark, data_dir), today)
 
 
 def turnover_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks ranked each month by traded value."""
-    return market.turnover_ranking(*_stored(spark, data_dir))
+    return market.turnover_ranking(*read_stored(spark, data_dir))
 
 
 def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weighted index of all stocks."""
-    return market.equal_weight_index(*_stored(spark, data_dir))
+    return market.equal_weight_index(*read_stored(spark, data_dir))
 
 
 def index_beta(spark: SparkSession, data_dir: str, index_code: str = MAIN_INDEX) -> DataFrame:
     """How strongly each stock follows an index."""
-    return market.index_beta(*_stored(spark, data_dir), index_code)
+    return market.index_beta(*read_stored(spark, data_dir), index_code)
 
 
 def aligned_close_panel(spark: SparkSession, data_dir: str) -> DataFrame:

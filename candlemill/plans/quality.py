@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import calendar, quality
 from candlemill.plans.defaults import TODAY
-from candlemill.sources.inputs import read_table, read_tables
+from candlemill.sources.inputs import read_stored, read_table, read_tables
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stored tables break each of their required-column, length and key rules."""
-    return quality.audit_keys(*read_tables(spark, data_dir, "stocks", "stock_prices"))
+    return quality.audit_keys(*read_stored(spark, data_dir))
 
 
 def implausible_bars(spark: SparkSession, data_dir: str) -> DataFrame:

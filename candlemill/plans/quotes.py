@@ -9,17 +9,17 @@ from candlemill.operators import history, snapshot
 from candlemill.operators.history import DEFAULT_DAYS
 from candlemill.plans.defaults import TODAY
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.inputs import read_table, read_tables
+from candlemill.sources.inputs import read_stored, read_table
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument with its latest quote, its change and its position in the overview."""
-    return snapshot.market_snapshot(*read_tables(spark, data_dir, "stocks", "stock_prices"))
+    return snapshot.market_snapshot(*read_stored(spark, data_dir))
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's quote as of each month end."""
-    return snapshot.month_end_snapshots(*read_tables(spark, data_dir, "stocks", "stock_prices"))
+    return snapshot.month_end_snapshots(*read_stored(spark, data_dir))
 
 
 def daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def price_history(
     codes: Collection[str] | None = None,
 ) -> DataFrame:
     """The trailing bars of the given instruments, or of all, with their moving averages."""
-    stocks, prices = read_tables(spark, data_dir, "stocks", "stock_prices")
+    stocks, prices = read_stored(spark, data_dir)
     return history.price_history(stocks, prices, today, days, codes)
 
 

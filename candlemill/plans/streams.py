@@ -61,7 +61,7 @@ def stream_ingest_monitor(spark: SparkSession, data_dir: str, drops: int = 2) ->
     raw = read_table(spark, data_dir, "raw_bars")
     store = new_store(spark)
     replay(raw, ["seq"], drops, lambda landing: monitors.stream_ingest_monitor(store, landing))
-    return store.table(monitors.INGEST_COUNTS).read()
+    return monitors.INGEST_COUNTS.read(store)
 
 
 def stream_request_traffic(spark: SparkSession, data_dir: str, drops: int = 2) -> DataFrame:
@@ -69,4 +69,4 @@ def stream_request_traffic(spark: SparkSession, data_dir: str, drops: int = 2) -
     requests, stocks = read_tables(spark, data_dir, "history_requests", "stocks")
     store = new_store(spark)
     replay(requests, ["request_id"], drops, lambda landing: monitors.stream_request_traffic(store, landing, stocks))
-    return store.table(monitors.REQUEST_TRAFFIC).read()
+    return monitors.REQUEST_TRAFFIC.read(store)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ from candlemill.schemas import (
 )
 from candlemill.scratch import freeze
 
+ROWS_PER_STATEMENT = 100
+
 _OUTCOMES = pa.schema(
     {"code": pa.string(), "status": pa.string(), "bar_count": pa.int64(), "reason": pa.string()}
 )
@@ -84,15 +87,6 @@ def ensure_serving_tables(database: Database) -> None:
         connection.commit()
 
 
-def _upsert_statement(table: str, key: Sequence[str], values: Sequence[str], mark: str) -> str:
-    columns = [*key, *values]
-    updates = ", ".join(f"{name} = excluded.{name}" for name in values)
-    return (
-        f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({', '.join([mark] * len(columns))})"
-        f" ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}"
-    )
-
-
 def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame) -> DataFrame:
     """Upsert instruments with their bars, one transaction each, and return how each one fared.
 
@@ -119,26 +113,40 @@ def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame)
 def _write_partition(
     database: Database, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    upsert_stock = _upsert_statement("stocks", ["code"], ["name", "type"], database.placeholder)
-    upsert_bar = _upsert_statement("stock_prices", BAR_KEY, MEASURES, database.placeholder)
     with closing(database.connect()) as connection, closing(connection.cursor()) as cursor:
+        upsert = partial(_upsert, cursor, database.placeholder)
 
         def write(instrument: dict[str, str], cells: pa.ListScalar) -> dict:
-            bars = cells.values.to_numpy(zero_copy_only=False).reshape(-1, len(BAR_KEY + MEASURES))
+            bar_cells = cells.values.to_numpy(zero_copy_only=False).tolist()
             try:
-                cursor.execute(upsert_stock, list(instrument.values()))
-                cursor.executemany(upsert_bar, bars.tolist())
+                upsert("stocks", ["code"], ["name", "type"], list(instrument.values()))
+                bar_count = upsert("stock_prices", BAR_KEY, MEASURES, bar_cells)
                 connection.commit()
             except (connection.DataError, connection.IntegrityError) as error:
                 connection.rollback()
                 return instrument | {"status": FAILED, "bar_count": 0, "reason": str(error)}
-            return instrument | {"status": STORED, "bar_count": len(bars)}
+            return instrument | {"status": STORED, "bar_count": bar_count}
 
         for batch in batches:
             outcomes = map(write, batch.drop_columns("cells").to_pylist(), batch["cells"])
             yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOMES)
 
 
+def _upsert(cursor: Any, mark: str, table: str, key: Sequence[str], values: Sequence[str], cells: list) -> int:
+    """Upsert the rows whose cells follow one another in ``cells``, and return how many there are.
+
+    A statement carries many rows, because ``executemany`` may cost a trip to the server for each.
+    """
+    columns = [*key, *values]
+    row = f"({', '.join([mark] * len(columns))})"
+    updates = ", ".join(f"{name} = excluded.{name}" for name in values)
+    for chunk in batched(cells, ROWS_PER_STATEMENT * len(columns)):
+        rows = ", ".join([row] * (len(chunk) // len(columns)))
+        insert = f"INSERT INTO {table} ({', '.join(columns)}) VALUES {rows}"
+        cursor.execute(f"{insert} ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}", chunk)
+    return len(cells) // len(columns)
+
+
 def read_database(
     spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
 ) -> tuple[DataFrame, DataFrame]:

@@ -18,3 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The instrument table and the price table of a data folder."""
+    return read_tables(spark, data_dir, "stocks", "stock_prices")

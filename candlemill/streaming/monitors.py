@@ -1,132 +1,107 @@
 """Running counts over logs whose rows may come twice, and any time late.
 
-Counting each row once means remembering every id. ``dropDuplicates`` without a watermark would keep
-one state entry per row for ever, and send all copies of a row to one task. Here the ids are bits in
-a table, 64 to a word. Words are combined with OR, which starts in the scan tasks and makes a replay
-harmless, and a batch reads only the days that it has rows for.
+Counting each row once means remembering every id. ``dropDuplicates`` without a watermark would keep one state entry
+per row for ever, and send all copies of a row to one task. Here the ids are bits in a table, 64 to a word. Words are
+combined with OR, which starts in the scan tasks and makes a replay harmless, and a batch reads only the days that it
+has rows for.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructType, TimestampNTZType
 
 from candlemill.functions.cleaning import in_lookback
 from candlemill.functions.time import hour_start
 from candlemill.operators.requests import with_status
-from candlemill.schemas import HISTORY_REQUESTS, RAW_BARS, struct_of
+from candlemill.schemas import HISTORY_REQUESTS, RAW_BARS, extended, struct_of
 from candlemill.scratch import staged
 from candlemill.sources.store import Store
-from candlemill.sources.table import Table, TableSpec, by_day
+from candlemill.sources.table import TableSpec, by_day
 from candlemill.streaming.landing import Landing
 
-# What the ingest monitor counts, by the condition that a raw row must meet.
-INGEST_COUNTERS = {
-    "row_count": "true",
-    "error_rows": "error IS NOT NULL",
-    "undated_rows": "error IS NULL AND date IS NULL",
-    "missing_closes": "error IS NULL AND (close IS NULL OR isnan(close))",
-    "outside_lookback": "error IS NULL AND NOT in_lookback",
-}
-
-_COUNTER_COLUMNS = {**dict.fromkeys(INGEST_COUNTERS, LongType()), "newest_day": DateType()}
-
-SEEN_RAW_ROWS = TableSpec(
-    "seen_raw_rows",
-    struct_of(run_at=TimestampNTZType(), word=LongType(), **_COUNTER_COLUMNS),
-    ("run_at", "word"),
-    by_day("run_at"),
-)
-
-INGEST_COUNTS = TableSpec(
-    "ingest_counts",
-    struct_of(run_at=TimestampNTZType(), **_COUNTER_COLUMNS),
-    ("run_at",),
-    by_day("run_at"),
-)
-
-SEEN_REQUESTS = TableSpec(
-    "seen_requests",
-    struct_of(hour_start=TimestampNTZType(), status=IntegerType(), word=LongType(), ids=LongType()),
-    ("hour_start", "status", "word"),
-    by_day("hour_start"),
-)
-
-REQUEST_TRAFFIC = TableSpec(
-    "request_traffic",
-    struct_of(hour_start=TimestampNTZType(), status=IntegerType(), request_count=LongType()),
-    ("hour_start", "status"),
-    by_day("hour_start"),
-)
-
-
-def _word(row_id: str) -> str:
-    return f"shiftright({row_id}, 6) AS word"
 
+@dataclass(frozen=True)
+class Tally:
+    """Counts of distinct ``row_id`` values per ``group``, whose first column is a timestamp.
+
+    ``counters`` names the SQL conditions to count, and ``newest`` the dates to keep the greatest of.
+    """
+
+    name: str
+    row_id: str
+    group: StructType
+    counters: Mapping[str, str]
+    newest: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, store: Store) -> DataFrame:
+        """The counts so far."""
+        return store.table(self._spec(self.name, self.group)).read()
+
+    def add(self, store: Store, rows: DataFrame) -> None:
+        """Mark ``rows`` as seen, then count the days that they touch anew."""
+        seen = store.table(self._spec(f"{self.name}_seen", extended(self.group, word=LongType())))
+        united = [f"coalesce(old.{name}, 0) | coalesce(new.{name}, 0) AS {name}" for name in self.counters]
+        united += [f"greatest(old.{name}, new.{name}) AS {name}" for name in self.newest]
+        with staged(self._words(rows)) as words:
+            days = seen.merge(words, F.struct(*map(F.expr, united)))
+        if days:
+            counts = self._counts(seen.read_partitions(days))
+            store.table(self._spec(self.name, self.group)).replace_partitions(counts)
+
+    def _spec(self, name: str, key: StructType) -> TableSpec:
+        values = dict.fromkeys(self.counters, LongType()) | dict.fromkeys(self.newest, DateType())
+        return TableSpec(name, extended(key, **values), tuple(key.names), by_day(key.names[0]))
+
+    def _words(self, rows: DataFrame) -> DataFrame:
+        bit = f"shiftleft(1L, int({self.row_id} & 63))"
+        return rows.groupBy(*self.group.names, F.shiftright(self.row_id, 6).alias("word")).agg(
+            *[F.expr(f"bit_or(IF({condition}, {bit}, 0)) AS {name}") for name, condition in self.counters.items()],
+            *[F.expr(f"max({day}) AS {name}") for name, day in self.newest.items()],
+        )
 
-def _bits(row_id: str, condition: str = "true") -> str:
-    return f"bit_or(IF({condition}, shiftleft(1L, int({row_id} & 63)), 0))"
-
+    def _counts(self, words: DataFrame) -> DataFrame:
+        return words.groupBy(*self.group.names).agg(
+            *[F.expr(f"sum(bit_count({name})) AS {name}") for name in self.counters],
+            *[F.expr(f"max({name}) AS {name}") for name in self.newest],
+        )
 
-def _united(name: str) -> str:
-    return f"coalesce(old.{name}, 0) | coalesce(new.{name}, 0) AS {name}"
 
+INGEST_COUNTS = Tally(
+    name="ingest_counts",
+    row_id="seq",
+    group=struct_of(run_at=TimestampNTZType()),
+    counters={
+        "row_count": "true",
+        "error_rows": "error IS NOT NULL",
+        "undated_rows": "error IS NULL AND date IS NULL",
+        "missing_closes": "error IS NULL AND (close IS NULL OR isnan(close))",
+        "outside_lookback": "error IS NULL AND NOT in_lookback",
+    },
+    newest={"newest_day": "IF(error IS NULL, CAST(date AS DATE), NULL)"},
+)
 
-def _count_once(
-    words: DataFrame,
-    seen: Table,
-    merged: list[str],
-    counts: Table,
-    count: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Fold ``words`` into ``seen``, then count the days that they touch anew."""
-    with staged(words) as batch:
-        days = seen.merge(batch, F.expr(f"struct({', '.join(merged)})"))
-    if days:
-        counts.replace_partitions(count(seen.read_partitions(days)))
+REQUEST_TRAFFIC = Tally(
+    name="request_traffic",
+    row_id="request_id",
+    group=struct_of(hour_start=TimestampNTZType(), status=IntegerType()),
+    counters={"request_count": "true"},
+)
 
 
 def stream_ingest_monitor(store: Store, landing: Landing) -> StreamingQuery:
-    """Keep `INGEST_COUNTERS` and the newest delivered day, per collector run, in `INGEST_COUNTS`."""
-    seen, counts = store.table(SEEN_RAW_ROWS), store.table(INGEST_COUNTS)
-    merged = [*map(_united, INGEST_COUNTERS), "greatest(old.newest_day, new.newest_day) AS newest_day"]
-
-    def count(words: DataFrame) -> DataFrame:
-        sums = [F.expr(f"sum(bit_count({name})) AS {name}") for name in INGEST_COUNTERS]
-        return words.groupBy("run_at").agg(*sums, F.expr("max(newest_day) AS newest_day"))
-
-    def apply(raw: DataFrame) -> None:
-        words = (
-            raw.withColumn("in_lookback", in_lookback())
-            .groupBy("run_at", F.expr(_word("seq")))
-            .agg(
-                *[F.expr(f"{_bits('seq', test)} AS {name}") for name, test in INGEST_COUNTERS.items()],
-                F.expr("max(IF(error IS NULL, CAST(date AS DATE), NULL)) AS newest_day"),
-            )
-        )
-        _count_once(words, seen, merged, counts, count)
-
-    return landing.start(landing.read(store.spark, RAW_BARS), store, INGEST_COUNTS.name, apply)
+    """Keep `INGEST_COUNTS`: each collector run's rows, errors and missing values."""
+    raw = landing.read(store.spark, RAW_BARS).withColumn("in_lookback", in_lookback())
+    return landing.start(raw, store, INGEST_COUNTS.name, lambda batch: INGEST_COUNTS.add(store, batch))
 
 
 def stream_request_traffic(store: Store, landing: Landing, stocks: DataFrame) -> StreamingQuery:
-    """Keep the number of history requests per clock hour and status in `REQUEST_TRAFFIC`."""
-    seen, counts = store.table(SEEN_REQUESTS), store.table(REQUEST_TRAFFIC)
-
-    def count(words: DataFrame) -> DataFrame:
-        per_hour = words.groupBy("hour_start", "status")
-        return per_hour.agg(F.expr("sum(bit_count(ids)) AS request_count"))
+    """Keep `REQUEST_TRAFFIC`: the number of history requests per clock hour and status."""
 
     def apply(requests: DataFrame) -> None:
-        words = (
-            with_status(requests, stocks)
-            .withColumn("hour_start", hour_start("requested_at"))
-            .groupBy("hour_start", "status", F.expr(_word("request_id")))
-            .agg(F.expr(f"{_bits('request_id')} AS ids"))
-        )
-        _count_once(words, seen, [_united("ids")], counts, count)
+        REQUEST_TRAFFIC.add(store, with_status(requests, stocks).withColumn("hour_start", hour_start("requested_at")))
 
-    requests = landing.read(store.spark, HISTORY_REQUESTS)
-    return landing.start(requests, store, REQUEST_TRAFFIC.name, apply)
+    return landing.start(landing.read(store.spark, HISTORY_REQUESTS), store, REQUEST_TRAFFIC.name, apply)

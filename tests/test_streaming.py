@@ -114,7 +114,7 @@ def test_the_ingest_monitor_counts_a_row_once_however_often_it_lands(spark, stor
     drops = raw.where("seq % 3 > 0"), raw.where("seq % 3 < 2")
     feed(lambda landing: monitors.stream_ingest_monitor(store, landing), *drops)
 
-    assert store.table(monitors.INGEST_COUNTS).read().collect() == [(RUN_1, 202, 1, 0, 1, 1, RUN_2.date())]
+    assert monitors.INGEST_COUNTS.read(store).collect() == [(RUN_1, 202, 1, 0, 1, 1, RUN_2.date())]
 
 
 def test_request_traffic_counts_late_and_repeated_requests_once(spark, store, feed):
@@ -126,7 +126,7 @@ def test_request_traffic_counts_late_and_repeated_requests_once(spark, store, fe
     drops = [builders.frame(spark, schemas.HISTORY_REQUESTS, rows) for rows in (first, second)]
     feed(lambda landing: monitors.stream_request_traffic(store, landing, builders.stocks(spark, "A")), *drops)
 
-    counts = store.table(monitors.REQUEST_TRAFFIC).read().collect()
+    counts = monitors.REQUEST_TRAFFIC.read(store).collect()
     assert sorted(counts) == [(RUN_1, 404, 1), (hour, 200, 3), (hour, 422, 1)]
 
 
@@ -135,4 +135,4 @@ def test_a_drop_that_is_still_being_written_is_not_read(spark, store, tmp_path):
 
     monitors.stream_ingest_monitor(store, Landing(str(tmp_path / "landing"))).awaitTermination()
 
-    assert store.table(monitors.INGEST_COUNTS).is_empty()
+    assert monitors.INGEST_COUNTS.read(store).isEmpty()
