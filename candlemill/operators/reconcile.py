@@ -91,20 +91,15 @@ def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Column)
     A bar can be among an instrument's two newest only if it is among the two newest of the store,
     or of the fetch, that holds it. Only those states are carried through the runs they stand for.
     """
-    per_source = Window.partitionBy("stock_code", "run_at").orderBy(F.desc("date"))
     revisions = Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_at"))
     stands = "(run_at IS NULL OR run >= run_at) AND (replaced_at IS NULL OR run < replaced_at)"
-
-    def two_newest(states: DataFrame) -> DataFrame:
-        return states.withColumn("recency", F.row_number().over(per_source)).where("recency <= 2")
-
     standing = (
-        two_newest(bar_states(newest_bars(prices, 2), accepted))
+        newest_bars(bar_states(newest_bars(prices, 2), accepted), 2, "run_at")
         .withColumns({"replaced_at": F.lead("run_at").over(revisions), "runs": runs})
         .selectExpr(*BAR_KEY, "close", f"explode(filter(runs, run -> {stands})) AS run_at")
     )
     return (
-        two_newest(standing)
+        newest_bars(standing, 2, "run_at")
         .groupBy("run_at", "stock_code")
         .agg(
             F.expr("max(date) AS latest_date"),

@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.display import change_direction, collated
 from candlemill.functions.money import change_amount, change_percent, price_ratio
-from candlemill.functions.time import newest_first, oldest_first, so_far
+from candlemill.functions.time import oldest_first, so_far
 from candlemill.operators.ranking import number_rows
 
 QUOTE_COLUMNS = ("latest_date", "latest_close", "latest_volume", "prev_close")
 
 
-def newest_bars(prices: DataFrame, count: int) -> DataFrame:
-    """Each instrument's ``count`` newest bars, with their ``recency`` from 1.
+def newest_bars(prices: DataFrame, count: int, *per: str | Column) -> DataFrame:
+    """Each instrument's ``count`` newest bars, overall or for each value of ``per``, with their ``recency`` from 1.
 
     Spark applies the limit before the shuffle too, so older bars never leave their scan task.
     """
-    ranked = prices.withColumn("recency", F.row_number().over(newest_first()))
-    return ranked.where(f"recency <= {count}")
+    newest = Window.partitionBy("stock_code", *per).orderBy(F.desc("date"))
+    return prices.withColumn("recency", F.row_number().over(newest)).where(f"recency <= {count}")
 
 
 def latest_quotes(prices: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def month_end_snapshots(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     blank quote that stands from the first month of the table until its own first bar.
     """
     span = prices.agg(F.expr("struct(min(date) AS first, max(date) AS last)")).scalar()
-    bars = prices.selectExpr(
+    bars = newest_bars(prices, 2, F.trunc("date", "month")).selectExpr(
         "stock_code AS code",
         "date AS latest_date",
         "close AS latest_close",

@@ -53,8 +53,8 @@ WITH newest AS (
     QUALIFY run_at = max(run_at) OVER (PARTITION BY code)
 ), failing AS (SELECT DISTINCT code FROM newest WHERE error IS NOT NULL)
 SELECT code, row_number() OVER (PARTITION BY code ORDER BY seq) AS position, date,
-       nullif(open, 'NaN') AS open, nullif(high, 'NaN') AS high, nullif(low, 'NaN') AS low,
-       nullif(close, 'NaN') AS close, nullif(volume, 'NaN') AS volume, false AS failed
+       if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high, if(isnan(low), NULL, low) AS low,
+       if(isnan(close), NULL, close) AS close, if(isnan(volume), NULL, volume) AS volume, false AS failed
 FROM newest ANTI JOIN failing USING (code)
 WHERE date IS NULL OR date::DATE BETWEEN DATE '2025-07-08' - 730 AND DATE '2025-07-08'
 UNION ALL BY NAME SELECT code, 0 AS position, true AS failed FROM failing

@@ -1,5 +1,8 @@
 """Every ready-made query with a fixed result gives what its plain SQL gives, on each data set."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,9 +106,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="session")
+def results(request, spark, data) -> dict[Callable, Future]:
+    """The rows of the selected queries. On small tables a query mostly waits, so several run at once."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, data.folder).toArrow(), query) for query in queries}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data, query):
-    assert_same_rows(query(spark, data.folder), data.sql(STATEMENTS[query]))
+def test_query_matches_its_sql(results, data, query):
+    assert_same_rows(results[query].result(), data.sql(STATEMENTS[query]))
 
 
 def test_exponential_averages_match_their_recursion(spark, data):
