@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.money import cents
 from candlemill.functions.time import last_bars, oldest_first
 from candlemill.models.regression import least_squares, linear_form, logistic, logistic_regression
-from candlemill.operators.history import SMA_LENGTHS, with_close_totals
+from candlemill.operators.history import SMA_LENGTHS, with_trailing_sums
 from candlemill.schemas import BAR_KEY
 from candlemill.scratch import freeze
 
@@ -41,7 +41,7 @@ def predict_next_direction(prices: DataFrame, cutoff: date, penalty: float = 0.0
         for n in SMA_LENGTHS
     }
     examples = (
-        with_close_totals(prices.where("close > 0"), SMA_LENGTHS)
+        with_trailing_sums(prices.where("close > 0"), {"cents": cents("close")}, SMA_LENGTHS)
         .withColumns(
             {
                 "cents": cents("close"),

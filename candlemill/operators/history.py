@@ -1,6 +1,6 @@
 """Price histories and their simple moving averages."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -63,29 +63,29 @@ def lookup_instruments(stocks: DataFrame, codes: Collection[str]) -> DataFrame:
     return found
 
 
-def with_close_totals(
-    bars: DataFrame, lengths: Sequence[int], history: WindowSpec | None = None
+def with_trailing_sums(
+    bars: DataFrame, terms: Mapping[str, Column], lengths: Sequence[int], history: WindowSpec | None = None
 ) -> DataFrame:
-    """Add ``position`` and, per length N, ``cents_N`` and ``closes_N``.
+    """Add ``position`` and, per term T and length N, ``T_N``: its sum over a bar and up to N - 1 before it.
 
-    They are the sum and the number of the non-null closes among a bar and the N - 1 before it.
-    Spark adds up a sliding frame anew for every row; the difference of two running totals costs
-    the same whatever the length.
+    Spark adds up a sliding frame anew for every row; the difference of two running totals costs the same whatever
+    the length. The terms must be integers or decimals, so that this is exact. Nulls count as 0.
     """
     history = history or oldest_first()
     running = so_far(history)
-    totals = bars.select(
-        "*",
-        F.count("*").over(running).alias("position"),
-        F.coalesce(F.sum(cents("close")).over(running), F.lit(0)).alias("cents"),
-        F.count("close").over(running).alias("closes"),
-    )
+    totals = {f"{name}_so_far": F.sum(F.coalesce(term, F.lit(0))).over(running) for name, term in terms.items()}
     trailing = {
-        f"{total}_{length}": F.col(total) - F.lag(total, length, 0).over(history)
+        f"{name}_{length}": F.col(total) - F.lag(total, length, 0).over(history)
+        for name, total in zip(terms, totals)
         for length in lengths
-        for total in ("cents", "closes")
     }
-    return totals.withColumns(trailing).drop("cents", "closes")
+    # Left to itself, Spark would compute the terms first and shuffle them too.
+    return (
+        bars.repartition("stock_code")
+        .withColumns({"position": F.count("*").over(running), **totals})
+        .withColumns(trailing)
+        .drop(*totals)
+    )
 
 
 def averages_of_totals(lengths: Sequence[int] = SMA_LENGTHS) -> list[Column]:
@@ -101,7 +101,8 @@ def moving_averages(
     An average spans bars, not days, and early bars average what there is. A null close takes a
     slot but is not averaged.
     """
-    totals = with_close_totals(bars, lengths, history)
+    terms = {"cents": cents("close"), "closes": F.expr("int(close IS NOT NULL)")}
+    totals = with_trailing_sums(bars, terms, lengths, history)
     return totals.select(*bars.columns, *averages_of_totals(lengths), "position")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.money import cents, change_percent, from_cents
-from candlemill.functions.time import last_bars, oldest_first, so_far
+from candlemill.functions.time import oldest_first, so_far
+from candlemill.operators.history import with_trailing_sums
 from candlemill.operators.snapshot import with_previous_bar
 from candlemill.schemas import BAR_KEY
 
@@ -82,41 +83,35 @@ def relative_strength_index(prices: DataFrame, bars: int = 14) -> DataFrame:
 
 
 def volatility_bands(prices: DataFrame, bars: int = 20, width: float = 2.0) -> DataFrame:
-    """Bands ``width`` standard deviations around the mean of ``bars`` closes, all positive."""
-    window = last_bars(bars)
+    """Bands ``width`` standard deviations around the mean of ``bars`` closes, all positive.
+
+    The variance comes from exact sums, so equal closes give equal bands at any price.
+    """
+    terms = {"priced": F.expr("int(close > 0)"), "cents": cents("close"), "squares": F.expr("close * close")}
+    total = f"(CAST(cents_{bars} AS DECIMAL(16, 0)) * 0.01)"
     return (
-        prices.withColumn("cents", cents("IF(close > 0, close, NULL)").cast("double"))
-        .withColumns(
-            {
-                "priced": F.count("cents").over(window),
-                "middle_band": F.avg("cents").over(window) / 100,
-                "reach": F.stddev_pop("cents").over(window) * (width / 100),
-            }
-        )
-        .where(f"priced = {bars}")
+        with_trailing_sums(prices, terms, [bars])
+        .where(f"priced_{bars} = {bars}")
         .selectExpr(
             *BAR_KEY,
             "close",
-            "middle_band - reach AS lower_band",
-            "middle_band",
-            "middle_band + reach AS upper_band",
+            f"cents_{bars} / {100 * bars} AS middle_band",
+            f"sqrt({bars} * squares_{bars} - {total} * {total}) * {width / bars!r}D AS reach",
+        )
+        .selectExpr(
+            *BAR_KEY, "close", "middle_band - reach AS lower_band", "middle_band", "middle_band + reach AS upper_band"
         )
     )
 
 
 def volume_spikes(prices: DataFrame, bars: int = 20, factor: int = 3) -> DataFrame:
     """Bars whose volume is at least ``factor`` times the mean of the ``bars`` before them."""
-    history = oldest_first()
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    wide_volume = "CAST(volume AS DECIMAL(20, 0))"
-    running = {
-        "total": F.coalesce(F.sum(F.expr(wide_volume)).over(earlier), F.lit(0)),
-        "volumes": F.count("volume").over(earlier),
-    }
+    volume, with_own = "CAST(volume AS DECIMAL(20, 0))", bars + 1
+    terms = {"total": F.expr(volume), "volumes": F.expr("int(volume IS NOT NULL)")}
     return (
-        prices.withColumns(running)
-        .withColumns({name: F.col(name) - F.lag(name, bars).over(history) for name in running})
-        .where(f"total > 0 AND {wide_volume} * volumes >= total * {factor}")
+        with_trailing_sums(prices, terms, [with_own])
+        .selectExpr("*", f"total_{with_own} - volume AS total", f"volumes_{with_own} - 1 AS volumes")
+        .where(f"position > {bars} AND total > 0 AND {volume} * volumes >= total * {factor}")
         .withColumn("baseline", F.expr("double(total) / volumes"))
         .selectExpr(*BAR_KEY, "volume", "baseline", "volume / baseline AS ratio")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from candlemill.filesystem import qualified
 from candlemill.operators.joins import skew_join
 from candlemill.schemas import MEASURES
+from candlemill.scratch import freeze
 
 ROWS_PER_BUCKET = 1_000_000
 ROW_GROUP_BYTES = 256 * 1024
@@ -42,7 +43,7 @@ class RecordedProvider:
     def from_raw_bars(cls, raw: DataFrame, folder: str) -> "RecordedProvider":
         """Write the recording to a new folder that the executors can read with Arrow."""
         buckets = max(1, math.ceil(raw.count() / ROWS_PER_BUCKET))
-        newest = raw.groupBy("code").agg(F.expr("max(run_at) AS run_at"))
+        newest = freeze(raw.groupBy("code").agg(F.expr("max(run_at) AS run_at")))
         (
             skew_join(raw, newest, ["code", "run_at"], "left_semi")
             .distinct()

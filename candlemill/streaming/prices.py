@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, DateType, DecimalType, LongType, StringType
+from pyspark.sql.types import ArrayType, DateType, DecimalType, LongType, StringType, TimestampNTZType
 
 from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments
 from candlemill.operators.fetches import accepted_bars, fetch_outcomes
@@ -20,9 +20,7 @@ from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_hash
 from candlemill.streaming.landing import Landing
 
-_QUOTED_BAR = struct_of(
-    date=DateType(), run_at=RAW_BARS["run_at"].dataType, close=PRICE, volume=LongType()
-)
+_QUOTED_BAR = struct_of(date=DateType(), run_at=TimestampNTZType(), close=PRICE, volume=LongType())
 
 LIVE_QUOTES = TableSpec(
     "live_quotes",

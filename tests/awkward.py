@@ -53,8 +53,8 @@ def write_tables(rows: dict[str, list[tuple]], folder: Path) -> None:
         pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), folder / f"{name}.parquet")
 
 
-def tables() -> dict[str, list[tuple]]:
-    draw = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    draw = random.Random(seed)
     histories = _histories(draw)
     codes = list(histories)
     listed = [*codes[:-3], "NONE", "NEW", "NEW", "new", "007", "007"]

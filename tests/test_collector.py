@@ -4,11 +4,14 @@ import math
 from datetime import date
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from candlemill import schemas
 from candlemill.errors import ConstraintError
 from candlemill.jobs import collector, refresh
 from candlemill.operators.instruments import split_orphans
+from candlemill.plans.sandbox import new_store
 from candlemill.sources.bar_files import read_export_folder
 from candlemill.sources.table import Table
 from tests import builders
@@ -50,6 +53,29 @@ def test_each_fetch_is_stored_whole_or_not_at_all(spark, store):
     ]
 
 
+answers_of_a_run = st.fixed_dictionaries(
+    {
+        code: st.lists(st.tuples(st.sampled_from([JAN, FEB, MAR]), st.sampled_from([1, 2, 3, 4, math.inf])), max_size=4)
+        for code in "ABCDEFGH"
+    }
+)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+@given(answers=st.tuples(answers_of_a_run, answers_of_a_run), order=st.permutations([0, 1, 0]))
+def test_runs_loaded_in_any_order_give_what_applying_them_row_by_row_gives(spark, answers, order):
+    store, runs = new_store(spark), [RUN_1, RUN_2]
+
+    for run in order:
+        collector.load_bars(store, listings(spark, answers[run]), raw_bars(spark, runs[run], answers[run]))
+
+    expected = {}
+    for code, bars in [*answers[0].items(), *answers[1].items()]:
+        if bars and all(math.isfinite(close) for _, close in bars):
+            expected.setdefault(code, {}).update(bars)
+    assert closes(store) == expected
+
+
 def test_corrections_reach_back_730_days_and_leave_other_months_alone(spark, store):
     too_old, oldest = date(2022, 3, 1), date(2022, 3, 2)
     builders.fill(store, {"A": {too_old: 1, oldest: 1, JAN: 1}})

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -148,3 +149,10 @@ def test_staged_rows_are_removed_and_frozen_rows_stay_in_the_shared_folder(spark
     assert staged_files and not any(exists(spark, file) for file in staged_files)
     assert frozen_files and all(exists(spark, file) for file in frozen_files)
     assert all(scratch.shared_folder(spark).removeprefix("file:") in file for file in frozen_files)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
