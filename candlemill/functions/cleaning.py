@@ -17,11 +17,11 @@ _VOLUME_LIMIT = f"{2**63}D"
 def quantize_price(price: str) -> Column:
     """A double rounded to cents as Python's ``round`` does; null if it is NaN or does not fit.
 
-    The exact binary value decides and only true ties go to even, so 2.675 gives 2.67 and 0.125
-    gives 0.12. Spark's ``round`` and ``bround`` start from the shortest decimal text instead.
+    The exact binary value decides and only true ties go to even, so 2.675 gives 2.67 and 0.125 gives 0.12. Spark's
+    ``round`` and ``bround`` start from the shortest decimal text instead.
 
-    Multiplying by 100 can land on a half that the exact product misses. Dekker's splitting (1971)
-    recovers the error of that multiplication, and its sign settles such false ties.
+    Multiplying by 100 can land on a half that the exact product misses. Dekker's splitting (1971) recovers the error of
+    that multiplication, and its sign settles such false ties.
     """
     scaled = f"({price} * 100D)"
     spread = f"({price} * {2**27 + 1}D)"

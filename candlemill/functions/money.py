@@ -1,7 +1,7 @@
 """Exact arithmetic on stored prices.
 
-Prices have two decimals, so sums and ratios are taken on whole cents in 64-bit integers. That is
-exact up to one final rounding, and much cheaper than decimal division.
+Prices have two decimals, so sums and ratios are taken on whole cents in 64-bit integers. That is exact up to one final
+rounding, and much cheaper than decimal division.
 """
 
 from pyspark.sql import Column
@@ -54,6 +54,4 @@ def price_ratio(close: str, base: str) -> Column:
 
 def moved_more_than(percent: int, close: str, base: str) -> Column:
     """Whether two positive prices differ by more than ``percent`` of the base, compared exactly."""
-    return F.expr(
-        f"{close} > 0 AND {base} > 0 AND abs({close} - {base}) * 100 > {base} * {percent}"
-    )
+    return F.expr(f"{close} > 0 AND {base} > 0 AND abs({close} - {base}) * 100 > {base} * {percent}")

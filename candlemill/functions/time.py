@@ -2,8 +2,8 @@
 
 Timestamps carry no zone, and nothing here depends on the session's time zone.
 
-A price table has one bar per instrument and day. A window over one instrument is therefore bounded
-by the calendar, at a few hundred rows a year, however large the table is.
+A price table has one bar per instrument and day. A window over one instrument is therefore bounded by the calendar, at
+a few hundred rows a year, however large the table is.
 """
 
 from datetime import datetime

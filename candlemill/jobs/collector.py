@@ -47,8 +47,8 @@ FILE_REPORTS = TableSpec(
 def register_instruments(store: Store, listings: DataFrame, load_time: datetime) -> dict[str, int]:
     """Upsert the listed instruments, and return how many each list has.
 
-    New ones are stamped with ``load_time``. If any entry does not fit the table, `ConstraintError`
-    is raised before anything is written; if nothing differs, nothing is written either.
+    New ones are stamped with ``load_time``. If any entry does not fit the table, `ConstraintError` is raised before
+    anything is written; if nothing differs, nothing is written either.
     """
     store.ensure_tables()
     sizes = instruments.check_lists(listings)

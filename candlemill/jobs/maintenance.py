@@ -22,8 +22,8 @@ QUARANTINE = TableSpec(
 def migrate(store: Store, stocks: DataFrame, prices: DataFrame) -> None:
     """Copy instrument and price tables into a store, with their ids and creation times.
 
-    Rows whose key the store already has stay as they are, so a copy that was cut short can simply
-    be run again. Raises `ConstraintError`, before writing, if the result would break a key.
+    Rows whose key the store already has stay as they are, so a copy that was cut short can simply be run again. Raises
+    `ConstraintError`, before writing, if the result would break a key.
     """
     store.ensure_tables()
     new_stocks = _absent(stocks, store.stocks(), ["code"])

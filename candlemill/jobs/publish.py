@@ -35,9 +35,7 @@ SNAPSHOT = TableSpec(
 
 MOVING_AVERAGES = TableSpec(
     "moving_averages",
-    struct_of(
-        stock_code=StringType(), date=DateType(), **dict.fromkeys(history.SMA_COLUMNS, PRICE)
-    ),
+    struct_of(stock_code=StringType(), date=DateType(), **dict.fromkeys(history.SMA_COLUMNS, PRICE)),
     BAR_KEY,
     by_month("date"),
 )
@@ -63,8 +61,8 @@ def build_moving_averages(store: Store, prices: DataFrame) -> None:
 def refresh_moving_averages(store: Store, histories: DataFrame) -> DataFrame:
     """Bring `MOVING_AVERAGES` up to date after a load, and return the rows that this changed.
 
-    ``histories`` holds all bars of the instruments that the load may have altered; more do no
-    harm. Only months in which an average is new or different are rewritten.
+    ``histories`` holds all bars of the instruments that the load may have altered; more do no harm. Only months in
+    which an average is new or different are rewritten.
     """
     table = store.table(MOVING_AVERAGES)
     fresh, kept = _averages(histories), table.read()
@@ -102,9 +100,7 @@ def publish_all(store: Store, folder: str, today: date, days: int = history.DEFA
     export_histories(stocks, recent, folder, today, days)
 
 
-def sync_changes(
-    database: Database, prices: DataFrame, listings: DataFrame, raw: DataFrame
-) -> DataFrame:
+def sync_changes(database: Database, prices: DataFrame, listings: DataFrame, raw: DataFrame) -> DataFrame:
     """Apply a load to a database that holds ``prices``, and return how each instrument fared.
 
     It receives the listed instruments and only the bars that the load adds or alters.

@@ -25,9 +25,7 @@ EFFECTS = (INSERTED, CHANGED, UNCHANGED)
 
 RUN_LEDGER = TableSpec(
     "run_ledger",
-    struct_of(
-        run_at=TimestampNTZType(), **dict.fromkeys(EFFECTS, LongType()), table_rows=LongType()
-    ),
+    struct_of(run_at=TimestampNTZType(), **dict.fromkeys(EFFECTS, LongType()), table_rows=LongType()),
     ("run_at",),
     by_moment("run_at"),
 )
@@ -63,9 +61,7 @@ def refresh_run(
     return _refresh(store, listings, raw, {run_at}, retry)
 
 
-def refresh_pending_runs(
-    store: Store, listings: DataFrame, raw: DataFrame, retry: Retry = Retry()
-) -> DataFrame:
+def refresh_pending_runs(store: Store, listings: DataFrame, raw: DataFrame, retry: Retry = Retry()) -> DataFrame:
     """Apply every run in ``raw`` that is not done yet, oldest first, and return `RUN_LEDGER`."""
     return _refresh(store, listings, raw, _runs_in(raw), retry)
 
@@ -92,8 +88,8 @@ def _refresh(store: Store, listings: DataFrame, raw: DataFrame, runs: set[dateti
 def _apply_run(store: Store, listings: DataFrame, raw: DataFrame, run_at: datetime) -> None:
     """Load one run, then enter it in the ledger.
 
-    The counts come from the marks that the upsert leaves on the bars. So they are the same if the
-    run stopped anywhere in between and was started again.
+    The counts come from the marks that the upsert leaves on the bars. So they are the same if the run stopped anywhere
+    in between and was started again.
     """
     run = wall_clock(run_at)
     load_bars(store, listings, raw.where(F.col("run_at") == run))

@@ -1,9 +1,9 @@
 """Scores for how unusual each bar is, learnt from the bars themselves.
 
-Each trait of a bar is first measured against the median and the spread of its own instrument, which
-a few errors cannot shift. The score is then the Mahalanobis distance of those measures under their
-market-wide covariance. So a large move with a wide range on heavy volume is less surprising than
-the same move without them. A trait that cannot be measured adds surprise by how rare that is.
+Each trait of a bar is first measured against the median and the spread of its own instrument, which a few errors cannot
+shift. The score is then the Mahalanobis distance of those measures under their market-wide covariance. So a large move
+with a wide range on heavy volume is less surprising than the same move without them. A trait that cannot be measured
+adds surprise by how rare that is.
 """
 
 import math
@@ -63,8 +63,8 @@ def _whitening(measured: DataFrame, axes: list[str]) -> np.ndarray:
 def _deviations(prices: DataFrame) -> DataFrame:
     """Each bar's traits less their instrument's medians, with the spread that is normal there.
 
-    A bar starts from the nearer of the two closes before it, so that a slip does not also mark the
-    sound bar that follows.
+    A bar starts from the nearer of the two closes before it, so that a slip does not also mark the sound bar that
+    follows.
     """
     history, instrument = oldest_first(), Window.partitionBy("stock_code")
     base = "IF(last IS NULL OR abs(close - earlier) < abs(close - last), earlier, last)"

@@ -1,8 +1,7 @@
 """Clusters of instruments by how much they move, trade and rise.
 
-K-means settles for whatever is near its start, and outliers make poor starts common. So many starts
-are tried, cheaply, on a fixed-size grid that summarizes all instruments. Only the best one is then
-refined on the instruments themselves.
+K-means settles for whatever is near its start, and outliers make poor starts common. So many starts are tried, cheaply,
+on a fixed-size grid that summarizes all instruments. Only the best one is then refined on the instruments themselves.
 """
 
 import numpy as np

@@ -1,9 +1,9 @@
 """Finding the instruments that move almost alike, without comparing each with each.
 
-Series are hashed into buckets by the side of random hyperplanes that they fall on (Charikar, 2002).
-Correlated series tend to share a bucket, and enough independent tables bring the chance of missing
-a pair down to any chosen rate. Within a bucket true correlations come from a matrix product, so
-there are no false pairs. A crowded bucket is cut into blocks, and each task compares two blocks.
+Series are hashed into buckets by the side of random hyperplanes that they fall on (Charikar, 2002). Correlated series
+tend to share a bucket, and enough independent tables bring the chance of missing a pair down to any chosen rate. Within
+a bucket true correlations come from a matrix product, so there are no false pairs. A crowded bucket is cut into blocks,
+and each task compares two blocks.
 """
 
 import math
@@ -74,10 +74,9 @@ def correlated_pairs(series: ReturnSeries, search: Search = Search()) -> DataFra
 def comovement_groups(series: ReturnSeries, search: Search = Search(miss_rate=1e-9)) -> DataFrame:
     """Each instrument's group of those linked to it by any chain of correlated pairs.
 
-    A group is named after its least code. Its pairs are never listed: each task reports only enough
-    links to connect what it saw. A large family would still crowd its buckets, so a crowded bucket
-    picks a leader. Those linked to the leader are one group already, and are compared only with the
-    rest of the bucket, not with one another.
+    A group is named after its least code. Its pairs are never listed: each task reports only enough links to connect
+    what it saw. A large family would still crowd its buckets, so a crowded bucket picks a leader. Those linked to the
+    leader are one group already, and are compared only with the rest of the bucket, not with one another.
     """
     members, search = _hash_into_buckets(series, search)
     leaders = freeze(
@@ -116,9 +115,7 @@ def _hash_into_buckets(series: ReturnSeries, search: Search) -> tuple[DataFrame,
     return freeze(hashed).selectExpr("stock_code", "series", "explode(buckets) AS bucket"), search
 
 
-def _with_buckets(
-    days: int, tables: int, planes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _with_buckets(days: int, tables: int, planes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bits = 1 << np.arange(planes, dtype=np.int64)
     for batch in batches:
         series = as_matrix(batch["series"], days)
@@ -156,9 +153,7 @@ def _tiles(members: DataFrame, search: Search) -> GroupedData:
     )
 
 
-def _compare(
-    days: int, threshold: float, tile: pa.Table
-) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
+def _compare(days: int, threshold: float, tile: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
     """A tile's codes in order, and the row numbers and correlations of its close pairs."""
     tile = tile.sort_by("stock_code")
     series, block = as_matrix(tile["series"], days), tile["block"].to_numpy()

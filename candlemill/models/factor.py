@@ -13,8 +13,8 @@ from candlemill.models.series import ReturnSeries, as_matrix, dot
 def leading_factor(series: ReturnSeries) -> DataFrame:
     """Each instrument's ``loading``, its correlation with the factor, and the ``explained_share``.
 
-    The factor is the top eigenvector of the day-by-day matrix of products, whose size depends on
-    the calendar alone. Its sign makes the loadings add up to zero or more.
+    The factor is the top eigenvector of the day-by-day matrix of products, whose size depends on the calendar alone.
+    Its sign makes the loadings add up to zero or more.
     """
     if series.rows.isEmpty():
         return series.rows.selectExpr("stock_code", "0D AS loading", "0D AS explained_share")

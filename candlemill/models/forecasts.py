@@ -1,7 +1,7 @@
 """Forecasts of the next bar, from one model over all instruments.
 
-A model learns only from examples whose next bar is dated before ``cutoff``, and scores the bars
-from ``cutoff`` on. So no forecast rests on anything later than its own bar.
+A model learns only from examples whose next bar is dated before ``cutoff``, and scores the bars from ``cutoff`` on. So
+no forecast rests on anything later than its own bar.
 """
 
 import math
@@ -64,8 +64,8 @@ def predict_next_direction(prices: DataFrame, cutoff: date, penalty: float = 0.0
 def forecast_volume(prices: DataFrame, cutoff: date) -> DataFrame:
     """The expected next positive volume after each bar, beside what happened.
 
-    It is a heterogeneous autoregression (Corsi, 2009): log volume is fitted to its own means over
-    the last day, week and month.
+    It is a heterogeneous autoregression (Corsi, 2009): log volume is fitted to its own means over the last day, week
+    and month.
     """
     history = oldest_first()
     means = {f"mean_{n}": F.avg("log_volume").over(last_bars(n)) for n in VOLUME_MEMORIES}

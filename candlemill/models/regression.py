@@ -1,7 +1,7 @@
 """Regressions on a handful of features, fitted exactly from Spark aggregates.
 
-With so few features the full matrix of second moments is a short row of sums. Least squares then
-takes one pass over the rows, and logistic regression a few, where a gradient method takes dozens.
+With so few features the full matrix of second moments is a short row of sums. Least squares then takes one pass over
+the rows, and logistic regression a few, where a gradient method takes dozens.
 """
 
 from collections.abc import Sequence
@@ -46,11 +46,11 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> np.n
     return np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-13)[0]
 
 
-def logistic_regression(
-    rows: DataFrame, features: Sequence[str], outcome: str, penalty: float
-) -> np.ndarray | None:
-    """The intercept and weights that minimize mean log loss plus ``penalty`` times the squared
-    weights, by Newton's method; None unless both outcomes occur."""
+def logistic_regression(rows: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> np.ndarray | None:
+    """The intercept and weights that minimize mean log loss plus ``penalty`` times the squared weights.
+
+    This is Newton's method, with a step halved whenever it overshoots. It gives None unless both outcomes occur.
+    """
     share = rows.selectExpr(f"avg(double({outcome}))").first()[0]
     if share in (None, 0, 1):
         return None

@@ -1,7 +1,7 @@
 """A GARCH(1, 1) model of each instrument's changing volatility (Bollerslev, 1986).
 
-Tomorrow's variance is ``alpha`` parts today's squared return, ``beta`` parts today's variance, and
-for the rest the instrument's long-run variance.
+Tomorrow's variance is ``alpha`` parts today's squared return, ``beta`` parts today's variance, and for the rest the
+instrument's long-run variance.
 """
 
 from collections.abc import Iterator
@@ -30,9 +30,8 @@ _FITTED = ("alpha", "beta", "long_run_volatility", "next_volatility")
 def forecast_volatility(prices: DataFrame) -> DataFrame:
     """Per instrument with a return, its fitted model and the forecast after its last positive close.
 
-    Volatilities are standard deviations of a daily log return. ``expected_move`` is the mean size
-    of the next change, in the price's own unit. Moves beyond the daily limit are splits or slips,
-    and are not learnt from.
+    Volatilities are standard deviations of a daily log return. ``expected_move`` is the mean size of the next change,
+    in the price's own unit. Moves beyond the daily limit are splits or slips, and are not learnt from.
     """
     plausible = ~moved_more_than(DAILY_LIMIT_PERCENT, "close", "prev_close")
     in_order = "collect_list(struct(date, log_return)) FILTER (WHERE log_return IS NOT NULL)"

@@ -66,9 +66,7 @@ def aligned_close_panel(prices: DataFrame) -> DataFrame:
     )
 
 
-def stale_instruments(
-    stocks: DataFrame, prices: DataFrame, listings: DataFrame, today: date
-) -> DataFrame:
+def stale_instruments(stocks: DataFrame, prices: DataFrame, listings: DataFrame, today: date) -> DataFrame:
     """The instruments without a bar for today or later, and how far each is behind."""
     calendar = market_days(prices).where(f"date <= DATE '{today}'")
     newest = prices.groupBy(F.expr("stock_code AS code")).agg(F.expr("max(date) AS date"))

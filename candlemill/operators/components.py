@@ -26,9 +26,9 @@ def least_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links from ``code_a`` to a greater ``code_b``, each ``code`` and its component's ``root``.
 
-    The root is the component's least code, and has no row of its own. Tasks first shorten the
-    chains that they can see. The rest is the large-star, small-star algorithm of Kiveris et al.
-    (2014), which needs a few passes even for long chains and never gathers a component.
+    The root is the component's least code, and has no row of its own. Tasks first shorten the chains that they can see.
+    The rest is the large-star, small-star algorithm of Kiveris et al. (2014), which needs a few passes even for long
+    chains and never gathers a component.
     """
     edges = freeze(links.distinct().mapInArrow(_shorten_chains, "code string, root string"))
     while not _are_stars(edges):

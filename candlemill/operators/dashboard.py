@@ -57,8 +57,8 @@ def data_freshness(stocks: DataFrame, prices: DataFrame) -> DataFrame:
 def default_instrument(stocks: DataFrame, preferred_code: str | None = None) -> DataFrame:
     """One row: the instrument to chart first.
 
-    ``fallback_code`` is the first stock in the standard order, or else the first instrument.
-    ``default_code`` is the preferred code if the picker offers it, or else the fallback.
+    ``fallback_code`` is the first stock in the standard order, or else the first instrument. ``default_code`` is the
+    preferred code if the picker offers it, or else the fallback.
     """
     first = stocks.orderBy(F.expr(f"type != '{STOCK}'"), *instrument_order()).limit(1)
     preferred = split_by_type(stocks).where(F.col("code") == F.lit(preferred_code))
@@ -115,8 +115,8 @@ def sort_quotes(quotes: DataFrame, column: str = "price", direction: str = "desc
 def all_sort_orders(snapshot: DataFrame) -> DataFrame:
     """The positions that `sort_quotes` gives for every column and direction, from one sort.
 
-    Each instrument is repeated once per order with only that order's key. Its ``position`` in the
-    snapshot stands in for the three texts that settle ties.
+    Each instrument is repeated once per order with only that order's key. Its ``position`` in the snapshot stands in
+    for the three texts that settle ties.
     """
 
     def keys(column: str, direction: str) -> str:

@@ -1,11 +1,11 @@
 """From a provider's raw answers to the bars that may be stored.
 
-A *fetch* is what the provider answered for one listed instrument in one run, less the rows dated
-outside that run's lookback. It is accepted or rejected as a whole: one row that cannot be stored
-rejects it, even if a later row replaces that one. Other instruments and runs are not affected.
+A *fetch* is what the provider answered for one listed instrument in one run, less the rows dated outside that run's
+lookback. It is accepted or rejected as a whole: one row that cannot be stored rejects it, even if a later row replaces
+that one. Other instruments and runs are not affected.
 
-One instrument may send a large part of all rows, as running bars within the day. Its rows are always
-aggregated in the scan tasks before any are grouped by instrument.
+One instrument may send a large part of all rows, as running bars within the day. Its rows are always aggregated in the
+scan tasks before any are grouped by instrument.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +52,8 @@ def check_constraints(raw: DataFrame) -> DataFrame:
 def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive.
 
-    One shuffle by instrument and one sort serve both the check of each fetch and the choice among
-    repeated days. Later steps reuse that partitioning.
+    One shuffle by instrument and one sort serve both the check of each fetch and the choice among repeated days. Later
+    steps reuse that partitioning.
     """
     rows = ingest_lookback(raw).withColumn("broken", breaks_any(RAW_BAR_RULES))
     rows = rows.selectExpr("code", "run_at", "CAST(date AS DATE) AS date", "seq", *MEASURES, "broken")
@@ -64,9 +64,7 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
         .repartition("code")
         # Spark would move a semi join below the shuffle, where it needs one of its own.
         .join(listings.select("code").distinct(), "code")
-        .withColumns(
-            {"broken": F.bool_or("broken").over(whole_fetch), "next_date": F.lead("date").over(fetch)}
-        )
+        .withColumns({"broken": F.bool_or("broken").over(whole_fetch), "next_date": F.lead("date").over(fetch)})
         .where("NOT broken AND date IS DISTINCT FROM next_date")
         .drop("broken", "next_date")
     )
@@ -172,8 +170,8 @@ def refetch_worklist(raw: DataFrame, listings: DataFrame) -> DataFrame:
 def load_cardinality(raw: DataFrame, precision: int = 14) -> DataFrame:
     """Estimates of each run's distinct codes and bars, and of the bars of all runs up to it.
 
-    Tasks shuffle only HyperLogLog sketches of ``2**precision`` registers; the default has a
-    standard error under 1%. Sketches merge, so the cumulative count needs no second pass.
+    Tasks shuffle only HyperLogLog sketches of ``2**precision`` registers; the default has a standard error under 1%.
+    Sketches merge, so the cumulative count needs no second pass.
     """
     bar = "IF(date IS NULL, NULL, xxhash64(code, CAST(date AS DATE)))"
     sketches = raw.groupBy("run_at").agg(

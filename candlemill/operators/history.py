@@ -68,8 +68,8 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add ``position`` and, per term T and length N, ``T_N``: its sum over a bar and up to N - 1 before it.
 
-    Spark adds up a sliding frame anew for every row; the difference of two running totals costs the same whatever
-    the length. The terms must be integers or decimals, so that this is exact. Nulls count as 0.
+    Spark adds up a sliding frame anew for every row; the difference of two running totals costs the same whatever the
+    length. The terms must be integers or decimals, so that this is exact. Nulls count as 0.
     """
     history = history or oldest_first()
     running = so_far(history)
@@ -98,8 +98,8 @@ def moving_averages(
 ) -> DataFrame:
     """Add ``sma_N`` for each length, and the bar's ``position`` in its history.
 
-    An average spans bars, not days, and early bars average what there is. A null close takes a
-    slot but is not averaged.
+    An average spans bars, not days, and early bars average what there is. A null close takes a slot but is not
+    averaged.
     """
     terms = {"cents": cents("close"), "closes": F.expr("int(close IS NOT NULL)")}
     totals = with_trailing_sums(bars, terms, lengths, history)
@@ -140,9 +140,8 @@ def price_history(
 ) -> DataFrame:
     """The trailing bars of the given instruments, or of all, with their moving averages.
 
-    Bars before the range do not feed the averages, so one date's average depends on ``days``.
-    Raises `InvalidRangeError` for a range that is not allowed and `UnknownInstrumentError` for a code
-    that is not stored.
+    Bars before the range do not feed the averages, so one date's average depends on ``days``. Raises
+    `InvalidRangeError` for a range that is not allowed and `UnknownInstrumentError` for a code that is not stored.
     """
     bars = trailing_history(prices, today, days).select(*BAR_KEY, *MEASURES)
     if codes is None:
@@ -153,9 +152,7 @@ def price_history(
     return moving_averages(bars)
 
 
-def range_histories(
-    prices: DataFrame, today: date, ranges: Sequence[int] = (*CHART_RANGES, MAX_DAYS)
-) -> DataFrame:
+def range_histories(prices: DataFrame, today: date, ranges: Sequence[int] = (*CHART_RANGES, MAX_DAYS)) -> DataFrame:
     """Closes and moving averages for several trailing ranges at once."""
     closes = in_ranges(prices.select(*BAR_KEY, "close"), today, ranges)
     per_range = Window.partitionBy("stock_code", "days").orderBy("date")

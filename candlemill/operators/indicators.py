@@ -27,12 +27,11 @@ def _priced(prices: DataFrame) -> DataFrame:
 def exponential_smoothing(rows: DataFrame, averages: dict[str, tuple[str, float]]) -> DataFrame:
     """Add exponential averages, given as ``{name: (value, rate)}``, along each ``step`` from 0.
 
-    An average starts at its first value and then moves ``rate`` of the way to each new one. That
-    recursion is a running sum in disguise: with ``decay = 1 - rate``, the average at step t is
-    ``decay**t`` times the sum of ``rate * value / decay**i`` over the steps i up to t. So a window
-    computes it, with no Python. The powers would overflow on a long history, so they start again
-    in blocks, and each block carries on from the last average of the one before. A block is so
-    long, thousands of bars, that whatever came before that one is far below rounding error.
+    An average starts at its first value and then moves ``rate`` of the way to each new one. That recursion is a running
+    sum in disguise: with ``decay = 1 - rate``, the average at step t is ``decay**t`` times the sum of
+    ``rate * value / decay**i`` over the steps i up to t. So a window computes it, with no Python. The powers would
+    overflow on a long history, so they start again in blocks, and each block carries on from the last average of the
+    one before. A block is so long, thousands of bars, that whatever came before that one is far below rounding error.
     """
     length = int(_DECADES_PER_BLOCK / -math.log10(1 - max(rate for _, rate in averages.values())))
     in_block = so_far(Window.partitionBy("stock_code", "block").orderBy("date"))
@@ -50,9 +49,7 @@ def exponential_smoothing(rows: DataFrame, averages: dict[str, tuple[str, float]
     return blocks.withColumns(within_block).withColumns(carried_on).drop("block")
 
 
-def exponential_averages(
-    prices: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9
-) -> DataFrame:
+def exponential_averages(prices: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages of the positive closes, their difference ``macd`` and its average."""
     lines = {f"ema_{bars}": ("double(close)", 2 / (bars + 1)) for bars in (fast, slow)}
     averaged = exponential_smoothing(_priced(prices), lines)
@@ -120,8 +117,8 @@ def volume_spikes(prices: DataFrame, bars: int = 20, factor: int = 3) -> DataFra
 def yearly_highs_lows(prices: DataFrame, days: int = 365) -> DataFrame:
     """Bars that close above or below all positive closes of the ``days`` before them.
 
-    An instrument needs a history that long. Each close is packed with its day into one integer, so
-    that a plain ``max`` finds both a record and the latest day on which it was reached.
+    An instrument needs a history that long. Each close is packed with its day into one integer, so that a plain ``max``
+    finds both a record and the latest day on which it was reached.
     """
     history = Window.partitionBy("stock_code").orderBy("day")
     year = history.rangeBetween(-days, -1)
@@ -154,8 +151,8 @@ def yearly_highs_lows(prices: DataFrame, days: int = 365) -> DataFrame:
 def _block_records(closes: DataFrame, days: int) -> DataFrame:
     """The few bars that can matter to the highest or lowest close of any span of ``days``.
 
-    Cut the calendar into blocks of that length, and any span is the end of one block and the start
-    of the next. So its extremes are unbeaten in their block, either up to their day or from it on.
+    Cut the calendar into blocks of that length, and any span is the end of one block and the start of the next. So its
+    extremes are unbeaten in their block, either up to their day or from it on.
     """
     block = Window.partitionBy("stock_code", "block")
     marked = closes.withColumn("block", F.expr(f"day DIV {days}"))
@@ -169,8 +166,8 @@ def _block_records(closes: DataFrame, days: int) -> DataFrame:
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each instrument's deepest fall from an earlier peak, and when it got back there.
 
-    A history splits into episodes that each begin with a close at its peak. An episode's trough is
-    its lowest close, and it has recovered when the next one begins.
+    A history splits into episodes that each begin with a close at its peak. An episode's trough is its lowest close,
+    and it has recovered when the next one begins.
     """
     history = so_far(oldest_first())
     episodes = (

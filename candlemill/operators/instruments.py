@@ -72,13 +72,11 @@ def universe_drift(listings: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def split_orphans(
-    raw: DataFrame, stocks: DataFrame, listings: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def split_orphans(raw: DataFrame, stocks: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw rows whose code is stored or listed, and the orphans whose code is neither.
 
-    The unknown codes are worked out first. Spark then knows how few they are, and can pick their
-    rows during the scan instead of shuffling the raw table.
+    The unknown codes are worked out first. Spark then knows how few they are, and can pick their rows during the scan
+    instead of shuffling the raw table.
     """
     known = stocks.select("code").union(listings.select("code")).distinct()
     unknown = raw.select("code").distinct().join(known, "code", "left_anti")

@@ -24,8 +24,8 @@ def skew_join(
     which has one row for each of at most `MAX_HOT_KEYS` keys. All other facts take an ordinary join. Unlike a salt,
     this also spreads exact copies of one row.
 
-    ``how`` may be inner, left, semi or anti. ``like`` is counted in place of ``facts``, if it has the same hot keys
-    and is cheaper to read.
+    ``how`` may be inner, left, semi or anti. ``like`` is counted in place of ``facts``, if it has the same hot keys and
+    is cheaper to read.
     """
     on, key_hash = list(on), f"xxhash64({', '.join(on)})"
     hot_hashes = largest_groups(facts if like is None else like, on, HOT_KEY_ROWS, key_hash)

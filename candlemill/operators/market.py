@@ -132,9 +132,7 @@ def equal_weight_index(stocks: DataFrame, prices: DataFrame, base: float = 1000.
     return daily.select("date", "member_count", level.alias("index_level"))
 
 
-def index_beta(
-    stocks: DataFrame, prices: DataFrame, index_code: str, min_pairs: int = 60
-) -> DataFrame:
+def index_beta(stocks: DataFrame, prices: DataFrame, index_code: str, min_pairs: int = 60) -> DataFrame:
     """Each stock's beta to an index and its correlation with it, over returns of equal spans.
 
     The index is one history, with at most one row per calendar day, so it is broadcast.
@@ -157,9 +155,7 @@ def index_beta(
         .agg(
             F.expr("count(*) AS pair_count"),
             F.expr(f"try_divide({covariance}, {market_variance}) AS beta"),
-            F.expr(
-                f"try_divide({covariance}, sqrt({market_variance} * {own_variance})) AS correlation"
-            ),
+            F.expr(f"try_divide({covariance}, sqrt({market_variance} * {own_variance})) AS correlation"),
         )
         .where(f"pair_count >= {min_pairs}")
     )

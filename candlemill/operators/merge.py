@@ -1,8 +1,8 @@
 """Upserts: pairing stored and incoming rows by key, and the rules that decide between them.
 
-A rule is a column over two structs, ``old`` and ``new``, that hold the other columns of the stored
-and the incoming row. One of them is null if its side lacks the key. The rule gives the struct to
-keep. Every rule here is idempotent: applying the same rows again changes nothing.
+A rule is a column over two structs, ``old`` and ``new``, that hold the other columns of the stored and the incoming
+row. One of them is null if its side lacks the key. The rule gives the struct to keep. Every rule here is idempotent:
+applying the same rows again changes nothing.
 """
 
 from collections.abc import Mapping, Sequence
@@ -32,9 +32,7 @@ def stack_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
 
 def resolve_rows(stacked: DataFrame, key: Sequence[str], rule: Column) -> DataFrame:
     """One row per key of `stack_rows`, decided by ``rule``. Each side may hold a key only once."""
-    pairs = stacked.groupBy(*key).agg(
-        F.expr("first(old, true) AS old"), F.expr("first(new, true) AS new")
-    )
+    pairs = stacked.groupBy(*key).agg(F.expr("first(old, true) AS old"), F.expr("first(new, true) AS new"))
     return pairs.withColumn("kept", rule).selectExpr(*key, "kept.*")
 
 
@@ -80,8 +78,8 @@ def listing_rule() -> Column:
 def edit_rule() -> Column:
     """The latest edit sets name and type.
 
-    An instrument that edits brought into being dates from the earliest of them, even if that one
-    arrives last. Any other keeps its ``created_at``.
+    An instrument that edits brought into being dates from the earliest of them, even if that one arrives last. Any
+    other keeps its ``created_at``.
     """
     added_by_edit = "old IS NULL OR old.added_by_edit"
 
@@ -108,9 +106,9 @@ def with_slots(rows: DataFrame) -> DataFrame:
 def stamp_new_rows(slotted: DataFrame, last_id: int, tasks: int) -> DataFrame:
     """Give rows distinct ids above ``last_id``, without sorting or shuffling them.
 
-    The ``tasks`` take turns, so a load uses up about as many ids as it has rows. A row that turns
-    out to be an update leaves a hole. The rows must have been written since `with_slots`, so that
-    a retried task cannot mark them differently.
+    The ``tasks`` take turns, so a load uses up about as many ids as it has rows. A row that turns out to be an update
+    leaves a hole. The rows must have been written since `with_slots`, so that a retried task cannot mark them
+    differently.
     """
     ids = F.expr(f"{last_id + 1}L + place * {tasks} + task")
     return slotted.withColumn("id", ids).drop("task", "place")

@@ -1,7 +1,7 @@
 """Positions and ranks in lists of any length.
 
-``row_number()`` over a window sorts each list in one task. Here a range shuffle cuts the lists
-into slices that are sorted and counted in parallel; only the sizes of the slices meet in one place.
+``row_number()`` over a window sorts each list in one task. Here a range shuffle cuts the lists into slices that are
+sorted and counted in parallel; only the sizes of the slices meet in one place.
 """
 
 from collections.abc import Sequence
@@ -22,17 +22,15 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's position from 1 in ``order``, counted anew per value of ``within``.
 
-    ``order`` must leave no ties, and the ``within`` columns must not be null. The sorted rows are
-    frozen because the bounds of the slices come from a sample and could differ on a second look.
+    ``order`` must leave no ties, and the ``within`` columns must not be null. The sorted rows are frozen because the
+    bounds of the slices come from a sample and could differ on a second look.
     """
     ordered = freeze(
         rows.orderBy(*within, *order).selectExpr(
             "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
         )
     )
-    slices = ordered.groupBy(*within, "_slice").agg(
-        F.expr("count(*) AS _size"), F.expr("max(_row) AS _last_row")
-    )
+    slices = ordered.groupBy(*within, "_slice").agg(F.expr("count(*) AS _size"), F.expr("max(_row) AS _last_row"))
     last_position = F.sum("_size").over(so_far(Window.partitionBy(*within).orderBy("_slice")))
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
     # A single list has one shift per shuffle partition. Many lists may have more, so Spark decides by their size.
@@ -40,9 +38,7 @@ def number_rows(
     return numbered.select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 
-def rank_descending(
-    rows: DataFrame, value: str, within: Sequence[str], row_key: str, name: str
-) -> DataFrame:
+def rank_descending(rows: DataFrame, value: str, within: Sequence[str], row_key: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the same list with a greater ``value``; ties share a rank.
 
     ``row_key`` tells the rows of one list apart.

@@ -15,8 +15,8 @@ from candlemill.schemas import BAR_KEY, MEASURES
 def bar_states(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every state of every bar: the stored one, whose ``run_at`` is null, and one per run.
 
-    The accepted bars come partitioned by instrument. The stored ones are partitioned to match, so
-    grouping the union by instrument or by bar needs no further shuffle.
+    The accepted bars come partitioned by instrument. The stored ones are partitioned to match, so grouping the union by
+    instrument or by bar needs no further shuffle.
     """
     stored = prices.selectExpr(*BAR_KEY, *MEASURES, "CAST(NULL AS TIMESTAMP_NTZ) AS run_at")
     return accepted.selectExpr(*stored.columns).union(stored.repartition("stock_code"))
@@ -88,8 +88,8 @@ def revision_history(prices: DataFrame, accepted: DataFrame) -> DataFrame:
 def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Column) -> DataFrame:
     """Each instrument's quote as it stood after each run in the array ``runs``.
 
-    A bar can be among an instrument's two newest only if it is among the two newest of the store,
-    or of the fetch, that holds it. Only those states are carried through the runs they stand for.
+    A bar can be among an instrument's two newest only if it is among the two newest of the store, or of the fetch, that
+    holds it. Only those states are carried through the runs they stand for.
     """
     revisions = Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_at"))
     stands = "(run_at IS NULL OR run >= run_at) AND (replaced_at IS NULL OR run < replaced_at)"
@@ -113,8 +113,8 @@ def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Column)
 def withdrawn_bars(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     """Stored bars that lie within the span of an accepted fetch, yet were in none.
 
-    A fetch opens its span on its first day and closes it on its last. A running sum of those
-    events over an instrument's dates counts the spans around each bar, with no range join.
+    A fetch opens its span on its first day and closes it on its last. A running sum of those events over an
+    instrument's dates counts the spans around each bar, with no range join.
     """
     fetch = Window.partitionBy("stock_code", "run_at")
     return (
@@ -138,8 +138,8 @@ def restated_histories(
 ) -> DataFrame:
     """Instruments whose closes the provider has rescaled, as it does after a split.
 
-    ``factor`` is the new scale over the old. ``older_bars`` counts the stored bars from before the
-    first delivered day, which stay on the old scale.
+    ``factor`` is the new scale over the old. ``older_bars`` counts the stored bars from before the first delivered day,
+    which stay on the old scale.
     """
     first_delivered = F.min(F.expr("IF(delivered, date, NULL)"))
     return (

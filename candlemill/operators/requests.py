@@ -1,8 +1,8 @@
 """Answers to a whole log of history requests at once.
 
-A request names a ``code`` and, as text, the ``days`` that it wants. One popular instrument can
-draw a large part of all requests, so work is done once per distinct question and handed back to
-the requests by a join that leaves hot keys spread out.
+A request names a ``code`` and, as text, the ``days`` that it wants. One popular instrument can draw a large part of all
+requests, so work is done once per distinct question and handed back to the requests by a join that leaves hot keys
+spread out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,9 +35,7 @@ def requested_days() -> Column:
 
 
 def _status() -> Column:
-    return F.expr(
-        f"CASE WHEN days_used IS NULL THEN {BAD_RANGE} WHEN found THEN {OK} ELSE {UNKNOWN_CODE} END"
-    )
+    return F.expr(f"CASE WHEN days_used IS NULL THEN {BAD_RANGE} WHEN found THEN {OK} ELSE {UNKNOWN_CODE} END")
 
 
 def lookup_instrument(requests: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -80,9 +78,8 @@ def answer_requests(requests: DataFrame, stocks: DataFrame, prices: DataFrame) -
 def _summarize_histories(questions: DataFrame, prices: DataFrame) -> DataFrame:
     """Summarize, for each ``code`` and ``start``, the bars from that day on.
 
-    Questions are sorted in among the bars, newest first. Whatever has been passed when a question
-    comes up is its history, so running totals answer all questions in one sweep, and no question
-    is ever paired with a bar.
+    Questions are sorted in among the bars, newest first. Whatever has been passed when a question comes up is its
+    history, so running totals answer all questions in one sweep, and no question is ever paired with a bar.
     """
     bars = prices.selectExpr("stock_code AS code", "date", "close")
     sweep = so_far(Window.partitionBy("code").orderBy(F.desc("day"), F.asc_nulls_first("start")))
@@ -154,9 +151,9 @@ def resolve_names(requests: DataFrame, stocks: DataFrame) -> DataFrame:
 def hot_codes(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """The codes that draw at least ``share`` of the logged rows, with an estimate of how many.
 
-    One pass builds a frequent-items sketch per task, and only the sketches are shuffled. They are
-    sized to err by under a tenth of ``share``, and the cut is made a tenth below it: no frequent
-    code is missed, and none with less than four fifths of ``share`` gets in.
+    One pass builds a frequent-items sketch per task, and only the sketches are shuffled. They are sized to err by under
+    a tenth of ``share``, and the cut is made a tenth below it: no frequent code is missed, and none with less than four
+    fifths of ``share`` gets in.
     """
     cut = 0.9 * share
     sketch = f"approx_top_k(code, {int(2 / share)}, {int(40 / share)}) AS leaders"

@@ -22,8 +22,8 @@ from candlemill.scratch import freeze
 def _with_crosses(prices: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
     """Every bar with its averages and, per pair, ``signal_F_S``: golden, dead or null.
 
-    Bars where the slow average is not full yet, or where the two are equal, take no side. So
-    touching and turning back is no cross.
+    Bars where the slow average is not full yet, or where the two are equal, take no side. So touching and turning back
+    is no cross.
     """
     lengths = sorted({length for pair in pairs for length in pair})
     earlier = oldest_first().rowsBetween(Window.unboundedPreceding, -1)
@@ -39,13 +39,9 @@ def _with_crosses(prices: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFr
     return moving_averages(prices.select(*BAR_KEY, "close"), lengths).withColumns(signals)
 
 
-def sma_crossovers(
-    prices: DataFrame, pairs: Sequence[tuple[int, int]] = tuple(pairwise(SMA_LENGTHS))
-) -> DataFrame:
+def sma_crossovers(prices: DataFrame, pairs: Sequence[tuple[int, int]] = tuple(pairwise(SMA_LENGTHS))) -> DataFrame:
     """Every bar at which a fast average crosses above (golden) or below (dead) a slow one."""
-    per_pair = ", ".join(
-        f"'{fast}_{slow}', signal_{fast}_{slow}, sma_{fast}, sma_{slow}" for fast, slow in pairs
-    )
+    per_pair = ", ".join(f"'{fast}_{slow}', signal_{fast}_{slow}, sma_{fast}, sma_{slow}" for fast, slow in pairs)
     stacked = f"stack({len(pairs)}, {per_pair}) AS (pair, signal, fast_sma, slow_sma)"
     return _with_crosses(prices, pairs).selectExpr(*BAR_KEY, stacked).where("signal IS NOT NULL")
 
@@ -55,8 +51,8 @@ def crossover_outcomes(
 ) -> DataFrame:
     """How closes moved in the given numbers of bars after each kind of cross.
 
-    There are only a few groups, and Spark's exact ``median`` would gather each in one task. The
-    outcomes are numbered by a distributed sort instead, and the middle ones picked.
+    There are only a few groups, and Spark's exact ``median`` would gather each in one task. The outcomes are numbered
+    by a distributed sort instead, and the middle ones picked.
     """
     history = oldest_first()
     later = {f"close_{bars}": F.lead("close", bars).over(history) for bars in horizons}

@@ -76,9 +76,7 @@ def with_previous_bar(prices: DataFrame) -> DataFrame:
 
 def with_returns(prices: DataFrame) -> DataFrame:
     """Add the previous bar and ``simple_return``, which needs two positive closes."""
-    return with_previous_bar(prices).withColumn(
-        "simple_return", price_ratio("close", "prev_close") - 1
-    )
+    return with_previous_bar(prices).withColumn("simple_return", price_ratio("close", "prev_close") - 1)
 
 
 def daily_changes(prices: DataFrame) -> DataFrame:
@@ -90,8 +88,8 @@ def daily_changes(prices: DataFrame) -> DataFrame:
 def month_end_snapshots(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """Every instrument's quote as of the end of each month that the price table spans.
 
-    A quote stands from its own month until the month of the next bar. Each instrument also gets a
-    blank quote that stands from the first month of the table until its own first bar.
+    A quote stands from its own month until the month of the next bar. Each instrument also gets a blank quote that
+    stands from the first month of the table until its own first bar.
     """
     span = prices.agg(F.expr("struct(min(date) AS first, max(date) AS last)")).scalar()
     bars = newest_bars(prices, 2, F.trunc("date", "month")).selectExpr(

@@ -1,9 +1,8 @@
 """Ready-made queries over a data folder.
 
-Each takes a session and a folder with the input tables as ``<name>.parquet``, and returns a
-DataFrame. The folder is only read. A query that writes works on a new store of its own under
-``spark.checkpoint.dir``, so it shows what a job would do without touching the real store.
+Each takes a session and a folder with the input tables as ``<name>.parquet``, and returns a DataFrame. The folder is
+only read. A query that writes works on a new store of its own under ``spark.checkpoint.dir``, so it shows what a job
+would do without touching the real store.
 
-Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL. The tests
-compare the two.
+Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL. The tests compare the two.
 """

@@ -16,10 +16,24 @@ from candlemill.plans import (
     quotes,
     requests,
     revisions,
+    steps,
     streams,
 )
 
-_MODULES = (loading, ingest, revisions, quotes, dashboard, requests, quality, market, indicators, learning, streams)
+_MODULES = (
+    loading,
+    ingest,
+    revisions,
+    quotes,
+    dashboard,
+    requests,
+    quality,
+    market,
+    indicators,
+    learning,
+    streams,
+    steps,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

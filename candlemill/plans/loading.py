@@ -115,8 +115,8 @@ def quarantine_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_serving_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """How each listed instrument fared when the load was applied to the serving database.
 
-    A given database must hold the stored tables. Without one, they are first copied into a new
-    SQLite file, for which the scratch folder must be a mounted file system.
+    A given database must hold the stored tables. Without one, they are first copied into a new SQLite file, for which
+    the scratch folder must be a mounted file system.
     """
     stocks, prices = read_stored(spark, data_dir)
     if database is None:

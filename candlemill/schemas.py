@@ -35,9 +35,7 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType([*schema, *struct_of(**columns)])
 
 
-STOCKS = struct_of(
-    code=StringType(), name=StringType(), type=StringType(), created_at=TimestampNTZType()
-)
+STOCKS = struct_of(code=StringType(), name=StringType(), type=StringType(), created_at=TimestampNTZType())
 
 STOCK_PRICES = struct_of(
     id=LongType(),
@@ -59,9 +57,7 @@ RAW_BARS = struct_of(
     error=StringType(),
 )
 
-BAR_FILES = struct_of(
-    file_id=LongType(), received_at=TimestampNTZType(), code=StringType(), body=StringType()
-)
+BAR_FILES = struct_of(file_id=LongType(), received_at=TimestampNTZType(), code=StringType(), body=StringType())
 
 HISTORY_REQUESTS = struct_of(
     request_id=LongType(), requested_at=TimestampNTZType(), code=StringType(), days=StringType()

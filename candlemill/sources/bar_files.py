@@ -1,7 +1,7 @@
 """Provider exports: one CSV file of daily bars per instrument, accepted or rejected as a whole.
 
-Every file is read by its own header. Spark's CSV reader applies one column order to all files and
-cannot reject a file for one of its lines, so the text is split with column expressions instead.
+Every file is read by its own header. Spark's CSV reader applies one column order to all files and cannot reject a file
+for one of its lines, so the text is split with column expressions instead.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,8 +44,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _parse_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per data line, with its values and faults, and one row for a file without lines.
 
-    Files are spread over the cluster by ``file_id`` while they are still compact text. Their lines
-    then stay together, so checking a file needs no shuffle of lines.
+    Files are spread over the cluster by ``file_id`` while they are still compact text. Their lines then stay together,
+    so checking a file needs no shuffle of lines.
     """
     stored = stocks.selectExpr("code", "true AS known")
     owners = skew_join(files.select("file_id", "code"), stored, ["code"]).fillna({"known": False})

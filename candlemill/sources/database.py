@@ -1,7 +1,7 @@
 """The relational database that serves a dashboard.
 
-Spark's JDBC writer can neither upsert nor commit per instrument, so the executors write through
-DB-API connections of their own. The statements run on PostgreSQL and on SQLite.
+Spark's JDBC writer can neither upsert nor commit per instrument, so the executors write through DB-API connections of
+their own. The statements use the syntax that PostgreSQL and SQLite share.
 """
 
 import sqlite3
@@ -19,23 +19,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.operators.fetches import FAILED, STORED
-from candlemill.schemas import (
-    BAR_KEY,
-    MAX_LENGTHS,
-    MEASURES,
-    PRICE,
-    PRICES,
-    STOCK,
-    STOCK_PRICES,
-    STOCKS,
-)
+from candlemill.schemas import BAR_KEY, MAX_LENGTHS, MEASURES, PRICE, PRICES, STOCK, STOCK_PRICES, STOCKS
 from candlemill.scratch import freeze
 
 ROWS_PER_STATEMENT = 100
 
-_OUTCOMES = pa.schema(
-    {"code": pa.string(), "status": pa.string(), "bar_count": pa.int64(), "reason": pa.string()}
-)
+_OUTCOMES = pa.schema({"code": pa.string(), "status": pa.string(), "bar_count": pa.int64(), "reason": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -90,9 +79,9 @@ def ensure_serving_tables(database: Database) -> None:
 def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame) -> DataFrame:
     """Upsert instruments with their bars, one transaction each, and return how each one fared.
 
-    If the database refuses a value, that instrument is rolled back and the others go on. Any other
-    error, such as a lost connection, fails the task; Spark retries it, which upserts make harmless.
-    ``bars`` has one row per instrument and day, so a transaction is bounded by the calendar.
+    If the database refuses a value, that instrument is rolled back and the others go on. Any other error, such as a
+    lost connection, fails the task; Spark retries it, which upserts make harmless. ``bars`` has one row per instrument
+    and day, so a transaction is bounded by the calendar.
     """
     ensure_serving_tables(database)
     # Dates and prices travel as text, which every database reads exactly.
@@ -110,9 +99,7 @@ def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame)
     return freeze(outcomes)
 
 
-def _write_partition(
-    database: Database, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _write_partition(database: Database, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with closing(database.connect()) as connection, closing(connection.cursor()) as cursor:
         upsert = partial(_upsert, cursor, database.placeholder)
 

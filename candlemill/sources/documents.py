@@ -44,8 +44,8 @@ HISTORY_SCHEMA = (
 def snapshot_documents(snapshot: DataFrame, page_size: int = 5_000) -> DataFrame:
     """The market snapshot as ``{stocks, count}`` documents of up to ``page_size`` instruments.
 
-    ``count`` is the length of the whole list, and ``offset`` the number of instruments on earlier
-    pages. An empty snapshot gives one page with an empty list.
+    ``count`` is the length of the whole list, and ``offset`` the number of instruments on earlier pages. An empty
+    snapshot gives one page with an empty list.
     """
     count = snapshot.count()
     if count == 0:

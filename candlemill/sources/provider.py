@@ -1,9 +1,8 @@
 """Asking a market-data provider for bars, from the executors.
 
-A provider is any picklable ``provider(code, start, end)`` that answers with a pandas frame of
-``Open``, ``High``, ``Low``, ``Close`` and ``Volume``, dated by a ``Date`` column or by its index.
-Both dates are inclusive. It may also yield several such frames, so that a long answer never has to
-fit in memory.
+A provider is any picklable ``provider(code, start, end)`` that answers with a pandas frame of ``Open``, ``High``,
+``Low``, ``Close`` and ``Volume``, dated by a ``Date`` column or by its index. Both dates are inclusive. It may also
+yield several such frames, so that a long answer never has to fit in memory.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -47,10 +46,9 @@ def fetch_bars(
 ) -> DataFrame:
     """Ask once for each listed code's lookback, land the answers in ``folder``, and return them.
 
-    The rows are raw bars, plus their ``position`` in their answer. A call that raises lands as an
-    error row and disturbs no other. ``parallel_calls`` limits the load on the provider; by default
-    every core makes calls. If a task is lost, only its own codes are asked for again; if the folder
-    has already landed, none are.
+    The rows are raw bars, plus their ``position`` in their answer. A call that raises lands as an error row and
+    disturbs no other. ``parallel_calls`` limits the load on the provider; by default every core makes calls. If a task
+    is lost, only its own codes are asked for again; if the folder has already landed, none are.
     """
     spark = listings.sparkSession
     end = run_at.date()

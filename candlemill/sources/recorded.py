@@ -32,8 +32,8 @@ class RecordedFailure(RuntimeError):
 class RecordedProvider:
     """Gives each code the answer that it got in the newest run that asked for it.
 
-    The recording is hashed into buckets and sorted by code, so a call opens one bucket and reads
-    only the row groups of its own code.
+    The recording is hashed into buckets and sorted by code, so a call opens one bucket and reads only the row groups of
+    its own code.
     """
 
     uri: str

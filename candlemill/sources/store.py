@@ -59,8 +59,8 @@ class Store:
     def upsert_prices(self, deliveries: DataFrame) -> None:
         """Insert or overwrite bars, unless a later delivery has already written them.
 
-        ``deliveries`` has one row per bar, with its measures, the ``created_at`` that it gets if
-        it is new, and `SOURCE_COLUMNS`.
+        ``deliveries`` has one row per bar, with its measures, the ``created_at`` that it gets if it is new, and
+        `SOURCE_COLUMNS`.
         """
         self.price_table.create()
         with staged(with_slots(deliveries)) as slotted:

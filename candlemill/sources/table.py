@@ -1,12 +1,12 @@
 """Partitioned Parquet tables that can be upserted into.
 
-Every change is an ordinary Spark write. Partitions are replaced by dynamic partition overwrite, which touches the
-table only once all tasks have succeeded, so a lost executor or a failed job leaves it as it was. The final swap goes
+Every change is an ordinary Spark write. Partitions are replaced by dynamic partition overwrite, which touches the table
+only once all tasks have succeeded, so a lost executor or a failed job leaves it as it was. The final swap goes
 partition by partition: a writer that is killed just then leaves some old and some new, and running it again completes
 the change. A table may have one writer at a time.
 
-Rows are written in even slices of the key range. So no task is hot, however large a partition is,
-and a filter on the key skips most files by their statistics.
+Rows are written in even slices of the key range. So no task is hot, however large a partition is, and a filter on the
+key skips most files by their statistics.
 """
 
 import posixpath
@@ -114,9 +114,9 @@ class Table:
     def merge(self, incoming: DataFrame, rule: Column | None = None) -> list:
         """Upsert rows with distinct keys, by one of the rules in `candlemill.operators.merge`.
 
-        Only the partitions that ``incoming`` touches are read and rewritten; their values are
-        returned. One range shuffle both brings equal keys together and lays the files out by key.
-        ``incoming`` is evaluated more than once, so stage it first if it is costly.
+        Only the partitions that ``incoming`` touches are read and rewritten; their values are returned. One range
+        shuffle both brings equal keys together and lays the files out by key. ``incoming`` is evaluated more than once,
+        so stage it first if it is costly.
         """
         self.create()
         incoming = self._with_partition(incoming)

@@ -39,8 +39,8 @@ def incoming_closes(raw: DataFrame) -> DataFrame:
 def price_alerts(closes: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
     """Per instrument and day, the first of `incoming_closes` that is over ``percent`` from its base.
 
-    The base is the newest of the ``stored`` closes from before that day. It is looked up once per
-    instrument and day, however many running bars the day has.
+    The base is the newest of the ``stored`` closes from before that day. It is looked up once per instrument and day,
+    however many running bars the day has.
     """
     key = PRICE_ALERTS.key
     bases = (
@@ -81,9 +81,7 @@ class _RecentCloses:
         return self._closes
 
 
-def stream_price_alerts(
-    store: Store, landing: Landing, prices: DataFrame, percent: int = 5
-) -> StreamingQuery:
+def stream_price_alerts(store: Store, landing: Landing, prices: DataFrame, percent: int = 5) -> StreamingQuery:
     """Keep one alert per instrument and day in `PRICE_ALERTS`.
 
     If an earlier trigger arrives late, it takes the place of the one that raised the alert.

@@ -38,9 +38,7 @@ _TOTALS = "stock_code string, bar_count bigint, day int, cents double, " + ", ".
 )
 
 
-def _fold_bars(
-    key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
+def _fold_bars(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Remember an instrument's newest bars, as many as the longest average spans, and sum them."""
     count, days, closes = state.get if state.exists else (0, [], [])
     for bars in arrivals:

@@ -39,6 +39,4 @@ def apply_updates(store: Store, updates: DataFrame) -> None:
 def stream_instrument_updates(store: Store, landing: Landing) -> StreamingQuery:
     """Run `apply_updates` on each drop. Late and repeated edits do not change the outcome."""
     updates = landing.read(store.ensure_tables().spark, LISTING_UPDATES)
-    return landing.start(
-        updates, store, "instrument_updates", lambda batch: apply_updates(store, batch)
-    )
+    return landing.start(updates, store, "instrument_updates", lambda batch: apply_updates(store, batch))

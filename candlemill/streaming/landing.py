@@ -1,8 +1,8 @@
 """Landing folders, and running a stream over one.
 
-A producer delivers a *drop*: a subfolder of Parquet files. It writes the drop elsewhere, or under a
-name that starts with an underscore, and then renames it into place. A micro-batch takes all files
-that have landed, so it never sees part of a drop.
+A producer delivers a *drop*: a subfolder of Parquet files. It writes the drop elsewhere, or under a name that starts
+with an underscore, and then renames it into place. A micro-batch takes all files that have landed, so it never sees
+part of a drop.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,8 +22,8 @@ from candlemill.sources.store import Store
 class Landing:
     """A folder to stream from.
 
-    With an ``interval`` such as ``"1 minute"`` a stream keeps watching it. Without one it takes
-    what has landed and stops, which suits a scheduler.
+    With an ``interval`` such as ``"1 minute"`` a stream keeps watching it. Without one it takes what has landed and
+    stops, which suits a scheduler.
     """
 
     folder: str
@@ -38,9 +38,7 @@ class Landing:
         ensure_folder(spark, self.folder)
         return spark.readStream.schema(schema).parquet(self.folder, recursiveFileLookup=True)
 
-    def start(
-        self, rows: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]
-    ) -> StreamingQuery:
+    def start(self, rows: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         """Call ``apply`` on each micro-batch of ``rows``, keeping the progress in the store.
 
         After a stop the last batch may be applied again, so ``apply`` must be idempotent.
@@ -60,8 +58,8 @@ def replay(
 ) -> None:
     """Feed an archived table through a streaming job, as when back-filling a store.
 
-    The rows land unchanged in ``drops`` drops, one micro-batch each. Those that agree in the
-    columns ``together`` share a drop.
+    The rows land unchanged in ``drops`` drops, one micro-batch each. Those that agree in the columns ``together`` share
+    a drop.
     """
     spark = rows.sparkSession
     root = new_folder(spark, "replay")

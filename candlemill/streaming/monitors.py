@@ -1,7 +1,7 @@
 """Running counts over logs whose rows may come twice, and any time late.
 
-Counting each row once means remembering every id. ``dropDuplicates`` without a watermark would keep one state entry
-per row for ever, and send all copies of a row to one task. Here the ids are bits in a table, 64 to a word. Words are
+Counting each row once means remembering every id. ``dropDuplicates`` without a watermark would keep one state entry per
+row for ever, and send all copies of a row to one task. Here the ids are bits in a table, 64 to a word. Words are
 combined with OR, which starts in the scan tasks and makes a replay harmless, and a batch reads only the days that it
 has rows for.
 """

@@ -1,8 +1,8 @@
 """Streams of raw provider answers: into the price table, into live quotes, and into alerts.
 
-A correction may come any time later, so no watermark could be right. Each stream instead folds its
-batches into a table with a merge that does not depend on order or repetition: the table is the
-state. The rows of one fetch must land in the same drop.
+A correction may come any time later, so no watermark could be right. Each stream instead folds its batches into a table
+with a merge that does not depend on order or repetition: the table is the state. The rows of one fetch must land in the
+same drop.
 """
 
 from datetime import datetime
@@ -38,9 +38,7 @@ LIVE_QUOTES = TableSpec(
 )
 
 
-def stream_price_refresh(
-    store: Store, landing: Landing, listings: DataFrame, load_time: datetime
-) -> StreamingQuery:
+def stream_price_refresh(store: Store, landing: Landing, listings: DataFrame, load_time: datetime) -> StreamingQuery:
     """Register the listings, then upsert each drop into the price table and report its fetches."""
     register_instruments(store, listings, load_time)
 
@@ -51,13 +49,11 @@ def stream_price_refresh(
     return landing.start(landing.read(store.spark, RAW_BARS), store, "price_refresh", apply)
 
 
-def stream_quotes(
-    store: Store, landing: Landing, listings: DataFrame, prices: DataFrame
-) -> StreamingQuery:
+def stream_quotes(store: Store, landing: Landing, listings: DataFrame, prices: DataFrame) -> StreamingQuery:
     """Keep `LIVE_QUOTES` current, starting from the bars in ``prices``.
 
-    Bars are never withdrawn, so a bar that is not among an instrument's two newest never will be.
-    Those two, with the runs that delivered them, are all that a quote has to remember.
+    Bars are never withdrawn, so a bar that is not among an instrument's two newest never will be. Those two, with the
+    runs that delivered them, are all that a quote has to remember.
     """
     table = store.table(LIVE_QUOTES)
     if table.is_empty():

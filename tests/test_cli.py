@@ -84,6 +84,18 @@ def test_a_store_is_migrated_refreshed_thinned_and_published(spark, store, saved
     assert sorted(pd.read_parquet(tmp_path / "report").status) == ["failed", "stored"]
 
 
+@pytest.mark.parametrize("job", cli.STREAMS)
+def test_a_stream_with_nothing_to_read_stops_cleanly(store, tmp_path, job):
+    assert run("stream", job, "--store", store.root, "--landing", tmp_path / "landing") == 0
+
+
+def test_a_rejected_file_is_reported_and_is_no_error(store, tmp_path, capsys):
+    (tmp_path / "UNKNOWN.csv").write_text("Date,Open,High,Low,Close,Volume\n2024-01-31,1,1,1,1,1\n")
+
+    assert run("load-files", "--store", store.root, "--folder", tmp_path) == 0
+    assert "unknown_code" in capsys.readouterr().out
+
+
 def test_the_package_runs_as_a_program():
     command = [sys.executable, "-m", "candlemill", "query", "--help"]
 

@@ -27,6 +27,8 @@ from candlemill.plans import (
     requests_sql,
     revisions,
     revisions_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
 )
@@ -103,6 +105,28 @@ STATEMENTS = {
     streams.stream_instrument_updates: streams_sql.EDITED_INSTRUMENTS,
     streams.stream_ingest_monitor: streams_sql.INGEST_COUNTS,
     streams.stream_request_traffic: streams_sql.REQUEST_TRAFFIC,
+    steps.ingest_lookback: steps_sql.ROWS_IN_LOOKBACK,
+    steps.quantize_prices: steps_sql.QUANTIZED_PRICES,
+    steps.truncate_volume: steps_sql.TRUNCATED_VOLUMES,
+    steps.empty_symbols: steps_sql.EMPTY_FETCHES,
+    steps.latest_bar: steps_sql.LATEST_BARS,
+    steps.previous_close: steps_sql.PREVIOUS_CLOSES,
+    steps.attach_quotes: steps_sql.QUOTES,
+    steps.change_amount: steps_sql.CHANGE_AMOUNTS,
+    steps.change_percent: steps_sql.CHANGE_PERCENTS,
+    steps.change_direction: steps_sql.CHANGE_DIRECTIONS,
+    steps.wire_projection: steps_sql.WIRE_QUOTES,
+    steps.format_quotes: steps_sql.QUOTE_CELLS,
+    steps.order_instruments: steps_sql.ORDERED_INSTRUMENTS,
+    steps.split_by_type: steps_sql.GROUPED_INSTRUMENTS,
+    steps.display_labels: steps_sql.LABELLED_INSTRUMENTS,
+    steps.default_instrument: steps_sql.DEFAULT_INSTRUMENT,
+    steps.data_freshness: steps_sql.FRESHNESS,
+    steps.trailing_history: steps_sql.TRAILING_BARS,
+    steps.order_history: steps_sql.HISTORY_POSITIONS,
+    steps.result_counts: steps_sql.HISTORY_LENGTHS,
+    steps.series_arrays: steps_sql.HISTORY_ARRAYS,
+    steps.indicator_presence: steps_sql.DRAWABLE_AVERAGES,
 }
 
 
