@@ -6,6 +6,7 @@ A price table has one bar per instrument and day. A window over one instrument i
 a few hundred rows a year, however large the table is.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -37,6 +38,12 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def wall_clocks(moments: Iterable[datetime]) -> Column:
+    """Naive ``datetime`` values as an array literal."""
+    texts = ", ".join(f"'{moment.isoformat()}'" for moment in moments)
+    return F.expr(f"CAST(array({texts}) AS ARRAY<TIMESTAMP_NTZ>)")
+
+
 def hour_start(timestamp: str) -> Column:
     """The start of a timestamp's clock hour. ``date_trunc`` would go through the session's zone."""
     midnight = f"CAST(CAST({timestamp} AS DATE) AS TIMESTAMP_NTZ)"

@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from candlemill.functions.time import wall_clock
@@ -65,10 +65,10 @@ def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> None:
     store.upsert_prices(fetches.latest_deliveries(fetches.accepted_bars(raw, listings)))
 
 
-def report_fetches(store: Store, listings: DataFrame, raw: DataFrame, runs: Column | None = None) -> None:
+def report_fetches(store: Store, listings: DataFrame, raw: DataFrame, runs: set[datetime] | None = None) -> None:
     """Record each fetch in `FETCH_REPORTS` as stored, empty or failed.
 
-    ``runs`` is an array of the runs to report on, by default those that occur in ``raw``.
+    The ``runs`` to report on are by default those that occur in ``raw``.
     """
     store.table(FETCH_REPORTS).merge(fetches.ingest_report(raw, listings, runs))
 

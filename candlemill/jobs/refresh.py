@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, TimestampNTZType
 from candlemill.errors import ConstraintError
 from candlemill.functions.time import wall_clock
 from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments, report_fetches
+from candlemill.operators.fetches import list_runs
 from candlemill.operators.merge import CHANGED, INSERTED, UNCHANGED
 from candlemill.schemas import struct_of
 from candlemill.sources.store import Store
@@ -63,25 +64,21 @@ def refresh_run(
 
 def refresh_pending_runs(store: Store, listings: DataFrame, raw: DataFrame, retry: Retry = Retry()) -> DataFrame:
     """Apply every run in ``raw`` that is not done yet, oldest first, and return `RUN_LEDGER`."""
-    return _refresh(store, listings, raw, _runs_in(raw), retry)
-
-
-def _runs_in(rows: DataFrame) -> set[datetime]:
-    return {row.run_at for row in rows.select("run_at").distinct().collect()}
+    return _refresh(store, listings, raw, list_runs(raw), retry)
 
 
 def _refresh(store: Store, listings: DataFrame, raw: DataFrame, runs: set[datetime], retry: Retry) -> DataFrame:
     ledger = store.table(RUN_LEDGER)
-    pending = sorted(runs - _runs_in(ledger.read()))
+    pending = sorted(runs - list_runs(ledger.read()))
     if pending:
         retry.run(partial(register_instruments, store, listings, pending[0]))
     for run_at in pending:
         retry.run(partial(_apply_run, store, listings, raw, run_at))
         log.info("run %s is done", run_at)
-    unreported = [wall_clock(run_at) for run_at in runs - _runs_in(store.table(FETCH_REPORTS).read())]
+    unreported = runs - list_runs(store.table(FETCH_REPORTS).read())
     if unreported:
-        answers = raw.where(F.col("run_at").isin(unreported))
-        retry.run(partial(report_fetches, store, listings, answers, F.array(unreported)))
+        answers = raw.where(F.col("run_at") >= wall_clock(min(unreported)))
+        retry.run(partial(report_fetches, store, listings, answers, unreported))
     return ledger.read()
 
 

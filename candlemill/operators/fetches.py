@@ -8,7 +8,10 @@ One instrument may send a large part of all rows, as running bars within the day
 scan tasks before any are grouped by instrument.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cleaning import (
@@ -21,7 +24,7 @@ from candlemill.functions.cleaning import (
     quantize_price,
     truncate_volume,
 )
-from candlemill.functions.time import so_far
+from candlemill.functions.time import so_far, wall_clocks
 from candlemill.operators.joins import largest_groups
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
@@ -117,22 +120,18 @@ def fetch_outcomes(raw: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def run_times(raw: DataFrame) -> Column:
-    """All runs in ``raw`` as one array: a timestamp per scheduled run, whatever its size."""
-    return raw.select("run_at").distinct().agg(F.sort_array(F.collect_list("run_at"))).scalar()
+def list_runs(rows: DataFrame) -> set[datetime]:
+    """The distinct ``run_at`` values: one per scheduled run, however many rows the runs have."""
+    return {row.run_at for row in rows.select("run_at").distinct().collect()}
 
 
-def ingest_report(raw: DataFrame, listings: DataFrame, runs: Column | None = None) -> DataFrame:
+def ingest_report(raw: DataFrame, listings: DataFrame, runs: Collection[datetime] | None = None) -> DataFrame:
     """For every run and listed instrument, whether its bars were stored, empty or failed.
 
-    ``runs`` is an array of the runs to report on, by default those that occur in ``raw``.
+    The ``runs`` to report on are by default those that occur in ``raw``.
     """
-    expected = (
-        listings.select("code")
-        .distinct()
-        .withColumn("runs", run_times(raw) if runs is None else runs)
-        .selectExpr("explode(runs) AS run_at", "code")
-    )
+    each_run = F.explode(wall_clocks(list_runs(raw) if runs is None else runs))
+    expected = listings.select("code").distinct().select(each_run.alias("run_at"), "code")
     outcomes = expected.join(fetch_outcomes(raw, listings), ["run_at", "code"], "left")
     return outcomes.fillna({"status": EMPTY, "row_count": 0})
 
@@ -156,7 +155,7 @@ def refetch_worklist(raw: DataFrame, listings: DataFrame) -> DataFrame:
         listings.select("code")
         .distinct()
         .join(fetched, "code", "left")
-        .withColumn("runs", run_times(raw))
+        .withColumn("runs", wall_clocks(list_runs(raw)))
         .where("last_success_at IS NULL OR last_success_at < array_max(runs)")
         .selectExpr(
             "code",

@@ -33,8 +33,8 @@ def number_rows(
     slices = ordered.groupBy(*within, "_slice").agg(F.expr("count(*) AS _size"), F.expr("max(_row) AS _last_row"))
     last_position = F.sum("_size").over(so_far(Window.partitionBy(*within).orderBy("_slice")))
     shifts = slices.select(*within, "_slice", (last_position - F.col("_last_row")).alias("_shift"))
-    # A single list has one shift per shuffle partition. Many lists may have more, so Spark decides by their size.
-    numbered = ordered.join(shifts if within else F.broadcast(shifts), [*within, "_slice"])
+    # A single list has one shift per shuffle partition. Many lists have more, so Spark decides by their true size.
+    numbered = ordered.join(freeze(shifts) if within else F.broadcast(shifts), [*within, "_slice"])
     return numbered.select(*rows.columns, F.expr("_row + _shift").alias(name))
 
 

@@ -3,11 +3,14 @@
 Each function takes the stored prices and the result of `candlemill.operators.fetches.accepted_bars`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Collection
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.money import change_percent, moved_more_than
-from candlemill.functions.time import oldest_first, so_far
+from candlemill.functions.time import oldest_first, so_far, wall_clocks
 from candlemill.operators.snapshot import newest_bars
 from candlemill.schemas import BAR_KEY, MEASURES
 
@@ -85,8 +88,8 @@ def revision_history(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Column) -> DataFrame:
-    """Each instrument's quote as it stood after each run in the array ``runs``.
+def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Collection[datetime]) -> DataFrame:
+    """Each instrument's quote as it stood after each of the ``runs``.
 
     A bar can be among an instrument's two newest only if it is among the two newest of the store, or of the fetch, that
     holds it. Only those states are carried through the runs they stand for.
@@ -95,7 +98,7 @@ def quotes_after_each_run(prices: DataFrame, accepted: DataFrame, runs: Column)
     stands = "(run_at IS NULL OR run >= run_at) AND (replaced_at IS NULL OR run < replaced_at)"
     standing = (
         newest_bars(bar_states(newest_bars(prices, 2), accepted), 2, "run_at")
-        .withColumns({"replaced_at": F.lead("run_at").over(revisions), "runs": runs})
+        .withColumns({"replaced_at": F.lead("run_at").over(revisions), "runs": wall_clocks(runs)})
         .selectExpr(*BAR_KEY, "close", f"explode(filter(runs, run -> {stands})) AS run_at")
     )
     return (

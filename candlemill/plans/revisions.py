@@ -23,7 +23,7 @@ def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instrument's quote as it stood after each run."""
-    runs = fetches.run_times(read_table(spark, data_dir, "raw_bars"))
+    runs = fetches.list_runs(read_table(spark, data_dir, "raw_bars"))
     return reconcile.quotes_after_each_run(*_stored_and_accepted(spark, data_dir), runs)
 
 
