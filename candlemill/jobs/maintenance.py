@@ -32,8 +32,8 @@ def migrate(store: Store, stocks: DataFrame, prices: DataFrame) -> None:
     violations = dict(audit.where("violations > 0").collect())
     if violations:
         raise ConstraintError(f"the tables break their rules: {violations}")
-    store.instrument_table.append(new_stocks)
-    store.price_table.append(new_prices)
+    store.instrument_table.insert(new_stocks)
+    store.price_table.insert(new_prices)
 
 
 def _absent(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

@@ -15,12 +15,12 @@ def new_store(spark: SparkSession) -> Store:
 def store_with_instruments(spark: SparkSession, data_dir: str) -> Store:
     """A new store with a copy of the data folder's instruments."""
     store = new_store(spark).ensure_tables()
-    store.instrument_table.append(read_table(spark, data_dir, "stocks"))
+    store.instrument_table.insert(read_table(spark, data_dir, "stocks"))
     return store
 
 
 def store_with_prices(spark: SparkSession, data_dir: str) -> Store:
     """A new store with a copy of the data folder's instruments and bars."""
     store = store_with_instruments(spark, data_dir)
-    store.price_table.append(read_table(spark, data_dir, "stock_prices"))
+    store.price_table.insert(read_table(spark, data_dir, "stock_prices"))
     return store

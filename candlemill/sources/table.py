@@ -13,7 +13,7 @@ import posixpath
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
@@ -90,10 +90,15 @@ class Table:
         """Whether the table has no rows."""
         return self._scan().isEmpty()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not hold yet."""
-        self.create()
-        self._writer(self._with_partition(rows).orderBy(*self._layout)).mode("append").save(self.path)
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table does not hold yet.
+
+        Spark's append mode is avoided, because it would also commit the task output that a killed job left behind.
+        """
+        if self.create().is_empty():
+            self.replace_partitions(rows)
+        else:
+            self.merge(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` has a row for. The others stay."""
@@ -170,23 +175,20 @@ class Table:
         literals = ", ".join(f"CAST('{value}' AS {kind})" for value in values)
         return self._scan().where(f"{self._partition} IN ({literals})")
 
+    def _declared(self, rows: DataFrame) -> list[str]:
+        """The table's columns, taken from ``rows``. Those that the rows lack are null."""
+        present = set(rows.columns)
+        return [
+            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
+            for field in self.spec.schema
+        ]
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.spec.partitioning.expression} AS {self._partition}")
+        return rows.selectExpr(*self._declared(rows), f"{self.spec.partitioning.expression} AS {self._partition}")
 
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def _writer(self, ordered: DataFrame) -> DataFrameWriter:
-        """A writer of the declared columns. Those that the rows lack are null."""
-        present = set(ordered.columns)
-        columns = [
-            f"CAST({field.name if field.name in present else 'NULL'}"
-            f" AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self.spec.schema
-        ]
-        declared = ordered.selectExpr(*columns, self._partition)
-        return declared.write.format("parquet").partitionBy(self._partition)
-
     def _overwrite(self, ordered: DataFrame) -> None:
-        writer = self._writer(ordered).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        writer = ordered.selectExpr(*self._declared(ordered), self._partition).write.partitionBy(self._partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

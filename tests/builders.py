@@ -62,8 +62,8 @@ def raw_bars(spark: SparkSession, run_at: datetime, answers: Mapping[str, Sequen
 
 
 def fill(store: Store, histories: Mapping[str, Closes]) -> None:
-    store.instrument_table.append(stocks(store.spark, histories))
-    store.price_table.append(prices(store.spark, histories))
+    store.instrument_table.insert(stocks(store.spark, histories))
+    store.price_table.insert(prices(store.spark, histories))
 
 
 def as_float(value: Decimal | None) -> float | None:

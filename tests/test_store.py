@@ -90,6 +90,19 @@ def test_migrating_adds_what_is_missing_and_leaves_the_rest(spark, store):
     assert_same_rows(store.stocks(), source[0])
 
 
+def test_migrating_again_ignores_what_a_killed_attempt_left_behind(spark, store):
+    source = builders.stocks(spark, "A"), builders.prices(spark, {"A": {JAN: 1}})
+    maintenance.migrate(store, *source)
+    table = Path(store.price_table.path)
+    finished_task = table / "_temporary" / "0" / "task_202403010700_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (table / "month=2024-01-01").rename(finished_task / "month=2024-01-01")
+
+    maintenance.migrate(store, *source)
+
+    assert closes(store) == {"A": {JAN: 1}}
+
+
 @pytest.mark.parametrize(
     ("column", "value", "rule"),
     [
