@@ -92,7 +92,7 @@ def comovement_groups(series: ReturnSeries, search: Search = Search(miss_rate=1e
     )
     connect = partial(_links_in_tile, series.days, search.threshold)
     links = _tiles(members, search).applyInArrow(lambda tile: connect(tile), "code_a string, code_b string")
-    return _label_groups(series, connected_components(links.union(to_leaders)))
+    return _label_groups(series, connected_components(links.union(to_leaders)).toDF("code", "root"))
 
 
 def _label_groups(series: ReturnSeries, roots: DataFrame) -> DataFrame:

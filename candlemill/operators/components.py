@@ -1,5 +1,6 @@
-"""Connected components of a graph of instrument codes."""
+"""Connected components of a graph of any size."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.joins import skew_join
-from candlemill.scratch import freeze
+from candlemill.scratch import Keep, freeze, staging
+
+EDGES_PER_TASK = 500_000
 
 
 def least_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -23,45 +26,59 @@ def least_members(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For links from ``code_a`` to a greater ``code_b``, each ``code`` and its component's ``root``.
+def connected_components(links: DataFrame, keep: Keep = freeze) -> DataFrame:
+    """For links given as two columns of one type, each linked ``node`` and its component's ``root``.
 
-    The root is the component's least code, and has no row of its own. Tasks first shorten the chains that they can see.
-    The rest is the large-star, small-star algorithm of Kiveris et al. (2014), which needs a few passes even for long
-    chains and never gathers a component.
+    The root is the component's least node, and has no row of its own. Tasks first shorten the chains that they can see,
+    `EDGES_PER_TASK` links at a time. The rest is the large-star, small-star algorithm of Kiveris et al. (2014), which
+    needs a few passes even for long chains and never gathers a component. Only the result outlasts the call, stored by
+    ``keep``.
     """
-    edges = freeze(links.distinct().mapInArrow(_shorten_chains, "code string, root string"))
-    while not _are_stars(edges):
-        edges = freeze(_small_star(freeze(_large_star(edges))))
-    return edges
+    with staging() as stage:
+        edges = stage(links.toDF("node", "root"))
+        tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
+        edges = stage(edges.coalesce(tasks).mapInArrow(_shorten_chains, edges.schema))
+        while not _are_stars(edges):
+            edges = stage(_small_star(stage(_large_star(edges))))
+        return keep(edges)
 
 
 def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in batches:
-        ends = pa.concat_arrays([batch["code_a"], batch["code_b"]])
-        codes, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
-        roots = least_members(len(codes), *numbers.reshape(2, -1))
-        joined = np.flatnonzero(roots != np.arange(len(codes)))
-        texts = pa.array(codes, pa.string())
-        yield pa.record_batch({"code": texts.take(joined), "root": texts.take(roots[joined])})
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_TASK:
+            yield _as_stars(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _as_stars(pa.concat_batches(held))
+
+
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["node"], edges["root"]])
+    names, numbers = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+    roots = least_members(len(names), *numbers.reshape(2, -1))
+    joined = np.flatnonzero(roots != np.arange(len(names)))
+    nodes = pa.array(names, ends.type)
+    return pa.record_batch({"node": nodes.take(joined), "root": nodes.take(roots[joined])})
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each code past its root, to the least code that this root points to."""
-    least = edges.groupBy(F.expr("code AS root")).agg(F.expr("min(root) AS least"))
+    """Point each node past its root, to the least node that this root points to."""
+    least = edges.groupBy(F.expr("node AS root")).agg(F.expr("min(root) AS least"))
     jumped = skew_join(edges, least, ["root"])
-    return jumped.selectExpr("code", "coalesce(least, root) AS root").distinct()
+    return jumped.selectExpr("node", "coalesce(least, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each code, and all the roots that it has, to the least of those roots."""
-    least = edges.groupBy("code").agg(F.expr("min(root) AS least"))
-    gathered = skew_join(edges, least, ["code"])
-    return gathered.selectExpr("IF(root = least, code, root) AS code", "least AS root").distinct()
+    """Point each node, and all the roots that it has, to the least of those roots."""
+    least = edges.groupBy("node").agg(F.expr("min(root) AS least"))
+    gathered = skew_join(edges, least, ["node"])
+    return gathered.selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether every code that has a root has only one, and is itself nobody's root."""
-    ends = edges.selectExpr("stack(2, code, true, root, false) AS (node, has_root)")
+    """Whether every node that has a root has only one, and is itself nobody's root."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
     unsettled = F.expr("bool_or(has_root) AND count(*) > 1 AS unsettled")
     return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()

@@ -11,11 +11,10 @@ scan tasks before any are grouped by instrument.
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cleaning import (
-    LOOKBACK_DAYS,
     RAW_BAR_RULES,
     all_broken,
     breaks_any,
@@ -25,14 +24,11 @@ from candlemill.functions.cleaning import (
     truncate_volume,
 )
 from candlemill.functions.time import so_far, wall_clocks
-from candlemill.operators.joins import largest_groups
+from candlemill.operators.joins import hot_keys
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
 
-# A fetch with more rows than this repeats its days so often that it pays to thin it first.
-BUSY_FETCH_ROWS = 2 * LOOKBACK_DAYS
-
 
 def ingest_lookback(raw: DataFrame) -> DataFrame:
     """The rows within their run's lookback. Undated rows stay, so that they fail their fetch."""
@@ -63,7 +59,7 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     fetch = Window.partitionBy("code", "run_at").orderBy("date", "seq")
     whole_fetch = fetch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return normalize_bars(
-        _thin_out(rows, largest_groups(raw, ["code", "run_at"], BUSY_FETCH_ROWS, label="code"))
+        _thin_out(rows, hot_keys(raw, ["code"]))
         .repartition("code")
         # Spark would move a semi join below the shuffle, where it needs one of its own.
         .join(listings.select("code").distinct(), "code")
@@ -73,11 +69,10 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _thin_out(rows: DataFrame, codes: list[str]) -> DataFrame:
-    """Reduce these codes to one row per run and day, which is broken if any of that day was."""
-    if not codes:
+def _thin_out(rows: DataFrame, busy: Column | None) -> DataFrame:
+    """Reduce the busy codes to one row per run and day, which is broken if any of that day was."""
+    if busy is None:
         return rows
-    busy = F.col("code").isin(codes)
     daily = (
         rows.where(busy)
         .groupBy("code", "run_at", "date")

@@ -1,36 +1,74 @@
-"""A lookup join that stays balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data, and that broadcast only what they have measured."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 10_000
+from candlemill.scratch import freeze
 
+HOT_KEY_ROWS = 1_000
+BROADCAST_BYTES = 64 << 20
 
-def largest_groups(rows: DataFrame, key: Sequence[str], more_than: int, label: str) -> list:
-    """The ``label`` of each group with ``more_than`` that many rows, for the `MAX_HOT_KEYS` largest at most."""
-    sizes = rows.groupBy(*key).count().where(f"count > {more_than}")
-    return sorted({row[0] for row in sizes.orderBy(F.desc("count")).selectExpr(label).take(MAX_HOT_KEYS)})
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows take at most `BROADCAST_BYTES`, counted generously as JSON text. This reads them once."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for a broadcast if they fit one. Otherwise a join with them shuffles both sides."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> Column | None:
+    """A condition that holds for every key that has more rows than a task's even share, or None if no key has.
+
+    There are fewer such keys than tasks, so the list is bounded without cutting it short. A key of at most
+    `HOT_KEY_ROWS` rows slows no task. Each row stands for ``weight`` rows.
+    """
+    key_hash, tasks = f"xxhash64({', '.join(on)})", shuffle_partitions(rows.sparkSession)
+    sizes = rows.selectExpr(f"{key_hash} AS key", f"{weight} AS size").rollup("key").agg(F.sum("size").alias("size"))
+    largest = sizes.where(F.col("size") > HOT_KEY_ROWS).orderBy(F.desc("size")).take(tasks + 1)
+    # The rollup's grand total is the largest of all.
+    hot = sorted(row.key for row in largest if row.key is not None and row.size * tasks > largest[0].size)
+    return F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})") if hot else None
 
 
 def skew_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """``facts.join(lookup, on, how)`` for a lookup with one row per key, without gathering a hot key in one task.
+    """``facts.join(lookup, on, how)`` without gathering the facts of a hot key in one task.
+
+    ``how`` may be inner, left, semi or anti. The facts are counted first; ``like`` is counted in their place, if it has
+    the same hot keys and is cheaper to read.
+    """
+    return join_around(hot_keys(facts if like is None else like, on), facts, lookup, on, how)
+
+
+def join_around(hot: Column | None, facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """`skew_join` for facts whose `hot_keys` are known.
+
+    The facts of a hot key stay where they are and get their lookup rows by a broadcast. Unlike a salt, this also
+    spreads exact copies of one row. If those lookup rows are too large for that, adaptive execution splits the join.
+    """
+    if hot is None:
+        return facts.join(lookup, list(on), how)
+    in_place = facts.where(hot).join(broadcast_if_small(freeze(lookup.where(hot))), list(on), how)
+    return facts.where(~hot).join(lookup, list(on), how).unionByName(in_place)
+
 
-    The facts are counted first. Those of a hot key then stay where they are and get their lookup row by a broadcast,
-    which has one row for each of at most `MAX_HOT_KEYS` keys. All other facts take an ordinary join. Unlike a salt,
-    this also spreads exact copies of one row.
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join that deals each key's facts over all tasks, by the hash of ``spread_by``, and broadcasts nothing.
 
-    ``how`` may be inner, left, semi or anti. ``like`` is counted in place of ``facts``, if it has the same hot keys and
-    is cheaper to read.
+    A key's lookup rows are copied only to the tasks that get facts of that key.
     """
-    on, key_hash = list(on), f"xxhash64({', '.join(on)})"
-    hot_hashes = largest_groups(facts if like is None else like, on, HOT_KEY_ROWS, key_hash)
-    if not hot_hashes:
-        return facts.join(lookup, on, how)
-    hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})")
-    in_place = facts.where(hot).join(F.broadcast(lookup.where(hot)), on, how)
-    return facts.where(~hot).join(lookup, on, how).unionByName(in_place)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(facts.sparkSession))))
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"]).drop("_salt")

@@ -5,13 +5,16 @@ They are kept under the shared folder that the cluster names in ``spark.checkpoi
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.filesystem import locate
 
+# Stores rows and returns them as read back: `freeze`, or the function that `staging` provides.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder. Only a local session may leave that unset."""
@@ -49,6 +52,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(path, True)
 
 
+@contextmanager
+def staging() -> Iterator[Keep]:
+    """A function that stages any number of results, all of which are removed when the ``with`` block ends."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(staged(rows))
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -85,7 +85,7 @@ def test_long_chains_are_joined_across_tasks(spark, configure):
     chains = np.random.default_rng(5).permutation(120).reshape(2, -1)
     links = [(code(min(pair)), code(max(pair))) for chain in chains for pair in zip(chain, chain[1:])]
 
-    roots = connected_components(spark.createDataFrame(links, "code_a string, code_b string")).collect()
+    roots = connected_components(spark.createDataFrame(links, "a string, b string")).toDF("code", "root").collect()
 
     assert sorted(roots) == sorted((code(n), code(min(chain))) for chain in chains for n in chain if n != min(chain))
 

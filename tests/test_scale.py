@@ -145,6 +145,6 @@ def test_positions_and_ranks_run_on_across_slices(spark):
 @pytest.mark.parametrize("query", SKEW_JOINED, ids=lambda query: query.__name__)
 def test_results_are_the_same_when_many_keys_are_hot(spark, folder, monkeypatch, query):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda spark: 200)
 
     assert_same_rows(query(spark, folder), DataSet(folder).sql(STATEMENTS[query]))
