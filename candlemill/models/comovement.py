@@ -1,178 +1,164 @@
-"""Finding the instruments that move almost alike, without comparing each with each.
+"""Finding the instruments that move almost alike.
 
-Series are hashed into buckets by the side of random hyperplanes that they fall on (Charikar, 2002). Correlated series
-tend to share a bucket, and enough independent tables bring the chance of missing a pair down to any chosen rate. Within
-a bucket true correlations come from a matrix product, so there are no false pairs. A crowded bucket is cut into blocks,
-and each task compares two blocks.
+Series are compared in *tiles*: pairs of bounded blocks, whose true correlations come from a matrix product. So there
+are no false pairs. The tiles are chosen in one of two ways, by the caller and never by the size of the data:
+
+- **By a bound.** Series have length 1, so correlated ones lie close together, along the market's direction too. Blocks
+  that lie too far apart along it are skipped. That loses nothing, and its worst case is quadratic.
+- **By `Hashing`.** Series that fall on the same sides of random hyperplanes share a bucket (Charikar, 2002). That
+  misses a chosen share of the pairs, and compares a small part of all.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from candlemill.models.series import ReturnSeries, as_lists, as_matrix, dot
 from candlemill.operators.components import connected_components, least_members
-from candlemill.operators.joins import skew_join
-from candlemill.scratch import freeze
+from candlemill.operators.joins import hot_keys, join_around, shuffle_partitions, skew_join
+from candlemill.scratch import Keep, freeze, staging
 
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 16_384
 
-# How often a hyperplane leaves two unrelated series on one side. They share the market's moves, so
-# it is more than half. The figure only sizes the buckets; results do not depend on it.
-_UNRELATED_AGREEMENT = 0.6
-_MAX_PLANES = 48
+# A tile's matrix product is computed for this many rows at a time.
+_ROWS_AT_ONCE = 128
+# Series are sorted into slabs along the market's direction. Correlated ones are at most this many slabs apart.
+_REACH = 8
 _SEED = 0
 
 
 @dataclass(frozen=True)
 class Search:
-    """The correlation to look for, and the accepted chance of missing a pair that just reaches it.
-
-    With a ``miss_rate`` of 0 nothing is hashed apart: the search is exhaustive, at quadratic cost.
-    """
+    """The correlation to look for, and the number of series in a block."""
 
     threshold: float = 0.9
-    miss_rate: float = 1e-3
     block_size: int = BLOCK_SIZE
 
-    def tables(self, planes: int) -> int:
-        """The number of hash tables that keeps the miss rate, with ``planes`` hyperplanes each."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-together)) if together < 1 else 1
 
-    def planes(self, instruments: int) -> int:
-        """The number of hyperplanes per table that sends each series to the fewest tasks.
+@dataclass(frozen=True)
+class Hashing:
+    """The hyperplanes per table, and the accepted chance of missing a pair that just reaches the threshold.
+
+    Each further plane makes the buckets about 40% smaller, and needs about 17% more tables.
+    """
+
+    planes: int = 14
+    miss_rate: float = 0.01
+
+    def tables(self, threshold: float) -> int:
+        """The number of hash tables that keeps the miss rate."""
+        together = (1 - math.acos(threshold) / math.pi) ** self.planes
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-together)) if together < 1 else 1
 
-        It grows with the logarithm of the universe. It is 0 while one bucket is cheapest.
-        """
 
-        def copies(planes: int) -> float:
-            blocks = instruments * _UNRELATED_AGREEMENT**planes / self.block_size
-            return self.tables(planes) * max(blocks, 1)
+def correlated_pairs(series: ReturnSeries, search: Search = Search(), hashing: Hashing = Hashing()) -> DataFrame:
+    """Nearly all pairs that reach the threshold: ``code_a``, a greater ``code_b`` and their ``correlation``.
 
-        return min(range(_MAX_PLANES + 1), key=copies) if self.miss_rate else 0
+    A pair is reported only by the first table in which it shares a bucket, so pairs are never shuffled.
+    """
+    days, tables = series.days, hashing.tables(search.threshold)
 
+    def pairs_in(tile: pa.Table) -> pa.Table:
+        tile, found = tile.sort_by("stock_code"), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        buckets, table = as_matrix(tile["buckets"], tables), tile["bucket"][0].as_py() >> hashing.planes
+        for first, second, correlations in _close_pairs(tile, days, search.threshold):
+            new = (buckets[first, :table] != buckets[second, :table]).all(axis=1)
+            found.append((first[new], second[new], correlations[new]))
+        codes, (first, second, correlations) = tile["stock_code"], map(np.concatenate, zip(*found))
+        return pa.table({"code_a": codes.take(first), "code_b": codes.take(second), "correlation": correlations})
 
-def correlated_pairs(series: ReturnSeries, search: Search = Search()) -> DataFrame:
-    """Nearly all pairs that reach the threshold: ``code_a``, a greater ``code_b`` and their ``correlation``."""
-    members, search = _hash_into_buckets(series, search)
-    compare = partial(_pairs_in_tile, series.days, search.threshold)
-    return (
-        _tiles(members.withColumn("led", F.lit(False)), search)
-        .applyInArrow(lambda tile: compare(tile), "code_a string, code_b string, correlation double")
-        .groupBy("code_a", "code_b")
-        .agg(F.expr("max(correlation) AS correlation"))
-    )
+    with staging() as stage:
+        tiles = _hashed_tiles(series, search, hashing, stage)
+        return freeze(tiles.applyInArrow(pairs_in, "code_a string, code_b string, correlation double"))
 
 
-def comovement_groups(series: ReturnSeries, search: Search = Search(miss_rate=1e-9)) -> DataFrame:
+def comovement_groups(series: ReturnSeries, search: Search = Search(), hashing: Hashing | None = None) -> DataFrame:
     """Each instrument's group of those linked to it by any chain of correlated pairs.
 
-    A group is named after its least code. Its pairs are never listed: each task reports only enough links to connect
-    what it saw. A large family would still crowd its buckets, so a crowded bucket picks a leader. Those linked to the
-    leader are one group already, and are compared only with the rest of the bucket, not with one another.
+    No link is lost unless ``hashing`` is asked for. A group is named after its least code. Its pairs are never listed:
+    each task reports only enough links to connect what it saw.
     """
-    members, search = _hash_into_buckets(series, search)
-    leaders = freeze(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.expr("min_by(stock_code, xxhash64(stock_code, bucket)) AS leader"))
-        .where(f"size > {search.block_size}")
-        .join(series.rows.toDF("leader", "leader_series"), "leader")
-    )
-    led = F.coalesce(dot("series", "leader_series") >= search.threshold, F.lit(False))
-    members = skew_join(members, leaders, ["bucket"]).withColumn("led", led)
-    to_leaders = members.where("led AND stock_code != leader").selectExpr(
-        "least(stock_code, leader) AS code_a", "greatest(stock_code, leader) AS code_b"
-    )
-    connect = partial(_links_in_tile, series.days, search.threshold)
-    links = _tiles(members, search).applyInArrow(lambda tile: connect(tile), "code_a string, code_b string")
-    return _label_groups(series, connected_components(links.union(to_leaders)).toDF("code", "root"))
-
-
-def _label_groups(series: ReturnSeries, roots: DataFrame) -> DataFrame:
-    grouped = series.rows.join(roots.toDF("stock_code", "root"), "stock_code", "left").selectExpr(
-        "stock_code", "coalesce(root, stock_code) AS group_code"
-    )
+    days = series.days
+
+    def links_in(tile: pa.Table) -> pa.Table:
+        roots = np.arange(len(tile))
+        for first, second, _ in _close_pairs(tile, days, search.threshold):
+            apart = roots[first] != roots[second]
+            roots = least_members(len(tile), roots[first[apart]], roots[second[apart]])[roots]
+        joined = np.flatnonzero(roots != np.arange(len(tile)))
+        return pa.table({"code_a": tile["stock_code"].take(roots[joined]), "code_b": tile["stock_code"].take(joined)})
+
+    with staging() as stage:
+        tiles = _hashed_tiles(series, search, hashing, stage) if hashing else _nearby_tiles(series, search, stage)
+        roots = connected_components(tiles.applyInArrow(links_in, "code_a string, code_b string"))
+    grouped = series.rows.join(roots.toDF("stock_code", "root"), "stock_code", "left")
+    grouped = grouped.selectExpr("stock_code", "coalesce(root, stock_code) AS group_code")
     sizes = grouped.groupBy("group_code").agg(F.expr("count(*) AS group_size"))
-    sized = skew_join(grouped, sizes, ["group_code"])
-    return sized.select("stock_code", "group_code", "group_size")
-
-
-def _hash_into_buckets(series: ReturnSeries, search: Search) -> tuple[DataFrame, Search]:
-    """Each series once per table with its ``bucket``, and the search with blocks to suit its size."""
-    instruments = series.rows.count()
-    # Even a small universe is cut into a few blocks, so that several cores share it.
-    search = replace(search, block_size=min(search.block_size, instruments // 4 + 1))
-    planes = search.planes(instruments)
-    hashing = partial(_with_buckets, series.days, search.tables(planes), planes)
-    hashed = series.rows.mapInArrow(hashing, "stock_code string, series array<double>, buckets array<bigint>")
-    return freeze(hashed).selectExpr("stock_code", "series", "explode(buckets) AS bucket"), search
-
-
-def _with_buckets(days: int, tables: int, planes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = 1 << np.arange(planes, dtype=np.int64)
-    for batch in batches:
-        series = as_matrix(batch["series"], days)
-        buckets = np.empty((len(batch), tables), np.int64)
-        for table in range(tables):
-            normals = np.random.default_rng([_SEED, table]).standard_normal((days, planes))
-            buckets[:, table] = (series @ normals > 0) @ bits + (np.int64(table) << planes)
-        yield batch.append_column("buckets", as_lists(buckets))
-
-
-def _tiles(members: DataFrame, search: Search) -> GroupedData:
-    """The members of each bucket, grouped into pairs of blocks. Two ``led`` blocks make no pair."""
-    crowded = freeze(
-        members.groupBy("bucket")
-        .agg(
-            F.expr(f"ceil(count_if(NOT led) / {search.block_size}) AS free_blocks"),
-            F.expr(f"ceil(count_if(led) / {search.block_size}) AS led_blocks"),
-        )
-        .where("free_blocks > 1 OR led_blocks > 0")
-    )
-    draw = "xxhash64(bucket, stock_code)"
-    return (
-        skew_join(members, crowded, ["bucket"])
-        .fillna({"free_blocks": 1, "led_blocks": 0})
-        .where("free_blocks > 0")
-        .selectExpr(
-            "bucket",
-            "stock_code",
-            "series",
-            f"IF(led, free_blocks + pmod({draw}, led_blocks), pmod({draw}, free_blocks)) AS block",
-            "explode(sequence(0L, free_blocks + IF(led, 0, led_blocks) - 1)) AS partner",
-        )
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("bucket", "low", "high")
-    )
-
-
-def _compare(days: int, threshold: float, tile: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's codes in order, and the row numbers and correlations of its close pairs."""
-    tile = tile.sort_by("stock_code")
-    series, block = as_matrix(tile["series"], days), tile["block"].to_numpy()
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    correlations = series[left] @ series[right].T
-    close = correlations >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if low == high else close)
-    first, second = np.sort([left[rows], right[columns]], axis=0)
-    return tile["stock_code"], first, second, np.minimum(correlations[rows, columns], 1.0)
+    return skew_join(grouped, sizes, ["group_code"]).select("stock_code", "group_code", "group_size")
+
+
+def _nearby_tiles(series: ReturnSeries, search: Search, stage: Keep) -> GroupedData:
+    """All tiles but those whose blocks lie further apart along the mean of all series than a close pair can."""
+    sums = dict(series.rows.select(F.posexplode("series")).groupBy("pos").sum("col").collect())
+    market = np.array([sums.get(day, 0.0) for day in range(series.days)])
+    slab_width = (math.sqrt(2 - 2 * search.threshold) + 1e-6) / _REACH
+    scaled = market / (np.linalg.norm(market) or 1) / slab_width
+    along = series.rows.withColumn("market", F.lit(scaled.tolist()).cast("array<double>"))
+    members = stage(along.select("stock_code", "series", F.floor(dot("series", "market")).alias("slab")))
+
+    # Positions lie between -1 and 1, so the threshold alone bounds the number of slabs.
+    sizes = dict(members.groupBy("slab").count().collect())
+    slabs = range(min(sizes, default=0) - _REACH, max(sizes, default=0) + _REACH + 1)
+    firsts = list(accumulate((math.ceil(sizes.get(slab, 0) / search.block_size) for slab in slabs), initial=0))
+
+    def first_block(slabs_further: int) -> Column:
+        return F.get(F.lit(firsts), (F.col("slab") - slabs.start + slabs_further).cast("int"))
+
+    block = first_block(0) + F.pmod(F.hash("stock_code"), first_block(1) - first_block(0))
+    return _tiles(members.withColumn("bucket", F.lit(0)), block, first_block(-_REACH), first_block(_REACH + 1))
 
 
-def _pairs_in_tile(days: int, threshold: float, tile: pa.Table) -> pa.Table:
-    codes, first, second, correlations = _compare(days, threshold, tile)
-    return pa.table({"code_a": codes.take(first), "code_b": codes.take(second), "correlation": correlations})
+def _hashed_tiles(series: ReturnSeries, search: Search, hashing: Hashing, stage: Keep) -> GroupedData:
+    """The tiles of each ``bucket`` with several members. A bucket's number begins with that of its table."""
+    days, tables = series.days, hashing.tables(search.threshold)
 
+    def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normals = np.random.default_rng(_SEED).standard_normal((tables, days, hashing.planes))
+        for batch in batches:
+            sides = (as_matrix(batch["series"], days) @ normals > 0) @ (1 << np.arange(hashing.planes))
+            yield batch.append_column("buckets", as_lists(sides.T + (np.arange(tables) << hashing.planes)))
 
-def _links_in_tile(days: int, threshold: float, tile: pa.Table) -> pa.Table:
-    codes, first, second, _ = _compare(days, threshold, tile)
-    roots = least_members(len(codes), first, second)
-    joined = np.flatnonzero(roots != np.arange(len(codes)))
-    return pa.table({"code_a": codes.take(roots[joined]), "code_b": codes.take(joined)})
+    hashed = series.rows.mapInArrow(with_buckets, "stock_code string, series array<double>, buckets array<bigint>")
+    members = stage(hashed).withColumn("bucket", F.explode("buckets"))
+    shared = stage(members.groupBy("bucket").count().where("count > 1"))
+    members = join_around(hot_keys(shared, ["bucket"], weight="count"), members, shared, ["bucket"], "inner")
+    blocks = F.ceil(F.col("count") / search.block_size)
+    return _tiles(members, F.pmod(F.xxhash64("bucket", "stock_code"), blocks), F.lit(0), blocks)
+
+
+def _tiles(members: DataFrame, block: Column, first_partner: Column, partners_end: Column) -> GroupedData:
+    """Send each member to the tiles of its block with a range of others. They are much work, so no tasks are merged."""
+    partner = F.explode(F.sequence(first_partner, partners_end - 1)).alias("partner")
+    corner = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    seated, tile = members.select("*", block.alias("block"), partner).withColumns(corner), ("bucket", *corner)
+    return seated.repartition(shuffle_partitions(members.sparkSession), *tile).groupBy(*tile)
+
+
+def _close_pairs(tile: pa.Table, days: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The lesser and the greater row number, and the correlation, of a tile's close pairs, some at a time."""
+    series, block = as_matrix(tile["series"], days), tile["block"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    lefts, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    others = series[right].T
+    for start in range(0, len(lefts), _ROWS_AT_ONCE):
+        left = lefts[start : start + _ROWS_AT_ONCE]
+        correlations = series[left] @ others
+        rows, columns = np.nonzero((correlations >= threshold) & (low != high or left[:, None] < right))
+        first, second = np.sort([left[rows], right[columns]], axis=0)
+        yield first, second, np.minimum(correlations[rows, columns], 1.0)

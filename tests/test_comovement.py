@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.models import comovement
-from candlemill.models.comovement import Search
+from candlemill.models.comovement import Hashing, Search
 from candlemill.models.series import ReturnSeries, as_lists
+from candlemill.operators import components
 from candlemill.operators.components import connected_components
 from candlemill.plans import learning, learning_sql
 from candlemill.scratch import freeze
@@ -54,38 +56,53 @@ def test_pairs_in_the_stored_prices(spark, data):
 def test_hashing_finds_pairs_that_barely_reach_the_threshold(spark):
     series, correlations = market(spark, [3] * 400, noise=0.37)
     truth = {(code(a), code(b)): correlations[a, b] for a, b in np.argwhere(np.triu(correlations, 1) >= 0.9)}
-    search = Search(block_size=48)
-    assert search.planes(len(correlations)) > 0 and len(truth) > 300
+    assert len(truth) > 300
 
-    assert_nearly_all_pairs(comovement.correlated_pairs(series, search).collect(), truth, 0.99)
+    found = comovement.correlated_pairs(series, Search(block_size=48), Hashing(planes=6, miss_rate=1e-3))
 
+    assert_nearly_all_pairs(found.collect(), truth, 0.99)
 
-@pytest.mark.parametrize("search", [Search(miss_rate=0), Search(miss_rate=1e-6, block_size=20)], ids=["all", "hashed"])
-def test_groups_are_whole_when_one_family_is_a_third_of_the_market(spark, search):
+
+@pytest.mark.parametrize(
+    ("search", "hashing"),
+    [(Search(), None), (Search(block_size=40), None), (Search(block_size=40), Hashing(planes=4, miss_rate=1e-6))],
+    ids=["few blocks", "many blocks", "hashed"],
+)
+def test_groups_are_whole_when_one_family_is_a_third_of_the_market(spark, search, hashing):
     series, correlations = market(spark, [400] + [4] * 200, noise=0.37)
-    assert (search.planes(len(correlations)) > 0) == (search.miss_rate > 0)
     expected = least_reachable(correlations >= 0.9)
 
-    groups = comovement.comovement_groups(series, search).collect()
+    groups = comovement.comovement_groups(series, search, hashing).collect()
 
     assert {row.stock_code: row.group_code for row in groups} == expected
     assert all(row.group_size == list(expected.values()).count(row.group_code) for row in groups)
 
 
-def test_the_work_per_series_grows_far_slower_than_the_universe():
-    search = Search()
+@pytest.mark.parametrize("families", [2, 300])
+def test_pairs_are_hashed_and_groups_are_not_at_any_size(spark, monkeypatch, families):
+    series, _ = market(spark, [2] * families, noise=0.1)
+
+    for run, unused in (comovement.correlated_pairs, "_nearby_tiles"), (comovement.comovement_groups, "_hashed_tiles"):
+        with monkeypatch.context() as patch:
+            patch.delattr(comovement, unused)
+            assert run(series, Search(block_size=50)).count() in (families, 2 * families)
+
+
+def test_blocks_that_lie_far_apart_are_not_compared(spark):
+    series, _ = market(spark, [300, 100], noise=0.1)
 
-    tables = [search.tables(search.planes(instruments)) for instruments in (10**6, 10**9)]
+    tiles = comovement._nearby_tiles(series, Search(block_size=20), freeze)
 
-    assert tables[1] < 10 * tables[0]
+    assert tiles.agg(F.max("slab") - F.min("slab")).toPandas().iloc[:, -1].max() <= 3
 
 
-def test_long_chains_are_joined_across_tasks(spark, configure):
+def test_long_chains_are_joined_across_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 2)
     chains = np.random.default_rng(5).permutation(120).reshape(2, -1)
     links = [(code(min(pair)), code(max(pair))) for chain in chains for pair in zip(chain, chain[1:])]
 
-    roots = connected_components(spark.createDataFrame(links, "a string, b string")).toDF("code", "root").collect()
+    roots = connected_components(spark.createDataFrame(links, "a string, b string")).collect()
 
     assert sorted(roots) == sorted((code(n), code(min(chain))) for chain in chains for n in chain if n != min(chain))
 
