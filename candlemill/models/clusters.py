@@ -139,4 +139,4 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         distance, *farthest = max(row.farthest for row in clusters)
         if vacant and distance > 1e-24:
             previous, centres[min(vacant)] = None, farthest
-    return centres
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_PASSES} passes")

@@ -1,7 +1,7 @@
 """A GARCH(1, 1) model of each instrument's changing volatility (Bollerslev, 1986).
 
 Tomorrow's variance is ``alpha`` parts today's squared return, ``beta`` parts today's variance, and for the rest the
-instrument's long-run variance.
+instrument's long-run variance. Histories of every length are fitted alike, by their likelihood under a weak prior.
 """
 
 from collections.abc import Iterator
@@ -16,12 +16,12 @@ from candlemill.operators.quality import DAILY_LIMIT_PERCENT
 from candlemill.operators.snapshot import with_previous_bar
 
 # The candidates for alpha, and for alpha + beta.
-REACTIONS = (0.02, 0.04, 0.06, 0.08, 0.1, 0.13, 0.16, 0.2, 0.3)
+REACTIONS = (0.01, 0.02, 0.04, 0.06, 0.08, 0.1, 0.13, 0.16, 0.2, 0.3)
 PERSISTENCES = (0.5, 0.7, 0.8, 0.85, 0.9, 0.93, 0.95, 0.97, 0.98, 0.99)
 
-# A history with fewer returns says too little about alpha and beta, and gets typical values.
-MIN_RETURNS = 60
-TYPICAL_ALPHA, TYPICAL_BETA = 0.08, 0.87
+# Beforehand, alpha and 1 - alpha - beta are taken to be log-normal, with these medians and spreads.
+REACTION_PRIOR = (0.08, 0.7)
+DECAY_PRIOR = (0.05, 1.0)
 
 _INSTRUMENTS_AT_ONCE = 256
 _FITTED = ("alpha", "beta", "long_run_volatility", "next_volatility")
@@ -67,9 +67,9 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(squares: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The `_FITTED` values of the likeliest candidate, per row of NaN-padded squared returns."""
+    """The `_FITTED` values of the most probable candidate, per row of NaN-padded squared returns."""
     grid = [(alpha, total - alpha) for alpha in REACTIONS for total in PERSISTENCES]
-    alpha, beta = np.round([(TYPICAL_ALPHA, TYPICAL_BETA), (0, 0), *grid], 2).T
+    alpha, beta = np.round(grid, 2).T
     long_run = np.nanmean(squares, axis=1)
     shocks = squares / np.where(long_run > 0, long_run, 1)[:, None]
     variance = np.ones((len(squares), len(alpha)))
@@ -78,7 +78,8 @@ def _fit(squares: np.ndarray) -> tuple[np.ndarray, ...]:
         seen = ~np.isnan(shock)
         deviance += np.where(seen, np.log(variance) + shock / variance, 0)
         variance = np.where(seen, 1 - alpha - beta + alpha * shock + beta * variance, variance)
-    informative = (np.isfinite(squares).sum(axis=1) >= MIN_RETURNS) & (long_run > 0)
-    best = np.where(informative, deviance.argmin(axis=1), 0)
+    for values, (median, spread) in (alpha, REACTION_PRIOR), (1 - alpha - beta, DECAY_PRIOR):
+        deviance += (np.log(values / median) / spread) ** 2
+    best = deviance.argmin(axis=1)
     forecast = variance[np.arange(len(squares)), best] * long_run
     return alpha[best], beta[best], np.sqrt(long_run), np.sqrt(forecast)

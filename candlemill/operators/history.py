@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, timedelta
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -116,8 +117,11 @@ def newest_totals() -> dict[str, Column]:
     return totals
 
 
-def latest_averages(prices: DataFrame) -> DataFrame:
-    """Each instrument's number of bars, and its newest bar with that bar's moving averages."""
+def latest_averages(prices: DataFrame, **more: Column) -> DataFrame:
+    """Each instrument's number of bars, and its newest bar with that bar's moving averages.
+
+    ``more`` names further aggregates of its bars, which may use their ``recency`` from 1.
+    """
     return (
         prices.withColumn("recency", F.row_number().over(newest_first()))
         .groupBy("stock_code")
@@ -125,9 +129,9 @@ def latest_averages(prices: DataFrame) -> DataFrame:
             F.expr("count(*) AS bar_count"),
             F.expr("max(date) AS date"),
             F.expr("max_by(close, date) AS close"),
-            *[total.alias(name) for name, total in newest_totals().items()],
+            *[total.alias(name) for name, total in (newest_totals() | more).items()],
         )
-        .select("stock_code", "bar_count", "date", "close", *averages_of_totals())
+        .select("stock_code", "bar_count", "date", "close", *averages_of_totals(), *more)
     )
 
 
@@ -160,6 +164,50 @@ def range_histories(prices: DataFrame, today: date, ranges: Sequence[int] = (*CH
     return averaged.select("days", *BAR_KEY, "close", *SMA_COLUMNS)
 
 
+def chosen_histories(prices: DataFrame, ranges: DataFrame, today: date) -> DataFrame:
+    """The bars and moving averages of each distinct ``code`` and allowed number of ``days`` in ``ranges``.
+
+    A bar is shuffled once, however many ranges hold it.
+    """
+    wanted = ranges.groupBy(F.expr("code AS stock_code")).agg(F.collect_list("days").alias("ranges"))
+    bars = (
+        trailing_history(prices, today, MAX_DAYS)
+        .repartition("stock_code")
+        .join(wanted, "stock_code")
+        .select(*BAR_KEY, *MEASURES, F.explode("ranges").alias("days"))
+        .where(f"date >= date_sub(DATE '{today}', days)")
+    )
+    return moving_averages(bars, history=Window.partitionBy("stock_code", "days").orderBy("date"))
+
+
+def split_adjusted(prices: DataFrame, least_ratio: Fraction = Fraction(9, 5)) -> DataFrame:
+    """Every bar restated in the shares of the instrument's newest one, so that charts and averages run through splits.
+
+    A bar's level is its high plus its low, if both are positive; a wrong close alone therefore makes no split. The bar
+    ``is_split`` if its level and the one before differ by ``least_ratio`` or more, and that ratio is rounded to a whole
+    number. Prices are multiplied by the ``factor`` of all later splits, and volumes divided by it.
+    """
+    level = F.when(F.expr("high > 0 AND low > 0"), cents("high + low"))
+    before = (Window.unboundedPreceding, -1)
+    greater, lesser = "greatest(level, last_level)", "least(level, last_level)"
+    apart = f"{greater} * {least_ratio.denominator} >= {lesser} * {least_ratio.numerator}"
+    size = f"((2 * {greater} + {lesser}) DIV (2 * {lesser}))"
+    multiplier = F.expr(f"IF(is_split, IF(level < last_level, 1 / {size}, {size}), 1)")
+    return (
+        prices.withColumn("level", level)
+        .withColumn("last_level", F.last("level", ignorenulls=True).over(oldest_first().rowsBetween(*before)))
+        .withColumn("is_split", F.expr(f"coalesce(level != last_level AND {apart}, false)"))
+        .withColumn("factor", F.coalesce(F.product(multiplier).over(newest_first().rowsBetween(*before)), F.lit(1.0)))
+        .selectExpr(
+            *BAR_KEY,
+            "is_split",
+            "factor",
+            *[f"double({price}) * factor AS {price}" for price in PRICES],
+            "try_divide(volume, factor) AS volume",
+        )
+    )
+
+
 def period_candles(prices: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Daily bars rolled up into longer candles. Zero prices mark halts and count as missing."""
     starts = ", ".join(f"'{period}', trunc(date, '{period}')" for period in periods)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from candlemill.errors import ConstraintError
 from candlemill.functions.cleaning import INSTRUMENT_RULES, all_broken, breaks_any
-from candlemill.operators.joins import skew_join
+from candlemill.operators.joins import fits_broadcast, skew_join
 from candlemill.schemas import INDEX, LISTINGS, STOCK
-from candlemill.scratch import freeze
 
 
 def instrument_universe(spark: SparkSession, lists: Mapping[str, Mapping[str, str]]) -> DataFrame:
@@ -75,13 +74,12 @@ def universe_drift(listings: DataFrame, stocks: DataFrame) -> DataFrame:
 def split_orphans(raw: DataFrame, stocks: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw rows whose code is stored or listed, and the orphans whose code is neither.
 
-    The unknown codes are worked out first. Spark then knows how few they are, and can pick their rows during the scan
-    instead of shuffling the raw table.
+    If the known codes fit a broadcast, each result takes one scan of the raw rows and no shuffle.
     """
-    known = stocks.select("code").union(listings.select("code")).distinct()
-    unknown = raw.select("code").distinct().join(known, "code", "left_anti")
-    flagged = skew_join(raw, freeze(unknown.withColumn("orphan", F.lit(True))), ["code"])
-    return flagged.where("orphan IS NULL").select(*raw.columns), flagged.where("orphan").select(*raw.columns)
+    known = stocks.select("code").union(listings.select("code")).distinct().withColumn("known", F.lit(True))
+    small = fits_broadcast(known)
+    flagged = raw.join(F.broadcast(known), "code", "left") if small else skew_join(raw, known, ["code"])
+    return flagged.where("known").select(*raw.columns), flagged.where("known IS NULL").select(*raw.columns)
 
 
 def of_type(prices: DataFrame, stocks: DataFrame, kind: str = STOCK) -> DataFrame:

@@ -106,34 +106,37 @@ def _summarize_histories(questions: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def requested_ranges(requests: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Each stored instrument once for every allowed number of ``days`` that it was asked for."""
+    ranges = requests.select("code", requested_days().alias("days")).where("days IS NOT NULL").distinct()
+    return ranges.join(stocks, "code")
+
+
 def quote_at_request(requests: DataFrame, prices: DataFrame) -> DataFrame:
     """For each distinct request, the newest bar that had been stored by then, and its age."""
-    shown = "try_element_at(filter(quotes, quote -> quote.created_at <= requested_at), -1)"
+    asked = requests.selectExpr("request_id", "code", "requested_at", "CAST(requested_at AS DATE) AS day")
+    spells = freeze(_quote_spells(asked.select("code", "day").distinct(), prices))
     return (
-        skew_join(requests.distinct(), _quote_timelines(prices), ["code"], like=requests)
-        .withColumn("quote", F.expr(shown))
-        .selectExpr(
-            "request_id",
-            "code",
-            "quote.date AS quote_date",
-            "quote.close AS close",
-            "datediff(CAST(requested_at AS DATE), quote.date) AS age_days",
-        )
+        skew_join(asked.distinct(), spells, ["code", "day"], "inner", like=asked)
+        .where("since <= requested_at AND (until IS NULL OR requested_at < until)")
+        .selectExpr("request_id", "code", "quote_date", "close", "datediff(day, quote_date) AS age_days")
     )
 
 
-def _quote_timelines(prices: DataFrame) -> DataFrame:
-    """Per instrument, the bars that were its newest when they were stored, in that order.
+def _quote_spells(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Cut each ``day`` of a ``code`` into spells, ``since`` one moment ``until`` the next, that have one newest bar.
 
-    A timeline has at most one entry per calendar day; back-filled bars never enter it.
+    The starts of the days are sorted in among the moments at which bars were stored, so one sweep finds all spells. A
+    day usually has one or two.
     """
-    as_stored = so_far(Window.partitionBy("stock_code").orderBy("created_at", F.desc("date")))
+    stored = prices.where("created_at IS NOT NULL").selectExpr("stock_code code", "created_at since", "date", "close")
+    in_time = Window.partitionBy("code").orderBy("since", F.desc_nulls_first("date"))
+    state = {"day": F.max("day"), "quote_date": F.max("date"), "close": F.max_by("close", "date")}
     return (
-        prices.where("created_at IS NOT NULL")
-        .withColumn("newest_date", F.max("date").over(as_stored))
-        .where("date = newest_date")
-        .groupBy(F.expr("stock_code AS code"))
-        .agg(F.expr("sort_array(collect_list(struct(created_at, date, close))) AS quotes"))
+        stored.unionByName(days.selectExpr("*", "CAST(day AS TIMESTAMP_NTZ) AS since"), allowMissingColumns=True)
+        .withColumns({name: newest.over(so_far(in_time)) for name, newest in state.items()})
+        .where("date IS NULL OR date = quote_date AND day = CAST(since AS DATE)")
+        .select("code", "day", "since", F.lead("since").over(in_time).alias("until"), "quote_date", "close")
     )
 
 

@@ -1,7 +1,7 @@
 """Trading signals read off the simple moving averages."""
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,3 +94,32 @@ def trend_screener(stocks: DataFrame, bars: DataFrame) -> DataFrame:
         .fillna({"bar_count": 0})
         .withColumn("trend", F.expr(trend))
     )
+
+
+def backtest_trend_strategy(prices: DataFrame, lengths: Sequence[int] = SMA_LENGTHS, cost: float = 0.001) -> DataFrame:
+    """What trading each instrument on each ``pair`` of its moving averages would have earned, beside holding it.
+
+    Only positive closes count. Once the longest average is full, the signal is to hold while the fast average is above
+    the slow one. It is carried out at the next close, so nothing is known in advance, and each trade loses ``cost`` of
+    the equity. Equity starts at 1, and an open position is not sold at the end.
+    """
+    history, start = oldest_first(), max(lengths)
+    holding, results = {}, []
+    for fast, slow in combinations(sorted(lengths), 2):
+        pair, signal = f"{fast}_{slow}", F.expr(f"position >= {start} AND sma_{fast} > sma_{slow}")
+        holding[f"after_{pair}"] = F.lag(signal, 1, False).over(history)
+        holding[f"before_{pair}"] = F.lag(signal, 2, False).over(history)
+        held = F.col(f"before_{pair}")
+        trades = F.count_if(held != F.col(f"after_{pair}"))
+        equity = F.product(F.when(held, price_ratio("close", "prev_close")).otherwise(1)) * F.pow(1 - cost, trades)
+        outcome = {"pair": F.lit(pair), "trade_count": trades, "bars_held": F.count_if(held), "final_equity": equity}
+        results.append(F.struct(*[value.alias(name) for name, value in outcome.items()]))
+    held_throughout = price_ratio("max_by(close, date)", f"max(IF(position = {start + 1}, close, NULL))")
+    return (
+        moving_averages(prices.where("close > 0").select(*BAR_KEY, "close"), lengths)
+        .withColumns({"prev_close": F.lag("close").over(history), **holding})
+        .where(f"position > {start}")
+        .groupBy("stock_code")
+        .agg(F.array(*results).alias("results"), held_throughout.alias("hold_equity"))
+        .selectExpr("stock_code", "inline(results)", "hold_equity")
+    )

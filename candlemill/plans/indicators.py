@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import indicators, signals
+from candlemill.operators import indicators, risk, signals
 from candlemill.operators.history import trailing_history
 from candlemill.plans.defaults import TODAY
 from candlemill.sources.inputs import read_stored, read_table
@@ -59,3 +59,13 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of five or more rising or falling closes."""
     return indicators.price_streaks(read_table(spark, data_dir, "stock_prices"))
+
+
+def backtest_trend_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What trading every instrument on each pair of the chart's averages would have earned, beside holding it."""
+    return signals.backtest_trend_strategy(read_table(spark, data_dir, "stock_prices"))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's one-day 99% value at risk and expected shortfall, and whether its loss broke the limit."""
+    return risk.value_at_risk(read_table(spark, data_dir, "stock_prices"))

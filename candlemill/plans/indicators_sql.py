@@ -126,3 +126,30 @@ SELECT stock_code, min(date) AS start_date, max(date) AS end_date, direction, co
        first(prev_close ORDER BY date) AS from_close, last(close ORDER BY date) AS to_close
 FROM islands WHERE direction IS NOT NULL GROUP BY stock_code, direction, island HAVING bar_count >= 5
 """
+
+BACKTESTS = f"""
+WITH {_PRICED}, signals AS (
+    SELECT stock_code, n, close::DOUBLE AS close, unnest(['5_20', '5_60', '20_60']) AS pair,
+           n >= 60 AND unnest([sma_5 > sma_20, sma_5 > sma_60, sma_20 > sma_60]) AS signal
+    FROM (SELECT *, {averages()} FROM priced)
+), trading AS (
+    SELECT *, lag(signal) OVER own AS holds, lag(signal, 2) OVER own AS held, close / lag(close) OVER own AS growth
+    FROM signals WINDOW own AS (PARTITION BY stock_code, pair ORDER BY n) QUALIFY n > 60)
+SELECT stock_code, pair, count(*) FILTER (holds <> held) AS trade_count, count(*) FILTER (held) AS bars_held,
+       product(if(held, growth, 1) * if(holds <> held, 0.999, 1)) AS final_equity,
+       arg_max(close, n) / arg_min(close, n) AS hold_equity
+FROM trading GROUP BY ALL
+"""
+
+VALUES_AT_RISK = f"""
+WITH {STEPS}, losses AS (
+    SELECT stock_code, date, {cents("prev_close - close")} / {cents("prev_close")} AS loss,
+           {cents("prev_close - close")} * {10**25} // {cents("prev_close")} AS exact
+    FROM steps WHERE close > 0 AND prev_close > 0
+), windows AS (
+    SELECT *, max(loss, 3) OVER year AS worst, max(exact, 3) OVER year AS worst_exact
+    FROM losses WINDOW year AS ({HISTORY} ROWS BETWEEN 250 PRECEDING AND 1 PRECEDING) QUALIFY count(*) OVER year = 250)
+SELECT stock_code, date, loss, worst[3] AS value_at_risk, list_avg(worst) AS expected_shortfall,
+       exact > worst_exact[3] AS breached
+FROM windows
+"""

@@ -53,3 +53,8 @@ def history_range_presets(spark: SparkSession, data_dir: str, today: date = TODA
 def period_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly candles."""
     return history.period_candles(read_table(spark, data_dir, "stock_prices"))
+
+
+def split_adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bar restated for the later splits of its instrument."""
+    return history.split_adjusted(read_table(spark, data_dir, "stock_prices"))

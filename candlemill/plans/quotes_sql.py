@@ -60,3 +60,19 @@ SELECT stock_code, period, date_trunc(period, date)::DATE AS period_start,
        sum(volume)::DECIMAL(38, 0) AS volume, count(*) AS bar_count
 FROM (SELECT *, unnest(['week', 'month']) AS period FROM stock_prices) GROUP BY ALL
 """
+
+SPLIT_ADJUSTED_BARS = """
+WITH levels AS (
+    SELECT stock_code, date, ((high + low) * 100)::BIGINT AS level,
+           lag(level) OVER (PARTITION BY stock_code ORDER BY date) AS before
+    FROM stock_prices WHERE high > 0 AND low > 0
+), splits AS (
+    SELECT stock_code, date, if(level < before, 1 / round(before / level), round(level / before)) AS multiplier
+    FROM levels WHERE level >= 1.8 * before OR before >= 1.8 * level
+), factors AS (
+    SELECT p.*, count(*) FILTER (s.date = p.date) > 0 AS is_split,
+           coalesce(product(multiplier) FILTER (s.date > p.date), 1) AS factor
+    FROM stock_prices p LEFT JOIN splits s USING (stock_code) GROUP BY ALL)
+SELECT stock_code, date, is_split, factor, COLUMNS('open|high|low|close') * factor, volume / factor AS volume
+FROM factors
+"""

@@ -1,8 +1,13 @@
 """Queries over the log of history requests."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from candlemill.operators import requests
+from candlemill.operators import history, requests
+from candlemill.plans.defaults import TODAY
+from candlemill.sources import documents
 from candlemill.sources.inputs import read_table, read_tables
 
 
@@ -11,6 +16,15 @@ def answer_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_requests(*read_tables(spark, data_dir, "history_requests", "stocks", "stock_prices"))
 
 
+def serve_history_documents(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The JSON history document of every instrument and range that was asked for, as its caller would parse it."""
+    log, stocks, prices = read_tables(spark, data_dir, "history_requests", "stocks", "stock_prices")
+    ranges = requests.requested_ranges(log, stocks)
+    served = documents.history_documents(ranges, history.chosen_histories(prices, ranges, today), "days")
+    parsed = served.select("days", F.inline(F.array(F.from_json(documents.history_json(), documents.HISTORY_SCHEMA))))
+    return parsed.selectExpr("stock.code", "days", "stock.name", "stock.type", "count AS bar_count", "data")
+
+
 def lookup_instrument(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument that each request names, if there is one."""
     log, stocks = read_tables(spark, data_dir, "history_requests", "stocks")

@@ -1,6 +1,6 @@
 """The results of `candlemill.plans.requests`, in DuckDB SQL."""
 
-from candlemill.plans.common_sql import REQUESTS, mean_close
+from candlemill.plans.common_sql import REQUESTS, averages, mean_close
 
 REQUEST_ANSWERS = f"""
 WITH {REQUESTS}, bars AS (
@@ -35,3 +35,19 @@ SELECT code, s.code IS NOT NULL AS found, coalesce(s.name, code) AS name,
        count(DISTINCT request_id) AS request_count
 FROM history_requests LEFT JOIN stocks s USING (code) GROUP BY ALL
 """
+
+HISTORY_DOCUMENTS = f"""
+WITH {REQUESTS}, bars AS (
+    SELECT code, days, name, type, date, open, high, low, close, volume,
+           {averages("PARTITION BY code, days ORDER BY date")}
+    FROM (SELECT DISTINCT code, days_used AS days FROM requests WHERE status = 200) JOIN stocks USING (code)
+    LEFT JOIN stock_prices ON stock_code = code AND date >= DATE '2025-06-30' - days
+), sent AS (
+    SELECT code, days, name, type, date::VARCHAR AS date, nullif(volume, 0) AS volume,
+           nullif(COLUMNS('open|high|low|close|sma_.*'), 0)::DOUBLE
+    FROM bars)
+SELECT code, days, name, type, count(date) AS bar_count,
+       coalesce(list(struct_pack(date, open, high, low, close, volume, sma_5, sma_20, sma_60) ORDER BY date)
+                FILTER (date IS NOT NULL), []) AS data
+FROM sent GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 Each export owns one subfolder of the folder that it is given, and replaces what it holds.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.filesystem import claim_folder
@@ -58,29 +58,38 @@ def snapshot_documents(snapshot: DataFrame, page_size: int = 5_000) -> DataFrame
     )
 
 
-def history_documents(stocks: DataFrame, history: DataFrame) -> DataFrame:
-    """One ``{stock, count, data}`` document per instrument. Without bars its list is empty."""
+def history_documents(stocks: DataFrame, history: DataFrame, *per: str) -> DataFrame:
+    """One ``{stock, count, data}`` document per instrument. Without bars its list is empty.
+
+    For several documents of one instrument, both tables have the columns ``per`` that tell them apart.
+    """
     lists = (
         wire_projection(history)
-        .groupBy(F.expr("stock_code AS code"))
+        .groupBy(F.expr("stock_code AS code"), *per)
         .agg(list_by_position(*BAR_MEMBERS).alias("data"))
     )
-    return stocks.join(lists, "code", "left").selectExpr(
+    return stocks.join(lists, ["code", *per], "left").selectExpr(
+        *per,
         f"struct({', '.join(INSTRUMENT_MEMBERS)}) AS stock",
         "coalesce(array_size(data), 0L) AS count",
         "coalesce(data, array()) AS data",
     )
 
 
+def history_json() -> Column:
+    """A row of `history_documents` as JSON text, null members included."""
+    return F.to_json(F.struct("stock", "count", "data"), {"ignoreNullFields": "false"})
+
+
 def _replacing_writer(documents: DataFrame) -> DataFrameWriter:
     options = {"ignoreNullFields": "false", "partitionOverwriteMode": "static"}
     return documents.write.mode("overwrite").options(**options)
 
 
 def write_snapshot(documents: DataFrame, folder: str) -> None:
-    """Write `snapshot_documents` to ``<folder>/snapshot_json/offset=<n>/``."""
+    """Write `snapshot_documents` to ``<folder>/snapshot_json/``, many pages to a file."""
     target = claim_folder(documents.sparkSession, f"{folder}/snapshot_json")
-    _replacing_writer(documents).partitionBy("offset").json(target)
+    _replacing_writer(documents).json(target)
 
 
 def write_histories(documents: DataFrame, folder: str) -> None:

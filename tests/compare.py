@@ -1,12 +1,12 @@
 """Comparing a Spark result with DuckDB's over the same folder of tables."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from candlemill.schemas import INPUTS
-
 
 class DataSet:
     """A data folder, with DuckDB views of its tables."""
@@ -14,8 +14,8 @@ class DataSet:
     def __init__(self, folder: str):
         self.folder = folder
         self._connection = duckdb.connect()
-        for name in INPUTS:
-            self._connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            self._connection.read_parquet(str(table)).create_view(table.stem)
 
     def sql(self, statement: str) -> pa.Table:
         return self._connection.sql(statement).to_arrow_table()

@@ -1,6 +1,8 @@
 """Fitted models against single-machine fits, known parameters and held-out bars."""
 
 from datetime import date, timedelta
+from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,7 @@ import pytest
 from candlemill import schemas
 from candlemill.models import anomalies, clusters, forecasts, volatility
 from candlemill.models.regression import logistic_regression
-from candlemill.operators import indicators
+from candlemill.operators import indicators, risk, signals
 from candlemill.plans import learning, learning_sql
 from candlemill.plans.defaults import TRAINING_CUTOFF
 from tests import builders
@@ -137,6 +139,14 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, moves, expec
     assert len({row.cluster for row in clusters.cluster_instruments(features).collect()}) == expected
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    features = spark.createDataFrame([(float(move), 0.1, 0.5) for move in range(9)], list(clusters.FEATURES))
+
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        clusters.cluster_instruments(features)
+
+
 def test_volatility_model_recovers_its_parameters_and_beats_a_constant_on_the_unseen_day(spark):
     random, variance, returns = np.random.default_rng(2), np.full(60, 0.02**2), []
     for _ in range(800):
@@ -152,6 +162,17 @@ def test_volatility_model_recovers_its_parameters_and_beats_a_constant_on_the_un
     assert np.abs(fits.next_volatility - truth).mean() < np.abs(fits.long_run_volatility - truth).mean() / 3
 
 
+def test_short_histories_are_fitted_from_their_own_returns(spark):
+    sizes = {"CLUSTERED": [0.002] * 20 + [0.08] * 12 + [0.002] * 27, "ALTERNATING": [0.002, 0.08] * 29 + [0.002]}
+    walks = {code: 50_000 * np.exp(np.cumsum([0, *own] * np.resize([1, 1, -1, -1], 60))) for code, own in sizes.items()}
+
+    fits = volatility.forecast_volatility(builders.prices(spark, {code: list(walk) for code, walk in walks.items()}))
+
+    alternating, clustered = fits.orderBy("stock_code").collect()
+    assert alternating.return_count == clustered.return_count == 59
+    assert alternating.alpha < volatility.REACTION_PRIOR[0] < clustered.alpha
+
+
 def test_volatility_of_flat_short_and_split_histories(spark):
     closes = {"FLAT": [5] * 80, "SHORT": [100, None, 0, 101], "SPLIT": [100, 100, 20, 20], "ONE": [1]}
 
@@ -211,3 +232,27 @@ def test_smoothing_carries_on_across_the_blocks_of_a_very_long_history(spark):
     moves.loc[14] = moves[1:15].mean()
     smoothed = moves[14:].ewm(alpha=1 / 14, adjust=False).mean()
     assert strength.rsi.to_numpy() == pytest.approx((100 * smoothed.gain / smoothed.sum(axis=1)).to_numpy(), rel=1e-12)
+
+
+def test_a_signal_is_carried_out_at_the_next_close(spark):
+    prices = builders.prices(spark, {"A": [10, 11, 20, 30, 15, 12, 50], "SHORT": [1, 2]})
+
+    (result,) = signals.backtest_trend_strategy(prices, lengths=(1, 2), cost=0.1).collect()
+
+    assert result == ("A", "1_2", 2, 3, pytest.approx(12 / 20 * 0.9**2), 2.5)
+
+
+def test_value_at_risk_gives_equal_losses_a_place_each_and_compares_exactly(spark):
+    ties = np.random.default_rng(7).integers(1, 5, 80).tolist()
+    # Each of these losses exceeds the one before by less than a double can show.
+    close_calls = [close for n in range(12) for close in ((2 * (4 * 10**11 - n) + 1) / 100, (4 * 10**11 - n) / 100)]
+
+    found = risk.value_at_risk(builders.prices(spark, {"A": ties, "B": close_calls}), window=7).orderBy(*KEY).collect()
+
+    expected = []
+    for closes in ties, close_calls:
+        losses = [1 - Fraction(round(100 * close), round(100 * before)) for before, close in pairwise(closes)]
+        for day in range(7, len(losses)):
+            worst = sorted(losses[day - 7 : day])[-3:]
+            expected.append((*map(float, (losses[day], worst[0], sum(worst) / 3)), losses[day] > worst[0]))
+    assert [row[2:] for row in found] == [pytest.approx(row) for row in expected]

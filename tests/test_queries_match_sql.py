@@ -65,6 +65,7 @@ STATEMENTS = {
     quotes.moving_averages: quotes_sql.MOVING_AVERAGES,
     quotes.history_range_presets: quotes_sql.RANGE_HISTORIES,
     quotes.period_candles: quotes_sql.PERIOD_CANDLES,
+    quotes.split_adjusted_history: quotes_sql.SPLIT_ADJUSTED_BARS,
     dashboard.dashboard_header: dashboard_sql.HEADER,
     dashboard.dashboard_picker: dashboard_sql.PICKER,
     dashboard.dashboard_quote_table: dashboard_sql.QUOTE_TABLE,
@@ -74,6 +75,7 @@ STATEMENTS = {
     dashboard.export_snapshot_json: dashboard_sql.EXPORTED_SNAPSHOT,
     dashboard.export_history_json: dashboard_sql.EXPORTED_HISTORIES,
     requests.answer_history_requests: requests_sql.REQUEST_ANSWERS,
+    requests.serve_history_documents: requests_sql.HISTORY_DOCUMENTS,
     requests.lookup_instrument: requests_sql.REQUESTED_INSTRUMENTS,
     requests.quote_at_request: requests_sql.QUOTES_AT_REQUEST,
     requests.resolve_names: requests_sql.RESOLVED_NAMES,
@@ -97,6 +99,8 @@ STATEMENTS = {
     indicators.yearly_highs_lows: indicators_sql.YEARLY_RECORDS,
     indicators.max_drawdown: indicators_sql.MAX_DRAWDOWNS,
     indicators.price_streaks: indicators_sql.PRICE_STREAKS,
+    indicators.backtest_trend_strategy: indicators_sql.BACKTESTS,
+    indicators.value_at_risk: indicators_sql.VALUES_AT_RISK,
     learning.comovement_groups: learning_sql.COMOVEMENT_GROUPS,
     streams.stream_price_refresh: streams_sql.REFRESHED_PRICES,
     streams.stream_market_snapshot: streams_sql.LIVE_QUOTES,
