@@ -19,10 +19,11 @@ from candlemill.plans.catalog import all_queries
 from candlemill.schemas import BAR_KEY
 from candlemill.session import build_session
 from candlemill.sources.bar_files import read_export_folder
-from candlemill.sources.database import Database, read_database, sqlite_database, upsert_into_database
+from candlemill.sources.database import Database, read_database, sqlite_database
 from candlemill.sources.inputs import read_input, read_stored
 from candlemill.sources.provider import fetch_bars
 from candlemill.sources.store import Store
+from candlemill.sources.table import DEFAULT_SHARDS
 from candlemill.sources.watchlist import DEFAULT_WATCHLIST
 from candlemill.streaming import alerts, averages, instruments, monitors, prices
 from candlemill.streaming.landing import Landing
@@ -50,33 +51,38 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Register the listed instruments and load their bars."""
-    store, listings, now = Store(spark, args.store), _listings(spark, args), args.run_at or _now()
+    store, listings, now = _store(spark, args), _listings(spark, args), args.run_at or _now()
     collector.collect(store, listings, _raw_bars(store, listings, args, now), now)
     _show_fetches(store)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply one scheduled run, or all that are pending, with retries."""
-    store, listings, now = Store(spark, args.store), _listings(spark, args), args.run_at or _now()
-    raw, retry = _raw_bars(store, listings, args, now), refresh.Retry(delay_seconds=args.retry_delay)
-    if args.run_at or args.provider:
-        ledger = refresh.refresh_run(store, listings, raw, now, retry)
+    store, listings, now = _store(spark, args), _listings(spark, args), args.run_at or _now()
+    retry = refresh.Retry(args.retries, args.retry_delay)
+    if args.provider:
+        provider = pkgutil.resolve_name(args.provider)
+        refresh.fetch_and_refresh(store, listings, lambda: provider, now, retry, args.parallel_calls)
+    elif args.run_at:
+        refresh.refresh_run(store, listings, _raw_bars(store, listings, args, now), now, retry)
     else:
-        ledger = refresh.refresh_pending_runs(store, listings, raw, retry)
-    ledger.orderBy("run_at", ascending=False).show()
+        refresh.refresh_pending_runs(store, listings, _raw_bars(store, listings, args, now), retry)
+    _show_fetches(store)
+    store.table(refresh.RUN_LEDGER).read().orderBy("run_at", ascending=False).show()
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports, accepting or rejecting each file as a whole."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     files = read_export_folder(spark, args.folder) if args.folder else read_input(spark, "bar_files", args.files)
     collector.load_files(store, files)
-    store.table(collector.FILE_REPORTS).read().groupBy("status").count().show()
+    totals = {"*": "count", "stored_bars": "sum", "superseded_bars": "sum"}
+    store.table(collector.FILE_REPORTS).read().groupBy("status").agg(totals).show()
 
 
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Copy existing instrument and price tables into a store."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     if args.jdbc_url:
         maintenance.migrate(store, *read_database(spark, args.jdbc_url))
     else:
@@ -86,50 +92,55 @@ def _migrate(spark: SparkSession, args: Namespace) -> None:
 
 def _delist(spark: SparkSession, args: Namespace) -> None:
     """Remove instruments together with their bars."""
-    maintenance.cascade_delete(Store(spark, args.store), read_input(spark, "delistings", args.delistings))
+    maintenance.cascade_delete(_store(spark, args), read_input(spark, "delistings", args.delistings))
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the raw rows that cannot be stored."""
-    kept = maintenance.quarantine(Store(spark, args.store), read_input(spark, "raw_bars", args.raw_bars))
+    kept = maintenance.quarantine(_store(spark, args), read_input(spark, "raw_bars", args.raw_bars))
     kept.selectExpr("explode(rules) AS rule").groupBy("rule").count().show()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Bring the snapshot table, the moving averages and the JSON documents up to date."""
-    publish.publish_all(Store(spark, args.store), args.documents, args.today, args.days)
+    publish.publish_all(_store(spark, args), args.documents, args.today, args.days)
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the stored instruments and bars into a serving database."""
-    store = Store(spark, args.store)
+    """Upsert the stored instruments and bars into a serving database, and remove the delisted ones."""
+    store = _store(spark, args)
     database = sqlite_database(args.sqlite) if args.sqlite else Database(pkgutil.resolve_name(args.connect))
-    upsert_into_database(database, store.stocks(), store.prices(args.since)).groupBy("status").count().show()
+    publish.sync_store(store, database, args.since).groupBy("status").count().show()
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """List every instrument with its latest quote."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     _emit(snapshot.market_snapshot(store.stocks(), store.prices()).orderBy("position"), args)
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
     """List trailing bars with their moving averages."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     recent = store.prices(since=history.history_start(args.today, args.days))
     _emit(history.price_history(store.stocks(), recent, args.today, args.days, args.code).orderBy(*BAR_KEY), args)
 
 
+def _document(spark: SparkSession, args: Namespace) -> None:
+    """Print one instrument's JSON history document for a range."""
+    print(publish.history_document(_store(spark, args), args.code, args.today, args.days))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a landing folder."""
-    store, landing = Store(spark, args.store).ensure_tables(), Landing(args.landing, args.interval)
+    store, landing = _store(spark, args).ensure_tables(), Landing(args.landing, args.interval)
     match args.job:
         case "prices":
             stream = prices.stream_price_refresh(store, landing, _listings(spark, args), _now())
         case "quotes":
             stream = prices.stream_quotes(store, landing, _listings(spark, args), store.prices())
         case "alerts":
-            stream = alerts.stream_price_alerts(store, landing, store.prices())
+            stream = alerts.stream_price_alerts(store, landing)
         case "ingest-counts":
             stream = monitors.stream_ingest_monitor(store, landing)
         case "averages":
@@ -137,7 +148,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "instruments":
             stream = instruments.stream_instrument_updates(store, landing)
         case "request-traffic":
-            stream = monitors.stream_request_traffic(store, landing, store.stocks())
+            stream = monitors.stream_request_traffic(store, landing)
     stream.awaitTermination()
 
 
@@ -150,6 +161,10 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    return Store(spark, args.store, args.shards)
+
+
 def _listings(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.listings:
         return read_input(spark, "listings", args.listings)
@@ -160,7 +175,7 @@ def _raw_bars(store: Store, listings: DataFrame, args: Namespace, run_at: dateti
     if args.raw_bars:
         return read_input(store.spark, "raw_bars", args.raw_bars)
     check_lists(listings)
-    folder = f"{store.root}/landing/run-{run_at:%Y%m%dT%H%M%S%f}"
+    folder = refresh.landing_folder(store, run_at)
     return fetch_bars(listings, pkgutil.resolve_name(args.provider), run_at, folder, args.parallel_calls)
 
 
@@ -190,6 +205,7 @@ def _parser() -> ArgumentParser:
     command("collect", _collect, _store_option, _listings_option, _answer_options)
 
     scheduled = command("refresh", _refresh, _store_option, _listings_option, _answer_options)
+    scheduled.add_argument("--retries", type=int, default=refresh.Retry.times, help="after the first attempt")
     scheduled.add_argument("--retry-delay", type=float, default=refresh.Retry.delay_seconds, help="in seconds")
 
     files = command("load-files", _load_files, _store_option).add_mutually_exclusive_group(required=True)
@@ -217,6 +233,8 @@ def _parser() -> ArgumentParser:
     trailing = command("history", _history, _store_option, _range_options, _output_options)
     trailing.add_argument("--code", action="append", help="may be repeated; by default all instruments")
 
+    command("document", _document, _store_option, _range_options).add_argument("--code", required=True)
+
     streaming = command("stream", _stream, _store_option, _listings_option)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder that the drops land in")
@@ -230,6 +248,7 @@ def _parser() -> ArgumentParser:
 
 def _store_option(parser: ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="the root folder of the store")
+    parser.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="partitions of a new table of instruments")
 
 
 def _listings_option(parser: ArgumentParser) -> None:

@@ -11,3 +11,14 @@ class InvalidRangeError(ValueError):
 
 class UnknownInstrumentError(LookupError):
     """A requested code is not in the instrument table."""
+
+
+class ProviderOutageError(ConnectionError):
+    """Raised by a provider that can answer no call just now. It fails the whole fetch, not only one call."""
+
+    # Tasks carry their own copy of this class, so they tell an outage by this mark and not by its type.
+    fails_every_call = True
+
+
+class RunAbandonedError(RuntimeError):
+    """A collector run failed as often as it may be tried, and will not be tried again."""

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from contextlib import closing
 from urllib.parse import unquote, urlparse
 
 from py4j.java_gateway import JavaObject
@@ -34,17 +35,31 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found]
 
 
-def claim_folder(spark: SparkSession, location: str) -> str:
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text that this library keeps beside a location, or None if there is none."""
+    system, path = locate(spark, f"{location}.candlemill")
+    if not system.exists(path):
+        return None
+    with closing(system.open(path)) as note:
+        return bytes(note.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Keep a short text beside a location, in place of any earlier one."""
+    system, path = locate(spark, f"{location}.candlemill")
+    with closing(system.create(path)) as note:
+        note.write(text.encode())
+
+
+def claim_folder(spark: SparkSession, location: str, note: str = "") -> str:
     """Create a folder for output that Spark will overwrite, or make sure that this library did.
 
-    A marker beside the folder tells. So a mistyped path is an error, and costs nobody their files.
+    A ``note`` beside the folder tells. So a mistyped path is an error, and costs nobody their files.
     """
-    marker = f"{location}.candlemill"
-    if not exists(spark, marker):
+    if read_note(spark, location) is None:
         if exists(spark, location):
             raise FileExistsError(f"{location} exists and was not created by this library")
-        system, path = locate(spark, marker)
-        system.createNewFile(path)
+        write_note(spark, location, note)
     ensure_folder(spark, location)
     return location
 

@@ -1,6 +1,8 @@
 """The collector: register the listed instruments, then load what the provider answered."""
 
 import logging
+from collections import Counter
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from candlemill.functions.time import wall_clock
 from candlemill.operators import fetches, instruments
 from candlemill.operators.merge import listing_rule
 from candlemill.schemas import struct_of
-from candlemill.scratch import staged
+from candlemill.scratch import staged, staging
 from candlemill.sources import bar_files
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_day, by_month
@@ -38,6 +40,8 @@ FILE_REPORTS = TableSpec(
         code=StringType(),
         line_count=LongType(),
         status=StringType(),
+        stored_bars=LongType(),
+        superseded_bars=LongType(),
     ),
     ("received_at", "file_id"),
     by_month("received_at"),
@@ -60,32 +64,44 @@ def register_instruments(store: Store, listings: DataFrame, load_time: datetime)
     return sizes
 
 
-def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> None:
-    """Upsert the bars of the accepted fetches. The listings must have been registered."""
-    store.upsert_prices(fetches.latest_deliveries(fetches.accepted_bars(raw, listings)))
+def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> Counter[str]:
+    """Upsert the bars of the accepted fetches, and count them by effect. The listings must have been registered."""
+    with staged(fetches.fetched_days(raw)) as days:
+        return load_days(store, listings, days)
 
 
-def report_fetches(store: Store, listings: DataFrame, raw: DataFrame, runs: set[datetime] | None = None) -> None:
-    """Record each fetch in `FETCH_REPORTS` as stored, empty or failed.
+def load_days(store: Store, listings: DataFrame, days: DataFrame) -> Counter[str]:
+    """`load_bars` from staged `fetches.fetched_days`."""
+    deliveries = fetches.latest_deliveries(fetches.accepted_days(days, listings))
+    with staged(store.judge(deliveries, scope=days.withColumnRenamed("code", "stock_code"))) as judged:
+        return store.upsert_prices(judged)
 
-    The ``runs`` to report on are by default those that occur in ``raw``.
-    """
-    store.table(FETCH_REPORTS).merge(fetches.ingest_report(raw, listings, runs))
+
+def report_fetches(store: Store, listings: DataFrame, days: DataFrame, runs: Collection[datetime]) -> None:
+    """From staged `fetches.fetched_days`, record each fetch of these runs as stored, empty or failed."""
+    store.table(FETCH_REPORTS).merge(fetches.report_on(days, listings, runs), touched={run.date() for run in runs})
 
 
 def collect(store: Store, listings: DataFrame, raw: DataFrame, load_time: datetime) -> None:
     """Create missing tables, register the listings and load the raw bars of any number of runs.
 
-    A failed fetch is reported and does not fail the job.
+    ``raw`` is read once. A failed fetch is reported in `FETCH_REPORTS` and does not fail the job.
     """
     register_instruments(store, listings, load_time)
-    load_bars(store, listings, raw)
-    report_fetches(store, listings, raw)
+    with staged(fetches.fetched_days(raw)) as days:
+        load_days(store, listings, days)
+        report_fetches(store, listings, days, fetches.list_runs(days))
 
 
 def load_files(store: Store, files: DataFrame) -> None:
-    """Upsert the bars of the sound CSV exports, and record each file's status in `FILE_REPORTS`."""
+    """Upsert the bars of the sound CSV exports, and record in `FILE_REPORTS` what became of each file.
+
+    A sound file's bar is superseded if a file received later, or a run that started later, has delivered it too.
+    """
     store.ensure_tables()
-    with staged(bar_files.checked_lines(files, store.stocks())) as lines:
-        store.upsert_prices(bar_files.file_deliveries(lines))
-        store.table(FILE_REPORTS).merge(bar_files.file_statuses(lines))
+    with staging() as stage:
+        lines = stage(bar_files.checked_lines(files, store.stocks()))
+        scope = lines.withColumnRenamed("code", "stock_code")
+        judged = stage(store.judge(bar_files.file_deliveries(lines), scope))
+        store.upsert_prices(judged)
+        store.table(FILE_REPORTS).merge(stage(bar_files.file_reports(lines, judged)))

@@ -6,10 +6,10 @@ from pyspark.sql.types import ArrayType, StringType
 from candlemill.errors import ConstraintError
 from candlemill.operators.fetches import check_constraints
 from candlemill.operators.quality import audit_keys
-from candlemill.schemas import BAR_KEY, RAW_BARS, extended
+from candlemill.schemas import BAR_KEY, RAW_BARS, extended, struct_of
 from candlemill.scratch import staged
-from candlemill.sources.store import Store
-from candlemill.sources.table import TableSpec, by_day
+from candlemill.sources.store import CONFIRMATIONS, Store
+from candlemill.sources.table import TableSpec, by_day, by_hash
 
 QUARANTINE = TableSpec(
     "quarantine",
@@ -18,6 +18,9 @@ QUARANTINE = TableSpec(
     by_day("run_at"),
 )
 
+# The codes that were removed from the store, so that copies of it can remove them too.
+DELISTED = TableSpec("delisted", struct_of(code=StringType()), ("code",), by_hash("code"))
+
 
 def migrate(store: Store, stocks: DataFrame, prices: DataFrame) -> None:
     """Copy instrument and price tables into a store, with their ids and creation times.
@@ -34,6 +37,7 @@ def migrate(store: Store, stocks: DataFrame, prices: DataFrame) -> None:
         raise ConstraintError(f"the tables break their rules: {violations}")
     store.instrument_table.insert(new_stocks)
     store.price_table.insert(new_prices)
+    store.price_totals()
 
 
 def _absent(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -41,12 +45,16 @@ def _absent(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
 
 
 def cascade_delete(store: Store, codes: DataFrame) -> None:
-    """Remove the instruments named in the ``code`` column, and all their bars.
+    """Remove the instruments named in the ``code`` column and all their bars, and note them in `DELISTED`.
 
-    The bars go first, so a stop in between leaves no bar without its instrument.
+    The instruments go last, so a stop in between leaves no bar without its instrument.
     """
+    store.ensure_tables()
+    store.table(DELISTED).merge(store.stocks().join(codes.select("code"), "code", "left_semi"))
     store.price_table.delete(codes.selectExpr("code AS stock_code"))
+    store.table(CONFIRMATIONS).delete(codes.selectExpr("code AS stock_code"))
     store.instrument_table.delete(codes.select("code"))
+    store.price_totals()
 
 
 def quarantine(store: Store, raw: DataFrame) -> DataFrame:

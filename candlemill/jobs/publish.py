@@ -3,16 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
+from candlemill.jobs.maintenance import DELISTED
 from candlemill.operators import history, snapshot
 from candlemill.operators.fetches import accepted_bars
 from candlemill.operators.instruments import check_lists, union_universes
 from candlemill.operators.reconcile import price_changes
 from candlemill.schemas import BAR_KEY, PRICE, struct_of
-from candlemill.scratch import freeze
+from candlemill.scratch import freeze, staged
 from candlemill.sources import documents
-from candlemill.sources.database import Database, upsert_into_database
+from candlemill.sources.database import Database, delete_from_database, upsert_into_database
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_hash, by_month
 
@@ -64,7 +66,7 @@ def refresh_moving_averages(store: Store, histories: DataFrame) -> DataFrame:
     ``histories`` holds all bars of the instruments that the load may have altered; more do no harm. Only months in
     which an average is new or different are rewritten.
     """
-    table = store.table(MOVING_AVERAGES)
+    table = store.table(MOVING_AVERAGES).create()
     fresh, kept = _averages(histories), table.read()
     equal = [fresh[name] == kept[name] for name in BAR_KEY]
     equal += [fresh[name].eqNullSafe(kept[name]) for name in history.SMA_COLUMNS]
@@ -87,19 +89,46 @@ def export_histories(
     documents.write_histories(documents.history_documents(stocks, bars), folder)
 
 
+def history_document(store: Store, code: str, today: date, days: int = history.DEFAULT_DAYS) -> str:
+    """One instrument's ``{stock, count, data}`` document for a range, as JSON text.
+
+    Only the months of the range are opened, and in them only the parts whose statistics admit the code. Raises
+    `InvalidRangeError` for a range that is not allowed, and else `UnknownInstrumentError` for an unknown code.
+    """
+    recent = store.prices(since=history.history_start(today, days))
+    instrument = history.lookup_instruments(store.stocks(), [code])
+    bars = history.moving_averages(recent.where(F.col("stock_code") == code))
+    return documents.history_documents(instrument, bars).select(documents.history_json()).first()[0]
+
+
 def publish_all(store: Store, folder: str, today: date, days: int = history.DEFAULT_DAYS) -> None:
     """Bring the snapshot, the moving averages and the documents under ``folder`` in line with the store."""
     stocks, prices = store.stocks(), store.prices()
     recent = store.prices(since=history.history_start(today, days))
-    averages = store.table(MOVING_AVERAGES)
+    averages = store.table(MOVING_AVERAGES).create()
     averaged_codes = averages.read().select("stock_code").distinct()
-    averages.delete(freeze(averaged_codes.join(stocks.selectExpr("code AS stock_code"), "stock_code", "left_anti")))
+    with staged(averaged_codes.join(stocks.selectExpr("code AS stock_code"), "stock_code", "left_anti")) as removed:
+        averages.delete(removed)
     refresh_moving_averages(store, prices)
     quotes = snapshot.order_instruments(publish_snapshot(store))
     documents.write_snapshot(documents.snapshot_documents(quotes), folder)
     export_histories(stocks, recent, folder, today, days)
 
 
+def sync_store(store: Store, database: Database, since: date | None = None) -> DataFrame:
+    """Bring a serving database in line with the store, and return how each stored instrument fared.
+
+    Delisted instruments are removed first. Of the stored bars, those from ``since`` on are sent, and all those of an
+    instrument that was delisted and has come back.
+    """
+    delisted, bars = store.table(DELISTED).read(), store.prices(since)
+    delete_from_database(database, delisted)
+    returned = delisted.join(store.stocks(), "code", "left_semi").selectExpr("code AS stock_code")
+    if since and not returned.isEmpty():
+        bars = bars.unionByName(store.prices().where(F.col("date") < since).join(returned, "stock_code", "left_semi"))
+    return upsert_into_database(database, store.stocks(), bars)
+
+
 def sync_changes(database: Database, prices: DataFrame, listings: DataFrame, raw: DataFrame) -> DataFrame:
     """Apply a load to a database that holds ``prices``, and return how each instrument fared.
 

@@ -5,18 +5,21 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, TimestampNTZType
 
-from candlemill.errors import ConstraintError
+from candlemill.errors import ConstraintError, RunAbandonedError
 from candlemill.functions.time import wall_clock
-from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments, report_fetches
-from candlemill.operators.fetches import list_runs
+from candlemill.jobs.collector import FETCH_REPORTS, load_days, register_instruments, report_fetches
+from candlemill.operators.fetches import EMPTY, FAILED, STORED, fetched_days, list_runs
 from candlemill.operators.merge import CHANGED, INSERTED, UNCHANGED
 from candlemill.schemas import struct_of
+from candlemill.scratch import staged, staging
+from candlemill.sources.provider import Provider, fetch_bars
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_moment
 
@@ -31,6 +34,20 @@ RUN_LEDGER = TableSpec(
     by_moment("run_at"),
 )
 
+# How each run that asked a provider ended.
+RUN_OUTCOMES = TableSpec(
+    "run_outcomes",
+    struct_of(
+        run_at=TimestampNTZType(),
+        attempts=IntegerType(),
+        succeeded=BooleanType(),
+        **{f"{status}_codes": LongType() for status in (STORED, EMPTY, FAILED)},
+        table_rows=LongType(),
+    ),
+    ("run_at",),
+    by_moment("run_at"),
+)
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -39,19 +56,70 @@ class Retry:
     times: int = 2
     delay_seconds: float = 300
 
-    def run(self, step: Callable[[], object]) -> None:
-        """Run ``step`` until it succeeds. Rows that break a rule fail at once: no retry mends them."""
-        for left in range(self.times, -1, -1):
+    def run(self, step: Callable[[], object]) -> int:
+        """Run ``step`` until it succeeds, and return the number of attempts.
+
+        Rows that break a rule fail at once: no retry mends them.
+        """
+        for attempt in count(1):
             try:
                 step()
-                return
+                return attempt
             except Exception as error:
-                if not left or isinstance(error, ConstraintError):
+                if attempt > self.times or isinstance(error, ConstraintError):
                     raise
-                log.warning("failed with %d retries left: %s", left, error)
+                log.warning("attempt %d of %d failed: %s", attempt, self.times + 1, error)
                 time.sleep(self.delay_seconds)
 
 
+def landing_folder(store: Store, run_at: datetime) -> str:
+    """Where the provider's answers to one run land."""
+    return f"{store.root}/landing/run-{run_at:%Y%m%dT%H%M%S%f}"
+
+
+def fetch_and_refresh(
+    store: Store,
+    listings: DataFrame,
+    connect: Callable[[], Provider],
+    run_at: datetime,
+    retry: Retry = Retry(),
+    parallel_calls: int | None = None,
+) -> None:
+    """Carry out one scheduled run from the calls to a provider on, and record it in `RUN_OUTCOMES`.
+
+    An attempt creates the tables, registers the listings, gets a provider from ``connect``, fetches and upserts. If it
+    dies while fetching, nothing has landed and the next one asks again. When no attempt succeeds the run is given up
+    for good, and `RunAbandonedError` is raised now and on any later call. Other runs are not held up by it.
+    """
+    outcomes, of_run = store.table(RUN_OUTCOMES).create(), F.col("run_at") == wall_clock(run_at)
+    if earlier := outcomes.read(of_run).first():
+        if earlier.succeeded:
+            return
+        raise RunAbandonedError(f"run {run_at} was given up before")
+
+    def attempt() -> None:
+        register_instruments(store, listings, run_at)
+        raw = fetch_bars(listings, connect(), run_at, landing_folder(store, run_at), parallel_calls)
+        with staged(fetched_days(raw)) as days:
+            _apply_run(store, listings, days, run_at)
+            report_fetches(store, listings, days, [run_at])
+
+    def record(attempts: int, succeeded: bool) -> None:
+        reports = store.table(FETCH_REPORTS).read_partitions([run_at.date()]).where(of_run & F.lit(succeeded))
+        codes = [f"count_if(status = '{status}') AS {status}_codes" for status in (STORED, EMPTY, FAILED)]
+        known = {"attempts": attempts, "succeeded": succeeded, "table_rows": store.price_totals().bars}
+        outcomes.replace_partitions(_entry(reports.selectExpr(*codes), run_at, known))
+
+    try:
+        attempts = retry.run(attempt)
+    except ConstraintError:
+        raise
+    except Exception as error:
+        record(retry.times + 1, succeeded=False)
+        raise RunAbandonedError(f"run {run_at} was given up after {retry.times + 1} attempts") from error
+    record(attempts, succeeded=True)
+
+
 def refresh_run(
     store: Store, listings: DataFrame, raw: DataFrame, run_at: datetime, retry: Retry = Retry()
 ) -> DataFrame:
@@ -68,34 +136,29 @@ def refresh_pending_runs(store: Store, listings: DataFrame, raw: DataFrame, retr
 
 
 def _refresh(store: Store, listings: DataFrame, raw: DataFrame, runs: set[datetime], retry: Retry) -> DataFrame:
-    ledger = store.table(RUN_LEDGER)
+    ledger = store.table(RUN_LEDGER).create()
     pending = sorted(runs - list_runs(ledger.read()))
-    if pending:
-        retry.run(partial(register_instruments, store, listings, pending[0]))
-    for run_at in pending:
-        retry.run(partial(_apply_run, store, listings, raw, run_at))
-        log.info("run %s is done", run_at)
-    unreported = runs - list_runs(store.table(FETCH_REPORTS).read())
-    if unreported:
-        answers = raw.where(F.col("run_at") >= wall_clock(min(unreported)))
-        retry.run(partial(report_fetches, store, listings, answers, unreported))
+    unreported = runs - list_runs(store.table(FETCH_REPORTS).create().read())
+    with staging() as stage:
+        # The answers of all these runs are read once, by the first step that needs them.
+        answers = raw.where(F.col("run_at").isin([wall_clock(run) for run in {*pending, *unreported}]))
+        days = cache(lambda: stage(fetched_days(answers).sortWithinPartitions("run_at")))
+        if pending:
+            retry.run(lambda: register_instruments(store, listings, pending[0]))
+        for run_at in pending:
+            retry.run(lambda run_at=run_at: _apply_run(store, listings, days(), run_at))
+        if unreported:
+            retry.run(lambda: report_fetches(store, listings, days(), unreported))
     return ledger.read()
 
 
-def _apply_run(store: Store, listings: DataFrame, raw: DataFrame, run_at: datetime) -> None:
-    """Load one run, then enter it in the ledger.
+def _apply_run(store: Store, listings: DataFrame, days: DataFrame, run_at: datetime) -> None:
+    """Load one run, then enter it in the ledger. The counts are the same if it stopped and was started again."""
+    effects = load_days(store, listings, days.where(F.col("run_at") == wall_clock(run_at)))
+    counts = {effect: effects[effect] for effect in EFFECTS} | {"table_rows": store.price_totals().bars}
+    store.table(RUN_LEDGER).replace_partitions(_entry(store.spark.range(1, numPartitions=1), run_at, counts))
+    log.info("run %s is done: %s", run_at, counts)
 
-    The counts come from the marks that the upsert leaves on the bars. So they are the same if the run stopped anywhere
-    in between and was started again.
-    """
-    run = wall_clock(run_at)
-    load_bars(store, listings, raw.where(F.col("run_at") == run))
-    counts = (
-        store.price_table.read()
-        .withColumn("effect", F.when(F.col("source_at") == run, F.col("effect")))
-        .selectExpr(
-            *[f"count_if(effect = '{effect}') AS {effect}" for effect in EFFECTS],
-            "count(*) AS table_rows",
-        )
-    )
-    store.table(RUN_LEDGER).replace_partitions(counts.withColumn("run_at", run))
+
+def _entry(row: DataFrame, run_at: datetime, values: dict[str, object]) -> DataFrame:
+    return row.withColumns({"run_at": wall_clock(run_at)} | {name: F.lit(value) for name, value in values.items()})

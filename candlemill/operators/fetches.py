@@ -11,7 +11,7 @@ scan tasks before any are grouped by instrument.
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cleaning import (
@@ -24,7 +24,6 @@ from candlemill.functions.cleaning import (
     truncate_volume,
 )
 from candlemill.functions.time import so_far, wall_clocks
-from candlemill.operators.joins import hot_keys
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
@@ -48,41 +47,47 @@ def check_constraints(raw: DataFrame) -> DataFrame:
     return offending.withColumn("rules", all_broken(RAW_BAR_RULES))
 
 
-def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
-    """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive.
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows, dated by day, with a ``row_count`` of 1 and the ``problem`` of any that cannot be stored.
 
-    One shuffle by instrument and one sort serve both the check of each fetch and the choice among repeated days. Later
-    steps reuse that partitioning.
+    A row outside the lookback is not ``wanted``. It has no day or problem, and only shows that its run took place.
     """
-    rows = ingest_lookback(raw).withColumn("broken", breaks_any(RAW_BAR_RULES))
-    rows = rows.selectExpr("code", "run_at", "CAST(date AS DATE) AS date", "seq", *MEASURES, "broken")
-    fetch = Window.partitionBy("code", "run_at").orderBy("date", "seq")
-    whole_fetch = fetch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return normalize_bars(
-        _thin_out(rows, hot_keys(raw, ["code"]))
-        .repartition("code")
-        # Spark would move a semi join below the shuffle, where it needs one of its own.
-        .join(listings.select("code").distinct(), "code")
-        .withColumns({"broken": F.bool_or("broken").over(whole_fetch), "next_date": F.lead("date").over(fetch)})
-        .where("NOT broken AND date IS DISTINCT FROM next_date")
-        .drop("broken", "next_date")
-    )
+    wanted = F.isnull("date") | in_lookback()
+    problem = F.concat(first_broken(RAW_BAR_RULES), F.expr("coalesce(': ' || error, '')"))
+    checks = {"date": F.when(wanted, F.col("date").cast("date")), "problem": F.when(wanted, problem)}
+    return raw.withColumns({"wanted": wanted, "row_count": F.lit(1), **checks})
 
 
-def _thin_out(rows: DataFrame, busy: Column | None) -> DataFrame:
-    """Reduce the busy codes to one row per run and day, which is broken if any of that day was."""
-    if busy is None:
-        return rows
-    daily = (
-        rows.where(busy)
-        .groupBy("code", "run_at", "date")
+def fetched_days(raw: DataFrame) -> DataFrame:
+    """All that a load needs, from one scan: per fetch, day and problem, the last of `checked_rows` and their count."""
+    return (
+        checked_rows(raw)
+        .groupBy("code", "run_at", "date", "wanted", "problem")
         .agg(
+            F.expr("count(*) AS row_count"),
             F.expr("max(seq) AS seq"),
             *[F.expr(f"max_by({measure}, seq) AS {measure}") for measure in MEASURES],
-            F.expr("bool_or(broken) AS broken"),
         )
     )
-    return rows.where(~busy).unionByName(daily)
+
+
+def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
+    """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive."""
+    return accepted_days(fetched_days(raw), listings)
+
+
+def accepted_days(days: DataFrame, listings: DataFrame) -> DataFrame:
+    """`accepted_bars` from `fetched_days`. Later steps reuse its partitioning by instrument."""
+    return normalize_bars(
+        days.where("wanted")
+        .selectExpr("code", "run_at", "date", "seq", *MEASURES, "problem IS NOT NULL AS broken")
+        .repartition("code")
+        # Spark would move a semi join below the shuffle, where it needs one of its own.
+        .join(listings.select("code").distinct(), "code")
+        .withColumn("broken", F.bool_or("broken").over(Window.partitionBy("code", "run_at")))
+        .where("NOT broken")
+        .drop("broken")
+    )
 
 
 def latest_deliveries(accepted: DataFrame) -> DataFrame:
@@ -95,15 +100,14 @@ def latest_deliveries(accepted: DataFrame) -> DataFrame:
     )
 
 
-def fetch_outcomes(raw: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per fetch that has rows: its ``status``, ``row_count`` and ``reason`` for failing."""
-    problem = F.concat(first_broken(RAW_BAR_RULES), F.expr("coalesce(': ' || error, '')"))
+def fetch_outcomes(checked: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each fetch among `checked_rows` or `fetched_days`, with its ``status``, ``row_count`` and ``reason`` to fail."""
     return (
-        ingest_lookback(raw)
-        .groupBy("run_at", "code", problem.alias("problem"))
-        .count()
+        checked.where("wanted")
+        .groupBy("run_at", "code", "problem")
+        .agg(F.expr("sum(row_count) AS delivered"))
         .groupBy("run_at", "code")
-        .agg(F.expr("sum(count) AS delivered"), F.expr("max(problem) AS reason"))
+        .agg(F.expr("sum(delivered) AS delivered"), F.expr("max(problem) AS reason"))
         .join(listings.select("code").distinct(), "code", "left_semi")
         .selectExpr(
             "run_at",
@@ -120,21 +124,22 @@ def list_runs(rows: DataFrame) -> set[datetime]:
     return {row.run_at for row in rows.select("run_at").distinct().collect()}
 
 
-def ingest_report(raw: DataFrame, listings: DataFrame, runs: Collection[datetime] | None = None) -> DataFrame:
-    """For every run and listed instrument, whether its bars were stored, empty or failed.
+def ingest_report(raw: DataFrame, listings: DataFrame) -> DataFrame:
+    """For every run in ``raw`` and every listed instrument, whether its bars were stored, empty or failed."""
+    return report_on(checked_rows(raw), listings, list_runs(raw))
 
-    The ``runs`` to report on are by default those that occur in ``raw``.
-    """
-    each_run = F.explode(wall_clocks(list_runs(raw) if runs is None else runs))
-    expected = listings.select("code").distinct().select(each_run.alias("run_at"), "code")
-    outcomes = expected.join(fetch_outcomes(raw, listings), ["run_at", "code"], "left")
+
+def report_on(checked: DataFrame, listings: DataFrame, runs: Collection[datetime]) -> DataFrame:
+    """`ingest_report` from `checked_rows` or `fetched_days`, for any ``runs``."""
+    expected = listings.select("code").distinct().select(F.explode(wall_clocks(runs)).alias("run_at"), "code")
+    outcomes = expected.join(fetch_outcomes(checked, listings), ["run_at", "code"], "left")
     return outcomes.fillna({"status": EMPTY, "row_count": 0})
 
 
 def refetch_worklist(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The listed instruments that the newest run did not refresh, and what happened since one did."""
     fetched = (
-        fetch_outcomes(raw, listings)
+        fetch_outcomes(checked_rows(raw), listings)
         .groupBy("code")
         .agg(
             F.expr(f"max(run_at) FILTER (WHERE status = '{STORED}') AS last_success_at"),

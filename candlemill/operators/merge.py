@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.schemas import MEASURES
+from candlemill.schemas import BAR_KEY, MEASURES
 
-INSERTED, CHANGED, UNCHANGED = "inserted", "changed", "unchanged"
+INSERTED, CHANGED, UNCHANGED, SUPERSEDED = "inserted", "changed", "unchanged", "superseded"
 
 # A stored row records the time and the sequence number of the delivery that last wrote it.
 # Only a later delivery may write it again, so replays and stragglers are harmless.
@@ -45,21 +45,50 @@ def overwrite_rule() -> Column:
     return F.expr("coalesce(new, old)")
 
 
-def bar_rule() -> Column:
-    """A later delivery overwrites all five measures, nulls included, and records its ``effect``.
+def judge_deliveries(deliveries: DataFrame, stored: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Each delivered bar as it would be stored, with its ``effect`` and whether that is still ``pending``.
 
-    A stored bar keeps its ``id`` and ``created_at``.
+    A delivery overwrites all five measures, nulls included, unless a later one has written or confirmed the bar. A
+    stored bar keeps its ``id`` and ``created_at``; a new one has no id yet. A delivery that comes again has the effect
+    that it had the first time, and is not pending.
     """
-    same = " AND ".join(f"old.{measure} <=> new.{measure}" for measure in MEASURES)
-    delivered = {
-        "id": "IF(old IS NULL, new.id, old.id)",
-        **{measure: f"new.{measure}" for measure in MEASURES},
-        "created_at": "IF(old IS NULL, new.created_at, old.created_at)",
-        "source_at": "new.source_at",
-        "source_seq": "new.source_seq",
-        "effect": f"IF(old IS NULL, '{INSERTED}', IF({same}, '{UNCHANGED}', '{CHANGED}'))",
-    }
-    return F.expr(f"IF({_SUPERSEDES}, {_struct(delivered)}, old)")
+    old = stored.select(*BAR_KEY, F.struct(*[name for name in stored.columns if name not in BAR_KEY]).alias("old"))
+    same = " AND ".join(f"old.{measure} <=> {measure}" for measure in MEASURES)
+    effect = f"""CASE WHEN old IS NULL THEN '{INSERTED}'
+                      WHEN source < latest THEN '{SUPERSEDED}'
+                      WHEN source = written THEN old.effect
+                      WHEN {same} THEN '{UNCHANGED}' ELSE '{CHANGED}' END"""
+    return (
+        deliveries.withColumn("first_day", F.trunc("date", "month"))
+        .join(confirmations, ["stock_code", "first_day"], "left")
+        .selectExpr(*deliveries.columns, "sources[day(date) - 1] AS confirmed")
+        .join(old, list(BAR_KEY), "left")
+        .selectExpr("*", "(source_at, source_seq) AS source", "(old.source_at, old.source_seq) AS written")
+        .withColumn("latest", F.greatest("written", "confirmed"))
+        .selectExpr(
+            "old.id",
+            *BAR_KEY,
+            *MEASURES,
+            "IF(old IS NULL, created_at, old.created_at) AS created_at",
+            "source_at",
+            "source_seq",
+            f"{effect} AS effect",
+            "old IS NULL OR source > latest AS pending",
+        )
+    )
+
+
+def monthly_confirmations(repeats: DataFrame) -> DataFrame:
+    """The deliveries that repeated stored bars, as the ``sources`` of the days of each instrument and month."""
+    by_day = "map_from_entries(collect_list((day(date), (source_at, source_seq)))) AS by_day"
+    months = repeats.groupBy("stock_code", F.trunc("date", "month").alias("first_day")).agg(F.expr(by_day))
+    return months.selectExpr("stock_code", "first_day", "transform(sequence(1, 31), day -> by_day[day]) AS sources")
+
+
+def confirmation_rule() -> Column:
+    """Each day keeps the later of its two sources."""
+    later = "zip_with(old.sources, new.sources, (one, other) -> greatest(one, other))"
+    return F.expr(f"struct(coalesce({later}, old.sources, new.sources) AS sources)")
 
 
 def listing_rule() -> Column:
@@ -104,11 +133,11 @@ def with_slots(rows: DataFrame) -> DataFrame:
 
 
 def stamp_new_rows(slotted: DataFrame, last_id: int, tasks: int) -> DataFrame:
-    """Give rows distinct ids above ``last_id``, without sorting or shuffling them.
+    """Give the rows that have no ``id`` distinct ones above ``last_id``, without sorting or shuffling them.
 
     The ``tasks`` take turns, so a load uses up about as many ids as it has rows. A row that turns out to be an update
     leaves a hole. The rows must have been written since `with_slots`, so that a retried task cannot mark them
     differently.
     """
-    ids = F.expr(f"{last_id + 1}L + place * {tasks} + task")
+    ids = F.expr(f"coalesce(id, {last_id + 1}L + place * {tasks} + task)")
     return slotted.withColumn("id", ids).drop("task", "place")

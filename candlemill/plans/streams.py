@@ -45,7 +45,7 @@ def stream_moving_averages(spark: SparkSession, data_dir: str, drops: int = 2) -
     bars = read_table(spark, data_dir, "stock_prices")
     store = new_store(spark)
     replay(bars, ["id"], drops, lambda landing: averages.stream_moving_averages(store, landing))
-    return store.table(averages.LIVE_AVERAGES).read()
+    return averages.live_averages(store)
 
 
 def stream_instrument_updates(spark: SparkSession, data_dir: str, drops: int = 2) -> DataFrame:

@@ -9,10 +9,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state grows with the number of instruments, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A load generates more classes than the default cache holds, so each run or micro-batch would
     # compile and warm up all of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.cleaning import RANGE_RULES, breaks_any, first_broken
 from candlemill.operators.fetches import normalize_bars
 from candlemill.operators.joins import skew_join
+from candlemill.operators.merge import SUPERSEDED
 from candlemill.schemas import MEASURES
 
 # The header names that a file must have, by the column that each one feeds.
@@ -103,7 +104,7 @@ def check_files(files: DataFrame, stocks: DataFrame) -> DataFrame:
 def checked_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     """The parsed lines of sound files and one row for each other file, with the file's ``status``.
 
-    Keep this result to get both `file_statuses` and `file_deliveries` from one pass over the text.
+    Keep this result to get both `file_reports` and `file_deliveries` from one pass over the text.
     """
     file = Window.partitionBy("file_id")
     return (
@@ -116,9 +117,22 @@ def checked_lines(files: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def file_statuses(lines: DataFrame) -> DataFrame:
-    """What `check_files` gives, from `checked_lines`."""
-    return lines.where("line_no = 0").select("file_id", "received_at", "code", "line_count", "status")
+def file_reports(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    """What `check_files` gives, with each file's ``stored_bars`` and ``superseded_bars``.
+
+    ``lines`` are the `checked_lines`, and ``judged`` their `file_deliveries` with the ``effect`` of each.
+    """
+    offered = lines.where(f"status = '{OK}'").groupBy("file_id").agg(F.count_distinct("date").alias("offered"))
+    stored = judged.where(f"effect != '{SUPERSEDED}'").groupBy("source_seq").count().toDF("file_id", "stored_bars")
+    return (
+        lines.where("line_no = 0")
+        .select("file_id", "received_at", "code", "line_count", "status")
+        .join(offered, "file_id", "left")
+        .join(stored, "file_id", "left")
+        .fillna({"offered": 0, "stored_bars": 0})
+        .withColumn("superseded_bars", F.expr("offered - stored_bars"))
+        .drop("offered")
+    )
 
 
 def file_deliveries(lines: DataFrame) -> DataFrame:

@@ -99,6 +99,22 @@ def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame)
     return freeze(outcomes)
 
 
+def delete_from_database(database: Database, codes: DataFrame) -> int:
+    """Delete the instruments in the ``code`` column, and return how many there were. Their bars cascade."""
+    ensure_serving_tables(database)
+
+    def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(database.connect()) as connection, closing(connection.cursor()) as cursor:
+            for some in batched((code for batch in batches for code in batch["code"].to_pylist()), ROWS_PER_STATEMENT):
+                marks = ", ".join([database.placeholder] * len(some))
+                cursor.execute(f"DELETE FROM stocks WHERE code IN ({marks})", some)
+                connection.commit()
+                yield pa.record_batch({"deleted": [cursor.rowcount]})
+
+    counts = codes.select("code").repartition(database.max_connections).mapInArrow(delete, "deleted long")
+    return counts.agg(F.sum("deleted")).first()[0] or 0
+
+
 def _write_partition(database: Database, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with closing(database.connect()) as connection, closing(connection.cursor()) as cursor:
         upsert = partial(_upsert, cursor, database.placeholder)

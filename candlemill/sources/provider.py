@@ -2,7 +2,8 @@
 
 A provider is any picklable ``provider(code, start, end)`` that answers with a pandas frame of ``Open``, ``High``,
 ``Low``, ``Close`` and ``Volume``, dated by a ``Date`` column or by its index. Both dates are inclusive. It may also
-yield several such frames, so that a long answer never has to fit in memory.
+yield several such frames, so that a long answer never has to fit in memory. If it is down altogether, it raises
+`candlemill.errors.ProviderOutageError`, and nothing lands.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -91,7 +92,7 @@ def call_results(landed: DataFrame) -> DataFrame:
 
 
 def _call(provider: Provider, code: str, start: date, end: date) -> Iterator[pa.RecordBatch]:
-    """One answer as Arrow batches. Whatever goes wrong ends it with an error row."""
+    """One answer as Arrow batches. Whatever goes wrong, short of an outage, ends it with an error row."""
     try:
         answer = provider(code, start, end)
         delivered = 0
@@ -100,6 +101,8 @@ def _call(provider: Provider, code: str, start: date, end: date) -> Iterator[pa.
                 yield _as_batch(code, frame, delivered)
                 delivered += len(frame)
     except Exception as error:
+        if getattr(error, "fails_every_call", False):
+            raise
         failure = {"code": code, "position": 0, "error": repr(error)}
         yield pa.RecordBatch.from_pylist([failure], _ANSWERS)
 

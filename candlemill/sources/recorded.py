@@ -3,24 +3,23 @@
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
+import pyarrow.dataset as ds
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.filesystem import qualified
-from candlemill.operators.joins import skew_join
 from candlemill.schemas import MEASURES
-from candlemill.scratch import freeze
 
-ROWS_PER_BUCKET = 1_000_000
+# Each part of the index covers about this many recorded rows.
+ROWS_PER_BUCKET = 100_000_000
+ROWS_PER_FILE = 200_000
 ROW_GROUP_BYTES = 256 * 1024
 
 
@@ -30,58 +29,59 @@ class RecordedFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class RecordedProvider:
-    """Gives each code the answer that it got in the newest run that asked for it.
+    """Gives each code the answer that it got in the run ``run_at``, or by default in the newest that asked for it.
 
-    The recording is hashed into buckets and sorted by code, so a call opens one bucket and reads only the row groups of
-    its own code.
+    Spark sorts the answers and writes an index of the files that hold each. So a call opens its part of the index and
+    its own files, however long other answers are.
     """
 
     uri: str
     buckets: int
+    run_at: datetime | None = None
 
     @classmethod
     def from_raw_bars(cls, raw: DataFrame, folder: str) -> "RecordedProvider":
         """Write the recording to a new folder that the executors can read with Arrow."""
-        buckets = max(1, math.ceil(raw.count() / ROWS_PER_BUCKET))
-        newest = freeze(raw.groupBy("code").agg(F.expr("max(run_at) AS run_at")))
+        spark, small_groups = raw.sparkSession, {"parquet.block.size": ROW_GROUP_BYTES}
+        # Errors are sorted first, so a failed call gives no bars.
+        place = [F.isnull("error"), "seq"]
+        writer = raw.distinct().orderBy("code", "run_at", *place).write
+        writer.options(maxRecordsPerFile=ROWS_PER_FILE, **small_groups).parquet(f"{folder}/answers")
+        answers = spark.read.schema(raw.schema).parquet(f"{folder}/answers")
+        buckets = max(1, math.ceil(answers.count() / ROWS_PER_BUCKET))
         (
-            skew_join(raw, newest, ["code", "run_at"], "left_semi")
-            .distinct()
-            .withColumn("bucket", F.expr(f"crc32(CAST(code AS BINARY)) % {buckets}"))
-            .orderBy("bucket", "code", F.isnull("error"), "seq")
-            .drop("run_at", "seq")
-            .write.option("parquet.block.size", ROW_GROUP_BYTES)
-            .parquet(folder, partitionBy="bucket")
+            answers.groupBy("code", "run_at", F.col("_metadata.file_name").alias("file"))
+            .agg(F.expr("min(seq) AS seq"), F.expr("count(error) = 0 AS sound"))
+            .withColumn("bucket", F.crc32("code") % buckets)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", "code", "sound", "seq")
+            .write.options(**small_groups)
+            .parquet(f"{folder}/index", partitionBy="bucket")
         )
-        return cls(qualified(raw.sparkSession, folder).replace("s3a://", "s3://", 1), buckets)
+        return cls(qualified(spark, folder).replace("s3a://", "s3://", 1), buckets)
+
+    def of_run(self, run_at: datetime) -> "RecordedProvider":
+        """The provider as it answered in one run."""
+        return replace(self, run_at=run_at)
 
     def __call__(self, code: str, start: date, end: date) -> Iterator[pd.DataFrame]:
-        for rows in self._recorded(code):
-            # Errors are sorted first, so a failed call gives no bars.
+        for rows in filter(len, self._recorded(code)):
             errors = rows["error"].drop_null()
             if len(errors):
                 raise RecordedFailure(errors[0].as_py())
-            columns = {name.capitalize(): rows[name].to_numpy() for name in ("date", *MEASURES)}
+            columns = {name.capitalize(): rows[name].to_numpy(zero_copy_only=False) for name in ("date", *MEASURES)}
             days = columns["Date"].astype("datetime64[D]")
             wanted = np.isnat(days) | (days >= np.datetime64(start)) & (days <= np.datetime64(end))
             yield pd.DataFrame({name: values[wanted] for name, values in columns.items()})
 
-    def _recorded(self, code: str) -> Iterator[pa.Table]:
-        """A code's rows in their recorded order, one row group at a time."""
+    def _recorded(self, code: str) -> Iterator[pa.RecordBatch]:
+        """A code's rows in their recorded order."""
         system, root = fs.FileSystem.from_uri(self.uri)
-        bucket = f"{root}/bucket={zlib.crc32(code.encode()) % self.buckets}"
-        files = system.get_file_info(fs.FileSelector(bucket, allow_not_found=True))
-        parts = [file for file in files if file.base_name.startswith("part-")]
-        for part in sorted(parts, key=lambda file: (int(file.base_name.split("-")[1]), file.path)):
-            with pq.ParquetFile(part.path, filesystem=system) as file:
-                for group in _row_groups_with(code, file):
-                    rows = file.read_row_group(group, use_threads=False)
-                    yield rows.filter(pc.equal(rows["code"], code))
-
-
-def _row_groups_with(code: str, file: pq.ParquetFile) -> Iterator[int]:
-    column = file.schema.names.index("code")
-    for group in range(file.num_row_groups):
-        codes = file.metadata.row_group(group).column(column).statistics
-        if codes is None or not codes.has_min_max or codes.min <= code <= codes.max:
-            yield group
+        bucket, own = f"{root}/index/bucket={zlib.crc32(code.encode()) % self.buckets}", ds.field("code") == code
+        if system.get_file_info(bucket).type == fs.FileType.NotFound:
+            return
+        entries = ds.dataset(bucket, filesystem=system).to_table(filter=own, use_threads=False).to_pylist()
+        run_at = self.run_at or max((entry["run_at"] for entry in entries), default=None)
+        for file in (entry["file"] for entry in entries if entry["run_at"] == run_at):
+            answers = ds.dataset(f"{root}/answers/{file}", filesystem=system)
+            yield from answers.to_batches(filter=own & (ds.field("run_at") == run_at), use_threads=False)

@@ -1,14 +1,18 @@
 """The store: a folder with the instrument table, the price table and what jobs keep beside them."""
 
+from collections import Counter
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, TimestampNTZType
 
-from candlemill.operators.merge import bar_rule, stamp_new_rows, with_slots
-from candlemill.schemas import BAR_KEY, STOCK_PRICES, STOCKS, extended
-from candlemill.scratch import staged
-from candlemill.sources.table import Table, TableSpec, by_hash, by_month
+from candlemill.filesystem import exists, read_note, write_note
+from candlemill.operators import merge
+from candlemill.operators.joins import fits_broadcast
+from candlemill.schemas import BAR_KEY, STOCK_PRICES, STOCKS, extended, struct_of
+from candlemill.sources.table import DEFAULT_SHARDS, Table, TableSpec, by_hash, by_month
 
 # The delivery that last wrote a row: when it was made, and its number among those of that time.
 SOURCE_COLUMNS = {"source_at": TimestampNTZType(), "source_seq": LongType()}
@@ -27,15 +31,38 @@ PRICE_TABLE = TableSpec(
     by_month("date"),
 )
 
+# For each day, the last delivery that repeated its bar unchanged. An older one that arrives late must still lose to it,
+# and keeping it here spares the price table a rewrite.
+CONFIRMATIONS = TableSpec(
+    "price_confirmations",
+    struct_of(stock_code=StringType(), first_day=DateType(), sources=ArrayType(struct_of(**SOURCE_COLUMNS))),
+    ("stock_code", "first_day"),
+    by_month("first_day"),
+)
+
+
+class PriceTotals(NamedTuple):
+    """The number of stored bars, and a number that no stored id exceeds."""
+
+    bars: int
+    last_id: int
+
 
 class Store:
-    """The tables under one root folder, on any file system that Spark can write to."""
+    """The tables under one root folder, on any file system that Spark can write to.
+
+    Tables with a row per instrument are created with ``shards`` partitions. A change rewrites only the shards that it
+    touches, so choose about one for each million instruments.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
+        if shards < 1:
+            raise ValueError("a store has at least one shard")
         self.spark = spark
         self.root = root.rstrip("/")
-        self.instrument_table = Table(spark, self.root, INSTRUMENT_TABLE)
-        self.price_table = Table(spark, self.root, PRICE_TABLE)
+        self.shards = shards
+        self.instrument_table = self.table(INSTRUMENT_TABLE)
+        self.price_table = self.table(PRICE_TABLE)
 
     def ensure_tables(self) -> "Store":
         """Create the instrument and price tables if they are absent. Existing data stays."""
@@ -44,32 +71,72 @@ class Store:
         return self
 
     def table(self, spec: TableSpec) -> Table:
-        """Another table of this store, created if it is absent."""
-        return Table(self.spark, self.root, spec).create()
+        """A table of this store. Its first write creates it."""
+        return Table(self.spark, self.root, spec, self.shards)
 
     def stocks(self) -> DataFrame:
         """The stored instruments."""
-        return self.instrument_table.read().selectExpr(*STOCKS.names)
+        return self._existing(self.instrument_table).read().selectExpr(*STOCKS.names)
 
     def prices(self, since: date | None = None) -> DataFrame:
         """The stored bars, or those from a day on; earlier months are then not opened."""
         recent = f"month >= DATE '{since.replace(day=1)}' AND date >= DATE '{since}'" if since else ""
-        return self.price_table.read(recent or "true").selectExpr(*STOCK_PRICES.names)
+        return self._existing(self.price_table).read(recent or "true").selectExpr(*STOCK_PRICES.names)
 
-    def upsert_prices(self, deliveries: DataFrame) -> None:
-        """Insert or overwrite bars, unless a later delivery has already written them.
+    def judge(self, deliveries: DataFrame, scope: DataFrame) -> DataFrame:
+        """What ``deliveries`` would do to the price table. Stage this, and pass it to `upsert_prices`.
 
         ``deliveries`` has one row per bar, with its measures, the ``created_at`` that it gets if it is new, and
-        `SOURCE_COLUMNS`.
+        `SOURCE_COLUMNS`. ``scope`` is cheap to read, and has at least their values of ``stock_code`` and ``date``. No
+        other month is opened, and the bars of other instruments are not shuffled.
         """
-        self.price_table.create()
-        with staged(with_slots(deliveries)) as slotted:
-            bounds = (
-                slotted.select("task")
-                .unionByName(self.prices().select("id"), allowMissingColumns=True)
-                .selectExpr("greatest(max(id), 0) AS last_id", "max(task) + 1 AS tasks")
-                .first()
-            )
-            if bounds.tasks:
-                stamped = stamp_new_rows(slotted, bounds.last_id, bounds.tasks)
-                self.price_table.merge(stamped, bar_rule())
+        months = [row[0] for row in scope.select(F.trunc("date", "month")).dropna().distinct().collect()]
+        nearby = [table.create().read_partitions(months) for table in (self.price_table, self.table(CONFIRMATIONS))]
+        codes = scope.select("stock_code").distinct()
+        if fits_broadcast(codes):
+            nearby = [rows.join(F.broadcast(codes), "stock_code", "left_semi") for rows in nearby]
+        return merge.with_slots(merge.judge_deliveries(deliveries, *nearby))
+
+    def upsert_prices(self, judged: DataFrame) -> Counter[str]:
+        """Write what `judge` found to be pending, and return the number of bars with each effect.
+
+        Only months with a new or altered bar are rewritten. After a stop, judging and upserting again completes the
+        change and gives the same counts.
+        """
+        groups = (
+            judged.groupBy("effect", "pending", F.trunc("date", "month").alias("month"))
+            .agg(F.expr("count(*) AS bars"), F.expr("max(task) + 1 AS tasks"), F.expr("max(place) + 1 AS places"))
+            .collect()
+        )
+        repeats = [group for group in groups if group.pending and group.effect == merge.UNCHANGED]
+        changes = [group for group in groups if group.pending and group.effect != merge.UNCHANGED]
+        pending, repeated = judged.where("pending"), F.col("effect") == merge.UNCHANGED
+        if repeats:
+            confirmed = merge.monthly_confirmations(pending.where(repeated))
+            self.table(CONFIRMATIONS).merge(confirmed, merge.confirmation_rule(), {group.month for group in repeats})
+        if changes:
+            before, tasks = self.price_totals(), max(group.tasks for group in changes)
+            stamped = merge.stamp_new_rows(pending.where(~repeated), before.last_id, tasks)
+            self.price_table.put(stamped, {group.month for group in changes})
+            added = sum(group.bars for group in changes if group.effect == merge.INSERTED)
+            used_ids = tasks * max(group.places for group in changes)
+            self._note_totals(PriceTotals(before.bars + added, before.last_id + used_ids))
+        return sum((Counter({group.effect: group.bars}) for group in groups), Counter())
+
+    def price_totals(self) -> PriceTotals:
+        """The totals that the last write noted. They are counted anew only if the files have changed since."""
+        match (read_note(self.spark, f"{self.root}/price_totals") or "").split():
+            case [bars, last_id, version] if version == self.price_table.version():
+                return PriceTotals(int(bars), int(last_id))
+        return self._note_totals(PriceTotals(*self.prices().selectExpr("count(*)", "greatest(max(id), 0)").first()))
+
+    def _existing(self, table: Table) -> Table:
+        """A mistyped root must not pass for an empty market."""
+        if not exists(self.spark, table.path):
+            raise FileNotFoundError(f"{self.root} has no table {table.spec.name}")
+        return table
+
+    def _note_totals(self, totals: PriceTotals) -> PriceTotals:
+        note = f"{totals.bars} {totals.last_id} {self.price_table.version()}"
+        write_note(self.spark, f"{self.root}/price_totals", note)
+        return totals

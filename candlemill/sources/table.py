@@ -3,24 +3,28 @@
 Every change is an ordinary Spark write. Partitions are replaced by dynamic partition overwrite, which touches the table
 only once all tasks have succeeded, so a lost executor or a failed job leaves it as it was. The final swap goes
 partition by partition: a writer that is killed just then leaves some old and some new, and running it again completes
-the change. A table may have one writer at a time.
+the change. A table may have one writer at a time. Reading it changes no file.
 
 Rows are written in even slices of the key range. So no task is hot, however large a partition is, and a filter on the
 key skips most files by their statistics.
 """
 
+import hashlib
 import posixpath
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
-from candlemill.filesystem import claim_folder, exists, find, rename
+from candlemill.filesystem import claim_folder, exists, find, read_note, rename
+from candlemill.operators.joins import broadcast_if_small, fits_broadcast
 from candlemill.operators.merge import overwrite_rule, resolve_rows, stack_rows
 from candlemill.schemas import extended
-from candlemill.scratch import staged
+from candlemill.scratch import staged, staging
+
+DEFAULT_SHARDS = 4
 
 
 @dataclass(frozen=True)
@@ -47,9 +51,9 @@ def by_moment(column: str) -> Partitioning:
     return Partitioning("moment", StringType(), f"translate(string({column}), ' :', 'T')")
 
 
-def by_hash(column: str, shards: int = 4) -> Partitioning:
-    """A fixed number of partitions, for a table without a time axis. Each holds many files."""
-    return Partitioning("shard", IntegerType(), f"pmod(hash({column}), {shards})")
+def by_hash(column: str) -> Partitioning:
+    """As many partitions as the table was created with, for a table without a time axis."""
+    return Partitioning("shard", IntegerType(), f"pmod(hash({column}), {{shards}})")
 
 
 @dataclass(frozen=True)
@@ -63,18 +67,25 @@ class TableSpec:
 
 
 class Table:
-    """A table in the folder ``<root>/<name>``, which belongs to it alone."""
+    """A table in the folder ``<root>/<name>``, which belongs to it alone. One that does not exist yet is empty.
+
+    A table that is partitioned `by_hash` gets ``shards`` partitions when it is created, and keeps that number.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, shards: int = DEFAULT_SHARDS):
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
+        self._shards = shards
         self._partition = spec.partitioning.name
         self._layout = (self._partition, *spec.key)
 
     def create(self) -> "Table":
-        """Create the table, empty, unless it exists. A folder made by anyone else is refused."""
-        claim_folder(self.spark, self.path)
+        """Make the table ready for its writer: create it, or repair what a killed writer left.
+
+        A folder made by anyone else is refused.
+        """
+        claim_folder(self.spark, self.path, note=str(self._shards))
         self._finish_interrupted_swap()
         return self
 
@@ -90,6 +101,11 @@ class Table:
         """Whether the table has no rows."""
         return self._scan().isEmpty()
 
+    def version(self) -> str:
+        """A digest of the names of the table's files, which every write changes."""
+        names = sorted(file.rsplit("/", 2)[1:] for file in self._scan().inputFiles())
+        return hashlib.sha256(repr(names).encode()).hexdigest()
+
     def insert(self, rows: DataFrame) -> None:
         """Add rows whose keys the table does not hold yet.
 
@@ -116,16 +132,16 @@ class Table:
             self.replace_partitions(fixed)
             self._clear(before - set(self._partitions_of(self._with_partition(fixed))))
 
-    def merge(self, incoming: DataFrame, rule: Column | None = None) -> list:
+    def merge(self, incoming: DataFrame, rule: Column | None = None, touched: Collection | None = None) -> Collection:
         """Upsert rows with distinct keys, by one of the rules in `candlemill.operators.merge`.
 
-        Only the partitions that ``incoming`` touches are read and rewritten; their values are returned. One range
-        shuffle both brings equal keys together and lays the files out by key. ``incoming`` is evaluated more than once,
-        so stage it first if it is costly.
+        Only the partitions that ``incoming`` has ``touched`` are read and rewritten. Their values are looked up unless
+        they are given, and are returned. One range shuffle both brings equal keys together and lays the files out by
+        key. ``incoming`` is evaluated more than once, so stage it first if it is costly.
         """
         self.create()
         incoming = self._with_partition(incoming)
-        touched = self._partitions_of(incoming)
+        touched = self._partitions_of(incoming) if touched is None else touched
         if touched:
             stacked = stack_rows(self._scan_partitions(touched), incoming, self._layout)
             rule = overwrite_rule() if rule is None else rule
@@ -133,6 +149,35 @@ class Table:
             self._overwrite(merged.sortWithinPartitions(*self._layout))
         return touched
 
+    def put(self, changes: DataFrame, touched: Collection | None = None) -> None:
+        """Like `merge` without a rule, for staged rows that are few beside those in their partitions.
+
+        If their keys fit a broadcast, the stored rows are copied where they are, without a shuffle.
+        """
+        self.create()
+        changes = self._with_partition(changes)
+        keys, touched = changes.select(*self.spec.key), self._partitions_of(changes) if touched is None else touched
+        if touched and fits_broadcast(keys):
+            kept = self._scan_partitions(touched).join(F.broadcast(keys), keys.columns, "left_anti")
+            together = kept.unionByName(changes.repartitionByRange(*self._layout))
+            self._overwrite(together.sortWithinPartitions(*self._layout))
+        else:
+            self.merge(changes, touched=touched)
+
+    def revise(self, batch: DataFrame, revised: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the rows that have a key in ``batch`` by ``revised(those rows, batch)``.
+
+        Only the partitions of those keys are read, and only those in which a row really changes are rewritten.
+        """
+        self.create()
+        with staging() as stage:
+            batch = stage(batch)
+            keys = batch.select(*self.spec.key).distinct()
+            nearby = self.read_partitions(self._partitions_of(self._with_partition(keys)))
+            stored = stage(nearby.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+            rows = revised(stored, batch)
+            self.put(stage(rows.selectExpr(*self._declared(rows)).subtract(stored.select(*self.spec.schema.names))))
+
     def delete(self, matching: DataFrame) -> None:
         """Delete the rows that equal a row of ``matching`` in all of its columns."""
         self.create()
@@ -154,11 +199,14 @@ class Table:
         self._clear(emptied)
 
     def _finish_interrupted_swap(self) -> None:
-        """Put back a partition that a killed writer had taken away but not yet replaced."""
+        """Put back a partition that a killed writer had taken away but not yet replaced.
+
+        A writer that left task output under ``_temporary`` had not begun to swap, and its partitions may lack rows.
+        """
         for waiting in find(self.spark, self.path, f".spark-staging-*/{self._partition}=*"):
-            target = f"{self.path}/{posixpath.basename(waiting)}"
-            if not exists(self.spark, target):
-                rename(self.spark, waiting, target)
+            job, name = posixpath.split(waiting)
+            if not (exists(self.spark, f"{self.path}/{name}") or exists(self.spark, f"{job}/_temporary")):
+                rename(self.spark, waiting, f"{self.path}/{name}")
 
     def _clear(self, values: Collection) -> None:
         """Overwrite partitions with nothing; dynamic overwrite skips those that get no rows."""
@@ -168,12 +216,14 @@ class Table:
 
     def _scan(self) -> DataFrame:
         schema = extended(self.spec.schema, **{self._partition: self.spec.partitioning.type})
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _scan_partitions(self, values: Collection) -> DataFrame:
         kind = self.spec.partitioning.type.simpleString()
         literals = ", ".join(f"CAST('{value}' AS {kind})" for value in values)
-        return self._scan().where(f"{self._partition} IN ({literals})")
+        return self._scan().where(f"{self._partition} IN ({literals})" if values else "false")
 
     def _declared(self, rows: DataFrame) -> list[str]:
         """The table's columns, taken from ``rows``. Those that the rows lack are null."""
@@ -184,7 +234,8 @@ class Table:
         ]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._declared(rows), f"{self.spec.partitioning.expression} AS {self._partition}")
+        value = self.spec.partitioning.expression.format(shards=read_note(self.spark, self.path) or DEFAULT_SHARDS)
+        return rows.selectExpr(*self._declared(rows), f"{value} AS {self._partition}")
 
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]

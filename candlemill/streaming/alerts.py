@@ -1,5 +1,6 @@
 """Alerts on incoming closes that are far from the last stored one."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from candlemill.functions.money import moved_more_than
 from candlemill.operators.history import closes_since
 from candlemill.operators.joins import skew_join
 from candlemill.schemas import PRICE, RAW_BARS, struct_of
-from candlemill.scratch import freeze, staged
+from candlemill.scratch import staged
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_day
 from candlemill.streaming.landing import Landing
@@ -66,33 +67,40 @@ def price_alerts(closes: DataFrame, stored: DataFrame, percent: int) -> DataFram
 class _RecentCloses:
     """The positive stored closes that can serve as a base from some day on.
 
-    The whole price table is read again only if a batch reaches further back than all before it.
+    The whole price table is read again only if its files have changed, or a batch reaches further back than before.
     """
 
-    def __init__(self, prices: DataFrame):
-        self._priced = prices.where("close > 0")
-        self._since: date | None = None
-        self._closes = self._priced
-
-    def since(self, day: date) -> DataFrame:
-        if self._since is None or day < self._since:
-            self._closes = freeze(closes_since(self._priced, day))
-            self._since = day
+    def __init__(self):
+        self._staged = ExitStack()
+        self._files: list[str] = []
+        self._since = date.max
+        self._closes: DataFrame | None = None
+
+    def since(self, day: date, prices: DataFrame) -> DataFrame:
+        files = sorted(prices.inputFiles())
+        if self._closes is None or day < self._since or files != self._files:
+            self._staged.close()
+            self._closes = self._staged.enter_context(staged(closes_since(prices.where("close > 0"), day)))
+            self._files, self._since = files, day
         return self._closes
 
 
-def stream_price_alerts(store: Store, landing: Landing, prices: DataFrame, percent: int = 5) -> StreamingQuery:
+def stream_price_alerts(
+    store: Store, landing: Landing, prices: DataFrame | None = None, percent: int = 5
+) -> StreamingQuery:
     """Keep one alert per instrument and day in `PRICE_ALERTS`.
 
-    If an earlier trigger arrives late, it takes the place of the one that raised the alert.
+    Closes are compared with ``prices``, or by default with the store's bars as they are at each batch. If an earlier
+    trigger arrives late, it takes the place of the one that raised the alert.
     """
-    table, recent = store.table(PRICE_ALERTS), _RecentCloses(prices)
+    table, recent = store.table(PRICE_ALERTS), _RecentCloses()
     earliest = F.expr("IF(old IS NULL OR new.seq < old.seq, new, old)")
 
     def apply(raw: DataFrame) -> None:
         with staged(incoming_closes(raw)) as closes:
             first_day = closes.agg(F.min("date")).first()[0]
             if first_day:
-                table.merge(price_alerts(closes, recent.since(first_day), percent), earliest)
+                bases = recent.since(first_day, store.prices() if prices is None else prices)
+                table.merge(price_alerts(closes, bases, percent), earliest)
 
     return landing.start(landing.read(store.spark, RAW_BARS), store, PRICE_ALERTS.name, apply)

@@ -1,19 +1,12 @@
 """Each instrument's newest moving averages, over a stream of stored bars in any order."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType
 
-from candlemill.functions.money import cents, from_cents
-from candlemill.operators.history import SMA_COLUMNS, SMA_LENGTHS, averages_of_totals
-from candlemill.schemas import PRICE, STOCK_PRICES, struct_of
-from candlemill.scratch import staged
+from candlemill.operators.history import SMA_COLUMNS, SMA_LENGTHS, latest_averages
+from candlemill.schemas import BAR_KEY, PRICE, STOCK_PRICES, struct_of
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_hash
 from candlemill.streaming.landing import Landing
@@ -26,60 +19,34 @@ LIVE_AVERAGES = TableSpec(
         close=PRICE,
         bar_count=LongType(),
         **dict.fromkeys(SMA_COLUMNS, PRICE),
+        bars=ArrayType(struct_of(date=DateType(), close=PRICE)),
     ),
     ("stock_code",),
     by_hash("stock_code"),
 )
 
-# Cents are held as doubles, which is exact at their size and lets NaN stand for a null close.
-_STATE = "bar_count bigint, days array<int>, cents array<double>"
-_TOTALS = "stock_code string, bar_count bigint, day int, cents double, " + ", ".join(
-    f"cents_{length} bigint, closes_{length} bigint" for length in SMA_LENGTHS
-)
-
 
-def _fold_bars(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember an instrument's newest bars, as many as the longest average spans, and sum them."""
-    count, days, closes = state.get if state.exists else (0, [], [])
-    for bars in arrivals:
-        count += len(bars)
-        days = np.append(days, bars["day"]).astype(int)
-        newest = np.argsort(-days)[: max(SMA_LENGTHS)]
-        days, closes = days[newest], np.append(closes, bars["cents"])[newest]
-    state.update((count, days.tolist(), closes.tolist()))
-    row = {"stock_code": key[0], "bar_count": count, "day": days[0], "cents": closes[0]}
-    for length in SMA_LENGTHS:
-        row[f"cents_{length}"] = int(np.nansum(closes[:length]))
-        row[f"closes_{length}"] = np.count_nonzero(~np.isnan(closes[:length]))
-    yield pd.DataFrame([row])
+def stream_moving_averages(store: Store, landing: Landing) -> StreamingQuery:
+    """Keep `LIVE_AVERAGES` current. A bar may land any time late and any number of times; its last close counts."""
+    table, bars = store.table(LIVE_AVERAGES), landing.read(store.spark, STOCK_PRICES).select(*BAR_KEY, "close")
+    return landing.start(bars, store, LIVE_AVERAGES.name, lambda batch: table.revise(batch, revised_averages))
 
 
-def stream_moving_averages(store: Store, landing: Landing) -> StreamingQuery:
-    """Keep `LIVE_AVERAGES` current. Each bar must land once; it may land any time late.
+def revised_averages(rows: DataFrame, bars: DataFrame) -> DataFrame:
+    """Rows of `LIVE_AVERAGES` after more bars have landed.
 
-    The state per instrument has a fixed size, however long its history grows.
+    A row remembers the days that it has counted, which the calendar bounds, and the closes that its averages span.
     """
-    table = store.table(LIVE_AVERAGES)
-    averages = (
-        landing.read(store.spark, STOCK_PRICES)
-        .select(
-            "stock_code",
-            F.unix_date("date").alias("day"),
-            cents("close").cast("double").alias("cents"),
-        )
-        .groupBy("stock_code")
-        .applyInPandasWithState(_fold_bars, _TOTALS, _STATE, "update", GroupStateTimeout.NoTimeout)
-        .select(
-            "stock_code",
-            F.date_from_unix_date("day").alias("date"),
-            from_cents("bigint(cents)").alias("close"),
-            "bar_count",
-            *averages_of_totals(),
-        )
+    remembered = rows.selectExpr("stock_code", "inline(bars)", "false AS fresh")
+    closes = (
+        remembered.unionByName(bars.withColumn("fresh", F.lit(True)))
+        .groupBy(*BAR_KEY)
+        .agg(F.expr("IF(bool_or(fresh), max(close) FILTER (WHERE fresh), max(close)) AS close"))
     )
+    kept = f"struct(date, IF(recency <= {max(SMA_LENGTHS)}, close, NULL) AS close)"
+    return latest_averages(closes, bars=F.expr(f"sort_array(collect_list({kept}))"))
 
-    def apply(updated: DataFrame) -> None:
-        with staged(updated) as batch:
-            table.merge(batch)
 
-    return landing.start(averages, store, LIVE_AVERAGES.name, apply)
+def live_averages(store: Store) -> DataFrame:
+    """The averages that `stream_moving_averages` has written so far."""
+    return store.table(LIVE_AVERAGES).read().drop("bars")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType
 
 from candlemill.operators.instruments import with_default_type, with_problems
-from candlemill.operators.merge import edit_rule
+from candlemill.operators.merge import edit_rule, resolve_rows, stack_rows
 from candlemill.schemas import LISTING_UPDATES, extended
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_month
@@ -32,10 +32,14 @@ def apply_updates(store: Store, updates: DataFrame) -> None:
         )
         .select("code", "created_at", "edit.*")
     )
-    store.instrument_table.merge(latest_edits, edit_rule())
+    store.instrument_table.revise(latest_edits, _edited)
     store.table(REJECTED_UPDATES).merge(checked.where("NOT accepted").drop("accepted").distinct())
 
 
+def _edited(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    return resolve_rows(stack_rows(stored, edits, ["code"]), ["code"], edit_rule())
+
+
 def stream_instrument_updates(store: Store, landing: Landing) -> StreamingQuery:
     """Run `apply_updates` on each drop. Late and repeated edits do not change the outcome."""
     updates = landing.read(store.ensure_tables().spark, LISTING_UPDATES)

@@ -98,10 +98,14 @@ def stream_ingest_monitor(store: Store, landing: Landing) -> StreamingQuery:
     return landing.start(raw, store, INGEST_COUNTS.name, lambda batch: INGEST_COUNTS.add(store, batch))
 
 
-def stream_request_traffic(store: Store, landing: Landing, stocks: DataFrame) -> StreamingQuery:
-    """Keep `REQUEST_TRAFFIC`: the number of history requests per clock hour and status."""
+def stream_request_traffic(store: Store, landing: Landing, stocks: DataFrame | None = None) -> StreamingQuery:
+    """Keep `REQUEST_TRAFFIC`: the number of history requests per clock hour and status.
+
+    Codes are looked up in ``stocks``, or by default in the store's instruments as they are at each batch.
+    """
 
     def apply(requests: DataFrame) -> None:
-        REQUEST_TRAFFIC.add(store, with_status(requests, stocks).withColumn("hour_start", hour_start("requested_at")))
+        answered = with_status(requests, store.stocks() if stocks is None else stocks)
+        REQUEST_TRAFFIC.add(store, answered.withColumn("hour_start", hour_start("requested_at")))
 
     return landing.start(landing.read(store.spark, HISTORY_REQUESTS), store, REQUEST_TRAFFIC.name, apply)

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, DecimalType, LongType, StringType, TimestampNTZType
 
-from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments
-from candlemill.operators.fetches import accepted_bars, fetch_outcomes
+from candlemill.filesystem import read_note, write_note
+from candlemill.functions.time import newest_first
+from candlemill.jobs.collector import FETCH_REPORTS, load_days, register_instruments
+from candlemill.operators.fetches import accepted_bars, fetch_outcomes, fetched_days
 from candlemill.operators.snapshot import newest_bars, with_change
 from candlemill.schemas import BAR_KEY, PRICE, RAW_BARS, struct_of
+from candlemill.scratch import staged
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_hash
 from candlemill.streaming.landing import Landing
@@ -43,8 +46,9 @@ def stream_price_refresh(store: Store, landing: Landing, listings: DataFrame, lo
     register_instruments(store, listings, load_time)
 
     def apply(raw: DataFrame) -> None:
-        load_bars(store, listings, raw)
-        store.table(FETCH_REPORTS).merge(fetch_outcomes(raw, listings))
+        with staged(fetched_days(raw)) as days:
+            load_days(store, listings, days)
+            store.table(FETCH_REPORTS).merge(fetch_outcomes(days, listings))
 
     return landing.start(landing.read(store.spark, RAW_BARS), store, "price_refresh", apply)
 
@@ -56,24 +60,30 @@ def stream_quotes(store: Store, landing: Landing, listings: DataFrame, prices: D
     runs that delivered them, are all that a quote has to remember.
     """
     table = store.table(LIVE_QUOTES)
-    if table.is_empty():
+    # Only a note shows that the first quotes are complete: a writer that was killed may have left some of them.
+    if read_note(store.spark, f"{table.path}_seeded") is None:
         stored = prices.withColumn("run_at", F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
-        table.replace_partitions(_quotes(stored))
+        table.replace(_revised_quotes(table.create().read(), newest_bars(stored, 2)))
+        write_note(store.spark, f"{table.path}_seeded", "")
 
     def apply(raw: DataFrame) -> None:
-        remembered = table.read().selectExpr("stock_code", "inline(bars)")
-        delivered = accepted_bars(raw, listings).select(*remembered.columns)
-        current = (
-            delivered.union(remembered.repartition("stock_code"))
-            .groupBy(*BAR_KEY)
-            .agg(F.expr("max(struct(run_at, close, volume)) AS newest"))
-            .select(*BAR_KEY, "newest.*")
-        )
-        table.replace_partitions(_quotes(current))
+        newest_days = F.dense_rank().over(newest_first()).alias("recency")
+        table.revise(accepted_bars(raw, listings).select("*", newest_days).where("recency <= 2"), _revised_quotes)
 
     return landing.start(landing.read(store.spark, RAW_BARS), store, LIVE_QUOTES.name, apply)
 
 
+def _revised_quotes(quotes: DataFrame, delivered: DataFrame) -> DataFrame:
+    remembered = quotes.selectExpr("stock_code", "inline(bars)")
+    return _quotes(
+        remembered.union(delivered.select(*remembered.columns))
+        .repartition("stock_code")
+        .groupBy(*BAR_KEY)
+        .agg(F.expr("max(struct(run_at, close, volume)) AS newest"))
+        .select(*BAR_KEY, "newest.*")
+    )
+
+
 def _quotes(bars: DataFrame) -> DataFrame:
     newest_first = f"sort_array(collect_list(struct({', '.join(_QUOTED_BAR.names)})), false)"
     return with_change(

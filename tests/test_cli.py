@@ -36,8 +36,9 @@ def saved(tmp_path):
     return save
 
 
-def test_collecting_the_watchlist_succeeds_although_most_fetches_fail(store, capsys):
-    assert run("collect", "--store", store.root, "--provider", f"{__name__}:indices_only", "--run-at", RUN_1) == 0
+@pytest.mark.parametrize("command", ["collect", "refresh"])
+def test_collecting_the_watchlist_succeeds_although_most_fetches_fail(store, capsys, command):
+    assert run(command, "--store", store.root, "--provider", f"{__name__}:indices_only", "--run-at", RUN_1) == 0
 
     assert closes(store) == {"KS11": {MAR: 2650.12}, "KQ11": {MAR: 2650.12}}
     assert "failed|   10" in capsys.readouterr().out
@@ -70,6 +71,7 @@ def test_a_store_is_migrated_refreshed_thinned_and_published(spark, store, saved
         ("delist", "--delistings", delistings),
         ("publish", "--documents", tmp_path / "site", "--today", MAR),
         ("sync", "--sqlite", tmp_path / "market.db"),
+        ("document", "--code", "A", "--today", MAR, "--days", 30),
         ("history", "--code", "A", "--today", MAR, "--output", tmp_path / "history"),
     ]
 

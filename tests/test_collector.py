@@ -3,16 +3,19 @@
 import math
 from datetime import date
 
+import pandas as pd
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from candlemill import schemas
-from candlemill.errors import ConstraintError
+from candlemill.errors import ConstraintError, ProviderOutageError, RunAbandonedError
 from candlemill.jobs import collector, refresh
+from candlemill.operators import joins
 from candlemill.operators.instruments import split_orphans
 from candlemill.plans.sandbox import new_store
 from candlemill.sources.bar_files import read_export_folder
+from candlemill.sources.store import Store
 from candlemill.sources.table import Table
 from tests import builders
 from tests.builders import FEB, JAN, MAR, RUN_1, RUN_2, RUN_3, STORED_AT, closes, data_files, listings, raw_bars
@@ -87,6 +90,34 @@ def test_corrections_reach_back_730_days_and_leave_other_months_alone(spark, sto
     assert january and january <= data_files(store.root)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
+def test_only_months_with_a_new_or_altered_bar_are_rewritten(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}, "B": {FEB: 7}})
+    january = data_files(f"{store.price_table.path}/month=2024-01-01")
+    load = store, listings(spark, "A"), raw_bars(spark, RUN_1, {"A": [(JAN, 1), (FEB, 3), (MAR, 4)]})
+
+    effects = collector.load_bars(*load)
+    files = data_files(store.root)
+
+    assert collector.load_bars(*load) == effects == {"unchanged": 1, "changed": 1, "inserted": 1}
+    assert january <= files == data_files(store.root)
+    assert closes(store) == {"A": {JAN: 1, FEB: 3, MAR: 4}, "B": {FEB: 7}}
+
+
+def test_a_load_reads_each_raw_row_once_for_bars_and_report_together(spark, store):
+    raw, seen = raw_bars(spark, RUN_1, {"A": [(JAN, 1)] * 5000, "B": "timed out"}), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    collector.collect(store, listings(spark, "AB"), raw.mapInArrow(counted, raw.schema), RUN_1)
+
+    assert seen.value == 5001
+
+
 def test_the_index_list_wins_and_registering_again_writes_nothing(spark, store):
     builders.fill(store, {"A": []})
     entries = [(1, "A", "as index", "index"), (2, "A", "as stock", "stock"), (3, "B", "untyped", None)]
@@ -136,6 +167,23 @@ def test_a_folder_of_exports_is_loaded_by_header_and_reported(spark, store, tmp_
     assert sorted(report.collect()) == [("007", 2, "ok"), ("B", 2, "bad_line")]
 
 
+def test_a_sound_file_is_told_which_of_its_bars_came_too_late(spark, store):
+    collector.collect(store, listings(spark, "A"), raw_bars(spark, RUN_2, {"A": [(JAN, 1)]}), RUN_2)
+    header = "Date,Open,High,Low,Close,Volume\n"
+    exports = [
+        (1, RUN_1, "A", f"{header}{JAN},,,,9,\n{FEB},,,,8,\n{FEB},,,,9,\n{MAR},,,,9,"),
+        (2, RUN_3, "A", f"{header}{MAR},,,,5,"),
+        (3, RUN_3, "A", None),
+    ]
+
+    for _ in range(2):
+        collector.load_files(store, builders.frame(spark, schemas.BAR_FILES, exports))
+
+    assert closes(store) == {"A": {JAN: 1, FEB: 9, MAR: 5}}
+    report = store.table(collector.FILE_REPORTS).read().select("file_id", "status", "stored_bars", "superseded_bars")
+    assert sorted(report.collect()) == [(1, "ok", 1, 2), (2, "ok", 1, 0), (3, "empty", 0, 0)]
+
+
 @pytest.fixture
 def two_runs(spark, store):
     builders.fill(store, {"A": {JAN: 1, FEB: 2}})
@@ -182,6 +230,37 @@ def test_a_run_without_answers_is_recorded_and_a_finished_run_is_skipped(two_run
     assert [row.status for row in store.table(collector.FETCH_REPORTS).read().collect()] == ["empty", "empty"]
 
 
+def test_a_run_scans_the_bars_neither_for_their_ids_nor_for_their_number(two_runs, store, monkeypatch):
+    store.price_totals()
+
+    with monkeypatch.context() as patch:
+        patch.delattr(Store, "prices")
+        ledger = refresh.refresh_pending_runs(*two_runs, AT_ONCE)
+
+    assert sorted(row.table_rows for row in ledger.collect()) == [3, 4]
+    assert closes(store) == {"A": {JAN: 1, FEB: 5, MAR: 4}, "B": {MAR: 9}}
+
+
+def test_a_fetch_that_dies_is_tried_again_until_its_run_is_given_up(spark, store):
+    def down(code, start, end):
+        raise ProviderOutageError("no route")
+
+    def up(code, start, end):
+        return pd.DataFrame({"Date": [end], "Open": 1, "High": 1, "Low": 1, "Close": {"A": 2}[code], "Volume": 1})
+
+    providers = iter([down, down, down, down, up])
+    collect = store, listings(spark, "AB"), lambda: next(providers)
+
+    for _ in range(2):
+        with pytest.raises(RunAbandonedError):
+            refresh.fetch_and_refresh(*collect, RUN_1, AT_ONCE)
+        refresh.fetch_and_refresh(*collect, RUN_2, AT_ONCE)
+
+    assert closes(store) == {"A": {RUN_2.date(): 2}}
+    outcomes = store.table(refresh.RUN_OUTCOMES).read().collect()
+    assert sorted(outcomes) == [(RUN_1, 3, False, 0, 0, 0, 0), (RUN_2, 2, True, 1, 0, 1, 1)]
+
+
 def test_broken_rules_are_not_retried():
     attempts = []
 

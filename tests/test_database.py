@@ -4,7 +4,7 @@ from contextlib import closing
 
 import pytest
 
-from candlemill.jobs import publish
+from candlemill.jobs import maintenance, publish
 from candlemill.plans import loading, streams_sql
 from candlemill.sources.database import Database, read_database, sqlite_database, upsert_into_database
 from candlemill.sources.inputs import read_tables
@@ -65,3 +65,16 @@ def test_a_refused_bar_rolls_back_its_own_instrument_only(spark, database):
     assert query(database, "SELECT stock_code, close FROM stock_prices") == [("A", 2), ("A", 3), ("B", 1)]
     assert query(database, "SELECT id, created_at FROM stock_prices")[:2] == stamps
     assert query(database, "SELECT code FROM stocks") == [("A",), ("B",), ("C",)]
+
+
+def test_a_delisted_instrument_leaves_the_database_unless_it_is_listed_again(spark, store, database):
+    builders.fill(store, {code: {JAN: 1} for code in ("BACK", "GONE", "KEPT")})
+    upsert_into_database(database, builders.stocks(spark, ["FOREIGN"]), builders.prices(spark, {}))
+    publish.sync_store(store, database)
+
+    maintenance.cascade_delete(store, builders.stocks(spark, ["BACK", "GONE", "FOREIGN"]))
+    store.instrument_table.insert(builders.stocks(spark, ["BACK"]))
+    publish.sync_store(store, database)
+
+    assert query(database, "SELECT code FROM stocks") == [("BACK",), ("FOREIGN",), ("KEPT",)]
+    assert query(database, "SELECT stock_code FROM stock_prices") == [("KEPT",)]

@@ -75,3 +75,19 @@ def test_a_long_recorded_answer_is_replayed_in_order_across_files(spark, tmp_pat
     assert len(frames) > 1 and pd.concat(frames)["Close"].tolist() == list(range(500))
     assert pd.concat(provider("QUIET", date(2024, 2, 1), FEB))["Close"].tolist() == [2]
     assert not any(len(frame) for frame in provider("ABSENT", JAN, FEB))
+
+
+def test_a_recorded_call_opens_no_file_of_another_answer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recorded, "ROWS_PER_FILE", 50)
+    raw = builders.raw_bars(spark, RUN_1, {"BUSY": [(FEB, n) for n in range(500)], "QUIET": [(JAN, 1)]})
+    raw = raw.union(builders.raw_bars(spark, RUN_2, {"QUIET": [(JAN, 2)]}))
+    provider = recorded.RecordedProvider.from_raw_bars(raw, str(tmp_path))
+
+    # Made up for the test: the other answer's files are corrupted, so opening one would fail.
+    others = [file for file in builders.data_files(tmp_path / "answers") if set(pd.read_parquet(file).code) == {"BUSY"}]
+    for file in others:
+        file.write_bytes(b"not parquet")
+
+    assert len(others) >= 9
+    assert pd.concat(provider("QUIET", JAN, FEB))["Close"].tolist() == [2]
+    assert pd.concat(provider.of_run(RUN_1)("QUIET", JAN, FEB))["Close"].tolist() == [1]

@@ -6,14 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from candlemill.errors import UnknownInstrumentError
+from candlemill.errors import InvalidRangeError, UnknownInstrumentError
 from candlemill.jobs import publish
 from candlemill.operators import dashboard, history, snapshot
 from candlemill.operators.instruments import instrument_universe, union_universes
 from candlemill.sources import documents
 from candlemill.sources.watchlist import DEFAULT_WATCHLIST
 from tests import builders
-from tests.builders import MAR, as_float
+from tests.builders import FEB, MAR, as_float
 from tests.compare import assert_same_rows
 
 CLOSES = {
@@ -153,7 +153,9 @@ def test_a_long_snapshot_is_split_into_pages_that_read_back_whole(spark, tables,
 
     documents.write_snapshot(documents.snapshot_documents(quotes, page_size=4), str(tmp_path))
 
-    assert [(len(page["stocks"]), page["count"]) for page in read_documents(tmp_path)] == [(4, 10), (4, 10), (2, 10)]
+    pages = sorted((page["offset"], len(page["stocks"]), page["count"]) for page in read_documents(tmp_path))
+    assert pages == [(0, 4, 10), (4, 4, 10), (8, 2, 10)]
+    assert {file.parent.name for file in builders.data_files(tmp_path)} == {"snapshot_json"}
     read_back = documents.read_snapshot(spark, str(tmp_path)).drop("instrument_count")
     assert_same_rows(read_back, dashboard.wire_projection(quotes))
 
@@ -168,7 +170,7 @@ def test_a_second_export_replaces_the_first(tables, tmp_path):
 
     assert read_documents(tmp_path) == [
         {"stock": {"code": "NONE", "name": "NONE", "type": "stock"}, "count": 0, "data": []},
-        {"stocks": [], "count": 0},
+        {"stocks": [], "count": 0, "offset": 0},
     ]
 
 
@@ -180,3 +182,30 @@ def test_an_export_never_replaces_a_folder_of_somebody_else(tables, tmp_path):
         publish.export_histories(*tables, str(tmp_path), MAR)
 
     assert (tmp_path / "history_json" / "notes.txt").read_text() == "keep"
+
+
+def test_one_document_is_served_without_opening_earlier_months(store):
+    builders.fill(store, {"A": {date(2023, 12, 1): 9, FEB: 4, MAR: 0}, "B": {MAR: 7}, "NONE": {}})
+    # Made up for the test: December's file is corrupted, so opening it would fail.
+    for file in builders.data_files(f"{store.price_table.path}/month=2023-12-01"):
+        file.write_bytes(b"not parquet")
+
+    served = json.loads(publish.history_document(store, "A", MAR, days=30))
+
+    assert (served["stock"]["code"], served["count"]) == ("A", 2)
+    assert [(bar["close"], bar["sma_5"]) for bar in served["data"]] == [(4, 4), (None, 2)]
+    assert json.loads(publish.history_document(store, "NONE", MAR, days=30))["data"] == []
+    with pytest.raises(InvalidRangeError):
+        publish.history_document(store, "UNKNOWN", MAR, days=29)
+    with pytest.raises(UnknownInstrumentError):
+        publish.history_document(store, "UNKNOWN", MAR)
+
+
+def test_bars_are_restated_for_the_splits_after_them(spark):
+    prices = builders.prices(spark, {"A": [100, None, 40, 22.23, 0, 40.02, 8]})
+
+    adjusted = history.split_adjusted(prices).orderBy("date").collect()
+
+    assert [bar.is_split for bar in adjusted] == [False, False, True, False, False, True, True]
+    assert [bar.factor for bar in adjusted] == pytest.approx([2 / 15, 2 / 15, 0.4, 0.4, 0.4, 0.2, 1])
+    assert (adjusted[2].close, adjusted[2].volume) == pytest.approx((16, 250))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill import scratch
+from candlemill.jobs import collector
 from candlemill.operators import joins
-from candlemill.operators.joins import skew_join
+from candlemill.operators.joins import hot_keys, salted_join, skew_join
 from candlemill.operators.ranking import number_rows, rank_descending
 from candlemill.plans import (
     dashboard,
@@ -20,9 +22,13 @@ from candlemill.plans import (
     quotes,
     requests,
     revisions,
+    steps,
     streams,
 )
-from tests import awkward
+from candlemill.sources.table import Table
+from candlemill.streaming.averages import LIVE_AVERAGES, revised_averages
+from tests import awkward, builders
+from tests.builders import FEB, JAN, RUN_1
 from tests.compare import DataSet, assert_same_rows
 from tests.test_queries_match_sql import STATEMENTS
 
@@ -33,6 +39,8 @@ SHUFFLES = {
     quotes.history_range_presets: 1,
     quotes.period_candles: 1,
     quotes.price_history: 2,
+    quotes.split_adjusted_history: 1,
+    steps.attach_quotes: 2,
     dashboard.dashboard_chart_series: 2,
     quality.implausible_bars: 1,
     quality.missing_bar_gaps: 1,
@@ -47,6 +55,8 @@ SHUFFLES = {
     indicators.yearly_highs_lows: 1,
     indicators.max_drawdown: 1,
     indicators.price_streaks: 1,
+    indicators.backtest_trend_strategy: 1,
+    indicators.value_at_risk: 1,
     requests.approx_hot_codes: 1,
     ingest.isolate_failed_symbols: 3,
     revisions.price_change_feed: 4,
@@ -106,6 +116,49 @@ def test_history_pushes_its_range_and_its_codes_into_the_scan(spark, folder, pla
     assert "created_at" not in explained
 
 
+@pytest.fixture
+def written(monkeypatch, plan) -> list[str]:
+    """The plans of all that is staged, frozen or written to a table from now on."""
+    plans, to_scratch, to_table = [], scratch._write_and_read, Table._overwrite
+
+    def write_to_scratch(rows: DataFrame, folder: str) -> DataFrame:
+        plans.append(plan(rows))
+        return to_scratch(rows, folder)
+
+    def write_to_table(table: Table, rows: DataFrame) -> None:
+        plans.append(plan(rows))
+        to_table(table, rows)
+
+    monkeypatch.setattr(scratch, "_write_and_read", write_to_scratch)
+    monkeypatch.setattr(Table, "_overwrite", write_to_table)
+    return plans
+
+
+def test_the_snapshot_scans_the_bars_once_and_shuffles_two_per_instrument(spark, folder, plan, written):
+    last = plan(quotes.market_snapshot(spark, folder))
+
+    plans = "".join([*written, last])
+    assert plans.count("stock_prices.parquet") == 1 and "row_number(), 2, Partial" in plans
+    assert not re.search("Python|Pandas|Arrow", plans)
+
+
+def test_an_upsert_opens_only_its_months_and_copies_stored_bars_without_a_shuffle(spark, store, written):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}})
+    written.clear()
+
+    collector.load_bars(store, builders.listings(spark, "A"), builders.raw_bars(spark, RUN_1, {"A": [(FEB, 3)]}))
+
+    scans = re.findall(r"/stock_prices\]\n(.*)", "".join(written))
+    assert len(scans) == 2 and all(re.match("PartitionFilters: .*2024-02-01", scan) for scan in scans)
+    assert operators(written[-1])["Exchange"] == operators(written[-1])["BroadcastHashJoin"] == 1
+
+
+def test_live_averages_are_computed_without_python(spark, store, plan):
+    revised = revised_averages(scratch.freeze(store.table(LIVE_AVERAGES).read()), builders.prices(spark, {"A": [1]}))
+
+    assert not re.search("Python|Pandas|Arrow", plan(revised))
+
+
 def test_leaders_are_cut_down_before_their_shuffle(spark, folder, plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(market.top_movers(spark, folder)))
 
@@ -128,6 +181,21 @@ def test_copies_of_one_row_that_are_a_third_of_all_do_not_gather_in_one_task(spa
     assert sum(loads) == 60_000 and max(loads) < 60_000 / 8
 
 
+def test_every_key_above_an_even_share_is_hot_and_no_other(spark):
+    rows = spark.range(160_000).selectExpr("IF(id < 147_000, id % 7, 7 + id % 2) AS key")
+
+    assert sorted(rows.where(hot_keys(rows, ["key"])).distinct().collect()) == [(key,) for key in range(7)]
+
+
+def test_lookup_rows_that_are_too_large_are_not_broadcast(spark, plan, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    facts = spark.range(6000).selectExpr("id", "id % 2 AS key")
+    lookup = spark.range(3).selectExpr("id % 2 AS key", "sequence(id, 100) AS wide")
+
+    for joined in skew_join(facts, lookup, ["key"]), salted_join(facts, lookup, ["key"], spread_by=["id"]):
+        assert "Broadcast" not in plan(joined) and joined.count() == 9000
+
+
 def test_positions_and_ranks_run_on_across_slices(spark):
     rows = spark.range(5000).selectExpr("id", "sign(id % 3) * (id % 40) AS list", "id % 2 * (id % 97) AS value")
     in_list = Window.partitionBy("list")

@@ -55,6 +55,37 @@ def test_a_month_is_not_lost_when_its_writer_is_killed_during_the_swap(spark, st
     assert closes(store) == {"A": {JAN: 1, FEB: 4}, "B": {JAN: 2, FEB: 3}}
 
 
+def test_reading_changes_no_file_while_a_writer_swaps(store):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}})
+    table = Path(store.price_table.path)
+    (table / ".spark-staging-live").mkdir()
+    (table / "month=2024-02-01").rename(table / ".spark-staging-live" / "month=2024-02-01")
+    files = set(Path(store.root).rglob("*"))
+
+    assert store.prices().count() == store.table(store.price_table.spec).read().count() == 1
+    assert store.table(publish.SNAPSHOT).read().isEmpty()
+
+    assert set(Path(store.root).rglob("*")) == files
+
+
+def test_a_partition_of_a_commit_that_did_not_finish_is_not_published(store):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}})
+    table = Path(store.price_table.path)
+    (table / ".spark-staging-killed" / "_temporary").mkdir(parents=True)
+    (table / "month=2024-02-01").rename(table / ".spark-staging-killed" / "month=2024-02-01")
+
+    assert closes(store.ensure_tables()) == {"A": {JAN: 1}}
+
+
+def test_totals_follow_changes_that_no_upsert_made(spark, store):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}, "B": {JAN: 3}})
+    assert store.price_totals() == (3, 3)
+
+    store.price_table.delete(spark.createDataFrame([("A",)], "stock_code string"))
+
+    assert store.price_totals() == (1, 3)
+
+
 def test_recent_prices_do_not_open_earlier_months(store):
     builders.fill(store, {"A": {JAN: 1, FEB - timedelta(1): 2, FEB: 3, MAR: 4}})
     # Made up for the test: January's file is corrupted, so opening it would fail.

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from candlemill import schemas
-from candlemill.jobs.collector import FETCH_REPORTS
+from candlemill.jobs.collector import FETCH_REPORTS, load_bars, register_instruments
 from candlemill.operators.history import latest_averages
+from candlemill.sources.store import Store
+from candlemill.sources.table import Table
 from candlemill.streaming import alerts, averages, instruments, monitors, prices
 from candlemill.streaming.landing import Landing
 from tests import builders
@@ -91,7 +94,77 @@ def test_live_averages_equal_the_batch_ones_when_old_bars_land_last(spark, store
     drops = bars.where("id % 3 = 0 OR id > 140"), bars.where("id % 3 != 0 AND id <= 140")
     feed(lambda landing: averages.stream_moving_averages(store, landing), *drops)
 
-    assert_same_rows(store.table(averages.LIVE_AVERAGES).read(), latest_averages(bars))
+    assert_same_rows(averages.live_averages(store), latest_averages(bars))
+
+
+@pytest.mark.parametrize("job", ["live_averages", "live_quotes", "stocks"])
+def test_a_repeated_drop_rewrites_nothing_and_a_drop_of_one_code_one_shard(spark, tmp_path, job):
+    codes = [f"C{n}" for n in range(100)]
+    landing, root = Landing(str(tmp_path / "landing")), str(tmp_path / "store")
+
+    def deliver(name: str, store: Store, some: list[str], run_at: datetime) -> set[Path]:
+        if job == "live_averages":
+            landing.deliver(builders.prices(spark, {code: {run_at.date(): 5} for code in some}), name)
+            averages.stream_moving_averages(store, landing).awaitTermination()
+        elif job == "live_quotes":
+            landing.deliver(raw_bars(spark, run_at, {code: [(MAR, 5)] for code in some}), name)
+            prices.stream_quotes(store, landing, listings(spark, codes), builders.prices(spark, {})).awaitTermination()
+        else:
+            edits = [(n, run_at, code, "name", None) for n, code in enumerate(some)]
+            landing.deliver(builders.frame(spark, schemas.LISTING_UPDATES, edits), name)
+            instruments.stream_instrument_updates(store, landing).awaitTermination()
+        return builders.data_files(f"{root}/{job}")
+
+    files = deliver("first", Store(spark, root, shards=7), codes, RUN_1)
+
+    assert len({file.parent for file in files}) == 7
+    assert deliver("again", Store(spark, root), codes, RUN_1) == files
+    assert len({file.parent for file in deliver("one", Store(spark, root), ["C5"], RUN_2) ^ files}) == 1
+    assert spark.read.parquet(f"{root}/{job}").count() == 100
+
+
+def test_quotes_are_seeded_again_if_the_first_try_was_killed_half_way(spark, store, tmp_path, monkeypatch):
+    stored = builders.prices(spark, {f"C{n}": [1, 2] for n in range(40)})
+    start = (store, Landing(str(tmp_path / "landing")), listings(spark, []), stored)
+    write = Table.replace_partitions
+
+    def killed(table, rows):
+        write(table, rows.where("pmod(hash(stock_code), 4) = 0"))
+        raise OSError("killed")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(Table, "replace_partitions", killed)
+        prices.stream_quotes(*start)
+    assert 0 < prices.live_quotes(store).count() < 40
+
+    prices.stream_quotes(*start).awaitTermination()
+
+    assert prices.live_quotes(store).count() == 40
+
+
+def test_running_streams_see_the_tables_that_other_jobs_rewrite(spark, store, tmp_path):
+    builders.fill(store, {"A": {JAN: 100}})
+    requests, answers = (Landing(str(tmp_path / name), interval="0 seconds") for name in ("requests", "answers"))
+    streams = monitors.stream_request_traffic(store, requests), alerts.stream_price_alerts(store, answers)
+
+    def deliver(number: int, run_at: datetime) -> None:
+        requests.deliver(builders.frame(spark, schemas.HISTORY_REQUESTS, [(number, run_at, "B", None)]), f"d{number}")
+        answers.deliver(raw_bars(spark, run_at, {"A": [(run_at.date(), 300)]}), f"d{number}")
+        for stream in streams:
+            stream.processAllAvailable()
+
+    try:
+        deliver(1, RUN_1)
+        renamed = builders.frame(spark, schemas.LISTINGS, [(1, "A", "renamed", "stock"), (2, "B", "new", "stock")])
+        register_instruments(store, renamed, RUN_1)
+        load_bars(store, renamed, raw_bars(spark, RUN_1, {"A": [(JAN, 200)]}))
+        deliver(2, RUN_2)
+    finally:
+        for stream in streams:
+            stream.stop()
+
+    assert sorted(monitors.REQUEST_TRAFFIC.read(store).collect()) == [(RUN_1, 404, 1), (RUN_2, 200, 1)]
+    assert sorted(row.base_close for row in store.table(alerts.PRICE_ALERTS).read().collect()) == [100, 200]
 
 
 def test_a_late_edit_backdates_a_new_instrument_without_renaming_it(spark, store, feed):
