@@ -150,7 +150,8 @@ def _links(seats: DataFrame, sketches: DataFrame, docs: DataFrame, minhash: MinH
     leaders = hot_keys(seats, ["doc_id"])
 
     def seated(rows: DataFrame, belongings: DataFrame) -> DataFrame:
-        return join_around(leaders, rows, belongings, ["doc_id"], "inner").repartition("tile").sortWithinPartitions("tile")
+        joined = join_around(leaders, rows, belongings, ["doc_id"], "inner")
+        return joined.repartition("tile").sortWithinPartitions("tile")
 
     sketched = seated(seats, sketches.drop("digest"))
     promising = stage(sketched.mapInArrow(shortlist, sketched.schema))

@@ -32,7 +32,7 @@ def equal_text_links(docs: DataFrame) -> DataFrame:
     return led.where("doc_id != leader").selectExpr("doc_id", "leader AS neighbour")
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, weight: Column, passes: int = 6) -> DataFrame:
+def assign_shards(docs: DataFrame, links: DataFrame, shards: int, weight: Column, passes: int = 16) -> DataFrame:
     """Each ``doc_id`` with its ``shard`` from 0 and its ``slot``, which counts from 0 without gaps in each shard.
 
     The total ``weight`` of a shard differs from an even share by at most that of the heaviest document. A weight of 1

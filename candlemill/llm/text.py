@@ -25,7 +25,7 @@ def word_rule(separators: bytes = WHITE_SPACE, lower_case: bool = False) -> byte
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: bytes
     starts: np.ndarray

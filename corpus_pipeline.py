@@ -5,6 +5,8 @@ the last return the rows that they keep, unchanged and with all their columns. N
 stay or go together, and are packed once. A row without an id is no duplicate, and is not packed.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from candlemill.llm.language import identify_language, train_language_model
 from candlemill.llm.near_dedup import drop_near_duplicates
 from candlemill.llm.queries import packing_plan, read_corpus
 from candlemill.scratch import freeze, staging
+from candlemill.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_text(docs: DataFrame) -> DataFrame:
     """Each ``text`` beside its whole ``row``, where an operator's columns cannot replace any of the row's own."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the place of each piece")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
