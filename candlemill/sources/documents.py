@@ -78,7 +78,11 @@ def history_documents(stocks: DataFrame, history: DataFrame, *per: str) -> DataF
 
 def history_json() -> Column:
     """A row of `history_documents` as JSON text, null members included."""
-    return F.to_json(F.struct("stock", "count", "data"), {"ignoreNullFields": "false"})
+    return _json("stock", "count", "data")
+
+
+def _json(*members: str) -> Column:
+    return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
 def _replacing_writer(documents: DataFrame) -> DataFrameWriter:
@@ -87,9 +91,13 @@ def _replacing_writer(documents: DataFrame) -> DataFrameWriter:
 
 
 def write_snapshot(documents: DataFrame, folder: str) -> None:
-    """Write `snapshot_documents` to ``<folder>/snapshot_json/``, many pages to a file."""
+    """Write `snapshot_documents` to ``<folder>/snapshot_json/``, many pages to a file.
+
+    The first page needs no ``offset``, so a list that fits one page is a plain ``{stocks, count}``.
+    """
+    page = F.when(F.col("offset") == 0, _json("stocks", "count")).otherwise(_json("stocks", "count", "offset"))
     target = claim_folder(documents.sparkSession, f"{folder}/snapshot_json")
-    _replacing_writer(documents).json(target)
+    _replacing_writer(documents.select(page)).text(target)
 
 
 def write_histories(documents: DataFrame, folder: str) -> None:
@@ -103,7 +111,7 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.json(f"{folder}/snapshot_json", SNAPSHOT_SCHEMA, mode="FAILFAST")
         .selectExpr("posexplode(stocks) AS (place, quote)", "count", "offset")
-        .selectExpr("quote.*", "offset + place + 1 AS position", "count AS instrument_count")
+        .selectExpr("quote.*", "coalesce(offset, 0) + place + 1 AS position", "count AS instrument_count")
     )
 
 

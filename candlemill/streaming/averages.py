@@ -39,7 +39,7 @@ def revised_averages(rows: DataFrame, bars: DataFrame) -> DataFrame:
     """
     remembered = rows.selectExpr("stock_code", "inline(bars)", "false AS fresh")
     closes = (
-        remembered.unionByName(bars.withColumn("fresh", F.lit(True)))
+        remembered.unionByName(bars.selectExpr(*BAR_KEY, "close", "true AS fresh"))
         .groupBy(*BAR_KEY)
         .agg(F.expr("IF(bool_or(fresh), max(close) FILTER (WHERE fresh), max(close)) AS close"))
     )

@@ -153,7 +153,7 @@ def test_a_long_snapshot_is_split_into_pages_that_read_back_whole(spark, tables,
 
     documents.write_snapshot(documents.snapshot_documents(quotes, page_size=4), str(tmp_path))
 
-    pages = sorted((page["offset"], len(page["stocks"]), page["count"]) for page in read_documents(tmp_path))
+    pages = sorted((page.get("offset", 0), len(page["stocks"]), page["count"]) for page in read_documents(tmp_path))
     assert pages == [(0, 4, 10), (4, 4, 10), (8, 2, 10)]
     assert {file.parent.name for file in builders.data_files(tmp_path)} == {"snapshot_json"}
     read_back = documents.read_snapshot(spark, str(tmp_path)).drop("instrument_count")
@@ -170,7 +170,7 @@ def test_a_second_export_replaces_the_first(tables, tmp_path):
 
     assert read_documents(tmp_path) == [
         {"stock": {"code": "NONE", "name": "NONE", "type": "stock"}, "count": 0, "data": []},
-        {"stocks": [], "count": 0, "offset": 0},
+        {"stocks": [], "count": 0},
     ]
 
 

@@ -182,7 +182,7 @@ def test_copies_of_one_row_that_are_a_third_of_all_do_not_gather_in_one_task(spa
 
 
 def test_every_key_above_an_even_share_is_hot_and_no_other(spark):
-    rows = spark.range(160_000).selectExpr("IF(id < 147_000, id % 7, 7 + id % 2) AS key")
+    rows = spark.range(160_000).selectExpr("IF(id < 147000, id % 7, 7 + id % 2) AS key")
 
     assert sorted(rows.where(hot_keys(rows, ["key"])).distinct().collect()) == [(key,) for key in range(7)]
 
