@@ -48,8 +48,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, folder)
     finally:
-        system, path = locate(rows.sparkSession, folder)
-        system.delete(path, True)
+        _remove(rows.sparkSession, folder)
 
 
 @contextmanager
@@ -59,6 +58,27 @@ def staging() -> Iterator[Keep]:
         yield lambda rows: stack.enter_context(staged(rows))
 
 
+class Latest:
+    """Keeps one result at a time, for a long-running job that computes it again and again."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `freeze`, and remove the rows that were kept before."""
+        folder = new_folder(rows.sparkSession, "latest")
+        kept = _write_and_read(rows, folder)
+        if self._folder:
+            _remove(rows.sparkSession, self._folder)
+        self._folder = folder
+        return kept
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, path = locate(spark, folder)
+    system.delete(path, True)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,6 +1,5 @@
 """Alerts on incoming closes that are far from the last stored one."""
 
-from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from candlemill.functions.money import moved_more_than
 from candlemill.operators.history import closes_since
 from candlemill.operators.joins import skew_join
 from candlemill.schemas import PRICE, RAW_BARS, struct_of
-from candlemill.scratch import staged
+from candlemill.scratch import Latest, staged
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_day
 from candlemill.streaming.landing import Landing
@@ -71,7 +70,7 @@ class _RecentCloses:
     """
 
     def __init__(self):
-        self._staged = ExitStack()
+        self._latest = Latest()
         self._files: list[str] = []
         self._since = date.max
         self._closes: DataFrame | None = None
@@ -79,8 +78,7 @@ class _RecentCloses:
     def since(self, day: date, prices: DataFrame) -> DataFrame:
         files = sorted(prices.inputFiles())
         if self._closes is None or day < self._since or files != self._files:
-            self._staged.close()
-            self._closes = self._staged.enter_context(staged(closes_since(prices.where("close > 0"), day)))
+            self._closes = self._latest.keep(closes_since(prices.where("close > 0"), day))
             self._files, self._since = files, day
         return self._closes
 
