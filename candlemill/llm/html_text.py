@@ -182,7 +182,7 @@ def _is_furniture(name: str, attributes: str, standing: int) -> bool:
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return True
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    # A class such as "has-sidebar" describes the layout around the article.
-    own = (label for label in labels if not label.startswith(("has-", "with-", "no-")))
+    # A class such as "has-sidebar" or "tag-social" describes an article's surroundings or its topic.
+    own = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-", "category-")))
     words = {word for label in own for word in re.findall("[a-z]+", label)}
     return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not standing
