@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.scratch import freeze
 
 HOT_KEY_ROWS = 1_000
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
