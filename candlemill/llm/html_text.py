@@ -1,8 +1,8 @@
 """The main text of web pages, found by the distribution of text over blocks of lines (Chen 2010).
 
-Markup is stripped so that each block of text becomes a line, while the page's layout and furniture become blank lines.
-The lengths of every few consecutive lines are summed. Those sums surge where the article begins and dive to zero where
-it ends, and the text between the two is kept. Pages are handled where they are read, without a shuffle.
+Markup is stripped so that each block of text becomes a line, the page's layout becomes blank lines, and its
+furniture is dropped. The lengths of every few consecutive lines are summed. Those sums surge where the article begins
+and dive to zero where it ends, and the text between the two is kept. Pages are handled where they are read.
 """
 
 import html
@@ -27,6 +27,7 @@ LAYOUT = frozenset(
     "article aside body center details dialog div fieldset figure footer form header hgroup html main menu nav section "
     "table".split()
 )
+BLOCKS = PARAGRAPHS | LAYOUT
 FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 
 # Words in a class, id or role that mark furniture.
@@ -102,12 +103,15 @@ class _Line(NamedTuple):
     standing: int
 
 
-class _Element(NamedTuple):
+@dataclass
+class _Element:
     name: str
     furniture: bool
     link: bool
     # 2 inside an article element, 1 elsewhere inside the main element, and 0 outside both.
     standing: int
+    # The blank lines that it puts before and after its content.
+    margin: int = 0
 
 
 _BLANK = _Line("", 0, 0)
@@ -148,28 +152,47 @@ class _Stripper:
         self.parts, self.linked = [], 0
 
     def _add_tag(self, name: str, closing: bool, attributes: str) -> None:
-        if name in PARAGRAPHS or name in LAYOUT:
+        if name in BLOCKS:
             self._end_line()
-            if not closing and name != "br" and self.open[-1].name == "p":
-                self._close("p")
         if closing or name == self.open[-1].name and name in ("a", "li", "dd", "dt", "td", "th", "tr"):
             self._close(name)
+        if closing:
+            return
+        if name in BLOCKS and name != "br":
+            self._close("p")
+            # A box of mere text is a paragraph. One that holds blocks is a region, and stands apart from the next box.
+            if self.open[-1].name in ("div", "td"):
+                self._widen(self.gap - 1)
+        if name not in VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
+            self._open(name, attributes)
+
+    def _open(self, name: str, attributes: str) -> None:
         outer = self.open[-1]
-        if name in LAYOUT and outer.standing < 2 and not outer.furniture:
-            self.lines += [_BLANK] * (self.gap if name == "article" else 1)
-        if not (closing or name in VOID or f" {attributes}".endswith(('"/', "'/", " /"))):
-            standing = max(outer.standing, {"article": 2, "main": 1}.get(name, 0))
-            furniture = outer.furniture or _is_furniture(name, attributes, standing)
-            self.open.append(_Element(name, furniture, outer.link or name == "a", standing))
-            self.open_names[name] += 1
+        standing = max(outer.standing, {"article": 2, "main": 1}.get(name, 0))
+        furniture = outer.furniture or _is_furniture(name, attributes, standing)
+        self.open.append(_Element(name, furniture, outer.link or name == "a", standing))
+        self.open_names[name] += 1
+        if standing > outer.standing:
+            self.lines += [_BLANK] * self.gap
+        elif name in LAYOUT:
+            self._widen(1)
+
+    def _widen(self, margin: int) -> None:
+        """Give the innermost element a margin. Neither furniture nor the parts of a marked article make a dive."""
+        element = self.open[-1]
+        if element.standing < 2 and not element.furniture:
+            self.lines += [_BLANK] * (margin - element.margin)
+            element.margin = max(element.margin, margin)
 
     def _close(self, name: str) -> None:
         """Close the innermost element of this name, and those that were left open inside it."""
         remaining = self.open_names[name] - 1
         while self.open_names[name] > remaining >= 0:
-            if self.open[-1].name in LAYOUT:
+            if self.open[-1].name in BLOCKS:
                 self._end_line()
-            self.open_names[self.open.pop().name] -= 1
+            element = self.open.pop()
+            self.open_names[element.name] -= 1
+            self.lines += [_BLANK] * element.margin
 
 
 def _is_furniture(name: str, attributes: str, standing: int) -> bool:

@@ -16,7 +16,9 @@ STORY = f"<h1>Title</h1><p>{FIRST}<div class='ad-slot'>{OTHER}</div><p>{SECOND}<
 LAYOUTS = {
     "marked": f"<header>{OTHER}</header><nav>{MENU}</nav><p>{OTHER}<article>{STORY}</article><footer>{OTHER}</footer>",
     "unmarked": f"<div>Site name</div><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>{OTHER}</div>",
-    "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table>{OTHER}",
+    "neighbours": f"<div>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</div>",
+    "boxed paragraphs": f"<div>{OTHER}</div><div><div>Title</div><div>{FIRST}</div><div>{SECOND}</div>End.</div>",
+    "table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>{OTHER}</p></td></table>{OTHER}",
     "named": f"<div id=cookie-notice>{FIRST}</div><div class='has-sidebar'>{STORY}</div><div class=sidebar>{FIRST}",
     "comments": f"<main><article>{STORY}</article><section id='comments'><article>{FIRST * 3}</article></section>",
     "form": f"<article>{STORY}<form><p>{OTHER}</p><input></form><aside>{FIRST}</aside><p hidden>{OTHER}</article>",
@@ -44,6 +46,7 @@ def test_text_is_kept_from_the_foot_of_a_surge_to_its_dive():
         ("<p>in<b>line</b> <a href='x>y'>tags</a><br>break<p>block", "inline tags break block"),
         ("1 < 2 </div></b> and 3 > 2", "1 < 2 and 3 > 2"),
         ("<article><header><h1>Own title</h1></header><svg/>body</article>", "Own title body"),
+        ("<p class=notice><b>left open<p>body", "body"),
         ("cut off <a href='", "cut off"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
