@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
@@ -13,6 +14,7 @@ from candlemill.operators import fetches, instruments
 from candlemill.operators.merge import listing_rule
 from candlemill.schemas import struct_of
 from candlemill.scratch import staged, staging
+from candlemill.session import side_by_side
 from candlemill.sources import bar_files
 from candlemill.sources.store import Store
 from candlemill.sources.table import TableSpec, by_day, by_month
@@ -73,7 +75,7 @@ def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> Counter[str]
 def load_days(store: Store, listings: DataFrame, days: DataFrame) -> Counter[str]:
     """`load_bars` from staged `fetches.fetched_days`."""
     deliveries = fetches.latest_deliveries(fetches.accepted_days(days, listings))
-    with staged(store.judge(deliveries, scope=days.withColumnRenamed("code", "stock_code"))) as judged:
+    with store.judging(deliveries, scope=days.withColumnRenamed("code", "stock_code")) as judged:
         return store.upsert_prices(judged)
 
 
@@ -87,10 +89,11 @@ def collect(store: Store, listings: DataFrame, raw: DataFrame, load_time: dateti
 
     ``raw`` is read once. A failed fetch is reported in `FETCH_REPORTS` and does not fail the job.
     """
-    register_instruments(store, listings, load_time)
-    with staged(fetches.fetched_days(raw)) as days:
-        load_days(store, listings, days)
-        report_fetches(store, listings, days, fetches.list_runs(days))
+    with staging() as stage:
+        register = partial(register_instruments, store, listings, load_time)
+        _, days = side_by_side(store.spark, register, lambda: stage(fetches.fetched_days(raw)))
+        _, runs = side_by_side(store.spark, lambda: load_days(store, listings, days), lambda: fetches.list_runs(days))
+        report_fetches(store, listings, days, runs)
 
 
 def load_files(store: Store, files: DataFrame) -> None:
@@ -102,6 +105,6 @@ def load_files(store: Store, files: DataFrame) -> None:
     with staging() as stage:
         lines = stage(bar_files.checked_lines(files, store.stocks()))
         scope = lines.withColumnRenamed("code", "stock_code")
-        judged = stage(store.judge(bar_files.file_deliveries(lines), scope))
-        store.upsert_prices(judged)
-        store.table(FILE_REPORTS).merge(stage(bar_files.file_reports(lines, judged)))
+        with store.judging(bar_files.file_deliveries(lines), scope) as judged:
+            store.upsert_prices(judged)
+            store.table(FILE_REPORTS).merge(stage(bar_files.file_reports(lines, judged)))

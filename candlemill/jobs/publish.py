@@ -118,15 +118,10 @@ def publish_all(store: Store, folder: str, today: date, days: int = history.DEFA
 def sync_store(store: Store, database: Database, since: date | None = None) -> DataFrame:
     """Bring a serving database in line with the store, and return how each stored instrument fared.
 
-    Delisted instruments are removed first. Of the stored bars, those from ``since`` on are sent, and all those of an
-    instrument that was delisted and has come back.
+    Instruments that were delisted and have not come back are removed. Only the bars from ``since`` on are sent.
     """
-    delisted, bars = store.table(DELISTED).read(), store.prices(since)
-    delete_from_database(database, delisted)
-    returned = delisted.join(store.stocks(), "code", "left_semi").selectExpr("code AS stock_code")
-    if since and not returned.isEmpty():
-        bars = bars.unionByName(store.prices().where(F.col("date") < since).join(returned, "stock_code", "left_semi"))
-    return upsert_into_database(database, store.stocks(), bars)
+    delete_from_database(database, store.table(DELISTED).read().join(store.stocks(), "code", "left_anti"))
+    return upsert_into_database(database, store.stocks(), store.prices(since))
 
 
 def sync_changes(database: Database, prices: DataFrame, listings: DataFrame, raw: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def _refresh(store: Store, listings: DataFrame, raw: DataFrame, runs: set[dateti
     with staging() as stage:
         # The answers of all these runs are read once, by the first step that needs them.
         answers = raw.where(F.col("run_at").isin([wall_clock(run) for run in {*pending, *unreported}]))
-        days = cache(lambda: stage(fetched_days(answers).sortWithinPartitions("run_at")))
+        days = cache(lambda: stage(fetched_days(answers), "run_at"))
         if pending:
             retry.run(lambda: register_instruments(store, listings, pending[0]))
         for run_at in pending:

@@ -91,8 +91,9 @@ def accepted_days(days: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(accepted: DataFrame) -> DataFrame:
-    """One row per bar, ready to upsert: its newest values and the run that first delivered it."""
-    return accepted.groupBy(*BAR_KEY).agg(
+    """One row per bar, ready to upsert: its newest values, their fetch, and the run that first delivered it."""
+    fetch_end = F.max("seq").over(Window.partitionBy("stock_code", "run_at"))
+    return accepted.withColumn("seq", fetch_end).groupBy(*BAR_KEY).agg(
         *[F.expr(f"max_by({measure}, run_at) AS {measure}") for measure in MEASURES],
         F.expr("min(run_at) AS created_at"),
         F.expr("max(run_at) AS source_at"),

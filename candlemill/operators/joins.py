@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.scratch import freeze
-
 HOT_KEY_ROWS = 1_000
 BROADCAST_BYTES = 32 << 20
 
@@ -60,7 +58,7 @@ def join_around(hot: Column | None, facts: DataFrame, lookup: DataFrame, on: Seq
     """
     if hot is None:
         return facts.join(lookup, list(on), how)
-    in_place = facts.where(hot).join(broadcast_if_small(freeze(lookup.where(hot))), list(on), how)
+    in_place = facts.where(hot).join(broadcast_if_small(lookup.where(hot)), list(on), how)
     return facts.where(~hot).join(lookup, list(on), how).unionByName(in_place)
 
 

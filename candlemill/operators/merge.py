@@ -80,9 +80,16 @@ def judge_deliveries(deliveries: DataFrame, stored: DataFrame, confirmations: Da
 
 def monthly_confirmations(repeats: DataFrame) -> DataFrame:
     """The deliveries that repeated stored bars, as the ``sources`` of the days of each instrument and month."""
-    by_day = "map_from_entries(collect_list((day(date), (source_at, source_seq)))) AS by_day"
-    months = repeats.groupBy("stock_code", F.trunc("date", "month").alias("first_day")).agg(F.expr(by_day))
-    return months.selectExpr("stock_code", "first_day", "transform(sequence(1, 31), day -> by_day[day]) AS sources")
+    month = ["stock_code", "first_day"]
+    source = "get(filter(repeats, repeat -> getbit(repeat.days, day) = 1), 0).source"
+    return (
+        repeats.withColumn("first_day", F.trunc("date", "month"))
+        .groupBy(*month, "source_at", "source_seq")
+        .agg(F.expr("bit_or(shiftleft(1L, day(date))) AS days"))
+        .groupBy(*month)
+        .agg(F.expr("collect_list(struct(days, (source_at, source_seq) AS source)) AS repeats"))
+        .selectExpr(*month, f"transform(sequence(1, 31), day -> {source}) AS sources")
+    )
 
 
 def confirmation_rule() -> Column:

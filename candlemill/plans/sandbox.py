@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from candlemill.scratch import new_folder
-from candlemill.sources.inputs import read_table
+from candlemill.session import side_by_side
+from candlemill.sources.inputs import read_stored, read_table
 from candlemill.sources.store import Store
 
 
@@ -21,6 +22,6 @@ def store_with_instruments(spark: SparkSession, data_dir: str) -> Store:
 
 def store_with_prices(spark: SparkSession, data_dir: str) -> Store:
     """A new store with a copy of the data folder's instruments and bars."""
-    store = store_with_instruments(spark, data_dir)
-    store.price_table.insert(read_table(spark, data_dir, "stock_prices"))
+    store, (stocks, prices) = new_store(spark).ensure_tables(), read_stored(spark, data_dir)
+    side_by_side(spark, lambda: store.instrument_table.insert(stocks), lambda: store.price_table.insert(prices))
     return store

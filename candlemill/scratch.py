@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.filesystem import locate
 
 # Stores rows and returns them as read back: `freeze`, or the function that `staging` provides.
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +42,14 @@ def freeze(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `freeze`, for rows that are needed only inside the ``with`` block."""
+def staged(rows: DataFrame, *apart: str) -> Iterator[DataFrame]:
+    """Like `freeze`, for rows that are needed only inside the ``with`` block.
+
+    The columns ``apart`` must have few values. A filter on them then reads no other rows.
+    """
     folder = new_folder(rows.sparkSession, "staged")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, *apart)
     finally:
         _remove(rows.sparkSession, folder)
 
@@ -55,7 +58,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 def staging() -> Iterator[Keep]:
     """A function that stages any number of results, all of which are removed when the ``with`` block ends."""
     with ExitStack() as stack:
-        yield lambda rows: stack.enter_context(staged(rows))
+        yield lambda rows, *apart: stack.enter_context(staged(rows, *apart))
 
 
 class Latest:
@@ -79,6 +82,6 @@ def _remove(spark: SparkSession, folder: str) -> None:
     system.delete(path, True)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, *apart: str) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(apart) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

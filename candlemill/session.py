@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +22,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` win over the library's own."""
     conf = SparkConf().setAll(list({**SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName("candlemill").config(conf=conf).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one uses the cores that another leaves idle.
+
+    All have ended by the time their results are returned, or the first one's error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,17 +1,19 @@
 """The store: a folder with the instrument table, the price table and what jobs keep beside them."""
 
 from collections import Counter
+from contextlib import AbstractContextManager
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, TimestampNTZType
 
 from candlemill.filesystem import exists, read_note, write_note
-from candlemill.operators import merge
-from candlemill.operators.joins import fits_broadcast
+from candlemill.operators import joins, merge
 from candlemill.schemas import BAR_KEY, STOCK_PRICES, STOCKS, extended, struct_of
+from candlemill.scratch import staged
+from candlemill.session import side_by_side
 from candlemill.sources.table import DEFAULT_SHARDS, Table, TableSpec, by_hash, by_month
 
 # The delivery that last wrote a row: when it was made, and its number among those of that time.
@@ -40,6 +42,9 @@ CONFIRMATIONS = TableSpec(
     by_month("first_day"),
 )
 
+# What a 64-bit key takes in a broadcast table.
+_BYTES_PER_HASH = 64
+
 
 class PriceTotals(NamedTuple):
     """The number of stored bars, and a number that no stored id exceeds."""
@@ -83,22 +88,25 @@ class Store:
         recent = f"month >= DATE '{since.replace(day=1)}' AND date >= DATE '{since}'" if since else ""
         return self._existing(self.price_table).read(recent or "true").selectExpr(*STOCK_PRICES.names)
 
-    def judge(self, deliveries: DataFrame, scope: DataFrame) -> DataFrame:
-        """What ``deliveries`` would do to the price table. Stage this, and pass it to `upsert_prices`.
+    def judging(self, deliveries: DataFrame, scope: DataFrame) -> AbstractContextManager[DataFrame]:
+        """What ``deliveries`` would do to the price table, staged for `upsert_prices` within a ``with`` block.
 
         ``deliveries`` has one row per bar, with its measures, the ``created_at`` that it gets if it is new, and
         `SOURCE_COLUMNS`. ``scope`` is cheap to read, and has at least their values of ``stock_code`` and ``date``. No
-        other month is opened, and the bars of other instruments are not shuffled.
+        other month is opened. If its pairs of instrument and month fit a broadcast, no other stored bar is shuffled.
         """
-        months = [row[0] for row in scope.select(F.trunc("date", "month")).dropna().distinct().collect()]
-        nearby = [table.create().read_partitions(months) for table in (self.price_table, self.table(CONFIRMATIONS))]
-        codes = scope.select("stock_code").distinct()
-        if fits_broadcast(codes):
-            nearby = [rows.join(F.broadcast(codes), "stock_code", "left_semi") for rows in nearby]
-        return merge.with_slots(merge.judge_deliveries(deliveries, *nearby))
+        month = F.trunc("date", "month")
+        pair = F.xxhash64("stock_code", month).alias("pair")
+        sizes = dict(scope.dropna(subset="date").groupBy(month).agg(F.approx_count_distinct("stock_code")).collect())
+        stored = self.price_table.create().read_partitions(sizes)
+        if sum(sizes.values()) * _BYTES_PER_HASH <= joins.BROADCAST_BYTES:
+            wanted = F.broadcast(scope.select(pair).distinct())
+            stored = stored.select("*", pair).join(wanted, "pair", "left_semi").drop("pair")
+        judged = merge.judge_deliveries(deliveries, stored, self.table(CONFIRMATIONS).create().read_partitions(sizes))
+        return staged(merge.with_slots(judged), "effect")
 
     def upsert_prices(self, judged: DataFrame) -> Counter[str]:
-        """Write what `judge` found to be pending, and return the number of bars with each effect.
+        """Write what `judging` found to be pending, and return the number of bars with each effect.
 
         Only months with a new or altered bar are rewritten. After a stop, judging and upserting again completes the
         change and gives the same counts.
@@ -111,16 +119,11 @@ class Store:
         repeats = [group for group in groups if group.pending and group.effect == merge.UNCHANGED]
         changes = [group for group in groups if group.pending and group.effect != merge.UNCHANGED]
         pending, repeated = judged.where("pending"), F.col("effect") == merge.UNCHANGED
-        if repeats:
-            confirmed = merge.monthly_confirmations(pending.where(repeated))
-            self.table(CONFIRMATIONS).merge(confirmed, merge.confirmation_rule(), {group.month for group in repeats})
-        if changes:
-            before, tasks = self.price_totals(), max(group.tasks for group in changes)
-            stamped = merge.stamp_new_rows(pending.where(~repeated), before.last_id, tasks)
-            self.price_table.put(stamped, {group.month for group in changes})
-            added = sum(group.bars for group in changes if group.effect == merge.INSERTED)
-            used_ids = tasks * max(group.places for group in changes)
-            self._note_totals(PriceTotals(before.bars + added, before.last_id + used_ids))
+        side_by_side(
+            self.spark,
+            lambda: self._write_changes(pending.where(~repeated), changes),
+            lambda: self._confirm(pending.where(repeated), {group.month for group in repeats}),
+        )
         return sum((Counter({group.effect: group.bars}) for group in groups), Counter())
 
     def price_totals(self) -> PriceTotals:
@@ -130,6 +133,18 @@ class Store:
                 return PriceTotals(int(bars), int(last_id))
         return self._note_totals(PriceTotals(*self.prices().selectExpr("count(*)", "greatest(max(id), 0)").first()))
 
+    def _write_changes(self, changes: DataFrame, groups: list[Row]) -> None:
+        if groups:
+            before, tasks = self.price_totals(), max(group.tasks for group in groups)
+            stamped = merge.stamp_new_rows(changes, before.last_id, tasks)
+            self.price_table.put(stamped, {group.month for group in groups})
+            added = sum(group.bars for group in groups if group.effect == merge.INSERTED)
+            used_ids = tasks * max(group.places for group in groups)
+            self._note_totals(PriceTotals(before.bars + added, before.last_id + used_ids))
+
+    def _confirm(self, repeats: DataFrame, months: set[date]) -> None:
+        self.table(CONFIRMATIONS).merge(merge.monthly_confirmations(repeats), merge.confirmation_rule(), months)
+
     def _existing(self, table: Table) -> Table:
         """A mistyped root must not pass for an empty market."""
         if not exists(self.spark, table.path):

@@ -99,7 +99,8 @@ class Table:
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self._scan().isEmpty()
+        rows = self._scan()
+        return not rows.inputFiles() or rows.isEmpty()
 
     def version(self) -> str:
         """A digest of the names of the table's files, which every write changes."""

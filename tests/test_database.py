@@ -73,8 +73,8 @@ def test_a_delisted_instrument_leaves_the_database_unless_it_is_listed_again(spa
     publish.sync_store(store, database)
 
     maintenance.cascade_delete(store, builders.stocks(spark, ["BACK", "GONE", "FOREIGN"]))
-    store.instrument_table.insert(builders.stocks(spark, ["BACK"]))
+    builders.fill(store, {"BACK": {JAN: 2}})
     publish.sync_store(store, database)
 
     assert query(database, "SELECT code FROM stocks") == [("BACK",), ("FOREIGN",), ("KEPT",)]
-    assert query(database, "SELECT stock_code FROM stock_prices") == [("KEPT",)]
+    assert query(database, "SELECT stock_code, close FROM stock_prices") == [("BACK", 2), ("KEPT", 1)]

@@ -121,9 +121,9 @@ def written(monkeypatch, plan) -> list[str]:
     """The plans of all that is staged, frozen or written to a table from now on."""
     plans, to_scratch, to_table = [], scratch._write_and_read, Table._overwrite
 
-    def write_to_scratch(rows: DataFrame, folder: str) -> DataFrame:
+    def write_to_scratch(rows: DataFrame, *where: str) -> DataFrame:
         plans.append(plan(rows))
-        return to_scratch(rows, folder)
+        return to_scratch(rows, *where)
 
     def write_to_table(table: Table, rows: DataFrame) -> None:
         plans.append(plan(rows))
