@@ -1,10 +1,13 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,8 +17,6 @@ from candlemill.llm.text import WHITE_SPACE, Words, bounds_of, slices, unroll, w
 # Each distinct word is tokenized once per this many bytes of text.
 BLOCK_BYTES = 40 << 20
 
-# Many words go to the tokenizer as one text, with this word after each to show where its ids end.
-_MARK = "\x01"
 _WORDS_PER_CALL = 256
 
 
@@ -34,6 +35,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
     definition = Path(tokenizer_file).read_bytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The tokenizer's own threads would each keep a cache for as long as the worker lives.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -48,14 +51,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
 
 
 def reads_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether a tokenizer splits at white space and drops it, so that a text's ids are those of its words."""
+    """Whether a tokenizer drops white space and splits off punctuation. A text's ids are then those of its words."""
 
     def split(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
         return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    probes = [f"{space}a{space}b{space * 2}.{space}!{space}" for space in WHITE_SPACE.decode()]
-    return tokenizer.pre_tokenizer is not None and all(split(probe) == list("ab.!") for probe in probes)
+    probes = {f"{gap}a{gap}b{mark}{gap}{gap}!{gap}": mark for gap in WHITE_SPACE.decode() for mark in punctuation}
+    return tokenizer.pre_tokenizer is not None and all(split(text) == [*f"ab{mark}!"] for text, mark in probes.items())
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -79,19 +82,33 @@ def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.nd
 
 
 def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """The ids of each word."""
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
-    parts = [_encode_each(tokenizer, [])]
+    """The ids of each word. A word of letters and trailing punctuation is spelt in two halves, which repeat more."""
+    stems = pc.ascii_rtrim(words, punctuation)
+    # A letter beyond ASCII may be normalized to end in a combining mark, which would belong with the punctuation.
+    separable = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
+    cuts = np.repeat(bounds_of(pc.binary_length(words)), 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(separable, stems, words)).to_numpy()
+    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
+    distinct = halves.dictionary_encode()
+    spelt = _spell_distinct(tokenizer, distinct.dictionary).take(distinct.indices)
+    return pa.LargeListArray.from_arrays(spelt.offsets.to_numpy()[::2], spelt.values)
+
+
+def _spell_distinct(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """A text costs the tokenizer more than a word. So if its ids show where words end, runs of letters share a text."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+    order, parts = np.argsort(~letters, kind="stable"), [_encode_each(tokenizer, [])]
+    words, joinable = words.take(order), letters.sum() if suffix else 0
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        ids, _ = _encode_each(tokenizer, [f" {_MARK} ".join([*some, ""])])
-        marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
-        if len(marks) == len(some):
-            parts.append((np.delete(ids, marks), np.diff(marks, prepend=-1) - 1))
-        else:
-            parts.append(_encode_each(tokenizer, some))
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        ids, _ = _encode_each(tokenizer, [" ".join(some)] if start + len(some) <= joinable else [])
+        ends = np.flatnonzero(ends_word[ids])
+        parts.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(some) else _encode_each(tokenizer, some))
     ids, counts = map(np.concatenate, zip(*parts))
-    return pa.LargeListArray.from_arrays(bounds_of(counts), ids)
+    return pa.LargeListArray.from_arrays(bounds_of(counts), ids).take(np.argsort(order))
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
