@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import identified, with_leader, without
 from candlemill.llm.minhash import SKETCH, MinHash
-from candlemill.llm.text import text_udf
+from candlemill.llm.text import release_memory, text_udf
 from candlemill.operators.components import connected_components
 from candlemill.operators.joins import broadcast_if_small, hot_keys, join_around
 from candlemill.scratch import Keep, freeze, staging
@@ -169,6 +169,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if last:
             yield rows[:last]
     yield from held
+    release_memory()
 
 
 def _candidates(tiles: pa.RecordBatch, minhash: MinHash, least_estimate: float) -> Iterator[tuple[np.ndarray, ...]]:

@@ -7,10 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\v\f\r"
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
 _SPACE = ord(" ")
@@ -143,11 +144,30 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
     return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python at most `BATCH_BYTES` at a time, unless the session has a limit of its own.
+
+    Its default of 10,000 rows is tens of megabytes of documents, which both sides then hold outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would else keep its peak for ever."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A Spark function that applies ``function`` to `slices` of a text column, so that its arrays stay small."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        results = pa.concat_arrays([function(part) for part in slices(texts)])
+        release_memory()
+        return results
 
+    limit_batches(SparkSession.active())
     # The mark keeps Spark from calling the function a second time for a filter on its result.
     return F.arrow_udf(in_slices, returns).asNondeterministic()

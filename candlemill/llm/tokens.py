@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from candlemill.llm.corpus import identified
-from candlemill.llm.text import WHITE_SPACE, Words, bounds_of, slices, unroll, word_rule
-
-# Each distinct word is tokenized once per this many bytes of text.
-BLOCK_BYTES = 40 << 20
+from candlemill.llm.text import (
+    BATCH_BYTES,
+    WHITE_SPACE,
+    Words,
+    bounds_of,
+    limit_batches,
+    release_memory,
+    slices,
+    unroll,
+    word_rule,
+)
 
 _WORDS_PER_CALL = 256
 
@@ -35,18 +42,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
     definition = Path(tokenizer_file).read_bytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core. The tokenizer's own threads would each keep a cache for as long as the worker lives.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _load(definition)
         encode = _encode_words if reads_word_by_word(tokenizer) else _encode_texts
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
             for ids, bounds in encode(tokenizer, batch["text"]):
                 own, doc_ids = np.split(doc_ids, [len(bounds) - 1])
                 yield _cut(own, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, longest)
+            release_memory()
 
+    limit_batches(docs.sparkSession)
     return identified(docs).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -61,6 +66,17 @@ def reads_word_by_word(tokenizer: Tokenizer) -> bool:
     return tokenizer.pre_tokenizer is not None and all(split(text) == [*f"ab{mark}!"] for text, mark in probes.items())
 
 
+def _load(definition: bytes) -> Tokenizer:
+    """A tokenizer for one task: it has one core, and must leave no cache behind in the worker's threads."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return tokenizer
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of the texts, all its ids and the bounds of its texts in them."""
     for part in slices(texts):
@@ -69,8 +85,8 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.nd
 
 
 def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The same as `_encode_texts`, several times faster, for a tokenizer that `reads_word_by_word`."""
-    for block in slices(texts, BLOCK_BYTES):
+    """`_encode_texts` for a tokenizer that `reads_word_by_word`: each distinct word of a batch is spelt once."""
+    for block in slices(texts, BATCH_BYTES):
         split = (Words.of(part, word_rule()) for part in slices(block))
         strings, bounds = zip(*[(words.strings().cast(pa.string()), words.bounds) for words in split])
         encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
