@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 from string import punctuation
 
@@ -24,6 +25,9 @@ from candlemill.llm.text import (
     word_rule,
 )
 
+# A task remembers the ids of this many words. Those that it meets first are the common ones.
+REMEMBERED_WORDS = 500_000
+
 _WORDS_PER_CALL = 256
 
 
@@ -43,10 +47,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(definition)
-        encode = _encode_words if reads_word_by_word(tokenizer) else _encode_texts
+        encode = _Speller(tokenizer).encode if reads_word_by_word(tokenizer) else partial(_encode_texts, tokenizer)
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
-            for ids, bounds in encode(tokenizer, batch["text"]):
+            for ids, bounds in encode(batch["text"]):
                 own, doc_ids = np.split(doc_ids, [len(bounds) - 1])
                 yield _cut(own, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, longest)
             release_memory()
@@ -84,47 +88,57 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.nd
         yield ids, bounds_of(counts)
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """`_encode_texts` for a tokenizer that `reads_word_by_word`: each distinct word of a batch is spelt once."""
-    for block in slices(texts, BATCH_BYTES):
-        split = (Words.of(part, word_rule()) for part in slices(block))
-        strings, bounds = zip(*[(words.strings().cast(pa.string()), words.bounds) for words in split])
-        encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
-        del strings
-        spellings, words = _spell(tokenizer, encoded.dictionary), encoded.indices
-        for own in bounds:
-            spelt, words = spellings.take(words[: own[-1]]), words[own[-1] :]
-            yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[own]
-
-
-def _spell(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """The ids of each word. A word of letters and trailing punctuation is spelt in two halves, which repeat more."""
+class _Speller:
+    """Encodes texts from the ids of their distinct words, for a tokenizer that `reads_word_by_word`."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.known, self.spellings = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same as `_encode_texts`, several times faster."""
+        for block in slices(texts, BATCH_BYTES):
+            split = (Words.of(part, word_rule()) for part in slices(block))
+            strings, bounds = zip(*[(words.strings(), words.bounds) for words in split])
+            encoded = pa.concat_arrays(strings).dictionary_encode()
+            halves = self._recall(_halves(encoded.dictionary))
+            spellings = pa.LargeListArray.from_arrays(halves.offsets.to_numpy()[::2], halves.values)
+            for first, own in zip(bounds_of([own[-1] for own in bounds]), bounds):
+                spelt = spellings.take(encoded.indices.slice(first, own[-1]))
+                yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[own]
+
+    def _recall(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. Only those that are not known yet go to the tokenizer."""
+        encoded, known = pa.concat_arrays([self.known, words]).dictionary_encode(), len(self.known)
+        spellings = pa.concat_arrays([self.spellings, self._spell(encoded.dictionary[known:])])
+        self.known, self.spellings = encoded.dictionary[:REMEMBERED_WORDS], spellings[:REMEMBERED_WORDS]
+        return spellings.take(encoded.indices[known:])
+
+    def _spell(self, words: pa.Array) -> pa.LargeListArray:
+        """A text costs the tokenizer more than a word. So if its ids show where words end, plain words share one."""
+        letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        order, parts = np.argsort(~letters, kind="stable"), [_encode_each(self.tokenizer, [])]
+        words, joinable = words.take(order), letters.sum() if self.ends_word.any() else 0
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            ids, _ = _encode_each(self.tokenizer, [" ".join(some)] if start + len(some) <= joinable else [])
+            counts = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            parts.append((ids, counts) if len(counts) == len(some) else _encode_each(self.tokenizer, some))
+        ids, counts = map(np.concatenate, zip(*parts))
+        return pa.LargeListArray.from_arrays(bounds_of(counts), ids).take(np.argsort(order))
+
+
+def _halves(words: pa.Array) -> pa.Array:
+    """Two strings for each word, which repeat more than words do: letters and trailing punctuation, or all and none."""
     stems = pc.ascii_rtrim(words, punctuation)
     # A letter beyond ASCII may be normalized to end in a combining mark, which would belong with the punctuation.
     separable = pc.and_(pc.utf8_is_alpha(stems), pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1)))
     cuts = np.repeat(bounds_of(pc.binary_length(words)), 2)[:-1]
     cuts[1::2] += pc.binary_length(pc.if_else(separable, stems, words)).to_numpy()
-    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
-    distinct = halves.dictionary_encode()
-    spelt = _spell_distinct(tokenizer, distinct.dictionary).take(distinct.indices)
-    return pa.LargeListArray.from_arrays(spelt.offsets.to_numpy()[::2], spelt.values)
-
-
-def _spell_distinct(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
-    """A text costs the tokenizer more than a word. So if its ids show where words end, runs of letters share a text."""
-    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-    letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-    order, parts = np.argsort(~letters, kind="stable"), [_encode_each(tokenizer, [])]
-    words, joinable = words.take(order), letters.sum() if suffix else 0
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        ids, _ = _encode_each(tokenizer, [" ".join(some)] if start + len(some) <= joinable else [])
-        ends = np.flatnonzero(ends_word[ids])
-        parts.append((ids, np.diff(ends, prepend=-1)) if len(ends) == len(some) else _encode_each(tokenizer, some))
-    ids, counts = map(np.concatenate, zip(*parts))
-    return pa.LargeListArray.from_arrays(bounds_of(counts), ids).take(np.argsort(order))
+    return pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

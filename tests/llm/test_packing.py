@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from candlemill.llm import queries
+from candlemill.llm import queries, tokens
 from candlemill.llm.packing import assemble_sequences, best_fit, lower_bound, pack_pieces
 from candlemill.llm.tokens import reads_word_by_word, token_pieces
 from tests.llm.texts import data_folder, distinct_documents, documents, odd_rows, tokenizer_file, with_clashes
@@ -28,7 +28,9 @@ def count_sequences(rows, capacity: int) -> int:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_every_document_can_be_read_back_from_the_sequences(spark, name):
+def test_every_document_can_be_read_back_from_the_sequences(spark, monkeypatch, name):
+    monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     rows = [*odd_rows(), (50, "it's 'tis a\u0301 \u0301 ΟΔΟΣ, İ. \u0958! b'' <|endoftext|>x\x1c\x85y")]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     assert reads_word_by_word(tokenizer) == name.startswith("word")
