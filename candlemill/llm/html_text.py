@@ -9,6 +9,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from itertools import groupby
 from typing import NamedTuple
 
@@ -28,13 +29,13 @@ LAYOUT = frozenset(
     "table".split()
 )
 BLOCKS = PARAGRAPHS | LAYOUT
-FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 
 # Words in a class, id or role that mark furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
+    "navigation newsletter notice pagination popup promo related replies share social sponsor sponsored "
     "subscribe widget".split()
 )
 
@@ -89,24 +90,32 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The main text of one page."""
     lines = _Stripper(blocks.lines).lines_of(source)
-    # Where a page marks its article, whatever lies outside is blank.
-    standing = max((line.standing for line in lines if line.text), default=0)
+    # Where a page marks its article, whatever lies outside is blank. One of links alone only points to other pages.
+    _, standing = max(((not line.of_links, line.standing) for line in lines if line.text), default=(False, 0))
     lines = [line if line.standing == standing else _BLANK for line in lines]
     kept = blocks.main_lines([line.length for line in lines])
     return " ".join(lines[number].text for number in kept if lines[number].text)
 
 
+class _Role(IntEnum):
+    CONTENT = 0
+    # Furniture, except for a main element inside: some pages lie wholly in a form, or in a box named for its sidebar.
+    WRAPPER = 1
+    FURNITURE = 2
+
+
 class _Line(NamedTuple):
     text: str
     # What the line adds to its blocks. A line of links adds nothing, and is kept only amid other text.
     length: int
     standing: int
+    of_links: bool = False
 
 
 @dataclass
 class _Element:
     name: str
-    furniture: bool
+    role: _Role
     link: bool
     # 2 inside an article element, 1 elsewhere inside the main element, and 0 outside both.
     standing: int
@@ -125,7 +134,7 @@ class _Stripper:
         self.lines: list[_Line] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.open = [_Element("", False, False, 0)]
+        self.open = [_Element("", _Role.CONTENT, False, 0)]
         self.open_names = Counter()
 
     def lines_of(self, source: str) -> list[_Line]:
@@ -140,15 +149,14 @@ class _Stripper:
         return self.lines
 
     def _add_text(self, text: str) -> None:
-        if text and not self.open[-1].furniture:
+        if text and self.open[-1].role is _Role.CONTENT:
             self.parts.append(html.unescape(_HUGE_REFERENCE.sub("�", text)))
             self.linked += len(self.parts[-1].strip()) if self.open[-1].link else 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            standing = self.open[-1].standing
-            of_links = standing < 2 and 2 * self.linked > len(text)
-            self.lines.append(_Line(text, 0 if of_links else len(text), standing))
+            standing, of_links = self.open[-1].standing, 2 * self.linked > len(text)
+            self.lines.append(_Line(text, 0 if of_links and standing < 2 else len(text), standing, of_links))
         self.parts, self.linked = [], 0
 
     def _add_tag(self, name: str, closing: bool, attributes: str) -> None:
@@ -169,8 +177,9 @@ class _Stripper:
     def _open(self, name: str, attributes: str) -> None:
         outer = self.open[-1]
         standing = max(outer.standing, {"article": 2, "main": 1}.get(name, 0))
-        furniture = outer.furniture or _is_furniture(name, attributes, standing)
-        self.open.append(_Element(name, furniture, outer.link or name == "a", standing))
+        inherited = _Role.CONTENT if name == "main" and outer.role is _Role.WRAPPER else outer.role
+        role = inherited if inherited is _Role.FURNITURE else max(inherited, _own_role(name, attributes, standing))
+        self.open.append(_Element(name, role, outer.link or name == "a", standing))
         self.open_names[name] += 1
         if standing > outer.standing:
             self.lines += [_BLANK] * self.gap
@@ -180,7 +189,7 @@ class _Stripper:
     def _widen(self, margin: int) -> None:
         """Give the innermost element a margin. Neither furniture nor the parts of a marked article make a dive."""
         element = self.open[-1]
-        if element.standing < 2 and not element.furniture:
+        if element.standing < 2 and element.role is _Role.CONTENT:
             self.lines += [_BLANK] * (margin - element.margin)
             element.margin = max(element.margin, margin)
 
@@ -195,17 +204,20 @@ class _Stripper:
             self.lines += [_BLANK] * element.margin
 
 
-def _is_furniture(name: str, attributes: str, standing: int) -> bool:
-    """Whether an element is hidden, or is no part of an article by its name. An article's own header is a part."""
+def _own_role(name: str, attributes: str, standing: int) -> _Role:
+    """Furniture is hidden, or is no part of an article by its name. An article's own header is a part."""
     if name in FURNITURE or name == "header" and not standing:
-        return True
+        return _Role.FURNITURE
+    by_name = _Role.WRAPPER if name == "form" else _Role.CONTENT
     if not attributes or name in ("html", "body", "main"):
-        return False
+        return by_name
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
+        return _Role.FURNITURE
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     # A class such as "has-sidebar" or "tag-social" describes an article's surroundings or its topic.
     own = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-", "category-")))
     words = {word for label in own for word in re.findall("[a-z]+", label)}
-    return not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not standing
+    if not words.isdisjoint(FURNITURE_NAMES) or "header" in words and not standing:
+        return _Role.FURNITURE
+    return _Role.WRAPPER if "sidebar" in words else by_name

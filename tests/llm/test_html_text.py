@@ -22,6 +22,10 @@ LAYOUTS = {
     "named": f"<div id=cookie-notice>{FIRST}</div><div class='has-sidebar'>{STORY}</div><div class=sidebar>{FIRST}",
     "comments": f"<main><article>{STORY}</article><section id='comments'><article>{FIRST * 3}</article></section>",
     "form": f"<article>{STORY}<form><p>{OTHER}</p><input></form><aside>{FIRST}</aside><p hidden>{OTHER}</article>",
+    "page in a form": f"<form><p>{FIRST}</p><main>{STORY}<form>{OTHER}</form></main><p>{FIRST}</form>",
+    "sidebar layout": f"<div class='sidebar-right'><main>{STORY}</main><div class=sidebar><article>{FIRST}</div></div>",
+    "main of a pop-up": f"<div class=modal><form><main>{FIRST}</main></form></div><div>{STORY}</div>",
+    "teaser": f"<main><div>{STORY}</div><section><article><a href='/next'>{OTHER}</a></article></section></main>",
     "scripts": f"<title>{OTHER}</title><script>a='</p><p>{FIRST}'</script><!-- <p>{FIRST} -->{STORY}<style>p {{}}",
 }
 
