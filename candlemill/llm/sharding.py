@@ -1,8 +1,9 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom 2013).
 
 Linked documents start in random shards. In each pass they learn their neighbours' shards by a join and ask to move to
-the most common one, and quotas admit as many as keep the shards within their capacity. Documents without links can go
-anywhere at no cost, so they come last and level the shards.
+the most common one, and each shard's quota admits those that gain most. A quota may overbook its shard, for else full
+shards would take nobody. Such a shard then sends its least attached documents to where there is room, so every pass
+ends within the capacities. Documents without links can go anywhere at no cost, so they come last and level the shards.
 
 Only ids and weights are shuffled, and everything is a DataFrame expression.
 """
@@ -24,6 +25,11 @@ STRIPES = 4096
 # Propagation ends when two passes in a row move no more than this share of the linked documents.
 SETTLED_SHARE = 0.01
 
+# Within a pass, a shard admits documents until it holds this many times its share.
+OVERBOOKING = 2
+
+_NODE = ["doc_id", "weight"]
+
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
     """A link from each ``doc_id`` to the first ``neighbour`` with the same text: one per copy, not one per pair."""
@@ -52,83 +58,91 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, weight: Column
         shares = [total * (shard + 1) // shards - total * shard // shards for shard in range(shards)]
         both_ways = "stack(2, bigint(doc_id), bigint(neighbour), bigint(neighbour), bigint(doc_id))"
         edges = stage(links.selectExpr(f"{both_ways} AS (doc_id, neighbour)").where("doc_id != neighbour").distinct())
-        at_random = F.pmod(F.hash("doc_id"), F.lit(shards))
-        labels = stage(nodes.join(edges.select("doc_id").distinct(), "doc_id").withColumn("shard", at_random))
+        at_random = {"shard": F.pmod(F.hash("doc_id"), F.lit(shards)), "new": F.lit(False)}
+        labels = stage(nodes.join(edges.select("doc_id").distinct(), "doc_id").withColumns(at_random))
         labels = _propagate(labels, edges, shares, passes, stage)
-        placed = freeze(_level(nodes, labels, shares, stage))
+        placed = freeze(_level(nodes, labels, shares, stage).select("doc_id", "shard"))
     return _with_total_before(placed, F.lit(1), ["shard"]).selectExpr("doc_id", "shard", "before AS slot")
 
 
 def _propagate(labels: DataFrame, edges: DataFrame, shares: list[int], passes: int, stage: Keep) -> DataFrame:
     hubs, linked, moved = hot_keys(edges, ["neighbour"]), labels.count(), []
     for turn in range(passes):
-        wishes = stage(_wishes(labels, edges, hubs, follow_smaller_ids=turn % 2 == 0))
-        moves = wishes if wishes.isEmpty() else stage(_admitted(wishes, _quotas(wishes, labels, shares)))
-        moved.append(moves.count())
-        if moved[-1]:
-            updated = labels.join(moves.select("doc_id", "target"), "doc_id", "left")
-            labels = stage(updated.selectExpr("doc_id", "weight", "coalesce(target, shard) AS shard"))
+        quotas = _room(labels, [OVERBOOKING * share for share in shares])
+        wishes = stage(_wishes(labels, _neighbours_shards(labels, edges, hubs), follow_smaller_ids=turn % 2 == 0))
+        if wishes.isEmpty():
+            moved.append(0)
+        else:
+            updated = labels.join(_admitted(wishes, quotas), "doc_id", "left")
+            labels = stage(updated.selectExpr(*_NODE, "coalesce(target, shard) AS shard", "isnotnull(target) AS new"))
+            if min(_room(labels, shares)) < 0:
+                attached = stage(_with_attachment(labels, _neighbours_shards(labels, edges, hubs)))
+                labels = stage(_level(labels, attached, shares, stage, greatest_first=["attachment", "resident"]))
+            moved.append(labels.where("new").count())
         if turn and sum(moved[-2:]) <= SETTLED_SHARE * linked:
             break
     return labels
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, hubs: Column | None, follow_smaller_ids: bool) -> DataFrame:
+def _neighbours_shards(labels: DataFrame, edges: DataFrame, hubs: Column | None) -> DataFrame:
+    """Each edge with the shard of its ``neighbour``, as ``target``."""
+    return join_around(hubs, edges, labels.selectExpr("doc_id AS neighbour", "shard AS target"), ["neighbour"], "inner")
+
+
+def _wishes(labels: DataFrame, around: DataFrame, follow_smaller_ids: bool) -> DataFrame:
     """The documents with more neighbours in a ``target`` shard than in their own, and that ``gain`` in uncut links.
 
     Two neighbours must not trade places for each other's sake. So a document follows only neighbours with a smaller id
     in one pass, and only those with a greater id in the next.
     """
-    theirs = labels.selectExpr("doc_id AS neighbour", "shard AS target")
     leads = (F.col("neighbour") < F.col("doc_id")) == follow_smaller_ids
     return (
-        join_around(hubs, edges, theirs, ["neighbour"], "inner")
-        .groupBy("doc_id", "target")
+        around.groupBy("doc_id", "target")
         .agg(F.count("*").alias("votes"), F.bool_or(leads).alias("allowed"))
         .join(labels, "doc_id")
-        .groupBy("doc_id", "weight", "shard")
+        .groupBy(*_NODE)
         .agg(
             F.expr("max(IF(target = shard, votes, 0)) AS at_home"),
             F.expr("max(struct(votes, hash(doc_id, target) AS tie, target)) FILTER (WHERE allowed) AS best"),
         )
-        .selectExpr("doc_id", "weight", "shard", "best.target", "best.votes - at_home AS gain")
+        .selectExpr(*_NODE, "best.target", "best.votes - at_home AS gain")
         .where("gain > 0")
     )
 
 
-def _quotas(wishes: DataFrame, labels: DataFrame, shares: list[int]) -> DataFrame:
-    """The weight that may go from a shard to a target: what wants to come back, and a part of the target's room."""
-    room = F.get(_numbers(_room(labels, shares)), "target")
-    lanes = (
-        wishes.selectExpr("stack(2, shard, target, weight, 0L, target, shard, 0L, weight) AS (shard, target, go, come)")
-        .groupBy("shard", "target")
-        .agg(F.expr("least(sum(go), sum(come)) AS traded"), F.expr("greatest(sum(go) - sum(come), 0) AS surplus"))
-    )
-    asked = F.sum("surplus").over(Window.partitionBy("target"))
-    granted = F.when(asked <= room, F.col("surplus")).otherwise(F.floor(F.col("surplus") / asked * room))
-    return lanes.select("shard", "target", (F.col("traded") + granted).alias("quota"))
+def _admitted(wishes: DataFrame, quotas: list[int]) -> DataFrame:
+    """The wishes that fit the quota of their target, greatest gains first."""
+    queued = _with_total_before(wishes, F.col("weight"), ["target"], greatest_first=["gain"])
+    return queued.where(_fits(quotas, "target")).select("doc_id", "target")
 
 
-def _admitted(wishes: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The wishes that fit their quota, greatest gains first."""
-    queued = _with_total_before(wishes, F.col("weight"), ["shard", "target"], greatest_first=["gain"])
-    # A quota per pair of shards: the number of shards bounds this broadcast.
-    return queued.join(F.broadcast(quotas), ["shard", "target"]).where("before + weight <= quota")
+def _with_attachment(labels: DataFrame, around: DataFrame) -> DataFrame:
+    """Add each document's number of neighbours in its own shard, and whether it was ``resident`` before this pass."""
+    theirs = around.groupBy("doc_id", F.col("target").alias("shard")).agg(F.count("*").alias("attachment"))
+    attached = labels.join(theirs, ["doc_id", "shard"], "left").fillna(0, "attachment")
+    return attached.withColumn("resident", ~F.col("new"))
 
 
-def _level(nodes: DataFrame, labels: DataFrame, shares: list[int], stage: Keep) -> DataFrame:
-    """Keep the linked documents that fit their shard, and pour all other documents into the room that is left."""
-    fits = F.col("before") + F.col("weight") <= F.get(_numbers(shares), "shard")
-    staying = stage(_with_total_before(labels, F.col("weight"), ["shard"]).where(fits))
+def _level(
+    nodes: DataFrame, labels: DataFrame, shares: list[int], stage: Keep, greatest_first: Sequence[str] = ()
+) -> DataFrame:
+    """Keep the labelled documents that fit their shard, and pour all other nodes into the room that is left."""
+    queued = _with_total_before(labels, F.col("weight"), ["shard"], greatest_first)
+    staying = stage(queued.where(_fits(shares, "shard")).select(*_NODE, "shard", "new"))
     brims = _numbers(list(accumulate(_room(staying, shares))))
     poured = _with_total_before(nodes.join(staying, "doc_id", "left_anti"), F.col("weight"), [])
     shard = F.size(F.filter(brims, lambda brim: brim <= F.expr("before + weight DIV 2")))
-    return staying.select("doc_id", "shard").union(poured.select("doc_id", shard))
+    return staying.union(poured.select(*_NODE, shard, F.lit(False)))
+
+
+def _fits(limits: list[int], shard: str) -> Column:
+    return F.col("before") + F.col("weight") <= F.get(_numbers(limits), shard)
 
 
-def _room(labels: DataFrame, shares: list[int]) -> list[int]:
+def _room(labels: DataFrame, capacities: list[int]) -> list[int]:
+    """The weight that each shard can still take; negative if it is overfull."""
     loads = dict(labels.groupBy("shard").sum("weight").collect())
-    return [max(share - loads.get(shard, 0), 0) for shard, share in enumerate(shares)]
+    return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
 def _numbers(values: list[int]) -> Column:

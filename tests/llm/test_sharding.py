@@ -32,7 +32,7 @@ def test_copies_share_a_shard_unless_they_are_too_many(spark):
     assert sum(shard[n] == shard[n + 1] for n in range(1, 300, 3)) >= 90
 
 
-def test_trading_places_cuts_fewer_links_when_every_shard_is_full(spark):
+def test_displacing_loose_documents_cuts_fewer_links_when_every_shard_is_full(spark):
     pick = random.Random(0).randrange
     pairs = [(n, n // 50 * 50 + pick(50)) for n in range(200) for _ in range(6)]
     docs, links = spark.range(200).toDF("doc_id"), documents(spark, pairs, LINKS)
@@ -41,8 +41,7 @@ def test_trading_places_cuts_fewer_links_when_every_shard_is_full(spark):
     after = shards_of(assign_shards(docs, links, 4, F.lit(1)))
 
     assert list(Counter(after.values()).values()) == [50] * 4
-    # Propagation ends in a local optimum. On graphs like this one, those keep up to 53% of the first cut.
-    assert sum(after[a] != after[b] for a, b in pairs) < 0.6 * sum(before[a] != before[b] for a, b in pairs)
+    assert sum(after[a] != after[b] for a, b in pairs) < 0.4 * sum(before[a] != before[b] for a, b in pairs)
 
 
 def test_odd_rows_get_one_place_each_however_they_are_partitioned(spark):
