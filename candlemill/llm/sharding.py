@@ -61,23 +61,24 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, weight: Column
         at_random = {"shard": F.pmod(F.hash("doc_id"), F.lit(shards)), "new": F.lit(False)}
         labels = stage(nodes.join(edges.select("doc_id").distinct(), "doc_id").withColumns(at_random))
         labels = _propagate(labels, edges, shares, passes, stage)
-        placed = freeze(_level(nodes, labels, shares, stage).select("doc_id", "shard"))
+        unlinked = nodes.join(labels, "doc_id", "left_anti")
+        placed = freeze(_level(labels, shares, stage, unlinked).select("doc_id", "shard"))
     return _with_total_before(placed, F.lit(1), ["shard"]).selectExpr("doc_id", "shard", "before AS slot")
 
 
 def _propagate(labels: DataFrame, edges: DataFrame, shares: list[int], passes: int, stage: Keep) -> DataFrame:
     hubs, linked, moved = hot_keys(edges, ["neighbour"]), labels.count(), []
     for turn in range(passes):
-        quotas = _room(labels, [OVERBOOKING * share for share in shares])
         wishes = stage(_wishes(labels, _neighbours_shards(labels, edges, hubs), follow_smaller_ids=turn % 2 == 0))
         if wishes.isEmpty():
             moved.append(0)
         else:
+            quotas = _room(labels, [OVERBOOKING * share for share in shares])
             updated = labels.join(_admitted(wishes, quotas), "doc_id", "left")
             labels = stage(updated.selectExpr(*_NODE, "coalesce(target, shard) AS shard", "isnotnull(target) AS new"))
             if min(_room(labels, shares)) < 0:
                 attached = stage(_with_attachment(labels, _neighbours_shards(labels, edges, hubs)))
-                labels = stage(_level(labels, attached, shares, stage, greatest_first=["attachment", "resident"]))
+                labels = stage(_level(attached, shares, stage, greatest_first=["attachment", "resident"]))
             moved.append(labels.where("new").count())
         if turn and sum(moved[-2:]) <= SETTLED_SHARE * linked:
             break
@@ -112,8 +113,10 @@ def _wishes(labels: DataFrame, around: DataFrame, follow_smaller_ids: bool) -> D
 
 def _admitted(wishes: DataFrame, quotas: list[int]) -> DataFrame:
     """The wishes that fit the quota of their target, greatest gains first."""
-    queued = _with_total_before(wishes, F.col("weight"), ["target"], greatest_first=["gain"])
-    return queued.where(_fits(quotas, "target")).select("doc_id", "target")
+    asking = wishes.withColumnRenamed("target", "shard")
+    if min(_room(asking, quotas)) < 0:
+        asking = _with_fit(asking, quotas, greatest_first=["gain"]).where("fits")
+    return asking.selectExpr("doc_id", "shard AS target")
 
 
 def _with_attachment(labels: DataFrame, around: DataFrame) -> DataFrame:
@@ -124,24 +127,30 @@ def _with_attachment(labels: DataFrame, around: DataFrame) -> DataFrame:
 
 
 def _level(
-    nodes: DataFrame, labels: DataFrame, shares: list[int], stage: Keep, greatest_first: Sequence[str] = ()
+    labels: DataFrame,
+    shares: list[int],
+    stage: Keep,
+    unlinked: DataFrame | None = None,
+    greatest_first: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the labelled documents that fit their shard, and pour all other nodes into the room that is left."""
-    queued = _with_total_before(labels, F.col("weight"), ["shard"], greatest_first)
-    staying = stage(queued.where(_fits(shares, "shard")).select(*_NODE, "shard", "new"))
+    """Keep the documents that fit their shard, and pour the others and any ``unlinked`` into the room that is left."""
+    queued = stage(_with_fit(labels, shares, greatest_first))
+    staying, loose = queued.where("fits").select(*_NODE, "shard", "new"), queued.where("NOT fits").select(*_NODE)
     brims = _numbers(list(accumulate(_room(staying, shares))))
-    poured = _with_total_before(nodes.join(staying, "doc_id", "left_anti"), F.col("weight"), [])
+    poured = _with_total_before(loose if unlinked is None else loose.union(unlinked), F.col("weight"), [])
     shard = F.size(F.filter(brims, lambda brim: brim <= F.expr("before + weight DIV 2")))
     return staying.union(poured.select(*_NODE, shard, F.lit(False)))
 
 
-def _fits(limits: list[int], shard: str) -> Column:
-    return F.col("before") + F.col("weight") <= F.get(_numbers(limits), shard)
+def _with_fit(rows: DataFrame, capacities: list[int], greatest_first: Sequence[str]) -> DataFrame:
+    """Queue the documents for their ``shard``, and add whether each still ``fits`` its capacity."""
+    queued = _with_total_before(rows, F.col("weight"), ["shard"], greatest_first)
+    return queued.withColumn("fits", F.expr("before + weight") <= F.get(_numbers(capacities), "shard")).drop("before")
 
 
 def _room(labels: DataFrame, capacities: list[int]) -> list[int]:
     """The weight that each shard can still take; negative if it is overfull."""
-    loads = dict(labels.groupBy("shard").sum("weight").collect())
+    loads = dict(labels.groupBy("shard").sum("weight").coalesce(1).collect())
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
