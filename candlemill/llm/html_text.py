@@ -8,9 +8,10 @@ and dive to zero where it ends, and the text between the two is kept. Pages are
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -88,8 +89,21 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 
 def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The main text of one page."""
-    lines = _Stripper(blocks.lines).lines_of(source)
+    """The main text of one page.
+
+    If no heading, no marked text and no surge is found, the page may lie wholly in a wrapper. One that holds both a top
+    heading and furniture of its own is then read as the page.
+    """
+    stripper = _Stripper(blocks.lines)
+    lines = stripper.lines_of(source)
+    text, page_wide = _main_text_of(lines, blocks), stripper.titled & stripper.furnished
+    found = None in stripper.titled or len(text) >= blocks.surge or any(line.standing for line in lines)
+    if found or not page_wide:
+        return text
+    return _main_text_of(_Stripper(blocks.lines, page_wide).lines_of(source), blocks)
+
+
+def _main_text_of(lines: list["_Line"], blocks: LineBlocks) -> str:
     # Where a page marks its article, whatever lies outside is blank. One of links alone only points to other pages.
     _, standing = max(((not line.of_links, line.standing) for line in lines if line.text), default=(False, 0))
     lines = [line if line.standing == standing else _BLANK for line in lines]
@@ -119,6 +133,8 @@ class _Element:
     link: bool
     # 2 inside an article element, 1 elsewhere inside the main element, and 0 outside both.
     standing: int
+    # The number of the outermost wrapper that it is or lies in.
+    wrapper: int | None = None
     # The blank lines that it puts before and after its content.
     margin: int = 0
 
@@ -127,10 +143,15 @@ _BLANK = _Line("", 0, 0)
 
 
 class _Stripper:
-    """Turns a page into lines. ``gap`` blank lines make a dive."""
+    """Turns a page into lines. ``gap`` blank lines make a dive. The wrappers numbered ``page_wide`` are content."""
 
-    def __init__(self, gap: int):
+    def __init__(self, gap: int, page_wide: Collection[int] = ()):
         self.gap = gap
+        self.page_wide = page_wide
+        self.numbers = count()
+        # The wrappers that hold a top heading, and those that hold furniture. None stands for the rest of the page.
+        self.titled: set[int | None] = set()
+        self.furnished: set[int | None] = set()
         self.lines: list[_Line] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -178,8 +199,18 @@ class _Stripper:
         outer = self.open[-1]
         standing = max(outer.standing, {"article": 2, "main": 1}.get(name, 0))
         inherited = _Role.CONTENT if name == "main" and outer.role is _Role.WRAPPER else outer.role
-        role = inherited if inherited is _Role.FURNITURE else max(inherited, _own_role(name, attributes, standing))
-        self.open.append(_Element(name, role, outer.link or name == "a", standing))
+        own = inherited if inherited is _Role.FURNITURE else _own_role(name, attributes, standing)
+        role = max(inherited, own)
+        wrapper = None if role is _Role.CONTENT else outer.wrapper
+        if role is _Role.WRAPPER and wrapper is None:
+            wrapper = next(self.numbers)
+            if wrapper in self.page_wide:
+                role, wrapper = _Role.CONTENT, None
+        if name == "h1" and role is not _Role.FURNITURE:
+            self.titled.add(wrapper)
+        elif name in LAYOUT and own is not _Role.CONTENT:
+            self.furnished.add(outer.wrapper)
+        self.open.append(_Element(name, role, outer.link or name == "a", standing, wrapper))
         self.open_names[name] += 1
         if standing > outer.standing:
             self.lines += [_BLANK] * self.gap

@@ -24,6 +24,10 @@ LAYOUTS = {
     "form": f"<article>{STORY}<form><p>{OTHER}</p><input></form><aside>{FIRST}</aside><p hidden>{OTHER}</article>",
     "page in a form": f"<form><p>{FIRST}</p><main>{STORY}<form>{OTHER}</form></main><p>{FIRST}</form>",
     "sidebar layout": f"<div class='sidebar-right'><main>{STORY}</main><div class=sidebar><article>{FIRST}</div></div>",
+    "unmarked in a form": f"Skip<form><nav>{MENU}</nav><div>{STORY}</div><footer>{FIRST}</footer></form>",
+    "marked in a form": f"<form>{FIRST}</form><form><p>{FIRST}</p><article>{STORY}</article><nav>{MENU}</nav></form>",
+    "unmarked sidebar layout": f"<div class='sidebar-left'><div class=sidebar>{FIRST}</div><div>{STORY}</div></div>",
+    "sidebar with a heading": f"<div class=sidebar><h1>About</h1><p>{FIRST}<nav>{MENU}</nav></div><div>{STORY}</div>",
     "main of a pop-up": f"<div class=modal><form><main>{FIRST}</main></form></div><div>{STORY}</div>",
     "teaser": f"<main><div>{STORY}</div><section><article><a href='/next'>{OTHER}</a></article></section></main>",
     "scripts": f"<title>{OTHER}</title><script>a='</p><p>{FIRST}'</script><!-- <p>{FIRST} -->{STORY}<style>p {{}}",
@@ -55,6 +59,7 @@ def test_text_is_kept_from_the_foot_of_a_surge_to_its_dive():
         ("&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         (MENU, ""),
+        (f"<nav>{MENU}</nav><form><h1>Sign up</h1><p>{FIRST}</p><button>Send</button></form>", ""),
     ],
     ids=lambda value: value[:12],
 )
