@@ -13,20 +13,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from candlemill.llm.corpus import identified
-from candlemill.llm.text import (
-    BATCH_BYTES,
-    WHITE_SPACE,
-    Words,
-    bounds_of,
-    limit_batches,
-    release_memory,
-    slices,
-    unroll,
-    word_rule,
-)
+from candlemill.llm.text import WHITE_SPACE, Words, bounds_of, limit_batches, release_memory, slices, unroll, word_rule
 
 # A task remembers the ids of this many words. Those that it meets first are the common ones.
 REMEMBERED_WORDS = 500_000
+# The distinct words of this much text are looked up together. Larger blocks save time and cost memory.
+BLOCK_BYTES = 2 << 20
 
 _WORDS_PER_CALL = 256
 
@@ -100,22 +92,26 @@ class _Speller:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The same as `_encode_texts`, several times faster."""
-        for block in slices(texts, BATCH_BYTES):
-            split = (Words.of(part, word_rule()) for part in slices(block))
-            strings, bounds = zip(*[(words.strings(), words.bounds) for words in split])
-            encoded = pa.concat_arrays(strings).dictionary_encode()
-            halves = self._recall(_halves(encoded.dictionary))
-            spellings = pa.LargeListArray.from_arrays(halves.offsets.to_numpy()[::2], halves.values)
-            for first, own in zip(bounds_of([own[-1] for own in bounds]), bounds):
-                spelt = spellings.take(encoded.indices.slice(first, own[-1]))
-                yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[own]
+        for block in slices(texts, BLOCK_BYTES):
+            words = Words.of(block, word_rule())
+            encoded = words.strings().dictionary_encode()
+            halves = _halves(encoded.dictionary).dictionary_encode()
+            pairs = self._recall(halves.dictionary).take(halves.indices)
+            spelt = pa.LargeListArray.from_arrays(pairs.offsets.to_numpy()[::2], pairs.values).take(encoded.indices)
+            yield spelt.values.to_numpy(), spelt.offsets.to_numpy()[words.bounds]
 
     def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of each word. Only those that are not known yet go to the tokenizer."""
-        encoded, known = pa.concat_arrays([self.known, words]).dictionary_encode(), len(self.known)
-        spellings = pa.concat_arrays([self.spellings, self._spell(encoded.dictionary[known:])])
-        self.known, self.spellings = encoded.dictionary[:REMEMBERED_WORDS], spellings[:REMEMBERED_WORDS]
-        return spellings.take(encoded.indices[known:])
+        """The ids of each of these distinct words. Only those that are not known yet go to the tokenizer."""
+        # The known words are looked up among the asked ones, so that the hash table is built over the fewer.
+        places = pc.index_in(self.known, words)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), recalled)
+        spelt = self._spell(words.take(new))
+        spellings = pa.concat_arrays([self.spellings.filter(places.is_valid()), spelt])
+        if room := REMEMBERED_WORDS - len(self.known):
+            self.known = pa.concat_arrays([self.known, words.take(new[:room])])
+            self.spellings = pa.concat_arrays([self.spellings, spelt[:room]])
+        return spellings.take(np.argsort(np.concatenate([recalled, new])))
 
     def _spell(self, words: pa.Array) -> pa.LargeListArray:
         """A text costs the tokenizer more than a word. So if its ids show where words end, plain words share one."""

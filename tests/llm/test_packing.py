@@ -29,7 +29,7 @@ def count_sequences(rows, capacity: int) -> int:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_document_can_be_read_back_from_the_sequences(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "BATCH_BYTES", 500)
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 500)
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     rows = [*odd_rows(), (50, "it's 'tis a\u0301 \u0301 ΟΔΟΣ, İ. \u0958! b'' <|endoftext|>x\x1c\x85y")]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
