@@ -27,6 +27,8 @@ Provider = Callable[[str, date, date], pd.DataFrame | Iterable[pd.DataFrame]]
 
 LANDED_BARS = extended(RAW_BARS, position=LongType())
 
+ROWS_PER_BATCH = 10_000
+
 _ANSWERS = pa.schema(
     {
         "code": pa.string(),
@@ -49,23 +51,22 @@ def fetch_bars(
 
     The rows are raw bars, plus their ``position`` in their answer. A call that raises lands as an error row and
     disturbs no other. ``parallel_calls`` limits the load on the provider; by default every core makes calls. If a task
-    is lost, only its own codes are asked for again; if the folder has already landed, none are.
+    is lost, only its own codes are asked for again; if the folder has already landed, none are. Each task asks for one
+    range of the codes in ascending order, so that a provider can read ahead.
     """
     spark = listings.sparkSession
     end = run_at.date()
     start = end - timedelta(days=LOOKBACK_DAYS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for code in batch["code"].to_pylist():
-                yield from _call(provider, code, start, end)
+        codes = (code for batch in batches for code in batch["code"].to_pylist())
+        return _gathered(part for code in codes for part in _call(provider, code, start, end))
 
-    # Partitioning by the code itself would be merged with the shuffle for `distinct`, which Spark
-    # then shrinks to suit the few bytes of the codes rather than the time of their calls.
     answers = (
         listings.select("code")
         .distinct()
-        .repartition(parallel_calls or spark.sparkContext.defaultParallelism, F.xxhash64("code"))
+        .repartitionByRange(parallel_calls or spark.sparkContext.defaultParallelism, "code")
+        .sortWithinPartitions("code")
         .mapInArrow(ask, from_arrow_schema(_ANSWERS, prefer_timestamp_ntz=True))
         .withColumns({"seq": F.monotonically_increasing_id(), "run_at": wall_clock(run_at)})
     )
@@ -107,7 +108,21 @@ def _call(provider: Provider, code: str, start: date, end: date) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist([failure], _ANSWERS)
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Short answers joined into batches of about `ROWS_PER_BATCH` rows, since Spark has a fixed cost for each."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= ROWS_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _as_batch(code: str, frame: pd.DataFrame, delivered: int) -> pa.RecordBatch:
+    """A copy of the frame, which its provider may go on to reuse."""
     dates = frame["Date"] if "Date" in frame else frame.index
     if pd.api.types.is_numeric_dtype(dates):
         raise KeyError("Date")
@@ -115,8 +130,8 @@ def _as_batch(code: str, frame: pd.DataFrame, delivered: int) -> pa.RecordBatch:
     columns = [
         pa.repeat(code, rows),
         np.arange(delivered + 1, delivered + rows + 1),
-        pa.array(pd.DatetimeIndex(dates).tz_localize(None).as_unit("us")),
-        *[frame[name.capitalize()].to_numpy("float64", na_value=np.nan) for name in MEASURES],
+        pa.array(pd.DatetimeIndex(dates).tz_localize(None).as_unit("us").to_numpy(copy=True)),
+        *[frame[name.capitalize()].to_numpy("float64", copy=True, na_value=np.nan) for name in MEASURES],
         pa.nulls(rows, pa.string()),
     ]
     return pa.record_batch(columns, schema=_ANSWERS)

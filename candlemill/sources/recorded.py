@@ -2,19 +2,23 @@
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.filesystem import qualified
+from candlemill.operators.joins import shuffle_partitions
+from candlemill.operators.partitions import task_count
 from candlemill.schemas import MEASURES
 
 # Each part of the index covers about this many recorded rows.
@@ -22,6 +26,10 @@ ROWS_PER_BUCKET = 100_000_000
 ROWS_PER_FILE = 200_000
 ROW_GROUP_BYTES = 256 * 1024
 
+# What a provider keeps between calls: the index entries of the next codes, and the files that it used last.
+CODES_AHEAD = 2_000
+KEPT_FILES = 8
+
 
 class RecordedFailure(RuntimeError):
     """The recorded call had failed."""
@@ -32,7 +40,8 @@ class RecordedProvider:
     """Gives each code the answer that it got in the run ``run_at``, or by default in the newest that asked for it.
 
     Spark sorts the answers and writes an index of the files that hold each. So a call opens its part of the index and
-    its own files, however long other answers are.
+    its own files, however long other answers are. It keeps what it has read, so calls in the order of their codes open
+    each file once.
     """
 
     uri: str
@@ -44,14 +53,22 @@ class RecordedProvider:
         """Write the recording to a new folder that the executors can read with Arrow."""
         spark, small_groups = raw.sparkSession, {"parquet.block.size": ROW_GROUP_BYTES}
         # Errors are sorted first, so a failed call gives no bars.
-        place = [F.isnull("error"), "seq"]
-        writer = raw.distinct().orderBy("code", "run_at", *place).write
+        order = ["run_at", "code", "sound", "seq"]
+        tasks = max(task_count(spark, raw.count()), shuffle_partitions(spark))
+        ranges = raw.withColumn("sound", F.isnull("error")).repartitionByRange(tasks, *order)
+        writer = ranges.distinct().sortWithinPartitions(*order).drop("sound").write
         writer.options(maxRecordsPerFile=ROWS_PER_FILE, **small_groups).parquet(f"{folder}/answers")
         answers = spark.read.schema(raw.schema).parquet(f"{folder}/answers")
         buckets = max(1, math.ceil(answers.count() / ROWS_PER_BUCKET))
         (
-            answers.groupBy("code", "run_at", F.col("_metadata.file_name").alias("file"))
-            .agg(F.expr("min(seq) AS seq"), F.expr("count(error) = 0 AS sound"))
+            answers.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index")
+            .groupBy("code", "run_at", "file")
+            .agg(
+                F.expr("min(seq) AS seq"),
+                F.expr("count(error) = 0 AS sound"),
+                F.expr("min(row_index) AS first_row"),
+                F.expr("max(row_index) AS last_row"),
+            )
             .withColumn("bucket", F.crc32("code") % buckets)
             .repartition("bucket")
             .sortWithinPartitions("bucket", "code", "sound", "seq")
@@ -65,23 +82,61 @@ class RecordedProvider:
         return replace(self, run_at=run_at)
 
     def __call__(self, code: str, start: date, end: date) -> Iterator[pd.DataFrame]:
-        for rows in filter(len, self._recorded(code)):
-            errors = rows["error"].drop_null()
-            if len(errors):
-                raise RecordedFailure(errors[0].as_py())
-            columns = {name.capitalize(): rows[name].to_numpy(zero_copy_only=False) for name in ("date", *MEASURES)}
-            days = columns["Date"].astype("datetime64[D]")
-            wanted = np.isnat(days) | (days >= np.datetime64(start)) & (days <= np.datetime64(end))
-            yield pd.DataFrame({name: values[wanted] for name, values in columns.items()})
-
-    def _recorded(self, code: str) -> Iterator[pa.RecordBatch]:
-        """A code's rows in their recorded order."""
-        system, root = fs.FileSystem.from_uri(self.uri)
-        bucket, own = f"{root}/index/bucket={zlib.crc32(code.encode()) % self.buckets}", ds.field("code") == code
-        if system.get_file_info(bucket).type == fs.FileType.NotFound:
-            return
-        entries = ds.dataset(bucket, filesystem=system).to_table(filter=own, use_threads=False).to_pylist()
+        entries = self._reader.entries(code)
         run_at = self.run_at or max((entry["run_at"] for entry in entries), default=None)
-        for file in (entry["file"] for entry in entries if entry["run_at"] == run_at):
-            answers = ds.dataset(f"{root}/answers/{file}", filesystem=system)
-            yield from answers.to_batches(filter=own & (ds.field("run_at") == run_at), use_threads=False)
+        for entry in (entry for entry in entries if entry["run_at"] == run_at):
+            columns, errors = self._reader.answers(entry["file"])
+            if not entry["sound"]:
+                raise RecordedFailure(errors[entry["first_row"]].as_py())
+            own = slice(entry["first_row"], entry["last_row"] + 1)
+            days = columns["Date"][own].astype("datetime64[D]")
+            wanted = np.isnat(days) | (days >= np.datetime64(start)) & (days <= np.datetime64(end))
+            yield pd.DataFrame({name: values[own][wanted] for name, values in columns.items()}, copy=False)
+
+    def __reduce__(self) -> tuple[Callable, tuple]:
+        """What has been read does not travel to the executors."""
+        return type(self), (self.uri, self.buckets, self.run_at)
+
+    @cached_property
+    def _reader(self) -> "_Reader":
+        return _Reader(self.uri, self.buckets)
+
+
+class _Reader:
+    """Reads a recording, and keeps a bounded part of it for the calls that follow."""
+
+    def __init__(self, uri: str, buckets: int):
+        self._system, self._root = fs.FileSystem.from_uri(uri)
+        self._buckets = buckets
+        # Per bucket: a range of codes, whose end is excluded or open, and their entries.
+        self._pages: dict[int, tuple[str, str | None, dict[str, list[dict]]]] = {}
+        self.answers = lru_cache(KEPT_FILES)(self._read_answers)
+
+    def entries(self, code: str) -> list[dict]:
+        """Where a code's rows are, in their recorded order."""
+        bucket = zlib.crc32(code.encode()) % self._buckets
+        first, end, page = self._pages.get(bucket, (code, code, {}))
+        if code < first or (end is not None and code >= end):
+            end, page = self._read_page(bucket, code)
+            self._pages[bucket] = code, end, page
+        return page.get(code, [])
+
+    def _read_page(self, bucket: int, first: str) -> tuple[str | None, dict[str, list[dict]]]:
+        folder, page = f"{self._root}/index/bucket={bucket}", {}
+        if self._system.get_file_info(folder).type == fs.FileType.NotFound:
+            return None, page
+        onward = ds.field("code") >= first
+        for file in ds.dataset(folder, filesystem=self._system).get_fragments():
+            for group in file.split_by_row_group(onward):
+                for batch in group.to_table(filter=onward, use_threads=False).to_batches(CODES_AHEAD):
+                    for entry in batch.to_pylist():
+                        if entry["code"] not in page and len(page) * self._buckets >= CODES_AHEAD:
+                            return entry["code"], page
+                        page.setdefault(entry["code"], []).append(entry)
+        return None, page
+
+    def _read_answers(self, file: str) -> tuple[dict[str, np.ndarray], pa.ChunkedArray]:
+        names = ["date", *MEASURES]
+        with pq.ParquetFile(f"{self._root}/answers/{file}", filesystem=self._system, read_dictionary=["error"]) as part:
+            rows = part.read([*names, "error"], use_threads=False)
+        return {name.capitalize(): rows[name].to_numpy() for name in names}, rows["error"]

@@ -4,6 +4,7 @@ import uuid
 from datetime import date, datetime
 
 import pandas as pd
+import pytest
 
 from candlemill.operators.fetches import ingest_report
 from candlemill.sources import recorded
@@ -91,3 +92,42 @@ def test_a_recorded_call_opens_no_file_of_another_answer(spark, tmp_path, monkey
     assert len(others) >= 9
     assert pd.concat(provider("QUIET", JAN, FEB))["Close"].tolist() == [2]
     assert pd.concat(provider.of_run(RUN_1)("QUIET", JAN, FEB))["Close"].tolist() == [1]
+
+
+def test_calls_for_neighbouring_codes_open_their_files_once(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    raw = builders.raw_bars(spark, RUN_1, {f"{n:03}": [(JAN, n)] for n in range(100)})
+    provider = recorded.RecordedProvider.from_raw_bars(raw, str(tmp_path))
+    list(provider("000", JAN, FEB))
+
+    # Made up for the test: every file is corrupted, so opening one again would fail.
+    for file in builders.data_files(tmp_path):
+        file.write_bytes(b"not parquet")
+
+    assert [pd.concat(provider(f"{n:03}", JAN, FEB))["Close"].item() for n in range(100)] == list(range(100))
+
+
+def test_recorded_answers_do_not_depend_on_the_order_of_the_calls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recorded, "CODES_AHEAD", 2)
+    codes = ["", "A", "A ", "B", "a", "한", "\uffee", "😀"]
+    answers = {code: [(JAN, n), (FEB, -n)] for n, code in enumerate(codes)} | {"C": "timed out"}
+    provider = recorded.RecordedProvider.from_raw_bars(builders.raw_bars(spark, RUN_1, answers), str(tmp_path))
+
+    for code in [*codes, *reversed(codes), *codes[::3]]:
+        assert pd.concat(provider(code, JAN, FEB))["Close"].tolist() == [close for _, close in answers[code]]
+        assert not list(provider(f"{code}?", JAN, FEB))
+    with pytest.raises(recorded.RecordedFailure, match="timed out"):
+        list(provider("C", JAN, FEB))
+
+
+def test_tasks_ask_for_their_codes_in_order_and_a_provider_may_reuse_its_frame(spark, tmp_path):
+    bar = pd.DataFrame({"Date": [RUN_1], "Open": 1.0, "High": 1.0, "Low": 1.0, "Close": 1.0, "Volume": 1.0})
+
+    def provider(code, start, end):
+        bar.loc[0, "Close"] = float(code)
+        return bar
+
+    listings = builders.listings(spark, [f"{n:03}" for n in reversed(range(60))])
+    landed = fetch_bars(listings, provider, RUN_1, str(tmp_path / "landing"), 3)
+
+    assert [row.close for row in landed.orderBy("seq").collect()] == list(range(60))
