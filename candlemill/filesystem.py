@@ -28,6 +28,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def folder_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    system, path = locate(spark, location)
+    summary = system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The locations under a folder that match a glob pattern, newest first."""
     system, path = locate(spark, f"{folder}/{pattern}")

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from candlemill.functions.time import wall_clock
 from candlemill.operators import fetches, instruments
 from candlemill.operators.merge import listing_rule
+from candlemill.operators.partitions import task_count
 from candlemill.schemas import struct_of
 from candlemill.scratch import staged, staging
 from candlemill.session import side_by_side
@@ -74,7 +75,8 @@ def load_bars(store: Store, listings: DataFrame, raw: DataFrame) -> Counter[str]
 
 def load_days(store: Store, listings: DataFrame, days: DataFrame) -> Counter[str]:
     """`load_bars` from staged `fetches.fetched_days`."""
-    deliveries = fetches.latest_deliveries(fetches.accepted_days(days, listings))
+    tasks = task_count(store.spark, days.count())
+    deliveries = fetches.latest_deliveries(fetches.accepted_days(days, listings, tasks))
     with store.judging(deliveries, scope=days.withColumnRenamed("code", "stock_code")) as judged:
         return store.upsert_prices(judged)
 

@@ -24,6 +24,7 @@ from candlemill.functions.cleaning import (
     truncate_volume,
 )
 from candlemill.functions.time import so_far, wall_clocks
+from candlemill.operators.partitions import deal
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
@@ -76,14 +77,13 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
     return accepted_days(fetched_days(raw), listings)
 
 
-def accepted_days(days: DataFrame, listings: DataFrame) -> DataFrame:
-    """`accepted_bars` from `fetched_days`. Later steps reuse its partitioning by instrument."""
+def accepted_days(days: DataFrame, listings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """`accepted_bars` from `fetched_days`. Later steps reuse its partitioning by instrument, over ``tasks``."""
+    rows = days.where("wanted").selectExpr("code", "run_at", "date", "seq", *MEASURES, "problem IS NOT NULL AS broken")
     return normalize_bars(
-        days.where("wanted")
-        .selectExpr("code", "run_at", "date", "seq", *MEASURES, "problem IS NOT NULL AS broken")
-        .repartition("code")
+        deal(rows, "code", tasks)
         # Spark would move a semi join below the shuffle, where it needs one of its own.
-        .join(listings.select("code").distinct(), "code")
+        .join(deal(listings.select("code"), "code", tasks).distinct(), "code")
         .withColumn("broken", F.bool_or("broken").over(Window.partitionBy("code", "run_at")))
         .where("NOT broken")
         .drop("broken")

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold much of the data, and that broadcast only what they have measured."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000
 BROADCAST_BYTES = 32 << 20
 
+# How many keys share a 64-bit word of a sieve while it has room, and what a word takes in a broadcast table.
+_KEYS_PER_WORD = 4
+_BYTES_PER_WORD = 64
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session deals a shuffle out to."""
@@ -25,6 +29,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def sieve(keys: DataFrame, count: int) -> Callable[..., DataFrame]:
+    """A function of rows and their key columns that marks as a ``candidate`` each row that may be among ``keys``.
+
+    ``keys`` has about ``count`` distinct rows. They are broadcast as a Bloom filter of at most `BROADCAST_BYTES`, so
+    the rows are not shuffled. None that matches is missed. About one in a hundred of the others is marked too, and
+    gradually more beyond two million keys.
+    """
+    words = max(1, min(count // _KEYS_PER_WORD, BROADCAST_BYTES // _BYTES_PER_WORD))
+    word = F.expr(f"pmod(shiftrightunsigned(_hash, 18), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12))
+
+    def hashed(rows: DataFrame, *key: str | Column) -> DataFrame:
+        return rows.withColumn("_hash", F.xxhash64(*key)).withColumn("_word", word)
+
+    present = F.broadcast(hashed(keys, *keys.columns).groupBy("_word").agg(F.expr(f"bit_or({bits}) AS _present")))
+
+    def mark(rows: DataFrame, *key: str | Column) -> DataFrame:
+        candidate = F.expr(f"(({bits}) & ~coalesce(_present, 0L)) = 0 AS candidate")
+        return hashed(rows, *key).join(present, "_word", "left").select(*rows.columns, candidate)
+
+    return mark
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str], weight: str = "1") -> Column | None:
     """A condition that holds for every key that has more rows than a task's even share, or None if no key has.
 

@@ -7,9 +7,10 @@ applying the same rows again changes nothing.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.operators.partitions import deal
 from candlemill.schemas import BAR_KEY, MEASURES
 
 INSERTED, CHANGED, UNCHANGED, SUPERSEDED = "inserted", "changed", "unchanged", "superseded"
@@ -45,24 +46,22 @@ def overwrite_rule() -> Column:
     return F.expr("coalesce(new, old)")
 
 
-def judge_deliveries(deliveries: DataFrame, stored: DataFrame, confirmations: DataFrame) -> DataFrame:
+def judge_deliveries(
+    deliveries: DataFrame, stored: DataFrame, confirmations: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Each delivered bar as it would be stored, with its ``effect`` and whether that is still ``pending``.
 
     A delivery overwrites all five measures, nulls included, unless a later one has written or confirmed the bar. A
     stored bar keeps its ``id`` and ``created_at``; a new one has no id yet. A delivery that comes again has the effect
     that it had the first time, and is not pending.
     """
-    old = stored.select(*BAR_KEY, F.struct(*[name for name in stored.columns if name not in BAR_KEY]).alias("old"))
     same = " AND ".join(f"old.{measure} <=> {measure}" for measure in MEASURES)
     effect = f"""CASE WHEN old IS NULL THEN '{INSERTED}'
                       WHEN source < latest THEN '{SUPERSEDED}'
                       WHEN source = written THEN old.effect
                       WHEN {same} THEN '{UNCHANGED}' ELSE '{CHANGED}' END"""
     return (
-        deliveries.withColumn("first_day", F.trunc("date", "month"))
-        .join(confirmations, ["stock_code", "first_day"], "left")
-        .selectExpr(*deliveries.columns, "sources[day(date) - 1] AS confirmed")
-        .join(old, list(BAR_KEY), "left")
+        _with_stored_state(*[deal(rows, "stock_code", tasks) for rows in (deliveries, stored, confirmations)])
         .selectExpr("*", "(source_at, source_seq) AS source", "(old.source_at, old.source_seq) AS written")
         .withColumn("latest", F.greatest("written", "confirmed"))
         .selectExpr(
@@ -78,6 +77,31 @@ def judge_deliveries(deliveries: DataFrame, stored: DataFrame, confirmations: Da
     )
 
 
+def _with_stored_state(deliveries: DataFrame, stored: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Add each delivery's stored bar as ``old``, and the source that last ``confirmed`` it. Either may be null.
+
+    Joins on instrument and day would shuffle rows that are dealt out by instrument once more; a window does not.
+    """
+    confirmed = (
+        confirmations.selectExpr("stock_code", "first_day", "posexplode(sources) AS (day, confirmed)")
+        .where("confirmed IS NOT NULL")
+        .selectExpr("stock_code", "date_add(first_day, day) AS date", "confirmed")
+    )
+    bar = Window.partitionBy(*BAR_KEY)
+    of_bar = {
+        "delivery": F.first("new", ignorenulls=True).over(bar),
+        "confirmed": F.first("confirmed", ignorenulls=True).over(bar),
+        "stored_rows": F.count("old").over(bar),
+    }
+    return (
+        stack_rows(stored, deliveries, BAR_KEY)
+        .unionByName(confirmed, allowMissingColumns=True)
+        .withColumns(of_bar)
+        .where("IF(stored_rows = 0, new IS NOT NULL, old IS NOT NULL AND delivery IS NOT NULL)")
+        .select(*BAR_KEY, "delivery.*", "old", "confirmed")
+    )
+
+
 def monthly_confirmations(repeats: DataFrame) -> DataFrame:
     """The deliveries that repeated stored bars, as the ``sources`` of the days of each instrument and month."""
     month = ["stock_code", "first_day"]

@@ -6,7 +6,7 @@ partitions. Bars compress so well that such a task outgrows its memory once they
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
 MIN_ROWS_PER_TASK = 10_000
@@ -16,3 +16,9 @@ def task_count(spark: SparkSession, rows: int) -> int:
     """Enough tasks for each to get at most `ROWS_PER_TASK` of so many rows, and to use the cores if that pays."""
     cores = spark.sparkContext.defaultParallelism
     return max(1, math.ceil(rows / ROWS_PER_TASK), min(cores, rows // MIN_ROWS_PER_TASK))
+
+
+def deal(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """The rows dealt out by a column, over ``tasks`` or as the session sees fit. If they already are, they stay."""
+    # Spark skips a shuffle of rows that are already in place only if there are several partitions.
+    return rows.repartition(max(2, tasks), key) if tasks else rows.repartition(key)

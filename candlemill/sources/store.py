@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, String
 
 from candlemill.filesystem import exists, read_note, write_note
 from candlemill.operators import joins, merge
+from candlemill.operators.partitions import task_count
 from candlemill.schemas import BAR_KEY, STOCK_PRICES, STOCKS, extended, struct_of
 from candlemill.scratch import staged
 from candlemill.session import side_by_side
@@ -42,9 +43,6 @@ CONFIRMATIONS = TableSpec(
     by_month("first_day"),
 )
 
-# What a 64-bit key takes in a broadcast table.
-_BYTES_PER_HASH = 64
-
 
 class PriceTotals(NamedTuple):
     """The number of stored bars, and a number that no stored id exceeds."""
@@ -93,16 +91,21 @@ class Store:
 
         ``deliveries`` has one row per bar, with its measures, the ``created_at`` that it gets if it is new, and
         `SOURCE_COLUMNS`. ``scope`` is cheap to read, and has at least their values of ``stock_code`` and ``date``. No
-        other month is opened. If its pairs of instrument and month fit a broadcast, no other stored bar is shuffled.
+        other month is opened, and few stored bars are shuffled beside those of its pairs of instrument and month.
+        Deliveries that come dealt out by instrument, over the `task_count` of its rows, are not shuffled again.
         """
-        month = F.trunc("date", "month")
-        pair = F.xxhash64("stock_code", month).alias("pair")
-        sizes = dict(scope.dropna(subset="date").groupBy(month).agg(F.approx_count_distinct("stock_code")).collect())
-        stored = self.price_table.create().read_partitions(sizes)
-        if sum(sizes.values()) * _BYTES_PER_HASH <= joins.BROADCAST_BYTES:
-            wanted = F.broadcast(scope.select(pair).distinct())
-            stored = stored.select("*", pair).join(wanted, "pair", "left_semi").drop("pair")
-        judged = merge.judge_deliveries(deliveries, stored, self.table(CONFIRMATIONS).create().read_partitions(sizes))
+        month = F.trunc("date", "month").alias("month")
+        sizes = scope.groupBy(month).agg(F.count("*"), F.approx_count_distinct("stock_code")).collect()
+        months = [value for value, _, _ in sizes if value is not None]
+        mark = joins.sieve(scope.select("stock_code", month), sum(codes for _, _, codes in sizes))
+
+        def in_scope(table: Table, day: str) -> DataFrame:
+            marked = mark(table.create().read_partitions(months), "stock_code", F.trunc(day, "month"))
+            return marked.where("candidate").drop("candidate")
+
+        stored, confirmations = in_scope(self.price_table, "date"), in_scope(self.table(CONFIRMATIONS), "first_day")
+        tasks = task_count(self.spark, sum(rows for _, rows, _ in sizes))
+        judged = merge.judge_deliveries(deliveries, stored, confirmations, tasks)
         return staged(merge.with_slots(judged), "effect")
 
     def upsert_prices(self, judged: DataFrame) -> Counter[str]:

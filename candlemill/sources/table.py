@@ -10,22 +10,31 @@ key skips most files by their statistics.
 """
 
 import hashlib
+import math
 import posixpath
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
-from candlemill.filesystem import claim_folder, exists, find, read_note, rename
-from candlemill.operators.joins import broadcast_if_small, fits_broadcast
+from candlemill.filesystem import claim_folder, exists, find, folder_size, read_note, rename
+from candlemill.operators.joins import broadcast_if_small, fits_broadcast, sieve
 from candlemill.operators.merge import overwrite_rule, resolve_rows, stack_rows
 from candlemill.schemas import extended
 from candlemill.scratch import staged, staging
 
 DEFAULT_SHARDS = 4
 
+# The bytes of files that a task should copy. Their rows take over ten times as much while they are sorted.
+BYTES_PER_COPY = 32 << 20
+ROW_GROUP_BYTES = 8 << 20
+
+# What Spark adds to the size of each file, by default, when it divides a scan among tasks.
+_OPEN_COST_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -153,17 +162,25 @@ class Table:
     def put(self, changes: DataFrame, touched: Collection | None = None) -> None:
         """Like `merge` without a rule, for staged rows that are few beside those in their partitions.
 
-        If their keys fit a broadcast, the stored rows are copied where they are, without a shuffle.
+        The stored rows are copied where they are. If the keys do not fit a broadcast, only the stored rows that may
+        have one of them are shuffled.
         """
         self.create()
-        changes = self._with_partition(changes)
-        keys, touched = changes.select(*self.spec.key), self._partitions_of(changes) if touched is None else touched
-        if touched and fits_broadcast(keys):
-            kept = self._scan_partitions(touched).join(F.broadcast(keys), keys.columns, "left_anti")
-            together = kept.unionByName(changes.repartitionByRange(*self._layout))
-            self._overwrite(together.sortWithinPartitions(*self._layout))
+        changes, key = self._with_partition(changes), list(self.spec.key)
+        keys, touched = changes.select(key), self._partitions_of(changes) if touched is None else touched
+        if not touched:
+            return
+        stored = self._scan_in_slices(touched)
+        if fits_broadcast(keys):
+            in_place, moved = stored.join(F.broadcast(keys), key, "left_anti"), changes
         else:
-            self.merge(changes, touched=touched)
+            marked = sieve(keys, keys.count())(stored, *key)
+            # Spark would move an anti join below the sieve, and shuffle every row for it.
+            spared = marked.where("candidate").join(keys.selectExpr("*", "true AS replaced"), key, "left")
+            in_place = marked.where("NOT candidate").drop("candidate")
+            moved = changes.unionByName(spared.where("replaced IS NULL").select(stored.columns))
+        together = in_place.unionByName(moved.repartitionByRange(*self._layout))
+        self._overwrite(together.sortWithinPartitions(*self._layout))
 
     def revise(self, batch: DataFrame, revised: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows that have a key in ``batch`` by ``revised(those rows, batch)``.
@@ -226,6 +243,13 @@ class Table:
         literals = ", ".join(f"CAST('{value}' AS {kind})" for value in values)
         return self._scan().where(f"{self._partition} IN ({literals})" if values else "false")
 
+    def _scan_in_slices(self, values: Collection) -> DataFrame:
+        """`_scan_partitions` in smaller tasks: Spark divides each scan among all cores."""
+        ordered, (files, size) = list(values), folder_size(self.spark, self.path)
+        per_task = min(size, (size + files * _OPEN_COST_BYTES) / self.spark.sparkContext.defaultParallelism)
+        slices = max(1, min(len(ordered), math.ceil(per_task / BYTES_PER_COPY)))
+        return reduce(DataFrame.unionByName, [self._scan_partitions(ordered[n::slices]) for n in range(slices)])
+
     def _declared(self, rows: DataFrame) -> list[str]:
         """The table's columns, taken from ``rows``. Those that the rows lack are null."""
         present = set(rows.columns)
@@ -243,4 +267,5 @@ class Table:
 
     def _overwrite(self, ordered: DataFrame) -> None:
         writer = ordered.selectExpr(*self._declared(ordered), self._partition).write.partitionBy(self._partition)
+        writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -25,6 +25,7 @@ from candlemill.plans import (
     steps,
     streams,
 )
+from candlemill.sources import table as tables
 from candlemill.sources.table import Table
 from candlemill.streaming.averages import LIVE_AVERAGES, revised_averages
 from tests import awkward, builders
@@ -153,6 +154,31 @@ def test_an_upsert_opens_only_its_months_and_copies_stored_bars_without_a_shuffl
     assert operators(written[-1])["Exchange"] == operators(written[-1])["BroadcastHashJoin"] == 1
 
 
+def test_stored_bars_are_sifted_in_place_when_the_changes_outgrow_a_broadcast(spark, store, written, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 128)
+    monkeypatch.setattr(tables, "BYTES_PER_COPY", 1)
+    stored = {str(n): {JAN: 1, FEB: 2} for n in range(200)}
+    answers = {str(n): [(JAN, 3), (FEB, 4)] for n in range(0, 220, 10)}
+    builders.fill(store, stored)
+    written.clear()
+
+    collector.load_bars(store, builders.listings(spark, answers), builders.raw_bars(spark, RUN_1, answers))
+
+    judged, copied = [operators(plan) for plan in written if "/stock_prices]" in plan]
+    assert judged["BroadcastHashJoin"] and copied["BroadcastHashJoin"] and not copied["SortAggregate"]
+    assert builders.closes(store) == stored | {code: dict(bars) for code, bars in answers.items()}
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_others"), [(joins.BROADCAST_BYTES, 1000), (16_000, 15_000)])
+def test_a_sieve_misses_no_key_and_marks_few_others(spark, monkeypatch, broadcast_bytes, most_others):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
+    marked = joins.sieve(spark.range(4000), 4000)(spark.range(54_000), "id").where("candidate")
+
+    keys, others = marked.selectExpr("count_if(id < 4000)", "count_if(id >= 4000)").first()
+    assert keys == 4000 and others < most_others
+
+
 def test_live_averages_are_computed_without_python(spark, store, plan):
     revised = revised_averages(scratch.freeze(store.table(LIVE_AVERAGES).read()), builders.prices(spark, {"A": [1]}))
 
