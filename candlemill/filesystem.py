@@ -8,6 +8,9 @@ from urllib.parse import unquote, urlparse
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet options for rows that are written again and again. Version 2 stores ids and sequence numbers as differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0"}
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""

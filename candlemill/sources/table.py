@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructType
 
-from candlemill.filesystem import claim_folder, exists, find, folder_size, read_note, rename
+from candlemill.filesystem import COMPACT, claim_folder, exists, find, folder_size, read_note, rename
 from candlemill.operators.joins import broadcast_if_small, fits_broadcast, sieve
 from candlemill.operators.merge import overwrite_rule, resolve_rows, stack_rows
 from candlemill.schemas import extended
@@ -268,4 +268,4 @@ class Table:
     def _overwrite(self, ordered: DataFrame) -> None:
         writer = ordered.selectExpr(*self._declared(ordered), self._partition).write.partitionBy(self._partition)
         writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer.mode("overwrite").options(partitionOverwriteMode="dynamic", **COMPACT).parquet(self.path)

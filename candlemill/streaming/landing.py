@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlemill.filesystem import ensure_folder, exists, rename, write_whole
+from candlemill.filesystem import COMPACT, ensure_folder, exists, rename, write_whole
 from candlemill.scratch import new_folder
 from candlemill.sources.store import Store
 
@@ -65,7 +65,7 @@ def replay(
     root = new_folder(spark, "replay")
     waiting, landing = f"{root}/waiting", Landing(f"{root}/landing", interval="0 seconds")
     cut = rows.withColumn("drop", F.pmod(F.xxhash64(*together), F.lit(drops)))
-    cut.write.parquet(waiting, partitionBy="drop")
+    cut.write.options(**COMPACT).parquet(waiting, partitionBy="drop")
     stream = start_stream(landing)
     try:
         for drop in range(drops):

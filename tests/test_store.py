@@ -77,6 +77,16 @@ def test_a_partition_of_a_commit_that_did_not_finish_is_not_published(store):
     assert closes(store.ensure_tables()) == {"A": {JAN: 1}}
 
 
+def test_a_table_takes_far_fewer_bytes_than_the_same_rows_as_plain_parquet(store, tmp_path):
+    builders.fill(store, {f"{n:04}": {JAN - timedelta(day): n + day / 4 for day in range(25)} for n in range(800)})
+
+    store.price_table.read().write.parquet(str(tmp_path / "plain"))
+
+    folders = store.price_table.path, tmp_path / "plain"
+    table, plain = (sum(file.stat().st_size for file in data_files(folder)) for folder in folders)
+    assert table < 0.7 * plain
+
+
 def test_totals_follow_changes_that_no_upsert_made(spark, store):
     builders.fill(store, {"A": {JAN: 1, FEB: 2}, "B": {JAN: 3}})
     assert store.price_totals() == (3, 3)
