@@ -130,5 +130,5 @@ def sync_changes(database: Database, prices: DataFrame, listings: DataFrame, raw
     It receives the listed instruments and only the bars that the load adds or alters.
     """
     check_lists(listings)
-    changes = price_changes(prices, accepted_bars(raw, listings))
-    return upsert_into_database(database, union_universes(listings), changes)
+    with staged(price_changes(prices, accepted_bars(raw, listings))) as changes:
+        return upsert_into_database(database, union_universes(listings), changes)

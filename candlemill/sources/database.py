@@ -4,11 +4,12 @@ Spark's JDBC writer can neither upsert nor commit per instrument, so the executo
 their own. The statements use the syntax that PostgreSQL and SQLite share.
 """
 
+import math
 import sqlite3
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from typing import Any
 
@@ -20,9 +21,10 @@ from pyspark.sql.types import StructType
 
 from candlemill.operators.fetches import FAILED, STORED
 from candlemill.schemas import BAR_KEY, MAX_LENGTHS, MEASURES, PRICE, PRICES, STOCK, STOCK_PRICES, STOCKS
-from candlemill.scratch import freeze
+from candlemill.scratch import freeze, staging
 
 ROWS_PER_STATEMENT = 100
+ROWS_PER_CONNECTION = 1_000_000
 
 _OUTCOMES = pa.schema({"code": pa.string(), "status": pa.string(), "bar_count": pa.int64(), "reason": pa.string()})
 
@@ -82,21 +84,36 @@ def upsert_into_database(database: Database, stocks: DataFrame, bars: DataFrame)
     If the database refuses a value, that instrument is rolled back and the others go on. Any other error, such as a
     lost connection, fails the task; Spark retries it, which upserts make harmless. ``bars`` has one row per instrument
     and day, so a transaction is bounded by the calendar.
+
+    The instruments are written in turns of ``max_connections`` tasks, each with about `ROWS_PER_CONNECTION` rows at
+    most. ``bars`` is evaluated twice, so stage it first if it is costly.
     """
     ensure_serving_tables(database)
+    turns = max(1, math.ceil((stocks.count() + bars.count()) / (ROWS_PER_CONNECTION * database.max_connections)))
+    with staging() as stage:
+
+        def by_turn(rows: DataFrame, code: str, *others: str) -> list[DataFrame]:
+            apart = stage(rows.selectExpr(code, *others, f"pmod(xxhash64({code}), {turns}) AS turn"), "turn")
+            return [apart.where(f"turn = {turn}") for turn in range(turns)]
+
+        shares = zip(by_turn(stocks, "code", "name", "type"), by_turn(bars, *BAR_KEY, *MEASURES))
+        return freeze(reduce(DataFrame.unionByName, [stage(_upsert_turn(database, *share)) for share in shares]))
+
+
+def _upsert_turn(database: Database, stocks: DataFrame, bars: DataFrame) -> DataFrame:
+    """How each instrument fares. Computing these rows is what writes to the database."""
     # Dates and prices travel as text, which every database reads exactly.
     values = ", ".join(f"string({name})" for name in (*BAR_KEY, *MEASURES))
     histories = bars.groupBy(F.expr("stock_code AS code")).agg(
         F.expr(f"flatten(sort_array(collect_list(array({values})))) AS cells")
     )
-    outcomes = (
+    return (
         stocks.select("code", "name", "type")
         .join(histories, "code", "left")
         .withColumn("cells", F.expr("coalesce(cells, array())"))
         .repartition(database.max_connections, F.xxhash64("code"))
         .mapInArrow(partial(_write_partition, database), from_arrow_schema(_OUTCOMES))
     )
-    return freeze(outcomes)
 
 
 def delete_from_database(database: Database, codes: DataFrame) -> int:

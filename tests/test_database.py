@@ -1,8 +1,11 @@
 """Reading and writing a serving database, with embedded ones in its place."""
 
+from collections import Counter
 from contextlib import closing
+from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from candlemill.jobs import maintenance, publish
 from candlemill.plans import loading, streams_sql
@@ -78,3 +81,20 @@ def test_a_delisted_instrument_leaves_the_database_unless_it_is_listed_again(spa
 
     assert query(database, "SELECT code FROM stocks") == [("BACK",), ("FOREIGN",), ("KEPT",)]
     assert query(database, "SELECT stock_code, close FROM stock_prices") == [("BACK", 2), ("KEPT", 1)]
+
+
+def test_a_large_load_takes_more_tasks_but_no_more_connections_at_once(spark, database, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlemill.sources.database.ROWS_PER_CONNECTION", 50)
+    histories = {str(n): range(4) for n in range(60)}
+
+    def connect():
+        if task := TaskContext.get():
+            (tmp_path / f"{task.stageId()}.task{task.partitionId()}").touch()
+        return database.connect()
+
+    watched = replace(database, connect=connect, max_connections=2)
+    outcomes = upsert_into_database(watched, builders.stocks(spark, histories), builders.prices(spark, histories))
+
+    assert sorted(outcomes.collect()) == [(code, "stored", 4, None) for code in sorted(histories)]
+    assert list(Counter(file.stem for file in tmp_path.glob("*.task*")).values()) == [2, 2, 2]
+    assert query(database, "SELECT count(*) FROM stock_prices") == [(240,)]
