@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.money import cents
 from candlemill.functions.time import oldest_first
+from candlemill.operators.partitions import deal, task_count
 from candlemill.operators.snapshot import with_previous_bar
 from candlemill.schemas import BAR_KEY
 
@@ -16,12 +17,14 @@ def value_at_risk(prices: DataFrame, window: int = 250, tail: int = 3) -> DataFr
     the window's ``tail`` greatest losses, and ``expected_shortfall`` their mean. The defaults give a 99% limit.
 
     No window is ever gathered. A history is cut into blocks as long as the window, so each window is the end of one
-    block and the start of the next, and the greatest losses of both come from running maxima.
+    block and the start of the next, and the greatest losses of both come from running maxima. That sorts the
+    bars four times, so they are counted first and dealt out over as many tasks as they need.
     """
+    closes = deal(prices.select(*BAR_KEY, "close"), "stock_code", task_count(prices.sparkSession, prices.count()))
     # With 26 places, two quotients of prices are equal only if they are exactly so.
     loss = cents("prev_close - close").cast("decimal(12, 0)") / cents("prev_close").cast("decimal(25, 0)")
     losses = (
-        with_previous_bar(prices.select(*BAR_KEY, "close"))
+        with_previous_bar(closes)
         .where("close > 0 AND prev_close > 0")
         .select(*BAR_KEY, loss.alias("loss"), F.ceil(F.row_number().over(oldest_first()) / window).alias("block"))
     )

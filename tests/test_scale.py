@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill import scratch
 from candlemill.jobs import collector
-from candlemill.operators import joins
+from candlemill.operators import joins, partitions, risk
 from candlemill.operators.joins import hot_keys, salted_join, skew_join
 from candlemill.operators.ranking import number_rows, rank_descending
 from candlemill.plans import (
@@ -242,3 +242,22 @@ def test_results_are_the_same_when_many_keys_are_hot(spark, folder, monkeypatch,
     monkeypatch.setattr(joins, "shuffle_partitions", lambda spark: 200)
 
     assert_same_rows(query(spark, folder), DataSet(folder).sql(STATEMENTS[query]))
+
+
+@pytest.fixture
+def small_tasks(configure, monkeypatch) -> None:
+    """A session with too few shuffle partitions for tasks that should get a hundred rows."""
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return list(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
+def test_value_at_risk_takes_more_tasks_for_more_bars(spark, small_tasks):
+    prices = builders.prices(spark, {str(n): range(1, 7) for n in range(200)})
+
+    loads = rows_per_task(risk.value_at_risk(prices, window=3))
+
+    assert sum(loads) == 400 and max(loads) < 100
