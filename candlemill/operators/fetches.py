@@ -4,8 +4,8 @@ A *fetch* is what the provider answered for one listed instrument in one run, le
 lookback. It is accepted or rejected as a whole: one row that cannot be stored rejects it, even if a later row replaces
 that one. Other instruments and runs are not affected.
 
-One instrument may send a large part of all rows, as running bars within the day. Its rows are always aggregated in the
-scan tasks before any are grouped by instrument.
+One instrument may send a large part of all rows, as running bars within the day. Such a busy fetch is aggregated in
+the scan tasks before any rows are grouped by instrument. The others have about one row a day, and are shuffled once.
 """
 
 from collections.abc import Collection
@@ -29,6 +29,10 @@ from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 STORED, EMPTY, FAILED = "stored", "empty", "failed"
 
+# A fetch with more rows is busy: it has many for each day of the lookback.
+BUSY_FETCH_ROWS = 10_000
+_FETCH_BUCKETS = 4096
+
 
 def ingest_lookback(raw: DataFrame) -> DataFrame:
     """The rows within their run's lookback. Undated rows stay, so that they fail their fetch."""
@@ -60,16 +64,8 @@ def checked_rows(raw: DataFrame) -> DataFrame:
 
 
 def fetched_days(raw: DataFrame) -> DataFrame:
-    """All that a load needs, from one scan: per fetch, day and problem, the last of `checked_rows` and their count."""
-    return (
-        checked_rows(raw)
-        .groupBy("code", "run_at", "date", "wanted", "problem")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("max(seq) AS seq"),
-            *[F.expr(f"max_by({measure}, seq) AS {measure}") for measure in MEASURES],
-        )
-    )
+    """All that a load needs of `checked_rows`, from one scan and without a shuffle. A day may have several rows."""
+    return checked_rows(raw).select("code", "run_at", "date", "wanted", "problem", "row_count", "seq", *MEASURES)
 
 
 def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
@@ -80,16 +76,36 @@ def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
 def accepted_days(days: DataFrame, listings: DataFrame, tasks: int | None = None) -> DataFrame:
     """`accepted_bars` from `fetched_days`. Later steps reuse its partitioning by instrument, over ``tasks``."""
     rows = days.where("wanted").selectExpr("code", "run_at", "date", "seq", *MEASURES, "problem IS NOT NULL AS broken")
+    fetch = Window.partitionBy("code", "run_at").orderBy("date", "seq")
+    verdicts = {
+        "broken": F.bool_or("broken").over(fetch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "replaced": F.lead("date").over(fetch).eqNullSafe(F.col("date")),
+    }
     return normalize_bars(
-        deal(rows, "code", tasks)
+        deal(_thin_busy_fetches(rows), "code", tasks)
+        .withColumns(verdicts)
+        .where("NOT broken AND NOT replaced")
+        .drop(*verdicts)
         # Spark would move a semi join below the shuffle, where it needs one of its own.
         .join(deal(listings.select("code"), "code", tasks).distinct(), "code")
-        .withColumn("broken", F.bool_or("broken").over(Window.partitionBy("code", "run_at")))
-        .where("NOT broken")
-        .drop("broken")
     )
 
 
+def _thin_busy_fetches(rows: DataFrame) -> DataFrame:
+    """Of a busy fetch, keep only each day's last sound and last broken row. This counts the rows of every fetch.
+
+    Fetches are told apart by a bucket of their hash, which bounds the list. It does no harm to thin another one too.
+    """
+    bucket = F.expr(f"pmod(hash(code, run_at), {_FETCH_BUCKETS})")
+    large = rows.groupBy("code", "run_at").count().where(F.col("count") > BUSY_FETCH_ROWS)
+    busy = sorted(row[0] for row in large.select(bucket).distinct().collect())
+    if not busy:
+        return rows
+    last = [F.expr("max(seq) AS seq"), *[F.expr(f"max_by({measure}, seq) AS {measure}") for measure in MEASURES]]
+    thinned = rows.where(bucket.isin(busy)).groupBy("code", "run_at", "date", "broken").agg(*last)
+    return rows.where(~bucket.isin(busy)).unionByName(thinned)
+
+
 def latest_deliveries(accepted: DataFrame) -> DataFrame:
     """One row per bar, ready to upsert: its newest values, their fetch, and the run that first delivered it."""
     fetch_end = F.max("seq").over(Window.partitionBy("stock_code", "run_at"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlemill import scratch
 from candlemill.jobs import collector
-from candlemill.operators import joins, partitions, risk
+from candlemill.operators import fetches, joins, partitions, risk
 from candlemill.operators.joins import hot_keys, salted_join, skew_join
 from candlemill.operators.ranking import number_rows, rank_descending
 from candlemill.plans import (
@@ -261,3 +261,24 @@ def test_value_at_risk_takes_more_tasks_for_more_bars(spark, small_tasks):
     loads = rows_per_task(risk.value_at_risk(prices, window=3))
 
     assert sum(loads) == 400 and max(loads) < 100
+
+
+def shuffles_of(column: str, plan: str) -> int:
+    return len(re.findall(rf"^\(\d+\) Exchange\nInput .*\b{column}#", plan, re.MULTILINE))
+
+
+def test_a_load_shuffles_delivered_and_stored_bars_once_each(spark, store, written):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}})
+    written.clear()
+
+    collector.load_bars(store, builders.listings(spark, "A"), builders.raw_bars(spark, RUN_1, {"A": [(FEB, 3)]}))
+
+    before_the_write = "".join(written[:-1])
+    assert shuffles_of("close", before_the_write) == 2 and shuffles_of("old", before_the_write) == 0
+
+
+def test_accepted_bars_are_the_same_when_many_fetches_are_busy(spark, folder, monkeypatch):
+    monkeypatch.setattr(fetches, "BUSY_FETCH_ROWS", 1)
+    query = ingest.isolate_failed_symbols
+
+    assert_same_rows(query(spark, folder), DataSet(folder).sql(STATEMENTS[query]))
