@@ -20,6 +20,9 @@ INSERTED, CHANGED, UNCHANGED, SUPERSEDED = "inserted", "changed", "unchanged", "
 _SUPERSEDES = """new IS NOT NULL AND (
     old.source_at IS NULL OR (new.source_at, new.source_seq) > (old.source_at, old.source_seq))"""
 
+# Whether a judged delivery goes into the price table.
+_TO_WRITE = f"pending AND effect != '{UNCHANGED}'"
+
 
 def stack_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored and incoming rows below one another, as their key and either ``old`` or ``new``."""
@@ -53,7 +56,8 @@ def judge_deliveries(
 
     A delivery overwrites all five measures, nulls included, unless a later one has written or confirmed the bar. A
     stored bar keeps its ``id`` and ``created_at``; a new one has no id yet. A delivery that comes again has the effect
-    that it had the first time, and is not pending.
+    that it had the first time, and is not pending. Most deliveries repeat a stored bar; one that is not to be
+    written keeps only its key and its source.
     """
     same = " AND ".join(f"old.{measure} <=> {measure}" for measure in MEASURES)
     effect = f"""CASE WHEN old IS NULL THEN '{INSERTED}'
@@ -74,6 +78,7 @@ def judge_deliveries(
             f"{effect} AS effect",
             "old IS NULL OR source > latest AS pending",
         )
+        .withColumns({name: F.expr(f"IF({_TO_WRITE}, {name}, NULL)") for name in ("id", *MEASURES, "created_at")})
     )
 
 
@@ -158,9 +163,10 @@ def edit_rule() -> Column:
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
-    """Mark each row with its task and its place in that task, for `stamp_new_rows`."""
+    """Mark each judged row with its task and, if it is to be written, its place in that task, for `stamp_new_rows`."""
     place = f"monotonically_increasing_id() % {2**33}"
-    return rows.selectExpr("*", "spark_partition_id() AS task", f"{place} AS place")
+    slotted = rows.selectExpr("*", "spark_partition_id() AS task", f"{place} AS place")
+    return slotted.withColumn("place", F.expr(f"IF({_TO_WRITE}, place, NULL)"))
 
 
 def stamp_new_rows(slotted: DataFrame, last_id: int, tasks: int) -> DataFrame:

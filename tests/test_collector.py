@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from candlemill import schemas
 from candlemill.errors import ConstraintError, ProviderOutageError, RunAbandonedError
 from candlemill.jobs import collector, refresh
-from candlemill.operators import joins
+from candlemill.operators import fetches, joins
 from candlemill.operators.instruments import split_orphans
 from candlemill.plans.sandbox import new_store
 from candlemill.sources.bar_files import read_export_folder
@@ -105,6 +105,17 @@ def test_only_months_with_a_new_or_altered_bar_are_rewritten(spark, store, monke
     assert closes(store) == {"A": {JAN: 1, FEB: 3, MAR: 4}, "B": {FEB: 7}}
 
 
+def test_the_values_of_a_repeated_bar_are_not_staged(spark, store):
+    builders.fill(store, {"A": {JAN: 1, FEB: 2}})
+    raw = raw_bars(spark, RUN_1, {"A": [(JAN, 1), (FEB, 3)]})
+    deliveries = fetches.latest_deliveries(fetches.accepted_bars(raw, listings(spark, "A")))
+
+    with store.judging(deliveries, scope=deliveries) as judged:
+        staged = sorted(judged.select("date", "effect", "id", "close", "volume", "source_at").collect())
+
+    assert staged == [(JAN, "unchanged", None, None, None, RUN_1), (FEB, "changed", 2, 3, 100, RUN_1)]
+
+
 def test_a_load_reads_each_raw_row_once_for_bars_and_report_together(spark, store):
     raw, seen = raw_bars(spark, RUN_1, {"A": [(JAN, 1)] * 5000, "B": "timed out"}), spark.sparkContext.accumulator(0)
 
