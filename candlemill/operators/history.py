@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.errors import InvalidRangeError, UnknownInstrumentError
 from candlemill.functions.money import cents, mean_price
 from candlemill.functions.time import newest_first, oldest_first, so_far
+from candlemill.operators.partitions import deal, task_count
 from candlemill.schemas import BAR_KEY, MEASURES, PRICES
 
 SMA_LENGTHS = (5, 20, 60)
@@ -65,7 +66,11 @@ def lookup_instruments(stocks: DataFrame, codes: Collection[str]) -> DataFrame:
 
 
 def with_trailing_sums(
-    bars: DataFrame, terms: Mapping[str, Column], lengths: Sequence[int], history: WindowSpec | None = None
+    bars: DataFrame,
+    terms: Mapping[str, Column],
+    lengths: Sequence[int],
+    history: WindowSpec | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``position`` and, per term T and length N, ``T_N``: its sum over a bar and up to N - 1 before it.
 
@@ -82,7 +87,7 @@ def with_trailing_sums(
     }
     # Left to itself, Spark would compute the terms first and shuffle them too.
     return (
-        bars.repartition("stock_code")
+        deal(bars, "stock_code", tasks)
         .withColumns({"position": F.count("*").over(running), **totals})
         .withColumns(trailing)
         .drop(*totals)
@@ -95,7 +100,7 @@ def averages_of_totals(lengths: Sequence[int] = SMA_LENGTHS) -> list[Column]:
 
 
 def moving_averages(
-    bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS, history: WindowSpec | None = None
+    bars: DataFrame, lengths: Sequence[int] = SMA_LENGTHS, history: WindowSpec | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Add ``sma_N`` for each length, and the bar's ``position`` in its history.
 
@@ -103,7 +108,7 @@ def moving_averages(
     averaged.
     """
     terms = {"cents": cents("close"), "closes": F.expr("int(close IS NOT NULL)")}
-    totals = with_trailing_sums(bars, terms, lengths, history)
+    totals = with_trailing_sums(bars, terms, lengths, history, tasks)
     return totals.select(*bars.columns, *averages_of_totals(lengths), "position")
 
 
@@ -164,20 +169,25 @@ def range_histories(prices: DataFrame, today: date, ranges: Sequence[int] = (*CH
     return averaged.select("days", *BAR_KEY, "close", *SMA_COLUMNS)
 
 
-def chosen_histories(prices: DataFrame, ranges: DataFrame, today: date) -> DataFrame:
+def tasks_for_ranges(prices: DataFrame, ranges: DataFrame) -> int:
+    """How many tasks `chosen_histories` needs for the bars and their copies: a range holds about a bar a day."""
+    return task_count(prices.sparkSession, prices.count() + (ranges.agg(F.sum("days")).first()[0] or 0))
+
+
+def chosen_histories(prices: DataFrame, ranges: DataFrame, today: date, tasks: int | None = None) -> DataFrame:
     """The bars and moving averages of each distinct ``code`` and allowed number of ``days`` in ``ranges``.
 
-    A bar is shuffled once, however many ranges hold it.
+    A bar is shuffled once, however many ranges hold it. The result is dealt out by instrument, over ``tasks``.
     """
-    wanted = ranges.groupBy(F.expr("code AS stock_code")).agg(F.collect_list("days").alias("ranges"))
+    asked = deal(ranges.selectExpr("code AS stock_code", "days"), "stock_code", tasks)
+    wanted = asked.groupBy("stock_code").agg(F.collect_list("days").alias("ranges"))
     bars = (
-        trailing_history(prices, today, MAX_DAYS)
-        .repartition("stock_code")
+        deal(trailing_history(prices, today, MAX_DAYS), "stock_code", tasks)
         .join(wanted, "stock_code")
         .select(*BAR_KEY, *MEASURES, F.explode("ranges").alias("days"))
         .where(f"date >= date_sub(DATE '{today}', days)")
     )
-    return moving_averages(bars, history=Window.partitionBy("stock_code", "days").orderBy("date"))
+    return moving_averages(bars, history=Window.partitionBy("stock_code", "days").orderBy("date"), tasks=tasks)
 
 
 def split_adjusted(prices: DataFrame, least_ratio: Fraction = Fraction(9, 5)) -> DataFrame:

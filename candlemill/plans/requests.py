@@ -20,7 +20,9 @@ def serve_history_documents(spark: SparkSession, data_dir: str, today: date = TO
     """The JSON history document of every instrument and range that was asked for, as its caller would parse it."""
     log, stocks, prices = read_tables(spark, data_dir, "history_requests", "stocks", "stock_prices")
     ranges = requests.requested_ranges(log, stocks)
-    served = documents.history_documents(ranges, history.chosen_histories(prices, ranges, today), "days")
+    tasks = history.tasks_for_ranges(prices, ranges)
+    bars = history.chosen_histories(prices, ranges, today, tasks)
+    served = documents.history_documents(ranges, bars, "days", tasks=tasks)
     parsed = served.select("days", F.inline(F.array(F.from_json(documents.history_json(), documents.HISTORY_SCHEMA))))
     return parsed.selectExpr("stock.code", "days", "stock.name", "stock.type", "count AS bar_count", "data")
 

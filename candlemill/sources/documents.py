@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.filesystem import claim_folder
 from candlemill.operators.dashboard import list_by_position, wire_projection
 from candlemill.operators.history import SMA_COLUMNS
+from candlemill.operators.partitions import deal
 from candlemill.schemas import PRICES
 
 INSTRUMENT_MEMBERS = {"code": "string", "name": "string", "type": "string"}
@@ -58,19 +59,23 @@ def snapshot_documents(snapshot: DataFrame, page_size: int = 5_000) -> DataFrame
     )
 
 
-def history_documents(stocks: DataFrame, history: DataFrame, *per: str) -> DataFrame:
+def history_documents(stocks: DataFrame, history: DataFrame, *per: str, tasks: int | None = None) -> DataFrame:
     """One ``{stock, count, data}`` document per instrument. Without bars its list is empty.
 
-    For several documents of one instrument, both tables have the columns ``per`` that tell them apart.
+    For several documents of one instrument, both tables have the columns ``per`` that tell them apart. A history
+    that is dealt out by instrument, over ``tasks``, is not shuffled again.
     """
     lists = (
         wire_projection(history)
         .groupBy(F.expr("stock_code AS code"), *per)
         .agg(list_by_position(*BAR_MEMBERS).alias("data"))
     )
-    return stocks.join(lists, ["code", *per], "left").selectExpr(
-        *per,
-        f"struct({', '.join(INSTRUMENT_MEMBERS)}) AS stock",
+    # Given an equality, Spark would shuffle the finished lists by these columns too.
+    same = ["asked.code = lists.code", *[f"asked.{name} BETWEEN lists.{name} AND lists.{name}" for name in per]]
+    asked = deal(stocks, "code", tasks) if tasks else stocks
+    return asked.alias("asked").join(lists.alias("lists"), F.expr(" AND ".join(same)), "left").selectExpr(
+        *[f"asked.{name}" for name in per],
+        f"struct({', '.join(f'asked.{name}' for name in INSTRUMENT_MEMBERS)}) AS stock",
         "coalesce(array_size(data), 0L) AS count",
         "coalesce(data, array()) AS data",
     )

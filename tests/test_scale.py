@@ -282,3 +282,11 @@ def test_accepted_bars_are_the_same_when_many_fetches_are_busy(spark, folder, mo
     query = ingest.isolate_failed_symbols
 
     assert_same_rows(query(spark, folder), DataSet(folder).sql(STATEMENTS[query]))
+
+
+def test_served_bars_are_shuffled_once_and_their_documents_never(spark, folder, plan, small_tasks):
+    served = requests.serve_history_documents(spark, folder)
+
+    explained = plan(served)
+    assert shuffles_of("close", explained) == 1 and shuffles_of("data", explained) == 0
+    assert_same_rows(served, DataSet(folder).sql(STATEMENTS[requests.serve_history_documents]))
