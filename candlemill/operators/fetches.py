@@ -68,9 +68,12 @@ def fetched_days(raw: DataFrame) -> DataFrame:
     return checked_rows(raw).select("code", "run_at", "date", "wanted", "problem", "row_count", "seq", *MEASURES)
 
 
-def accepted_bars(raw: DataFrame, listings: DataFrame) -> DataFrame:
-    """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive."""
-    return accepted_days(fetched_days(raw), listings)
+def accepted_bars(raw: DataFrame, listings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The cleaned bars of accepted fetches: per instrument, run and day, the last to arrive.
+
+    They are dealt out by instrument, over ``tasks``. ``raw`` is read more than once, so stage it first if it is costly.
+    """
+    return accepted_days(fetched_days(raw), listings, tasks)
 
 
 def accepted_days(days: DataFrame, listings: DataFrame, tasks: int | None = None) -> DataFrame:

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.money import change_percent, moved_more_than
 from candlemill.functions.time import oldest_first, so_far, wall_clocks
+from candlemill.operators.partitions import deal
 from candlemill.operators.snapshot import newest_bars
 from candlemill.schemas import BAR_KEY, MEASURES
 
 
-def bar_states(prices: DataFrame, accepted: DataFrame) -> DataFrame:
+def bar_states(prices: DataFrame, accepted: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every state of every bar: the stored one, whose ``run_at`` is null, and one per run.
 
-    The accepted bars come partitioned by instrument. The stored ones are partitioned to match, so grouping the union by
-    instrument or by bar needs no further shuffle.
+    The accepted bars come partitioned by instrument, over ``tasks``. The stored ones are partitioned to match, so
+    grouping the union by instrument or by bar needs no further shuffle.
     """
     stored = prices.selectExpr(*BAR_KEY, *MEASURES, "CAST(NULL AS TIMESTAMP_NTZ) AS run_at")
-    return accepted.selectExpr(*stored.columns).union(stored.repartition("stock_code"))
+    return accepted.selectExpr(*stored.columns).union(deal(stored, "stock_code", tasks))
 
 
 def before_and_after(prices: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def altered_histories(prices: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(prices: DataFrame, accepted: DataFrame) -> DataFrame:
+def revision_history(prices: DataFrame, accepted: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every version that each bar went through, with the runs between which it was valid."""
     revisions = Window.partitionBy(*BAR_KEY).orderBy(F.asc_nulls_first("run_at"))
     state = F.struct(*MEASURES)
     return (
-        bar_states(prices, accepted)
+        bar_states(prices, accepted, tasks)
         .withColumn("repeated", state.eqNullSafe(F.lag(state).over(revisions)))
         .where("NOT repeated")
         .select(

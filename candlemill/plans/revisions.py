@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import fetches, reconcile
+from candlemill.operators.partitions import task_count
 from candlemill.sources.inputs import read_table, read_tables
 
 
@@ -18,7 +19,9 @@ def price_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each bar goes through across the runs."""
-    return reconcile.revision_history(*_stored_and_accepted(spark, data_dir))
+    prices, raw, listings = read_tables(spark, data_dir, "stock_prices", "raw_bars", "listings")
+    tasks = task_count(spark, prices.count() + raw.count())
+    return reconcile.revision_history(prices, fetches.accepted_bars(raw, listings, tasks), tasks)
 
 
 def snapshot_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -290,3 +290,25 @@ def test_served_bars_are_shuffled_once_and_their_documents_never(spark, folder,
     explained = plan(served)
     assert shuffles_of("close", explained) == 1 and shuffles_of("data", explained) == 0
     assert_same_rows(served, DataSet(folder).sql(STATEMENTS[requests.serve_history_documents]))
+
+
+@pytest.fixture
+def many_instruments(spark, tmp_path) -> str:
+    """A data folder in which one run alters the stored bar of each of 400 instruments and adds another."""
+    codes = [str(n) for n in range(400)]
+    inputs = {
+        "listings": builders.listings(spark, codes),
+        "stock_prices": builders.prices(spark, dict.fromkeys(codes, {JAN: 1})),
+        "raw_bars": builders.raw_bars(spark, RUN_1, dict.fromkeys(codes, [(JAN, 2), (FEB, 3)])),
+    }
+    for name, rows in inputs.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_the_revision_history_takes_more_tasks_for_more_bars(spark, many_instruments, plan, small_tasks):
+    versions = revisions.bar_revision_history(spark, many_instruments)
+
+    loads = rows_per_task(versions)
+    assert sum(loads) == 1200 and max(loads) < 200
+    assert shuffles_of("close", plan(versions)) == 2
