@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import fetches, instruments
+from candlemill.operators.partitions import task_count
 from candlemill.schemas import BAR_KEY, MEASURES
 from candlemill.sources import bar_files
 from candlemill.sources.inputs import read_table, read_tables
@@ -31,7 +32,8 @@ def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolate_failed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that each run would store, once the fetches with a bad row are left out."""
-    accepted = fetches.accepted_bars(*read_tables(spark, data_dir, "raw_bars", "listings"))
+    raw, listings = read_tables(spark, data_dir, "raw_bars", "listings")
+    accepted = fetches.accepted_bars(raw, listings, task_count(spark, raw.count()))
     return accepted.select("run_at", *BAR_KEY, *MEASURES)
 
 

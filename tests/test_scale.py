@@ -312,3 +312,11 @@ def test_the_revision_history_takes_more_tasks_for_more_bars(spark, many_instrum
     loads = rows_per_task(versions)
     assert sum(loads) == 1200 and max(loads) < 200
     assert shuffles_of("close", plan(versions)) == 2
+
+
+def test_accepting_fetches_takes_more_tasks_for_more_bars(spark, many_instruments, plan, small_tasks):
+    accepted = ingest.isolate_failed_symbols(spark, many_instruments)
+
+    loads = rows_per_task(accepted)
+    assert sum(loads) == 800 and max(loads) < 200
+    assert "max_by" not in plan(accepted)
